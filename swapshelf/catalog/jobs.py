@@ -101,9 +101,9 @@ def duplicate_title_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 def catalog_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the numbered, alphabetical list of titles on hand as CSV and as JSON lines."""
-    dataset = Dataset(spark, source, target)
+    db, dataset = open_exchange(spark, source), Dataset(spark, source, target)
     details = ["name_book", "isbn", "anotation", "publish_year", "on_hand"]
-    with dataset.transaction() as db:
+    with dataset.transaction():
         shelved = shelf_counts(db.ledger).withColumnRenamed("id_books", "id")
         titles = materialize(db.books.join(shelved, "id").select("id", *details))
         alphabet = ["name_book IS NULL", "lower(name_book)", "id"]

@@ -48,7 +48,8 @@ def first_failures(db: Exchange, updates: DataFrame, guards: Sequence[str] = GUA
         for rank, guard in enumerate(guards)
     )
     checked = before_row.join(member_accounts(db), "id_users", "left")
-    return aggregate(checked, ["statement_id"], first=f"min(CASE {failure} END)").selectExpr(
+    first = f"min(CASE {failure} END) FILTER (WHERE id_users IS NOT NULL)"
+    return aggregate(checked, ["statement_id"], first=first).selectExpr(
         "statement_id",
         "coalesce(first.guard, 'ok') AS outcome",
         "first.seq AS failed_seq",
@@ -72,14 +73,14 @@ def _row_changes(updates: DataFrame, longest: int) -> DataFrame:
 
 
 def _member_effects(changes: DataFrame) -> DataFrame:
-    """What each row does to, and demands of, each member that it involves."""
+    """What each row does to, and demands of, each member that it involves, or a null member."""
     involved = "array(old_reserved_by, old_received_by, new_reserved_by, new_received_by)"
     was_open, is_open = (
         f"int({side}_reserved_by <=> id_users AND NOT {side}_received_by <=> id_users)"
         for side in ("old", "new")
     )
-    members = changes.selectExpr("*", f"explode(array_distinct({involved})) AS id_users")
-    return members.where("id_users IS NOT NULL").selectExpr(
+    members = f"explode_outer(array_except({involved}, array(NULL))) AS id_users"
+    return changes.selectExpr("*", members).selectExpr(
         "statement_id",
         "id_users",
         "id_copy",

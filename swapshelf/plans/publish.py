@@ -38,9 +38,9 @@ def publish_reports(
 
     The new set replaces the earlier one only once all twelve are written.
     """
-    dataset = Dataset(spark, source, target, start_over=True)
-    with dataset.transaction() as db:
-        outputs = standard_outputs(db, clock)
+    outputs = standard_outputs(open_exchange(spark, source), clock)
+    dataset = Dataset(spark, source, target)
+    with dataset.transaction():
         dataset.write(replace=outputs)
     published = dataset.tables
     return table_sizes({name: published[name] for name in outputs}, "output_name")

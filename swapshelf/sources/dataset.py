@@ -131,24 +131,19 @@ class Dataset:
     """A job's handle on the dataset folder `target`, for one writer at a time.
 
     A new dataset starts from the tables of `source`. An existing one continues from its own last
-    state, unless told to `start_over`, and takes only the feeds from `source`, whose address
-    identifies that delivery. Without a target, the job gets a new dataset in the shared
-    checkpoint folder.
+    state and takes only the feeds from `source`, whose address identifies that delivery. Without
+    a target, the job gets a new dataset in the shared checkpoint folder.
 
     Writes show in `tables` at once, and to everyone else when their `transaction` ends. After an
     error, open the dataset again.
     """
 
-    def __init__(
-        self, spark: SparkSession, source: str, target: str | None = None, start_over: bool = False
-    ):
+    def __init__(self, spark: SparkSession, source: str, target: str | None = None):
         self.spark = spark
         self.delivery = Folder(spark, source).uri
         self.folder = Folder(spark, target or fresh_path(shared_folder(spark), "dataset")).uri
         incoming = Manifest.of_source(spark, self.delivery)
         self._state = Manifest.latest(spark, self.folder) or incoming
-        if start_over:
-            self._state = replace(incoming, version=self._state.version)
         self._state.tables.update({feed: incoming.tables[feed] for feed in schema.FEEDS})
         self._appending = Lock()
 

@@ -105,7 +105,8 @@ class Exchange:
 
     def title_categories(self) -> DataFrame:
         """The category links that name a real category."""
-        return self.links("id_categories").join(self.ids("categories"), "id_categories", "semi")
+        real = self.links("id_categories").join(self.ids("categories"), "id_categories", "semi")
+        return real.select("id_books", "id_categories")
 
     def declared(self, name: str) -> DataFrame:
         """One of the fourteen declared tables, with its declared columns."""

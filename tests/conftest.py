@@ -1,9 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from swapshelf import build_session
+from tests.crowded import crowded_tables
+from tests.support import write_export
 
 
 @pytest.fixture(scope="session")
@@ -23,5 +26,32 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def exports(tmp_path_factory) -> dict[str, str]:
+    """The folders of the exports that many tests share."""
+    supplied = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "small": str(supplied / "sf0.001"),
+        "medium": str(supplied / "sf0.01"),
+        "large": str(supplied / "sf0.1"),
+        "crowded": write_export(tmp_path_factory.mktemp("crowded"), **crowded_tables(seed=1)),
+        "empty": write_export(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module")
+def run_case(request, spark, exports):
+    """Run the module's `check_case` for all selected cases side by side, and wait for one.
+
+    On small data a job mostly waits for Spark to plan, so this cuts the suite's time severalfold.
+    Each case has its own session, which keeps temporary views apart.
+    """
+    cases = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.module is request.module and "run_case" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    check = request.module.check_case
+    started = {case: pool.submit(check, spark.newSession(), exports, *case) for case in cases}
+    yield lambda case: started[case].result()
+    pool.shutdown(cancel_futures=True)
