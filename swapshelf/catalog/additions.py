@@ -18,7 +18,7 @@ _DETAILS = ("name_book", "isbn", "anotation", "publish_year")
 _PARENTS = ("publishers", "categories", "authors", "languages")
 
 
-def judge_additions(db: Exchange, calls: DataFrame) -> DataFrame:
+def vet_additions(db: Exchange, calls: DataFrame) -> DataFrame:
     """Give each distinct call a `reason` for its refusal, or else the `book_id` of its title.
 
     A call with several faults reports the first of 'category', 'language', 'author' and 'title'.
@@ -41,15 +41,15 @@ def judge_additions(db: Exchange, calls: DataFrame) -> DataFrame:
         WHEN NOT in_authors THEN 'author'
         WHEN {" OR ".join(title_faults)} THEN 'title'
     END AS reason"""
-    judged = materialize(checked.selectExpr(*columns, reason))
+    vetted = materialize(checked.selectExpr(*columns, reason))
     return with_new_ids(
-        judged, "request_id", db.highest_id("books"), where="reason IS NULL", name="book_id"
+        vetted, "request_id", db.highest_id("books"), where="reason IS NULL", name="book_id"
     )
 
 
-def added_rows(judged: DataFrame, clock: datetime) -> dict[str, DataFrame]:
+def added_rows(vetted: DataFrame, clock: datetime) -> dict[str, DataFrame]:
     """The rows that the accepted calls add to the catalogue and to the three link tables."""
-    accepted = judged.where("reason IS NULL")
+    accepted = vetted.where("reason IS NULL")
     now = stamp(clock)
     titles = accepted.withColumns(
         {"id": F.col("book_id"), "book_count": F.lit(0), "created_at": now, "updated_at": now}
@@ -62,10 +62,10 @@ def added_rows(judged: DataFrame, clock: datetime) -> dict[str, DataFrame]:
 
 
 def write_additions(dataset: Dataset, calls: DataFrame, clock: datetime) -> None:
-    """Judge distinct calls, append what they add, and log outcomes and refusals."""
-    judged = materialize(judge_additions(dataset.tables, calls))
-    refused = judged.where("reason IS NOT NULL").drop("book_id")
+    """Vet distinct calls, append what they add, and log outcomes and refusals."""
+    vetted = materialize(vet_additions(dataset.tables, calls))
+    refused = vetted.where("reason IS NOT NULL").drop("book_id")
     dataset.write(
-        append=added_rows(judged, clock),
-        log={"addition_outcomes": judged.drop("isbn", "anotation"), "refused_additions": refused},
+        append=added_rows(vetted, clock),
+        log={"addition_outcomes": vetted.drop("isbn", "anotation"), "refused_additions": refused},
     )

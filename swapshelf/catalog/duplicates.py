@@ -55,7 +55,7 @@ def title_clusters(db: Exchange) -> DataFrame:
     by_name = (
         _names_by_author(db)
         .select("id", "id_authors", loosely(F.trim("name_book")).alias("name"))
-        .where(F.col("name") != UNTITLED)
+        .where(F.col("name") != loosely(F.lit(UNTITLED)))
     )
     edges = _to_lowest(by_isbn, ["isbn"]).unionByName(_to_lowest(by_name, ["id_authors", "name"]))
     clusters = connected_components(edges).withColumnRenamed("node", "id")

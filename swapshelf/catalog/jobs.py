@@ -54,7 +54,7 @@ def book_rating(spark: SparkSession, source: str) -> DataFrame:
 
 
 def apply_additions(dataset: Dataset, clock: datetime) -> DataFrame:
-    """Add the delivery's new titles and their links once, and return the judged calls."""
+    """Add the delivery's new titles and their links once, and return the vetted calls."""
     if dataset.claim("add_books", "add_book calls"):
         with dataset.transaction() as db:
             write_additions(dataset, db.requests("catalog_requests", "add_book"), clock)
@@ -65,8 +65,8 @@ def add_books(
     spark: SparkSession, source: str, target: str | None = None, clock: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
     """Add the requested titles with their links, and tell each caller the new id or the fault."""
-    judged = apply_additions(Dataset(spark, source, target), clock)
-    return judged.selectExpr("request_id", "reason IS NULL AS ok", "book_id", "reason")
+    vetted = apply_additions(Dataset(spark, source, target), clock)
+    return vetted.selectExpr("request_id", "reason IS NULL AS ok", "book_id", "reason")
 
 
 def newest_titles_after_add(
@@ -76,7 +76,7 @@ def newest_titles_after_add(
     clock: datetime = DEFAULT_CLOCK,
     count: int = 20,
 ) -> DataFrame:
-    """Add the requested titles, point the catalogue view at the result, and show its newest cards."""
+    """Add the requested titles, point the catalogue view at them, and show its newest cards."""
     dataset = Dataset(spark, source, target)
     apply_additions(dataset, clock)
     db = dataset.tables

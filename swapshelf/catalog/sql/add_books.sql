@@ -1,2 +1,2 @@
 SELECT request_id, reason IS NULL AS ok, book_id, reason
-FROM {{catalog/judged_additions}}
+FROM {{catalog/vetted_additions}}

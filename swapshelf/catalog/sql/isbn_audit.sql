@@ -3,7 +3,7 @@ digits AS (
     SELECT *, [if(c = 'X', 10, try_cast(c AS INTEGER)) FOR c IN string_split(code, '')] AS d
     FROM bare
 ),
-judged AS (
+vetted AS (
     SELECT *,
            CASE
                WHEN coalesce(code, '') = '' THEN 'missing'
@@ -23,7 +23,7 @@ converted AS (
            CASE WHEN status <> 'valid' THEN NULL
                 WHEN len(d) = 13 THEN code
                 ELSE '978' || code[1:9] || ((10 - stem_sum % 10) % 10) END AS isbn13
-    FROM judged
+    FROM vetted
 )
 SELECT *, nullif(count(isbn13) OVER (PARTITION BY isbn13), 0) AS titles
 FROM converted

@@ -1,4 +1,4 @@
-WITH added AS (SELECT * FROM {{catalog/judged_additions}} WHERE reason IS NULL),
+WITH added AS (SELECT * FROM {{catalog/vetted_additions}} WHERE reason IS NULL),
 all_books AS (
     SELECT * FROM books
     UNION ALL BY NAME

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT DISTINCT c.*,
            CASE
                WHEN NOT EXISTS (FROM lookups WHERE id = c.id_categories AND kind = 'category')
@@ -21,4 +21,4 @@ SELECT *,
             THEN (SELECT coalesce(max(id), 0) FROM books)
                  + row_number() OVER (PARTITION BY reason ORDER BY request_id)
        END AS book_id
-FROM judged
+FROM vetted

@@ -14,7 +14,7 @@ _READERS = {str: str, str | None: str, int: int, int | None: int, datetime: date
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="swapshelf", description="Run a job of the book exchange.")
+    parser = argparse.ArgumentParser("swapshelf", description="Run a job of the book exchange.")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)

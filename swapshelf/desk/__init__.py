@@ -1 +1 @@
-"""Short everyday queries for desk staff. Each reads the export or dataset in the folder `source`."""
+"""Everyday queries for desk staff. Each reads the export or dataset in the folder `source`."""

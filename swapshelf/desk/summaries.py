@@ -15,7 +15,7 @@ from swapshelf.sources.exchange import Exchange
 
 
 def donations_per_donor(spark: SparkSession, source: str) -> DataFrame:
-    """Count each donor's copies, those with a title and those taken. Null is the anonymous donor."""
+    """Count each donor's copies, those with a title and those taken. A null donor is anonymous."""
     return aggregate(
         open_exchange(spark, source).history,
         ["received_from"],
@@ -87,7 +87,8 @@ def author_ranges(spark: SparkSession, source: str) -> DataFrame:
         .agg(sorted_list("name_language", per="id_languages").alias("languages"))
     )
     item = F.expr("concat(name_category, ' (', languages, ')')")
-    return shelves.groupBy("id_authors").agg(sorted_list(item, "id_categories", "; ").alias("shelves"))
+    listed = sorted_list(item, per="id_categories", separator="; ")
+    return shelves.groupBy("id_authors").agg(listed.alias("shelves"))
 
 
 def titles_per_year(spark: SparkSession, source: str) -> DataFrame:

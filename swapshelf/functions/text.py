@@ -1,19 +1,41 @@
 """Names, lists and comparison of text."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ignores case and accents: ё equals е and é equals e, but й stays a letter of its own.
-LOOSE_COLLATION = "UNICODE_CI_AI"
+# Unicode's block of combining accents.
+_ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
 
 # The Cyrillic letters that mark a member's gender, in both cases.
 MALE_MARKS = ("м", "М")
 FEMALE_MARKS = ("ж", "Ж")
 
 
+@cache
+def _plain_letters() -> dict[str, str]:
+    """Each capital or accented letter with its plain form. й is a letter of its own, unlike ё."""
+    plain = {}
+    for letter in filter(str.isalpha, map(chr, range(0x10000))):
+        small = letter.lower()
+        base = small if small == "й" else unicodedata.normalize("NFD", small).rstrip(_ACCENTS)
+        if base != letter and len(base) == 1 and base.islower():
+            plain[letter] = base
+    return plain
+
+
 def loosely(text: Column | str) -> Column:
-    """A key that compares, groups and sorts text ignoring case and accents."""
-    return F.collate(text, LOOSE_COLLATION)
+    """A key that compares, groups and sorts text ignoring case and accents; white space counts.
+
+    It is a plain string, because a collated one would turn hash aggregations into slow sorts.
+    """
+    plain = _plain_letters()
+    for short_i in "йЙ":
+        text = F.replace(text, F.lit(unicodedata.normalize("NFD", short_i)), F.lit(short_i))
+    # `translate` deletes the characters that have no counterpart, here the separate accents.
+    return F.translate(text, "".join(plain) + _ACCENTS, "".join(plain.values()))
 
 
 def person_name() -> Column:

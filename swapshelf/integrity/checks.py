@@ -23,7 +23,8 @@ def _breaches(
     found = (
         db[table.name]
         .where(" OR ".join(rules.values()))
-        .selectExpr(f"'{table.name}' AS table_name", f"explode(array({broken})) column_name", *shown)
+        .selectExpr("*", f"explode(array({broken})) AS column_name")
+        .selectExpr(f"'{table.name}' AS table_name", "column_name", *shown)
         .where("column_name IS NOT NULL")
     )
     return found if table.has_id else found.distinct()

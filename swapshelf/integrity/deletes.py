@@ -5,6 +5,7 @@ Change stamps do not move, and cached counters are not refreshed.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swapshelf import schema
 from swapshelf.ledger.balances import member_accounts
@@ -39,15 +40,12 @@ class Deletion:
 
     def remaining_tables(self) -> dict[str, DataFrame]:
         """Every stored table as it stands afterwards."""
-        return {
-            table.name: marked.where("NOT deleted").selectExpr(
-                *(
-                    f"IF(lost_{name}, NULL, {name}) AS {name}" if name in _blankable(table) else name
-                    for name in table.columns
-                )
-            )
-            for table, marked in self._marked.items()
-        }
+        tables = {}
+        for table, marked in self._marked.items():
+            blanked = {name: F.expr(f"IF(lost_{name}, NULL, {name})") for name in _blankable(table)}
+            survivors = marked.where("NOT deleted").withColumns(blanked)
+            tables[table.name] = survivors.select(table.columns)
+        return tables
 
     def summary(self) -> DataFrame:
         """Per table: its rows before, deleted, surviving with a blanked column, and after."""

@@ -22,7 +22,7 @@ _COUNTED_TABLES = {
 }
 
 
-def judge_id_changes(db: Exchange) -> DataFrame:
+def vet_id_changes(db: Exchange) -> DataFrame:
     """Each rekey call as `request_id`, `parent` table, `old_id`, `new_id` and `outcome`.
 
     All calls act at once, so two that share an old or a new id are both in 'conflict', and an id
@@ -34,7 +34,7 @@ def judge_id_changes(db: Exchange) -> DataFrame:
         "coalesce(id_users, id_books) AS old_id",
         "IF(id_users IS NULL, new_id_books, new_id_users) AS new_id",
     )
-    stored = union_all(db[parent].selectExpr(f"'{parent}' AS parent", "id") for parent in CHANGEABLE)
+    stored = union_all(db[name].selectExpr(f"'{name}' AS parent", "id") for name in CHANGEABLE)
     checked = calls
     for column in ("old_id", "new_id"):
         contested = calls.groupBy("parent", column).count().where("count > 1").drop("count")
@@ -51,11 +51,11 @@ def judge_id_changes(db: Exchange) -> DataFrame:
     )
 
 
-def with_changed_ids(rows: DataFrame, parents: Mapping[str, str], judged: DataFrame) -> DataFrame:
+def with_changed_ids(rows: DataFrame, parents: Mapping[str, str], vetted: DataFrame) -> DataFrame:
     """Rewrite the id columns of `rows`; `parents` maps each to the table whose ids it holds."""
     columns = rows.columns
     for column, parent in parents.items():
-        moves = judged.where(f"outcome = 'ok' AND parent = '{parent}'")
+        moves = vetted.where(f"outcome = 'ok' AND parent = '{parent}'")
         rows = (
             rows.join(moves.selectExpr(f"old_id AS {column}", "new_id"), column, "left")
             .withColumn(column, F.coalesce("new_id", column))
@@ -64,26 +64,26 @@ def with_changed_ids(rows: DataFrame, parents: Mapping[str, str], judged: DataFr
     return rows.select(columns)
 
 
-def renumbered_tables(db: Exchange, judged: DataFrame) -> dict[str, DataFrame]:
+def renumbered_tables(db: Exchange, vetted: DataFrame) -> dict[str, DataFrame]:
     """The stored tables that hold ids of members or titles, after the accepted changes."""
     tables = {}
     for table in db.stored_tables:
         owners = {"id": table.name, **{field.name: field.parent for field in table.foreign_keys}}
         parents = {column: parent for column, parent in owners.items() if parent in CHANGEABLE}
         if parents:
-            tables[table.name] = with_changed_ids(db[table.name], parents, judged)
+            tables[table.name] = with_changed_ids(db[table.name], parents, vetted)
     return tables
 
 
-def rewrites_per_call(db: Exchange, judged: DataFrame) -> DataFrame:
+def rewrites_per_call(db: Exchange, vetted: DataFrame) -> DataFrame:
     """Each call's outcome, and how many values it rewrites in each referring table."""
-    moves = judged.where("outcome = 'ok'").selectExpr("request_id", "parent", "old_id AS id")
+    moves = vetted.where("outcome = 'ok'").selectExpr("request_id", "parent", "old_id AS id")
     rewritten = union_all(
-        mentions(db, parent).join(moves.where(f"parent = '{parent}'"), "id") for parent in CHANGEABLE
+        mentions(db, name).join(moves.where(f"parent = '{name}'"), "id") for name in CHANGEABLE
     )
     measures = {
         name: f"count_if(table_name IN ({quoted_list(tables)}))"
         for name, tables in _COUNTED_TABLES.items()
     }
     counts = aggregate(rewritten, ["request_id"], **measures)
-    return judged.select("request_id", "outcome").join(counts, "request_id", "left").fillna(0)
+    return vetted.select("request_id", "outcome").join(counts, "request_id", "left").fillna(0)

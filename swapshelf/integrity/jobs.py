@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.integrity import checks
 from swapshelf.integrity.deletes import Deletion, points_lost_by_donors, requested_deletions
-from swapshelf.integrity.id_changes import judge_id_changes, renumbered_tables, rewrites_per_call
+from swapshelf.integrity.id_changes import vet_id_changes, renumbered_tables, rewrites_per_call
 from swapshelf.ledger.archive import with_carried_balances
 from swapshelf.sources.dataset import Dataset, open_exchange
 
@@ -72,10 +72,10 @@ def apply_id_changes(dataset: Dataset) -> DataFrame:
     """Carry out the delivery's rekey calls once, and return what each rewrote."""
     if dataset.claim("update_key_cascade", "rekey calls"):
         with dataset.transaction() as db:
-            judged = dataset.log("id_changes", judge_id_changes(db))
+            vetted = dataset.log("id_changes", vet_id_changes(db))
             dataset.write(
-                replace=with_carried_balances(renumbered_tables(db, judged)),
-                log={"id_change_summary": rewrites_per_call(db, judged)},
+                replace=with_carried_balances(renumbered_tables(db, vetted)),
+                log={"id_change_summary": rewrites_per_call(db, vetted)},
             )
     return dataset.logged("id_change_summary")
 

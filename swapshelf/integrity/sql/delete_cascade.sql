@@ -23,10 +23,12 @@ fates (table_name, deleted, blanked) AS (
     UNION ALL
     SELECT 'users_comments', id_books IN titles, id_users IN members FROM users_comments, gone
 )
-SELECT table_name,
-       count(*) AS rows_before,
+SELECT stored.table_name,
+       count(fates.table_name) AS rows_before,
        count(*) FILTER (deleted) AS rows_deleted,
        count(*) FILTER (deleted IS NOT TRUE AND blanked) AS rows_blanked,
-       count(*) FILTER (deleted IS NOT TRUE) AS rows_after
-FROM fates
-GROUP BY table_name
+       rows_before - rows_deleted AS rows_after
+FROM unnest(['lookups', 'authors', 'users', 'books', 'books_links', 'books_on_stock',
+             'users_wishlists', 'books_rating', 'users_comments']) AS stored (table_name)
+LEFT JOIN fates ON fates.table_name = stored.table_name
+GROUP BY stored.table_name

@@ -22,7 +22,7 @@ outcomes AS (
            END AS outcome
     FROM calls c
 ),
-judged AS (
+vetted AS (
     SELECT request_id, outcome,
            if(outcome = 'ok' AND of_member, old_id, NULL) AS member,
            if(outcome = 'ok' AND NOT of_member, old_id, NULL) AS title
@@ -37,8 +37,8 @@ mentions (place, member, title) AS (
     UNION ALL SELECT 'link', NULL, id_books FROM books_links
 ),
 rewrites AS (
-    SELECT request_id, place FROM judged JOIN mentions USING (member)
-    UNION ALL SELECT request_id, place FROM judged JOIN mentions USING (title)
+    SELECT request_id, place FROM vetted JOIN mentions USING (member)
+    UNION ALL SELECT request_id, place FROM vetted JOIN mentions USING (title)
 )
 SELECT request_id, outcome,
        count(*) FILTER (place = 'ledger') AS ledger_refs,
@@ -46,6 +46,6 @@ SELECT request_id, outcome,
        count(*) FILTER (place = 'vote') AS vote_refs,
        count(*) FILTER (place = 'comment') AS comment_refs,
        count(*) FILTER (place = 'link') AS link_refs
-FROM judged
+FROM vetted
 LEFT JOIN rewrites USING (request_id)
 GROUP BY ALL

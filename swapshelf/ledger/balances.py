@@ -34,7 +34,10 @@ def member_accounts(db: Exchange) -> DataFrame:
 
     Points are the balance floored at zero. The floor only hides a debt; donations repay it first.
     """
-    totals = tally(contributions(db.ledger).unionByName(db[CARRIED_BALANCES]))
+    amounts = contributions(db.ledger)
+    if CARRIED_BALANCES in db:
+        amounts = amounts.unionByName(db[CARRIED_BALANCES])
+    totals = tally(amounts)
     return totals.selectExpr("*", "given - taken AS balance", "greatest(balance, 0) AS points")
 
 

@@ -26,14 +26,14 @@ def with_unknown_ids(db: Exchange, requests: DataFrame) -> DataFrame:
     )
 
 
-def judge_donations(db: Exchange, donations: DataFrame) -> DataFrame:
+def vet_donations(db: Exchange, donations: DataFrame) -> DataFrame:
     """Add `ok` and the new copy's `id`. One unknown member or title fails its whole statement."""
     checked = with_unknown_ids(db, donations)
     failed = checked.where("dangling").select("statement_id").distinct()
-    judged = mark_matches(donations, failed, "failed").selectExpr(
+    vetted = mark_matches(donations, failed, "failed").selectExpr(
         *donations.columns, "NOT failed AS ok"
     )
-    return with_new_ids(materialize(judged), "seq", db.highest_id(schema.LEDGER.name), where="ok")
+    return with_new_ids(materialize(vetted), "seq", db.highest_id(schema.LEDGER.name), where="ok")
 
 
 def donated_copies(donations: DataFrame, moment: Column) -> DataFrame:
@@ -67,7 +67,7 @@ def first_claims(db: Exchange, operation: str) -> DataFrame:
 
 
 def last_writes(updates: DataFrame, order: str, **measures: str) -> DataFrame:
-    """The copies that `updates` carry, with their last reserver and taker, and further aggregates."""
+    """The copies that `updates` carry, with their last reserver and taker, and with `measures`."""
     for operation, column in UPDATED_COLUMNS.items():
         last = f"max_by(id_users, {order}) FILTER (WHERE op = '{operation}')"
         measures[f"new_{column}"] = f"IF(bool_or(op = '{operation}'), {last}, {column})"

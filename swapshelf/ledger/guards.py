@@ -24,9 +24,9 @@ GUARDS = ("reserve", "receive")
 
 
 def first_failures(db: Exchange, updates: DataFrame, guards: Sequence[str] = GUARDS) -> DataFrame:
-    """Judge materialized updates that carry their stored copy, in the order of copy and `seq`.
+    """Vet materialized updates that carry their stored copy, in the order of copy and `seq`.
 
-    Returns each `statement_id` with its `outcome` (a guard or 'ok'), `failed_seq` and `failed_user`.
+    Returns each `statement_id` with `outcome` (a guard or 'ok'), `failed_seq` and `failed_user`.
     """
     longest = largest_group(updates, ["statement_id"])
     effects = materialize(_member_effects(_row_changes(updates, longest)))
@@ -44,7 +44,7 @@ def first_failures(db: Exchange, updates: DataFrame, guards: Sequence[str] = GUA
         "receive": f"is_taker AND {points} = 0",
     }
     failure = " ".join(
-        f"WHEN {conditions[guard]} THEN (id_copy, seq, {rank} AS rank, '{guard}' AS guard, id_users)"
+        f"WHEN {conditions[guard]} THEN (id_copy, seq, {rank}, '{guard}' AS guard, id_users)"
         for rank, guard in enumerate(guards)
     )
     checked = before_row.join(member_accounts(db), "id_users", "left")

@@ -73,7 +73,9 @@ def overdraft_audit(spark: SparkSession, source: str) -> DataFrame:
     return statements.overdrafts(open_exchange(spark, source).history)
 
 
-def _refresh(dataset: Dataset, counter: Counter, clock: datetime, ids: DataFrame | None) -> DataFrame:
+def _refresh(
+    dataset: Dataset, counter: Counter, clock: datetime, ids: DataFrame | None
+) -> DataFrame:
     last_changes = f"last_{counter.entity}_refresh"
     with dataset.transaction() as db:
         dataset.replace(last_changes, counter.refreshed(db, clock, ids).where(CHANGED))

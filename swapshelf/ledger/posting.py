@@ -13,7 +13,7 @@ from swapshelf.ledger.changes import (
     UPDATED_COLUMNS,
     donated_copies,
     first_claims,
-    judge_donations,
+    vet_donations,
     updated_copies,
     with_stored_copy,
 )
@@ -51,9 +51,9 @@ def post_donations(dataset: Dataset, clock: datetime) -> None:
         return
     with dataset.transaction() as db:
         donations = db.requests("stock_requests", "donate")
-        judged = dataset.log("donation_outcomes", judge_donations(db, donations))
-        copies = donated_copies(judged.where("ok"), stamp(clock))
-        rejects = judged.where("NOT ok").selectExpr(*donations.columns, "'reference' AS reason")
+        vetted = dataset.log("donation_outcomes", vet_donations(db, donations))
+        copies = donated_copies(vetted.where("ok"), stamp(clock))
+        rejects = vetted.where("NOT ok").selectExpr(*donations.columns, "'reference' AS reason")
         dataset.write(append={LEDGER.name: copies}, log={"rejected_donations": rejects})
         credited = copies.select("id_books", "received_from")
         _refresh_counters(dataset, credited, clock, "donation_recounts")
@@ -65,9 +65,9 @@ def post_claims(dataset: Dataset, operation: str, clock: datetime) -> None:
         return
     with dataset.transaction() as db:
         claims = materialize(with_stored_copy(db, first_claims(db, operation)))
-        judged = claims.join(materialize(first_failures(db, claims)), "statement_id")
-        copies = updated_copies(judged.where("outcome = 'ok'"), clock)
-        rejects = judged.where("outcome <> 'ok'").withColumnRenamed("id_copy", "id")
+        vetted = claims.join(materialize(first_failures(db, claims)), "statement_id")
+        copies = updated_copies(vetted.where("outcome = 'ok'"), clock)
+        rejects = vetted.where("outcome <> 'ok'").withColumnRenamed("id_copy", "id")
 
         column = UPDATED_COLUMNS[operation]
         outcomes = union_all(
@@ -101,7 +101,8 @@ def post_statements(dataset: Dataset, clock: datetime, requests: DataFrame | Non
         outcomes, accepted = replay(db, requests or db.requests("stock_requests"))
         in_order = f"({', '.join(ROW_ORDER)})"
         accepted = materialize(accepted)
-        numbered = with_new_ids(accepted.where("op = 'donate'"), in_order, db.highest_id(LEDGER.name))
+        donations = accepted.where("op = 'donate'")
+        numbered = with_new_ids(donations, in_order, db.highest_id(LEDGER.name))
         dataset.write(
             append={LEDGER.name: donated_copies(numbered, stamp(clock))},
             log={
@@ -112,5 +113,6 @@ def post_statements(dataset: Dataset, clock: datetime, requests: DataFrame | Non
         copies = updated_copies(accepted.where("op <> 'donate'"), clock, in_order)
         dataset.upsert(LEDGER.name, copies, LEDGER.key)
         # A reservation touches whoever has the copy, and any later taker has an issue of their own.
-        touched = accepted.selectExpr("id_books", "IF(op = 'reserve', received_by, id_users) member")
+        member = "IF(op = 'reserve', received_by, id_users) AS member"
+        touched = accepted.selectExpr("id_books", member)
         _refresh_counters(dataset, touched, clock, "statement_recounts")

@@ -43,7 +43,7 @@ class Replay(NamedTuple):
 
 
 def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS) -> Replay:
-    """Judge distinct desk requests as if their statements ran one after another."""
+    """Vet distinct desk requests as if their statements ran one after another."""
     turns = aggregate(requests, ["statement_id"], turn="min(seq)")
     effective = union_all([requests.where("op = 'donate'"), with_stored_copy(db, requests)])
     rows = materialize(with_unknown_ids(db, effective).join(turns, "statement_id"))
@@ -82,11 +82,11 @@ def _run_pass(
         failures="count(*)",
         sole_objector=f"IF({one_member}, min(member), NULL)",
     )
-    judged = rows.join(verdicts, "turn", "left")
-    updates = _with_holders(judged.where("op <> 'donate'"), busiest_copy)
+    vetted = rows.join(verdicts, "turn", "left")
+    updates = _with_holders(vetted.where("op <> 'donate'"), busiest_copy)
     involved = "array(id_users, IF(op = 'reserve', old_reserved_by, NULL), old_received_by)"
     events = (
-        union_all([updates, judged.where("op = 'donate'")])
+        union_all([updates, vetted.where("op = 'donate'")])
         .selectExpr("*", f"explode(array_distinct({involved})) AS member")
         .where("member IS NOT NULL")
         .selectExpr(

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH vetted AS (
     SELECT *,
            bool_and((id_books IS NULL OR id_books IN (SELECT id FROM books))
                     AND (id_users IS NULL OR id_users IN (SELECT id FROM users)))
@@ -11,4 +11,4 @@ SELECT seq, ok,
        id_books,
        id_users AS received_from,
        CASE WHEN ok THEN TIMESTAMP '2021-03-01' END AS registred_at
-FROM judged
+FROM vetted

@@ -9,9 +9,9 @@ WITH checked AS (
         PARTITION BY id_users ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
 ),
-judged AS (SELECT *, bool_or(fails) OVER (PARTITION BY id_users) AS failed FROM checked)
+vetted AS (SELECT *, bool_or(fails) OVER (PARTITION BY id_users) AS failed FROM checked)
 SELECT id, id_users,
        if(failed, 'receive', 'ok') AS outcome,
-       if(failed, judged.received_by, id_users) AS received_by,
-       if(failed OR judged.received_by = id_users, updated_at, TIMESTAMP '2021-03-01') AS updated_at
-FROM judged
+       if(failed, vetted.received_by, id_users) AS received_by,
+       if(failed OR vetted.received_by = id_users, updated_at, TIMESTAMP '2021-03-01') AS updated_at
+FROM vetted

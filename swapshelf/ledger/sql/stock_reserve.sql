@@ -16,12 +16,12 @@ WITH checked AS (
         PARTITION BY id_users ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     )
 ),
-judged AS (
+vetted AS (
     SELECT *, coalesce(arg_min(failure, id) OVER (PARTITION BY id_users), 'ok') AS outcome
     FROM checked
 )
 SELECT id, id_users, outcome,
-       if(outcome = 'ok', id_users, judged.reserved_by) AS reserved_by,
-       if(outcome <> 'ok' OR judged.reserved_by = id_users, updated_at, TIMESTAMP '2021-03-01')
+       if(outcome = 'ok', id_users, vetted.reserved_by) AS reserved_by,
+       if(outcome <> 'ok' OR vetted.reserved_by = id_users, updated_at, TIMESTAMP '2021-03-01')
            AS updated_at
-FROM judged
+FROM vetted

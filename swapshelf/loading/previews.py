@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.loading import cells
 from swapshelf.loading.jobs import LOADABLE, SHOWN_FIELDS, for_targets
-from swapshelf.loading.validation import judge_tuples
+from swapshelf.loading.validation import vet_tuples
 from swapshelf.schema import DEFAULT_CLOCK, Field
 from swapshelf.sources.dataset import open_exchange
 from swapshelf.sources.scratch import materialize
@@ -60,5 +60,5 @@ def planned_ids(spark: SparkSession, source: str, clock: datetime = DEFAULT_CLOC
     db = open_exchange(spark, source)
     tables = [table for table in LOADABLE if table.has_id]
     parsed = cells.parse_tuples(for_targets(db["load_rows"], tables).distinct(), tables, clock)
-    judged = judge_tuples(db, materialize(parsed.drop("col_names", "cells")), tables)
-    return judged.where("outcome = 'loaded'").select("row_no", "target_table", "id")
+    vetted = vet_tuples(db, materialize(parsed.drop("col_names", "cells")), tables)
+    return vetted.where("outcome = 'loaded'").select("row_no", "target_table", "id")

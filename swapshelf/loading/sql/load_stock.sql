@@ -6,7 +6,7 @@ WITH copies AS (
            loaded['updated_at']::TIMESTAMP AS updated_at,
            loaded['reserved_by']::BIGINT AS reserved_by,
            loaded['received_by']::BIGINT AS received_by
-    FROM {{loading/judged_tuples}}
+    FROM {{loading/vetted_tuples}}
     WHERE target_table = 'books_on_stock'
 ),
 counts AS (

@@ -7,5 +7,5 @@ SELECT row_no, outcome, id,
        loaded['id_publishers']::BIGINT AS id_publishers,
        loaded['created_at']::TIMESTAMP AS created_at,
        loaded['updated_at']::TIMESTAMP AS updated_at
-FROM {{loading/judged_tuples}}
+FROM {{loading/vetted_tuples}}
 WHERE target_table = 'books'

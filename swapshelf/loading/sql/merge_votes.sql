@@ -5,7 +5,7 @@ WITH offered AS (
            cell['rating'] AS rating,
            cell['created_at']::TIMESTAMP AS created_at,
            cell['updated_at']::TIMESTAMP AS updated_at
-    FROM {{loading/judged_tuples}}
+    FROM {{loading/vetted_tuples}}
     WHERE target_table = 'books_rating' AND outcome IN ('loaded', 'duplicate')
 ),
 winners AS (

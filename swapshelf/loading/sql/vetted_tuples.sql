@@ -58,7 +58,7 @@ last_ids (target_table, last_id) AS (
     UNION ALL SELECT 'users_comments', coalesce(max(id), 0) FROM users_comments
     UNION ALL SELECT 'books_photos', 0
 ),
-judged AS (
+vetted AS (
     SELECT k.row_no, k.target_table, k.cell,
            CASE
                WHEN state <> 'sound' THEN state
@@ -75,5 +75,5 @@ SELECT row_no, target_table, outcome, cell,
        if(outcome = 'loaded',
           last_id + row_number() OVER (PARTITION BY target_table, outcome ORDER BY row_no),
           NULL) AS id
-FROM judged
+FROM vetted
 LEFT JOIN last_ids USING (target_table)

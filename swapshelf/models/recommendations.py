@@ -51,9 +51,15 @@ def recommend(db: Exchange, learn_before: datetime, count: int) -> DataFrame:
     shelved = materialize(_shelved_titles(db, known, learn_before))
     ranked = with_running(shelved, ["shelf"], ["-appeal", "id_books"], depth=Running("sum", "1"))
     ranked = ranked.join(aggregate(shelved, ["shelf"], total="sum(appeal)"), "shelf")
-    offers = ranked.selectExpr("shelf", "depth", "id_books", "appeal / (total + 1) AS share")
+    offers = materialize(
+        ranked.selectExpr("shelf", "depth", "id_books", "appeal / (total + 1) AS share")
+    )
 
-    candidates = _places_to_read(known, shelved, count).join(materialize(offers), ["shelf", "depth"])
+    candidates = (
+        _places_to_read(known.join(shelved, "id_books"), offers, count)
+        .join(offers, ["shelf", "depth"])
+        .where("liking * share >= score_to_beat")
+    )
     scored = aggregate(candidates, ["id_users", "id_books"], score="max(liking * share)")
     fresh = scored.join(known, ["id_users", "id_books"], "anti")
     best = top_per_group(fresh, ["id_users"], [F.desc("score"), "id_books"], count)
@@ -61,7 +67,7 @@ def recommend(db: Exchange, learn_before: datetime, count: int) -> DataFrame:
 
 
 def _shelved_titles(db: Exchange, known: DataFrame, today: datetime) -> DataFrame:
-    """Each title on each of its shelves, with the `part` of it that stands there and its `appeal`."""
+    """Each title on each of its shelves, with the `part` of it that is there and its `appeal`."""
     links = db["books_links"].where("id_categories >= 0").select("id_books", "id_categories")
     links = links.distinct()
     split = links.join(aggregate(links, ["id_books"], part="1 / count(*)"), "id_books")
@@ -78,14 +84,24 @@ def _shelved_titles(db: Exchange, known: DataFrame, today: datetime) -> DataFram
     )
 
 
-def _places_to_read(known: DataFrame, shelved: DataFrame, count: int) -> DataFrame:
-    """The depths to try per member and shelf, listed page by page to keep each row small."""
+def _places_to_read(contacts: DataFrame, offers: DataFrame, count: int) -> DataFrame:
+    """The depths to try per member and shelf, listed page by page to keep each row small.
+
+    A shelf that is long enough fills the member's list by itself, so its score at full reach is a
+    `score_to_beat` for all their shelves.
+    """
     likings = aggregate(
-        known.join(shelved, "id_books"),
+        contacts,
         ["id_users", "shelf"],
         liking=f"IF(shelf = {_ALL_TITLES}, {GENERAL_LIKING}, sum(part))",
         reach=f"count(*) + {count}",
     )
+    at_reach = offers.selectExpr("shelf", "depth AS reach", "share")
+    best_floor = "max(liking * coalesce(share, 0)) OVER (PARTITION BY id_users) AS score_to_beat"
     depths = f"explode(sequence(page, least(page + {_PAGE - 1}, reach))) AS depth"
-    pages = likings.selectExpr("*", f"explode(sequence(1, reach, {_PAGE})) AS page")
-    return pages.selectExpr("id_users", "shelf", "liking", depths)
+    return (
+        likings.join(at_reach, ["shelf", "reach"], "left")
+        .selectExpr("*", best_floor)
+        .selectExpr("*", f"explode(sequence(1, reach, {_PAGE})) AS page")
+        .selectExpr("id_users", "shelf", "liking", "score_to_beat", depths)
+    )

@@ -23,6 +23,7 @@ TOPIC_VOCABULARY = 2**13
 # A word in more than this share of comments says nothing about their theme.
 COMMON_WORD_SHARE = 0.1
 TOPIC_ITERATIONS = 20
+MIN_TOPIC_BATCH = 2_000
 TOPIC_WORDS = 8
 
 _TOPIC_MIX = (
@@ -49,7 +50,9 @@ def classify(examples: DataFrame, rows: DataFrame) -> DataFrame:
     model = Pipeline(
         stages=[
             StringIndexer(inputCol="class_name", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=CLASSIFIER_VOCABULARY),
+            CountVectorizer(
+                inputCol="tokens", outputCol="features", vocabSize=CLASSIFIER_VOCABULARY
+            ),
             NaiveBayes(smoothing=0.3),
         ]
     ).fit(training)
@@ -108,8 +111,10 @@ def topic_mixes(db: Exchange, topics: int, seed: int = 1) -> DataFrame:
         return empty_frame(db.spark, _TOPIC_MIX)
 
     documents = materialize(vectorizer.transform(texts).select("id_books", "features"))
+    # The mini-batches add up to one pass over all comments, or to several over a small corpus.
+    batch_share = min(max(1 / TOPIC_ITERATIONS, MIN_TOPIC_BATCH / size), 1.0)
     model = LDA(
-        k=topics, maxIter=TOPIC_ITERATIONS, subsamplingRate=0.25, learningOffset=1, seed=seed
+        k=topics, maxIter=TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=1, seed=seed
     ).fit(documents)
     vocabulary = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
     top_words = F.array_join(F.transform("termIndices", lambda at: F.get(vocabulary, at)), ", ")

@@ -12,7 +12,7 @@ from swapshelf.sources.scratch import materialize, materialize_measured
 
 
 def journeys(copies: DataFrame) -> DataFrame:
-    """Place each copy on a journey: a member who takes a title and hands it in next passes it on."""
+    """Place each copy on a journey. A member who takes a title and then gives it passes it on."""
     taken_at = "IF(updated_at >= registred_at, updated_at, NULL) AS updated_at"
     dated = copies.selectExpr("* EXCEPT (updated_at)", taken_at)
     events = movements(dated).dropna()

@@ -21,7 +21,7 @@ BATCHES_PER_BLOCK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map edges (`a`, `b`) to `node`, its `component` (the lowest node in it) and that one's `size`.
+    """Map edges (`a`, `b`) to `node`, its `component` (the lowest node in it) and its `size`.
 
     Nodes that have no edge to another node give no row.
     """

@@ -15,7 +15,7 @@ PIECES = MAX_EDITS + 2
 
 
 def close_texts(texts: DataFrame) -> DataFrame:
-    """Pair distinct (`scope`, `text`) rows of one scope: `scope`, `text_a`, `text_b`, `distance`."""
+    """Pair distinct (`scope`, `text`) rows as `scope`, `text_a`, `text_b` and `distance`."""
     unmoved = [(0, first, 0, second, 0) for first, second in combinations(range(PIECES), 2)]
     shorter = _signatures(texts, unmoved).withColumnRenamed("text", "text_a")
     longer = _signatures(texts, _alignments()).withColumnRenamed("text", "text_b")

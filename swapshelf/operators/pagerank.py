@@ -18,7 +18,9 @@ def pagerank(
     with very many outgoing edges is spread over several lanes, each of which receives its rank.
     """
     weighted = materialize(aggregate(edges, ["source", "target"], weight="count(*)"))
-    ends = weighted.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, out, inc)")
+    ends = weighted.selectExpr(
+        "stack(2, source, weight, 0L, target, 0L, weight) AS (node, out, inc)"
+    )
     nodes, node_count = materialize_measured(
         aggregate(
             ends,
@@ -52,7 +54,7 @@ def pagerank(
     base = 1 / node_count
     try:
         for _ in range(iterations):
-            senders = received.selectExpr("node", "explode(sequence(0, lanes - 1)) lane", "received")
+            senders = received.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
             flows = routes.join(senders, ["node", "lane"], "left").selectExpr(
                 "target AS node",
                 "target_lanes AS lanes",

@@ -1,11 +1,11 @@
 """Running aggregates and consecutive numbers over groups of any size.
 
-A plain window sorts each group in one task. Here a bounded sample of rows cuts the whole sort
-order into slices of about equal size, so a large group spans many slices. Each slice is windowed
-on its own, and a table with one row per slice carries the totals across the cuts. The sample only
-balances the work; every row is processed and the result is exact.
+A plain window sorts each group in one task. Here a bounded sample of rows reveals the large groups
+and cuts each into slices of about equal size. Every slice is windowed on its own, and a table with
+one row per slice carries the totals across the cuts. Small groups stay whole and pay almost
+nothing. The sample only balances the work; every row is processed and the result is exact.
 
-The input is scanned three times and shuffled once. Materialize it first if it is costly.
+The input is scanned up to three times and shuffled once. Materialize it first if it is costly.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from swapshelf.operators.frames import aggregate, shuffle_tasks
 
 SLICES_PER_TASK = 16
+MIN_SLICE_ROWS = 2_048
+# Bounds the two tables that are broadcast, the cuts and the carried totals.
 MAX_CUTS = 2**16 - 1
-MIN_SLICE_ROWS = 256
 
 # A group up to this size is no burden for one task.
 SMALL_GROUP_ROWS = 20_000
@@ -65,26 +66,30 @@ def with_running(
     """
     ordering = ", ".join(order)
     if keys and largest_group is not None and largest_group <= SMALL_GROUP_ROWS:
-        local = {name: total.over(", ".join(keys), ordering) for name, total in totals.items()}
-        return rows.selectExpr(
-            "*", *(f"{totals[name].combine(sql, 'NULL')} AS {name}" for name, sql in local.items())
+        whole = (
+            f"{total.combine(total.over(', '.join(keys), ordering), 'NULL')} AS {name}"
+            for name, total in totals.items()
         )
+        return rows.selectExpr("*", *whole)
+
+    # Without keys all rows form one group. A literal key would be folded into a nested-loop join.
+    group = _struct(keys or [f"hash({order[-1]}) & 0"])
+    placed = rows.selectExpr("*", f"{group} AS _group", f"{_struct(order)} AS _position")
+    cut_count = min(SLICES_PER_TASK * shuffle_tasks(rows) - 1, MAX_CUTS)
+    cuts = F.broadcast(_draw_cuts(placed, cut_count))
 
-    sliced, cuts = _slice(rows, keys, order)
     partition = ", ".join([*keys, "_slice"])
-    windowed = sliced.selectExpr(
+    windowed = _find_slices(placed.join(cuts, "_group", "left"), cut_count).selectExpr(
         *rows.columns,
         "_slice",
         *(f"{total.over(partition, ordering)} AS _local_{name}" for name, total in totals.items()),
     )
-    # The carried totals have one row per slice, so at most MAX_CUTS + 1.
-    joined = windowed.join(F.broadcast(_carried(sliced, cuts, totals)), "_slice", "left")
-    same_group = f"_cut_key <=> {_struct(keys)}"
-    return joined.selectExpr(
+    carried = _carried(_find_slices(placed.join(cuts, "_group"), cut_count), totals)
+    continues = F.expr(f"_group = {group} AND _slice = _next_slice")
+    return windowed.join(F.broadcast(carried), continues, "left").selectExpr(
         *rows.columns,
         *(
-            total.combine(f"_local_{name}", f"IF({same_group}, _carried_{name}, NULL)")
-            + f" AS {name}"
+            f"{total.combine(f'_local_{name}', f'_carried_{name}')} AS {name}"
             for name, total in totals.items()
         ),
     )
@@ -107,53 +112,45 @@ def with_new_ids(
 
 
 def _struct(values: Sequence[str]) -> str:
-    fields = ", ".join(f"'f{place}', {value}" for place, value in enumerate(values or ["0"]))
+    fields = ", ".join(f"'f{place}', {value}" for place, value in enumerate(values))
     return f"named_struct({fields})"
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column]:
-    """Add `_slice`, and `_goes_on` for rows whose group reaches the cut that ends the slice."""
-    cut_count = min(SLICES_PER_TASK * shuffle_tasks(rows) - 1, MAX_CUTS)
-    placed = rows.selectExpr("*", f"{_struct([_struct(keys), *order])} AS _position")
-    # Drawing by hash makes every evaluation agree on the cuts. Thinning the draws first keeps the
-    # task that picks the lowest ones no busier than a task that holds one slice.
+def _draw_cuts(placed: DataFrame, cut_count: int) -> DataFrame:
+    """Sample up to `cut_count` rows, and list those of each group that was hit more than once.
+
+    Drawing by hash makes every evaluation agree on the cuts. Thinning the draws first keeps the
+    task that picks the lowest ones no busier than a task that holds one slice.
+    """
     threshold = 2**64 // max(cut_count, MIN_SLICE_ROWS) - 2**63
-    cuts = (
-        placed.selectExpr("_position", "xxhash64(_position) AS _draw")
+    drawn = (
+        placed.selectExpr("xxhash64(_group, _position) AS _draw", "_group", "_position")
         .where(f"_draw < {threshold}")
-        .orderBy("_draw", "_position")
+        .orderBy("_draw", "_group", "_position")
         .limit(cut_count)
-        .selectExpr("sort_array(collect_set(_position))")
-        .scalar()
     )
+    cuts = aggregate(drawn, ["_group"], _cuts="sort_array(collect_set(_position))")
+    return cuts.where("size(_cuts) > 1")
 
-    # A binary search, unrolled so that it stays in generated code.
-    search, low = [], "0"
+
+def _find_slices(rows: DataFrame, cut_count: int) -> DataFrame:
+    """Add `_slice`, the number of cuts before the row, by a binary search unrolled for codegen."""
+    steps, low = [], "0"
     for bit in reversed(range(cut_count.bit_length())):
         passed = f"get(_cuts, {low} + {2**bit - 1}) < _position"
-        search.append(f"{low} + IF({passed}, {2**bit}, 0) AS _low{bit}")
+        steps.append(f"{low} + IF({passed}, {2**bit}, 0) AS _low{bit}")
         low = f"_low{bit}"
-    searched = placed.withColumn("_cuts", cuts).selectExpr("*", *search)
-    goes_on = f"get(_cuts, {low}).f0 <=> _position.f0 AS _goes_on"
-    return searched.selectExpr(*rows.columns, f"{low} AS _slice", goes_on), cuts
-
-
-def _carried(sliced: DataFrame, cuts: Column, totals: dict[str, Running]) -> DataFrame:
-    """For each slice, what the group that straddles its opening cut has accumulated so far."""
-    tails = aggregate(
-        sliced,
-        ["_slice"],
-        **{
-            name: f"{total.function}(IF(_goes_on, {total.value}, NULL))"
-            for name, total in totals.items()
-        },
-    )
-    carried = tails.withColumn("_cut_key", F.get(cuts, "_slice")["f0"]).selectExpr(
-        "_slice",
-        "_cut_key",
+    return rows.selectExpr("*", *steps, f"{low} AS _slice")
+
+
+def _carried(sliced: DataFrame, totals: dict[str, Running]) -> DataFrame:
+    """What each large group has accumulated when its `_next_slice` begins."""
+    measures = {f"_{name}": f"{total.function}({total.value})" for name, total in totals.items()}
+    return aggregate(sliced, ["_group", "_slice"], **measures).selectExpr(
+        "_group",
+        "_slice + 1 AS _next_slice",
         *(
-            f"{Running(total.function, name).over('_cut_key', '_slice')} AS _carried_{name}"
+            f"{Running(total.function, f'_{name}').over('_group', '_slice')} AS _carried_{name}"
             for name, total in totals.items()
         ),
     )
-    return carried.withColumn("_slice", F.expr("_slice + 1"))

@@ -38,14 +38,15 @@ def install(db: Exchange, database: str, location: str | None, clock: datetime)
 
     tables = {table: db.declared(name) for name, table in schema.DECLARED.items()}
     tables[schema.LEDGER] = db.history
-    writes = [partial(rows.write.parquet, f"{folder}/{table.name}") for table, rows in tables.items()]
+    paths = {table: f"{folder}/{table.name}" for table in tables}
+    writes = [partial(rows.write.parquet, paths[table]) for table, rows in tables.items()]
     run_together(spark, writes)
 
     for entry in earlier:
         kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
         spark.sql(f"DROP {kind} IF EXISTS {database}.`{entry.name}`")
     for table, rows in tables.items():
-        spark.sql(_create_statement(database, table, dict(rows.dtypes), f"{folder}/{table.name}"))
+        spark.sql(_create_statement(database, table, dict(rows.dtypes), paths[table]))
     installed = open_database(spark, database)
     register_views(installed, clock)
     register_functions(installed)
@@ -53,7 +54,8 @@ def install(db: Exchange, database: str, location: str | None, clock: datetime)
 
 def _create_statement(database: str, table: Table, types: dict[str, str], path: str) -> str:
     columns = ", ".join(
-        f"{field.name} {types[field.name]} COMMENT {quoted(field.comment)}" for field in table.fields
+        f"{field.name} {types[field.name]} COMMENT {quoted(field.comment)}"
+        for field in table.fields
     )
     return (
         f"CREATE TABLE {database}.{table.name} ({columns}) USING parquet"
@@ -107,10 +109,6 @@ def data_dictionary(
             f" {quoted(column.metadata['comment'])}, count({column.name})"
             for column in rows.schema
         )
-        described.append(
-            rows.selectExpr(
-                f"'{name}' AS table_name",
-                f"stack({len(rows.columns)}, {entries}) AS (column_name, data_type, comment, filled)",
-            )
-        )
+        columns = f"stack({len(rows.columns)}, {entries}) (column_name, data_type, comment, filled)"
+        described.append(rows.selectExpr(f"'{name}' AS table_name", columns))
     return union_all(described)

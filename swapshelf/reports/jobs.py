@@ -1,4 +1,4 @@
-"""Entry points for the standard reports. Each reads the export or dataset in the folder `source`."""
+"""Entry points for the reports. Each reads the export or dataset in the folder `source`."""
 
 from datetime import datetime
 

@@ -27,6 +27,8 @@ from swapshelf.sources.scratch import fresh_path, scratch_scope, shared_folder
 
 # Upserted rows are merged into their table once they reach this share of its size.
 COMPACTION_SHARE = 0.25
+# A stream appends a folder per batch. Beyond this many, the smaller half becomes one.
+MAX_FOLDERS = 32
 CONCURRENT_WRITES = 8
 
 
@@ -199,7 +201,10 @@ class Dataset:
         path = self._write(name, rows, partition_by)
         with self._appending:
             files = self._state.tables.get(home, files)
-            self.attach(home, replace(files, paths=[*files.paths, path]))
+            files = replace(files, paths=[*files.paths, path])
+            if len(files.paths) > MAX_FOLDERS and not partition_by:
+                files = self._merge_small_folders(home, files)
+            self.attach(home, files)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Let `rows` supersede all rows with the same key, at a cost that follows the changes.
@@ -253,6 +258,12 @@ class Dataset:
         rows.write.parquet(path, partitionBy=partition_by)
         return path
 
+    def _merge_small_folders(self, name: str, files: TableFiles) -> TableFiles:
+        by_size = sorted(files.paths, key=lambda path: Folder(self.spark, path).size())
+        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+        merged = self._write(name, replace(files, paths=small, patch=None).read(self.spark))
+        return replace(files, paths=[*large, merged])
+
     def _needs_compaction(self, files: TableFiles) -> bool:
         if files.patch is None:
             return False

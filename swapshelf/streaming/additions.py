@@ -22,7 +22,8 @@ def stream_add_books(
     feed = Feed(spark, source, "catalog_requests", target, pace)
     calls = feed.rows.where("op = 'add_book'").dropDuplicates(["request_id"])
     db = feed.run("additions", calls, partial(_add_batch, clock=clock))
-    outcomes = db.get("addition_outcomes", f"{FEEDS['catalog_requests']}, reason string, book_id bigint")
+    ddl = f"{FEEDS['catalog_requests']}, reason string, book_id bigint"
+    outcomes = db.get("addition_outcomes", ddl)
     ids = ["id_publishers", "id_authors", "id_categories", "id_languages"]
     added = outcomes.where("reason IS NULL")
     return added.select("book_id", "request_id", "name_book", "publish_year", *ids)

@@ -17,7 +17,9 @@ from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
 from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
-_DECISION = "seq bigint, op string, id_copy bigint, decision string, balance bigint, reserved bigint"
+_DECISION = (
+    "seq bigint, op string, id_copy bigint, decision string, balance bigint, reserved bigint"
+)
 _DECISIONS = f"member bigint, {_DECISION}"
 _ACCOUNTS = "id bigint, balance bigint, reserved bigint"
 
@@ -73,7 +75,8 @@ def decide(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
         stretch_rows,
     )
     run_pass = partial(_run_pass, timelines, events)
-    return timelines.results(settle(run_pass) if timelines.is_split else materialize(run_pass(None)))
+    settled = settle(run_pass) if timelines.is_split else materialize(run_pass(None))
+    return timelines.results(settled)
 
 
 def _run_pass(timelines: Timelines, events: DataFrame, previous: DataFrame | None) -> DataFrame:

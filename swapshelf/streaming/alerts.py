@@ -42,7 +42,8 @@ def first_donations(wishes: DataFrame, donations: DataFrame) -> DataFrame:
     offers = donations.selectExpr(
         "id_books", "requested_at AS at", "(seq, requested_at, id_users AS donor) AS offer"
     )
-    events = materialize(union_all([offers, wishes.selectExpr("id_books", "created_at AS at", "id_users")]))
+    asks = wishes.selectExpr("id_books", "created_at AS at", "id_users")
+    events = materialize(union_all([offers, asks]))
     order = ["at IS NULL", latest_first("at"), "id_users", "offer.seq"]
     busiest = largest_group(events, ["id_books"])
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import latest_first, seconds_between, stamp
-from swapshelf.operators.frames import largest_group
 from swapshelf.operators.running import Running, with_running
 from swapshelf.schema import DEFAULT_CLOCK
 from swapshelf.sources.dataset import Dataset
@@ -30,12 +29,13 @@ def stream_reservation_pickups(
 ) -> DataFrame:
     """Keep `reservations` matched with their pickups, and flag those not collected in a week.
 
-    Whether a reservation is overdue depends on the clock, so it is judged on reading.
+    Whether a reservation is overdue depends on the clock, so it is decided on reading.
     """
     feed = Feed(spark, source, "stock_requests", target, pace)
     claims = feed.rows.where("op IN ('reserve', 'issue')").dropna(subset=_CLAIM)
     claims = claims.select("seq", "op", *_CLAIM, "requested_at").dropDuplicates(["seq"])
-    reservations = feed.run("reservations", claims, _match_pickups).get("reservations", _RESERVATIONS)
+    db = feed.run("reservations", claims, _match_pickups)
+    reservations = db.get("reservations", _RESERVATIONS)
     status = (
         F.when(F.isnotnull("issue_seq"), "picked_up")
         .when(F.expr(f"requested_at + {HOLDING_TIME}") < stamp(clock), "overdue")
@@ -59,7 +59,6 @@ def _match_pickups(dataset: Dataset, arrived: DataFrame) -> None:
         claims,
         _CLAIM,
         [latest_first("requested_at"), "op = 'reserve'", "seq"],
-        largest_group(claims, _CLAIM),
         nearest=Running("min", "IF(op = 'issue', (requested_at, seq), NULL)"),
     )
     pickup = f"IF(nearest.requested_at <= requested_at + {HOLDING_TIME}, nearest, NULL)"

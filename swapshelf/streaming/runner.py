@@ -29,7 +29,9 @@ CATCH_UP = Pace()
 class Feed:
     """The arriving files of one table, and the dataset that a stream makes of them."""
 
-    def __init__(self, spark: SparkSession, source: str, table: str, target: str | None, pace: Pace):
+    def __init__(
+        self, spark: SparkSession, source: str, table: str, target: str | None, pace: Pace
+    ):
         self._spark, self._source, self._pace = spark, source, pace
         self._target = Dataset(spark, source, target).folder
         reader = spark.readStream.schema(SCHEMAS[table])

@@ -45,16 +45,16 @@ def stream_hourly_requests(
     feed = Feed(spark, source, "stock_requests", target, pace)
     sightings = (
         feed.rows.withColumn("hour_start", hour_of("requested_at"))
-        .selectExpr("hour_start", "op", "posexplode(array(seq, statement_id, id_users)) AS (of, id)")
+        .selectExpr("hour_start", "op", "posexplode(array(seq, statement_id, id_users)) (part, id)")
         .where("id IS NOT NULL")
         .dropDuplicates()
     )
     hours = aggregate(
         sightings,
         ["hour_start", "op"],
-        requests="count_if(of = 0)",
-        statements="count_if(of = 1)",
-        members="count_if(of = 2)",
+        requests="count_if(part = 0)",
+        statements="count_if(part = 1)",
+        members="count_if(part = 2)",
     )
     return _keep_current(feed, "hourly_requests", hours, ["hour_start", "op"])
 
@@ -75,4 +75,5 @@ def _rerate_authors(dataset: Dataset, changed_titles: DataFrame) -> None:
     links = db.links("id_authors").join(db.ids("authors"), "id_authors", "semi")
     affected = links.join(changed_titles, "id_books", "semi").select("id_authors").distinct()
     ratings = author_ratings(links.join(affected, "id_authors", "semi"), db["title_ratings"])
-    dataset.upsert("author_ratings", ratings.withColumnRenamed("id_authors", "author_id"), ["author_id"])
+    ratings = ratings.withColumnRenamed("id_authors", "author_id")
+    dataset.upsert("author_ratings", ratings, ["author_id"])

@@ -1,4 +1,4 @@
-"""Slow, obvious versions of the jobs that SQL cannot state. They take an export as lists of dicts."""
+"""Slow, obvious versions of the jobs that SQL cannot state, over tables as lists of dicts."""
 
 import unicodedata
 from collections import Counter, defaultdict
@@ -136,7 +136,9 @@ def admission(export: dict) -> list[tuple]:
             or (member, copy["id"]) in issued
         ):
             decision = "deferred"
-        elif op == "reserve" and (copy["id"] in held[member] or balance[member] > len(held[member])):
+        elif op == "reserve" and (
+            copy["id"] in held[member] or balance[member] > len(held[member])
+        ):
             held[member].add(copy["id"])
         elif op == "issue" and balance[member] > 0:
             balance[member] -= 1
@@ -159,7 +161,8 @@ def allocation(export: dict) -> list[tuple]:
     for wish in sorted(wishes, key=lambda wish: wish["created_at"] or datetime.max):
         member, title = wish["id_users"], wish["id_books"]
         if (wish["wish_count"] or 0) > 0:
-            outcome = "no_copy" if not stock[title] else "granted" if budget[member] else "no_points"
+            paid = "granted" if budget[member] else "no_points"
+            outcome = paid if stock[title] else "no_copy"
             stock[title] -= outcome == "granted"
             budget[member] -= outcome == "granted"
             results.append((member, title, outcome))
@@ -185,7 +188,7 @@ def components(edges) -> dict[int, tuple[int, int]]:
 
 def supply_edges(export: dict) -> list[tuple[int, int]]:
     pairs = [(copy["received_by"], copy["received_from"]) for copy in export["books_on_stock"]]
-    return [(taker, donor) for taker, donor in pairs if None not in (taker, donor) and taker != donor]
+    return [pair for pair in pairs if None not in pair and pair[0] != pair[1]]
 
 
 def circles(export: dict) -> list[tuple]:

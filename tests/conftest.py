@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
         # A zone with summer time shows up any stamp that passes through the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",

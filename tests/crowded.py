@@ -6,6 +6,7 @@ often is, and rows repeat. All names, addresses and password hashes are made up
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 MEMBERS = [*range(1, 13), 2**40]
 TITLES = [*range(1, 25), 2**41]
@@ -15,13 +16,16 @@ UNKNOWN_ID = 777
 
 NAMES = ["Ёлка", "елка", "ЕЛКА ", "Ёлки", "Елки-палки", "Май", "Маи", "Café", "cafe", "", "a", "ab"]
 NAMES += ["Без названия", 'с "кавычками",\nстрокой\r\nи \\', "📚", "я" * 256]
-ISBNS = ["978-0-306-40615-7", "9780306406157", "0 306 40615 2", "080442957x", "0306406153", "- ", "1x"]
+ISBNS = ["978-0-306-40615-7", "9780306406157", "0 306 40615 2", "080442957x", "0306406153"]
+ISBNS += ["- ", "1x"]
+ADDRESSES = ["a@example.org", "NEW@example.org", "néw@example.org", "x@example.org ", "y", "z"]
+GENDERS = ["м", "М", "ж", "m", "муж"]
 JSON_TEXTS = ['{"a": [1, null]}', " null\n", '"text"', "", "{'a': 1}", '{"a":', "word"]
 LABELS = ["Awfull", "Awful", "Bad", "Normal", "Good", "Good", "Perfect", "good", ""]
 
 CELLS = {
     "users": {
-        "e_mail": ["a@example.org", "NEW@example.org", "néw@example.org", "x@example.org ", "y", "z"],
+        "e_mail": ADDRESSES,
         "user_password_hash": ["made-up"],
         "last_name": ["Ёж", ""],
         "date_of_birth": ["2000-02-29", "1999-12-31", "1990-01-01", "2001-02-29"],
@@ -109,13 +113,17 @@ def _catalogue(dice: Dice) -> dict[str, list]:
 def _activity(dice: Dice) -> dict[str, list]:
     birthdays = [date(1981, 3, 1), date(1981, 3, 2), date(2000, 2, 29), date(2003, 3, 2)]
     birthdays += [date(1961, 3, 1), date(2021, 3, 2), date(2023, 3, 1)]
-    pairs = [(member, title) for member in [*MEMBERS, UNKNOWN_ID] for title in [*TITLES, UNKNOWN_ID]]
-    wished = [pair for pair in pairs if pair[0] != 3 and dice.random() < (0.85 if pair[1] < 8 else 0.1)]
+    pairs = list(product([*MEMBERS, UNKNOWN_ID], [*TITLES, UNKNOWN_ID]))
+    wished = [
+        (member, title)
+        for member, title in pairs
+        if member != 3 and dice.random() < (0.85 if title < 8 else 0.1)
+    ]
     wishes = [(*pair, dice.one_of([-1, 0, 1, 1, 3]), dice.stamp(), dice.stamp()) for pair in wished]
     votes = [(*pair, dice.stamp(), dice.stamp(), dice.one_of(LABELS)) for pair in pairs]
     return {
         "users": [
-            (member, dice.one_of(NAMES), dice.one_of(NAMES), dice.one_of(["м", "М", "ж", "m", "муж"]))
+            (member, dice.one_of(NAMES), dice.one_of(NAMES), dice.one_of(GENDERS))
             + (dice.one_of(birthdays), dice.one_of([-1, 0, 2]))
             + (dice.one_of(["a@example.org", "Á@example.org", f"{member}@example.org"]),)
             + (dice.maybe("made-up"), dice.stamp(), dice.stamp())
@@ -164,7 +172,8 @@ def _calls(dice: Dice) -> list[dict]:
         for _ in range(50)
     ]
     for parent, ids in {**parents, "users": MEMBERS, "books": TITLES[:6]}.items():
-        calls += [{"op": "delete", f"id_{parent}": gone} for gone in (dice.choice(ids), 5, UNKNOWN_ID)]
+        named = (dice.choice(ids), 5, UNKNOWN_ID)
+        calls += [{"op": "delete", f"id_{parent}": gone} for gone in named]
     for parent, ids in {"users": MEMBERS, "books": TITLES}.items():
         calls += [
             {

@@ -27,7 +27,9 @@ _DUCKDB_TYPES = {"int": "integer", "string": "varchar", "timestamp_ntz": "timest
 def arrow_table(ddl: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows are tuples of all columns, or dicts in which a missing column is null."""
     columns = dict(column.split() for column in ddl.split(", "))
-    records = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
+    records = [
+        row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows
+    ]
     assert all(record.keys() <= columns.keys() for record in records)
     fields = [(name, _ARROW_TYPES[sql_type]) for name, sql_type in columns.items()]
     return pa.Table.from_pylist(records, pa.schema(fields))

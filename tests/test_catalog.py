@@ -30,7 +30,8 @@ def test_lists_of_names_sort_ignoring_case_and_accents(spark, tmp_path):
     assert column(reports.report_users_without_wishes, "user_id") == [3, 5, 2, 4, 1, 6]
     assert column(jobs.view_wishlists, "user_id") == [3, 5, 2, 4, 1, 6]
     assert column(reports.report_duplicate_titles, "id") == [2, 4, 1, 6]
-    assert column(reports.report_stock_per_publisher, "name_publisher") == [None, "аист", "Еж", "Жук"]
+    publishers = column(reports.report_stock_per_publisher, "name_publisher")
+    assert publishers == [None, "аист", "Еж", "Жук"]
 
 
 def test_one_members_sheet_starts_with_its_header(spark, tmp_path):
@@ -38,7 +39,7 @@ def test_one_members_sheet_starts_with_its_header(spark, tmp_path):
         tmp_path,
         users=[{"id": member, "last_name": "Ёж", "first_name": "Ян"} for member in (5, 6)],
         books=[{"id": 1, "name_book": "Лес"}],
-        users_comments=[(key, "Ах", None, None, member, 1) for key, member in enumerate((5, 5, 6, 7))],
+        users_comments=[(key, "Ах", None, None, by, 1) for key, by in enumerate((5, 5, 6, 7))],
     )
     assert listed(jobs.user_comments(spark, source, member=5)) == [
         (5, "Пользователь: Ёж Ян", "ID: 5", None),
@@ -50,7 +51,8 @@ def test_one_members_sheet_starts_with_its_header(spark, tmp_path):
 def test_a_title_and_its_links_are_added_together_and_once(spark, tmp_path):
     call = {"op": "add_book", "name_book": "Лес", "publish_year": 2021}
     call |= {"id_categories": 1, "id_languages": 2, "id_authors": 1}
-    calls = [{**call, "request_id": 1, "id_authors": 9, "id_languages": 1}, {**call, "request_id": 2}]
+    faulty = {**call, "id_authors": 9, "id_languages": 1}
+    calls = [{**faulty, "request_id": 1}, {**call, "request_id": 2}]
     source = write_export(tmp_path / "in", lookups=LOOKUPS, authors=AUTHORS, catalog_requests=calls)
     target = str(tmp_path / "out")
 
@@ -60,7 +62,7 @@ def test_a_title_and_its_links_are_added_together_and_once(spark, tmp_path):
     ]
     jobs.newest_titles_after_add(spark, source, target)
     db = open_exchange(spark, target)
-    assert rows_of(db.books) == [(1, "Лес", None, None, 2021, 0, None, DEFAULT_CLOCK, DEFAULT_CLOCK)]
+    assert rows_of(db.books) == [(1, "Лес", None, None, 2021, 0, None, *[DEFAULT_CLOCK] * 2)]
     assert db["books_links"].count() == 3
     assert rows_of(db["refused_additions"].select("request_id", "reason")) == [(1, "language")]
     card = spark.table(TITLES_VIEW).select("category", "author", "language")
@@ -96,7 +98,8 @@ def sign_up(row_no: int, address: str) -> tuple:
 
 def test_each_delivery_is_loaded_once_by_whichever_job_comes_first(spark, tmp_path):
     photo = (3, "books_photos", ["photo"], ["img/1.jpg"])
-    monday = write_export(tmp_path / "monday", load_rows=[sign_up(1, "a@x"), sign_up(2, "Á@x"), photo])
+    first = [sign_up(1, "a@x"), sign_up(2, "Á@x"), photo]
+    monday = write_export(tmp_path / "monday", load_rows=first)
     tuesday = write_export(tmp_path / "tuesday", load_rows=[sign_up(1, "A@x"), sign_up(2, "b@x")])
     target = str(tmp_path / "dataset")
 
@@ -112,7 +115,10 @@ def test_each_delivery_is_loaded_once_by_whichever_job_comes_first(spark, tmp_pa
 
     db = open_exchange(spark, target)
     members = db.users.select("id", "last_name", "e_mail", "user_password_hash")
-    assert rows_of(members) == [(1, "Неизвестно", "a@x", "made-up"), (2, "Неизвестно", "b@x", "made-up")]
+    assert rows_of(members) == [
+        (1, "Неизвестно", "a@x", "made-up"),
+        (2, "Неизвестно", "b@x", "made-up"),
+    ]
     assert rows_of(db.declared("books_photos").select("id", "photo")) == [(1, "img/1.jpg")]
     assert rows_of(db["quarantined_tuples"].selectExpr("cells[0]", "fault")) == [
         ("A@x", "duplicate"),
@@ -125,7 +131,9 @@ def test_merging_the_same_votes_again_changes_nothing(spark, tmp_path):
         "users": [{"id": 1}],
         "books": [{"id": 1}, {"id": 2}],
         "books_rating": [(1, 1, None, None, "Bad")] * 2,
-        "load_rows": [(key, "books_rating", ["id_users", "id_books"], ["1", f"{key}"]) for key in (1, 2)],
+        "load_rows": [
+            (title, "books_rating", ["id_users", "id_books"], ["1", str(title)]) for title in (1, 2)
+        ],
     }
     target = str(tmp_path / "dataset")
     first = rows_of(merge_votes(spark, write_export(tmp_path / "first", **tables), target))
@@ -133,5 +141,6 @@ def test_merging_the_same_votes_again_changes_nothing(spark, tmp_path):
         (1, 1, "Normal", None, DEFAULT_CLOCK, "update"),
         (1, 2, "Normal", DEFAULT_CLOCK, DEFAULT_CLOCK, "insert"),
     ]
-    again = merge_votes(spark, write_export(tmp_path / "again", **tables), target, datetime(2022, 1, 1))
+    redelivered = write_export(tmp_path / "again", **tables)
+    again = merge_votes(spark, redelivered, target, clock=datetime(2022, 1, 1))
     assert rows_of(again) == [(*vote[:-1], "keep") for vote in first]

@@ -76,6 +76,16 @@ def test_upserts_accumulate_through_patches_and_compaction(spark, source, target
     assert rows_of(open_exchange(spark, target)["values"]) == sorted(expected.items())
 
 
+def test_many_appends_are_merged_into_few_folders(spark, source, target, monkeypatch):
+    monkeypatch.setattr("swapshelf.sources.dataset.MAX_FOLDERS", 4)
+    dataset = Dataset(spark, source, target)
+    with dataset.transaction():
+        for author in range(2, 8):
+            dataset.append("authors", authors(spark, author))
+    assert len(dataset.files("authors").paths) == 4
+    assert author_ids(spark, target) == list(range(1, 8))
+
+
 def test_an_upsert_can_widen_a_column(spark, source, target):
     dataset = Dataset(spark, source, target)
     dataset.replace("counts", frame(spark, "id bigint, n int", [(1, 1), (2, 2)]))

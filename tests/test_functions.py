@@ -1,5 +1,6 @@
 """The shared expressions, on the values where implementations tend to differ."""
 
+import unicodedata
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def test_age_counts_completed_years(spark):
 
 def test_time_arithmetic_ignores_summer_time(spark):
     skipped_hour = datetime(2018, 11, 4, 0, 30, 0, 900_000)
-    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(datetime(2018, 11, 3, 23), skipped_hour)])
+    evening = datetime(2018, 11, 3, 23)
+    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [(evening, skipped_hour)])
     assert rows_of(rows.select(hour_of("b"), seconds_between("a", "b"))) == [
         (datetime(2018, 11, 4), 5_400)
     ]
@@ -40,6 +42,7 @@ def test_time_arithmetic_ignores_summer_time(spark):
 
 def test_loose_text_ignores_case_and_accents_only(spark):
     expected = {"ЕЛКА МАЙ CAFE": True, "ёлка маи café": False, "ёлка май café ": False, None: None}
+    expected[unicodedata.normalize("NFD", "Ёлка маЙ café")] = True
     assert evaluate(spark, "string", expected, loosely("value") == "ёлка май café") == expected
 
 
@@ -54,7 +57,8 @@ def test_lists_keep_namesakes_and_tell_empty_from_null(spark):
 
 
 def test_the_worst_vote_scores_best_unless_corrected_and_halves_go_to_even(spark):
-    labels = {1: ["Awfull"], 2: [None], 3: ["Normal"] * 7 + ["Good"], 4: ["Normal"] * 5 + ["Good"] * 3}
+    labels = {1: ["Awfull"], 2: [None]}
+    labels |= {3: ["Normal"] * 7 + ["Good"], 4: ["Normal"] * 5 + ["Good"] * 3}
     votes = [(title, label) for title, given in labels.items() for label in given]
     assert rows_of(title_ratings(frame(spark, "id_books bigint, rating string", votes))) == [
         (1, 1, 400, 0),
@@ -68,7 +72,8 @@ def test_json_is_checked_strictly(spark):
     valid = ["null", " 1.5e-3\n", '"\\u00e9 \\" ё"', '{"a": 1, "a": [{}]}', "[]", "-0"]
     valid += ["[" + '"x",' * 50_000 + "1]", '"' + "я" * 200_000 + '"', "1" * 60]
     # Broken on purpose.
-    malformed = ["", " ", "{} x", "1 2", "1,2", "1] [2", "1]", "[1,]", "01", "1.", "NaN", "nullnull"]
+    malformed = ["", " ", "{} x", "1 2", "1,2", "1] [2", "1]", "[1,]"]
+    malformed += ["01", "1.", "NaN", "nullnull"]
     malformed += ["'a'", '"\t"', '"\\x"', '{"a"}', "{1: 2}", "[1}", "\u00a01", '{"a": 1']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(malformed, False)
     assert evaluate(spark, "string", expected, F.expr(is_json("value"))) == expected
@@ -86,10 +91,10 @@ def test_isbns_are_classified_and_converted(spark):
         None: ("missing", None),
     }
     rows = frame(spark, "isbn string", [(isbn,) for isbn in expected])
-    judged = rows.withColumn("bare", bare_isbn("isbn")).select(
+    vetted = rows.withColumn("bare", bare_isbn("isbn")).select(
         "isbn", isbn_status("bare"), F.when(isbn_status("bare") == "valid", as_isbn13("bare"))
     )
-    assert {isbn: tuple(verdict) for isbn, *verdict in judged.collect()} == expected
+    assert {isbn: tuple(verdict) for isbn, *verdict in vetted.collect()} == expected
 
 
 def test_quoted_text_reads_back(spark):

@@ -113,7 +113,8 @@ def test_two_issues_against_one_point_change_nothing(spark, tmp_path):
         (3, 1, DEFAULT_CLOCK),
     ]
     assert rows_of(db.users.select("id", "books_count")) == [(1, 1), (2, 9), (3, 9)]
-    assert rows_of(db["rejected_claims"].select("seq", "reason")) == [(1, "receive"), (2, "receive")]
+    rejects = db["rejected_claims"].select("seq", "reason")
+    assert rows_of(rejects) == [(1, "receive"), (2, "receive")]
 
 
 def test_refreshing_some_ids_leaves_the_others_and_then_changes_nothing(spark, tmp_path):
@@ -164,4 +165,5 @@ def test_sql_functions_work_in_aggregates_and_can_be_replaced(spark, exports, tm
            FROM VALUES (10, 1), (20, NULL), (30, 99) AS asked (title, member)"""
     )
     assert rows_of(answers) == [(2.25, 3, 2, 0)]
-    assert rows_of(spark.sql("SELECT f_user_points_calculate(2), f_book_rating(NULL)")) == [(1, None)]
+    on_literals = spark.sql("SELECT f_user_points_calculate(2), f_book_rating(NULL)")
+    assert rows_of(on_literals) == [(1, None)]

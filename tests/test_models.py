@@ -44,7 +44,8 @@ def titles_by_member(rows: pd.DataFrame) -> dict[int, set]:
 
 def test_recommendations_beat_the_most_popular_titles(spark, exports):
     contacts = query(exports["medium"], CONTACTS)
-    known, later = titles_by_member(contacts[contacts.early]), titles_by_member(contacts[~contacts.early])
+    known = titles_by_member(contacts[contacts.early])
+    later = titles_by_member(contacts[~contacts.early])
     readers = contacts[contacts.early].groupby("id_books").size()
     popular = sorted(readers.index, key=lambda title: (-readers[title], title))
     recommended = titles_by_member(jobs.recommend_titles(spark, exports["medium"]).toPandas())
@@ -52,7 +53,7 @@ def test_recommendations_beat_the_most_popular_titles(spark, exports):
     tested = known.keys() & later.keys()
     hits = sum(bool(recommended[member] & later[member]) for member in tested)
     baseline = sum(
-        bool(later[member].intersection([title for title in popular if title not in known[member]][:10]))
+        bool(later[member] & set([title for title in popular if title not in known[member]][:10]))
         for member in tested
     )
     assert len(tested) >= 500
@@ -82,16 +83,19 @@ def test_vote_predictions_beat_the_mean(spark, exports):
     ).iat[0, 0]
     votes = jobs.predict_votes(spark, exports["medium"]).toPandas()
     assert len(votes) >= 1000 and votes.predicted.between(0, 4).all()
-    assert np.linalg.norm(votes.actual - votes.predicted) <= 0.92 * np.linalg.norm(votes.actual - mean)
+    error = np.linalg.norm(votes.actual - votes.predicted)
+    assert error <= 0.92 * np.linalg.norm(votes.actual - mean)
 
 
 def test_uptake_is_ranked_well(spark, exports):
     copies = jobs.predict_copy_uptake(spark, exports["medium"]).toPandas().sort_values("id")
     outcomes = query(
         exports["medium"],
-        """SELECT id, (received_by IS NOT NULL AND updated_at <= registred_at + INTERVAL 30 DAY) IS TRUE
+        """SELECT id,
+               (received_by IS NOT NULL AND updated_at <= registred_at + INTERVAL 30 DAY) IS TRUE
            FROM books_on_stock
-           WHERE registred_at >= DATE '2020-09-01' AND registred_at < DATE '2020-12-01' ORDER BY id""",
+           WHERE registred_at >= DATE '2020-09-01' AND registred_at < DATE '2020-12-01'
+           ORDER BY id""",
     )
     assert copies[["id", "taken_in_30_days"]].values.tolist() == outcomes.values.tolist()
     assert copies.probability.between(0, 1).all()
@@ -107,7 +111,7 @@ def test_sentiment_tells_praise_from_blame(spark, exports):
 
 
 def test_suggested_categories_are_mostly_right(spark, exports):
-    links = query(exports["large"], "SELECT DISTINCT id_books AS id, id_categories FROM books_links")
+    links = query(exports["large"], "SELECT DISTINCT id_books id, id_categories FROM books_links")
     titles = jobs.suggest_categories(spark, exports["large"]).toPandas()
     assert titles.id.is_unique and titles.confidence.between(0, 1).all()
     assert titles.has_category.sum() >= 1000
@@ -148,7 +152,8 @@ def test_topics_separate_two_vocabularies(spark, tmp_path):
         for number in range(60)
     ]
     books = [{"id": title} for title in themes]
-    source = write_export(tmp_path, books=books, users_comments=[*comments, {"id": 1, "id_books": 1}])
+    comments.append({"id": 1, "id_books": 1})
+    source = write_export(tmp_path, books=books, users_comments=comments)
     mixes = jobs.comment_topics(spark, source, topics=2).toPandas()
 
     assert mixes.groupby("id_books").share.sum().tolist() == pytest.approx([1, 1])
@@ -182,5 +187,6 @@ def test_later_outcomes_change_no_prediction(spark, exports, tmp_path):
 def test_text_models_cope_with_nothing_to_learn_from(spark, tmp_path):
     tables = crowded_tables(seed=2)
     source = write_export(tmp_path, books=tables["books"], users_comments=tables["users_comments"])
-    assert {row[1:] for row in rows_of(jobs.suggest_categories(spark, source))} == {(False, None, None)}
+    suggestions = rows_of(jobs.suggest_categories(spark, source))
+    assert {row[1:] for row in suggestions} == {(False, None, None)}
     assert {row[1:] for row in rows_of(jobs.comment_sentiment(spark, source))} == {(None, 0.5)}

@@ -90,8 +90,9 @@ def test_components_of_a_long_path_a_hub_and_odd_edges(spread):
 def test_chains_of_any_length_find_their_start(spark):
     chains = [random.Random(2).sample(range(100), 70), [200, 201], [302, 301, 300]]
     links = [(later, earlier) for chain in chains for earlier, later in pairwise(chain)]
-    expected = [(node, chain[0], step) for chain in chains for step, node in enumerate(chain) if step]
-    assert rows_of(chain_starts(frame(spark, "id bigint, previous bigint", links))) == sorted(expected)
+    expected = [(chain[step], chain[0], step) for chain in chains for step in range(1, len(chain))]
+    starts = chain_starts(frame(spark, "id bigint, previous bigint", links))
+    assert rows_of(starts) == sorted(expected)
 
 
 def test_pagerank_is_unchanged_by_spreading_a_hub_over_lanes(spark):
@@ -143,7 +144,8 @@ def test_close_texts_misses_no_pair(spark):
             place = dice.randrange(len(letters) + 1)
             letters[place : place + dice.randint(0, 1)] = dice.choice(["", "о", "ё"])
         texts.add("".join(letters))
-    distances = ((*pair, brute_force.edit_distance(*pair)) for pair in combinations(sorted(texts), 2))
+    pairs = combinations(sorted(texts), 2)
+    distances = ((*pair, brute_force.edit_distance(*pair)) for pair in pairs)
 
     rows = frame(spark, "scope int, text string", [*((1, text) for text in texts), (2, "аб")])
     found = [(*sorted(pair), distance) for _, *pair, distance in close_texts(rows).collect()]

@@ -45,7 +45,8 @@ def test_changed_ids_reach_every_table(spark, exports, tmp_path):
 def test_installing_again_leaves_nothing_of_the_earlier_database(spark, exports, tmp_path):
     dataset_install(spark, exports["crowded"], "installed", str(tmp_path))
     spark.sql("CREATE VIEW installed.leftover AS SELECT 1")
-    source = write_export(tmp_path / "export", users=[{"id": 1}], books_on_stock=[{"id": 1, "received_from": 1}])
+    copies = [{"id": 1, "received_from": 1}]
+    source = write_export(tmp_path / "export", users=[{"id": 1}], books_on_stock=copies)
     described = data_dictionary(spark, source, "installed", str(tmp_path)).collect()
 
     tables = [table for table in spark.catalog.listTables("installed") if not table.isTemporary]
@@ -84,7 +85,10 @@ def test_the_daily_run_resumes_after_a_stop(spark, tmp_path, monkeypatch):
         tmp_path / "export",
         lookups=[(1, "category", "Проза", None), (2, "language", "Русский", None)],
         users=[{"id": 1, "books_count": 5}, {"id": 2}, {"id": 3, "books_count": 4}],
-        books_on_stock=[{"id": 1, "received_from": 2}, {"id": 2, "received_from": 3, "received_by": 2}],
+        books_on_stock=[
+            {"id": 1, "received_from": 2},
+            {"id": 2, "received_from": 3, "received_by": 2},
+        ],
         load_rows=[(1, "authors", ["last_name"], ["Ёж"]), (2, "notes", None, [])],
         catalog_requests=[
             {"request_id": 1, "op": "add_book", "id_authors": 1, **new_title},

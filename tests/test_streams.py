@@ -73,7 +73,8 @@ def test_the_highest_seq_wins_even_if_it_arrives_first(spark, tmp_path):
         tmp_path / "export", books_on_stock=[{"id": 1}], stock_requests=[request(9, "issue", 1, 90)]
     )
     late = [request(2, "issue", 1, 20), request(3, "reserve", 1, 30)]
-    deliver(source, "stock_requests", [*late, request(4, "inspect", 1, 40), request(5, "issue", 2, 50)])
+    pointless = [request(4, "inspect", 1, 40), request(5, "issue", 2, 50)]
+    deliver(source, "stock_requests", late + pointless)
     target = str(tmp_path / "dataset")
 
     mirror = stream_ledger_upsert(spark, source, target, Pace(files_per_batch=1))
