@@ -9,7 +9,7 @@ from swapshelf.functions.isbn import as_isbn13, bare_isbn, isbn_status
 from swapshelf.functions.text import loosely
 from swapshelf.operators.components import connected_components
 from swapshelf.operators.edit_distance import close_texts
-from swapshelf.operators.frames import aggregate, shuffle_tasks
+from swapshelf.operators.frames import aggregate, look_up, shuffle_tasks
 from swapshelf.schema import UNTITLED
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
@@ -23,7 +23,7 @@ def audit_isbns(db: Exchange) -> DataFrame:
         .withColumn("isbn13", F.when(F.expr("status = 'valid'"), as_isbn13("bare")))
     )
     sharing = aggregate(audited, ["isbn13"], titles="count(*)")
-    return audited.join(sharing, "isbn13", "left").select("id", "status", "isbn13", "titles")
+    return look_up(audited, sharing, "isbn13", "left").select("id", "status", "isbn13", "titles")
 
 
 def _names_by_author(db: Exchange) -> DataFrame:
@@ -67,4 +67,4 @@ def title_clusters(db: Exchange) -> DataFrame:
 def _to_lowest(titles: DataFrame, key: Sequence[str]) -> DataFrame:
     """Connect the titles that share a key by one edge each, to the lowest id among them."""
     shared = aggregate(titles, key, lowest="min(id)", titles="count(*)").where("titles > 1")
-    return titles.join(shared, list(key)).selectExpr("id AS a", "lowest AS b")
+    return look_up(titles, shared, list(key)).selectExpr("id AS a", "lowest AS b")

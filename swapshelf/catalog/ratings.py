@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.functions.ratings import corrected_score, legacy_score, rounded_mean
+from swapshelf.operators.frames import look_up
 
 
 def title_ratings(votes: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def author_ratings(author_links: DataFrame, titles: DataFrame, scale: str = "leg
     weighs as much as a bestseller. It is null if no title is rated.
     """
     return (
-        author_links.join(titles, "id_books", "left")
+        look_up(author_links, titles, "id_books", "left")
         .groupBy("id_authors")
         .agg(
             F.count(scale).alias("rated_titles"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import age_in_years
 from swapshelf.functions.text import MALE_MARKS, loosely, person_name, sorted_list
-from swapshelf.operators.frames import union_all
+from swapshelf.operators.frames import look_up, union_all
 from swapshelf.sources.exchange import Exchange
 
 # The names under which SQL users know the views.
@@ -42,7 +42,7 @@ def author_names(db: Exchange) -> DataFrame:
 
 def author_lists(db: Exchange, merge_namesakes: bool = False) -> DataFrame:
     """`id_books` and its `author` list, for the titles that are linked to a stored author."""
-    named = db["books_links"].join(author_names(db), "id_authors")
+    named = look_up(db["books_links"], author_names(db), "id_authors")
     listed = sorted_list("name", per="name" if merge_namesakes else "id_authors")
     return named.groupBy("id_books").agg(listed.alias("author"))
 
@@ -88,7 +88,7 @@ def wishlist_texts(db: Exchange) -> DataFrame:
     item = F.expr("concat(name_book, ' (', author, '): ', wish_count)")
     lists = (
         db.wishes("wish_count")
-        .join(titles, "id_books")
+        .transform(look_up, titles, "id_books")
         .groupBy(F.expr("id_users AS user_id"))
         .agg(
             sorted_list(item, per="id_books", separator=",\n").alias("books_information"),
@@ -116,9 +116,9 @@ def comment_sheets(db: Exchange, member: int | None = None) -> DataFrame:
         F.expr("0 AS section"),
     )
     lines = (
-        comments.join(users.selectExpr("id AS id_users"), "id_users", "semi")
-        .join(db.books.selectExpr("id AS id_books", "name_book"), "id_books")
-        .join(author_lists(db), "id_books", "left")
+        look_up(comments, users.selectExpr("id AS id_users"), "id_users", "semi")
+        .transform(look_up, db.books.selectExpr("id AS id_books", "name_book"), "id_books")
+        .transform(look_up, author_lists(db), "id_books", "left")
         .selectExpr(
             "id_users AS user_id",
             "user_comment AS comments",
@@ -131,7 +131,7 @@ def comment_sheets(db: Exchange, member: int | None = None) -> DataFrame:
         union_all([headers, lines])
         .groupBy("user_id", "comments", "book", "book_author")
         .agg(F.expr("min(section) AS section"))
-        .orderBy("user_id", "section")
+        .orderBy("user_id", "section", "book", "comments")
         .drop("section")
     )
 

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from swapshelf.registry import all_jobs
 from swapshelf.session import build_session
+from swapshelf.sources.scratch import scratch_scope
 from swapshelf.streaming import Pace
 
 # How to read an option, by the type of the job's parameter. Other parameters get no option.
@@ -45,8 +46,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output = options.pop("job"), options.pop("output")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
-    result = job(build_session(), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=60)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = job(spark, **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(truncate=60)

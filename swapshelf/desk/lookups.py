@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swapshelf.catalog.views import MEMBERS_VIEW, WISHLISTS_VIEW, author_names, register_views
 from swapshelf.functions.text import loosely, person_name
 from swapshelf.ledger.balances import shelf_counts, title_stock
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.schema import DEFAULT_CLOCK
 from swapshelf.sources.dataset import open_exchange
 
@@ -23,12 +23,9 @@ def titles_with_publisher(spark: SparkSession, source: str) -> DataFrame:
 def wishes_per_language(spark: SparkSession, source: str) -> DataFrame:
     """Count the wishes for titles in each language; a bilingual title counts in both."""
     db = open_exchange(spark, source)
-    linked = (
-        aggregate(db.wishes(), ["id_books"], wishes="count(*)")
-        .join(db.links("id_languages").toDF("id_books", "id"), "id_books")
-        .join(db.declared("languages"), "id")
-    )
-    return aggregate(linked, ["id", "name_language"], wishes="sum(wishes)")
+    per_title = aggregate(db.wishes(), ["id_books"], wishes="count(*)")
+    linked = per_title.join(db.links("id_languages").toDF("id_books", "id"), "id_books")
+    return db.declared("languages").join(aggregate(linked, ["id"], wishes="sum(wishes)"), "id")
 
 
 def titles_per_author(spark: SparkSession, source: str) -> DataFrame:
@@ -61,7 +58,7 @@ def members_sharing_an_address(spark: SparkSession, source: str) -> DataFrame:
     """List the members whose e-mail another member has too, ignoring case and accents."""
     users = open_exchange(spark, source).users.withColumn("address", loosely("e_mail"))
     shared = aggregate(users, ["address"], members="count(*)").where("members > 1")
-    return users.join(shared, "address", "semi").select("id", "e_mail")
+    return look_up(users, shared, "address", "semi").select("id", "e_mail")
 
 
 def donors(spark: SparkSession, source: str) -> DataFrame:

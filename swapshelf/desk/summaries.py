@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swapshelf.functions.dates import age_in_years
 from swapshelf.functions.ratings import corrected_score, rounded_mean
 from swapshelf.functions.text import loosely, person_name, sorted_list
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.schema import DEFAULT_CLOCK
 from swapshelf.sources.dataset import open_exchange
 from swapshelf.sources.exchange import Exchange
@@ -54,7 +54,7 @@ def voter_generosity(spark: SparkSession, source: str) -> DataFrame:
 def _linked_names(db: Exchange, table: str) -> DataFrame:
     """`id_books` with the id and name of each of its categories or languages."""
     column = f"id_{table}"
-    return db.links(column).join(db.declared(table).withColumnRenamed("id", column), column)
+    return look_up(db.links(column), db.declared(table).withColumnRenamed("id", column), column)
 
 
 def languages_per_title(spark: SparkSession, source: str) -> DataFrame:
@@ -67,11 +67,9 @@ def languages_per_title(spark: SparkSession, source: str) -> DataFrame:
 def publishers_per_author(spark: SparkSession, source: str) -> DataFrame:
     """List the different publisher names under which each author appears."""
     db = open_exchange(spark, source)
-    published = (
-        db.links("id_authors")
-        .join(db.books.selectExpr("id AS id_books", "id_publishers AS id"), "id_books")
-        .join(db.declared("publishers"), "id")
-    )
+    titles = db.books.selectExpr("id AS id_books", "id_publishers AS id")
+    written = look_up(db.links("id_authors"), titles, "id_books")
+    published = written.join(db.declared("publishers"), "id")
     publishers = sorted_list("name_publisher", per="name_publisher")
     return published.groupBy("id_authors").agg(publishers.alias("publishers"))
 
@@ -81,8 +79,8 @@ def author_ranges(spark: SparkSession, source: str) -> DataFrame:
     db = open_exchange(spark, source)
     shelves = (
         db.links("id_authors")
-        .join(_linked_names(db, "categories"), "id_books")
-        .join(_linked_names(db, "languages"), "id_books")
+        .transform(look_up, _linked_names(db, "categories"), "id_books")
+        .transform(look_up, _linked_names(db, "languages"), "id_books")
         .groupBy("id_authors", "id_categories", "name_category")
         .agg(sorted_list("name_language", per="id_languages").alias("languages"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import month_of, seconds_between
-from swapshelf.operators.frames import aggregate, union_all
+from swapshelf.operators.frames import aggregate, look_up, union_all
 from swapshelf.sources.exchange import Exchange
 
 # 2^13 buckets or hashes per sketch give a standard error of about 1.1%.
@@ -17,7 +17,7 @@ ROLES = {"title": "id_books", "donor": "received_from", "taker": "received_by"}
 
 def issues_by_category(db: Exchange) -> DataFrame:
     """Each taken copy, once for every category of its title."""
-    return db.history.where("received_by IS NOT NULL").join(db.title_categories(), "id_books")
+    return look_up(db.history.where("received_by IS NOT NULL"), db.title_categories(), "id_books")
 
 
 def active_takers(db: Exchange) -> DataFrame:

@@ -9,7 +9,7 @@ from swapshelf.functions.dates import age_in_years, month_of, stamp
 from swapshelf.functions.text import FEMALE_MARKS, MALE_MARKS
 from swapshelf.ledger.balances import member_accounts, shelf_counts
 from swapshelf.ledger.statements import movements
-from swapshelf.operators.frames import aggregate, mark_matches
+from swapshelf.operators.frames import aggregate, look_up, mark_matches
 from swapshelf.sources.exchange import Exchange
 
 
@@ -83,7 +83,8 @@ def demand_by_group(db: Exchange, clock: datetime) -> DataFrame:
         .otherwise("60_up")
         .alias("age_group"),
     )
-    wishes = db.wishes("wish_count").where("wish_count > 0").join(db.title_categories(), "id_books")
+    wishes = db.wishes("wish_count").where("wish_count > 0")
+    wishes = look_up(wishes, db.title_categories(), "id_books")
     readers = aggregate(wishes, ["id_categories", "id_users"], wished="sum(wish_count)")
     cell = ["id_categories", "gender", "age_group"]
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from swapshelf.ledger.balances import member_accounts, shelf_counts
 from swapshelf.operators.cooccurrence import frequent_pairs
-from swapshelf.operators.frames import aggregate, mark_matches
+from swapshelf.operators.frames import aggregate, look_up, mark_matches
 from swapshelf.operators.matching import grant_in_order
 from swapshelf.operators.set_similarity import similar_sets
 from swapshelf.sources.exchange import Exchange
@@ -20,8 +20,8 @@ def allocate_copies(db: Exchange) -> DataFrame:
     requests = materialize(
         db.wishes("wish_count", "created_at")
         .where("wish_count > 0")
-        .join(stock, "id_books", "left")
-        .join(budgets, "id_users", "left")
+        .transform(look_up, stock, "id_books", "left")
+        .transform(look_up, budgets, "id_users", "left")
         .selectExpr(
             "id_books AS a",
             "id_users AS b",
@@ -32,7 +32,7 @@ def allocate_copies(db: Exchange) -> DataFrame:
     )
     vetted = mark_matches(requests, grant_in_order(requests), "granted")
     given_out = aggregate(vetted.where("granted"), ["a"], grants="count(*)", last_grant="max(turn)")
-    return vetted.join(given_out, "a", "left").selectExpr(
+    return look_up(vetted, given_out, "a", "left").selectExpr(
         "b AS id_users",
         "a AS id_books",
         """CASE WHEN granted THEN 'granted'

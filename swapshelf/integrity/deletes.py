@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swapshelf import schema
 from swapshelf.ledger.balances import member_accounts
-from swapshelf.operators.frames import aggregate, mark_matches, union_all
+from swapshelf.operators.frames import aggregate, look_up, mark_matches, union_all
 from swapshelf.schema import OnDelete, Table
 from swapshelf.sources.exchange import Exchange
 
@@ -47,22 +47,6 @@ class Deletion:
             tables[table.name] = survivors.select(table.columns)
         return tables
 
-    def summary(self) -> DataFrame:
-        """Per table: its rows before, deleted, surviving with a blanked column, and after."""
-        summaries = []
-        for table, marked in self._marked.items():
-            blanked = " OR ".join(f"lost_{name}" for name in _blankable(table)) or "false"
-            summaries.append(
-                marked.selectExpr(
-                    f"'{table.name}' AS table_name",
-                    "count(*) AS rows_before",
-                    "count_if(deleted) AS rows_deleted",
-                    f"count_if(NOT deleted AND ({blanked})) AS rows_blanked",
-                    "count_if(NOT deleted) AS rows_after",
-                )
-            )
-        return union_all(summaries)
-
     def blanked_values(self) -> DataFrame:
         """Each value that a surviving row loses."""
         found = []
@@ -95,9 +79,27 @@ class Deletion:
         return rows.selectExpr("*", f"{' OR '.join(fatal)} AS deleted")
 
 
+def deletion_summary(before: Exchange, after: Exchange, blanked_values: DataFrame) -> DataFrame:
+    """Per table: its rows before, deleted, surviving with a blanked column, and after."""
+    presence = union_all(
+        db[table.name].selectExpr(f"'{table.name}' AS table_name", f"count(*) AS {column}")
+        for db, column in ((before, "old_rows"), (after, "new_rows"))
+        for table in before.stored_tables
+    )
+    blanked = aggregate(blanked_values, ["table_name"], blanked="count(DISTINCT row_id)")
+    return aggregate(
+        union_all([presence, blanked]),
+        ["table_name"],
+        rows_before="sum(old_rows)",
+        rows_deleted="sum(old_rows) - sum(new_rows)",
+        rows_blanked="coalesce(sum(blanked), 0)",
+        rows_after="sum(new_rows)",
+    )
+
+
 def points_lost_by_donors(db: Exchange, leavers: DataFrame) -> DataFrame:
     """What remaining donors lose when the copies taken by `leavers` (distinct `id_users`) go."""
-    removed = db.history.join(leavers.toDF("received_by"), "received_by", "semi")
+    removed = look_up(db.history, leavers.toDF("received_by"), "received_by", "semi")
     return (
         removed.selectExpr("received_from AS id_users")
         .transform(aggregate, ["id_users"], copies_lost="count(*)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swapshelf import schema
 from swapshelf.functions.rules import quoted_list
 from swapshelf.integrity.checks import mentions
-from swapshelf.operators.frames import aggregate, mark_matches, union_all
+from swapshelf.operators.frames import aggregate, look_up, mark_matches, union_all
 from swapshelf.sources.exchange import Exchange
 
 CHANGEABLE = ("users", "books")
@@ -57,7 +57,7 @@ def with_changed_ids(rows: DataFrame, parents: Mapping[str, str], vetted: DataFr
     for column, parent in parents.items():
         moves = vetted.where(f"outcome = 'ok' AND parent = '{parent}'")
         rows = (
-            rows.join(moves.selectExpr(f"old_id AS {column}", "new_id"), column, "left")
+            look_up(rows, moves.selectExpr(f"old_id AS {column}", "new_id"), column, "left")
             .withColumn(column, F.coalesce("new_id", column))
             .drop("new_id")
         )
@@ -79,10 +79,13 @@ def rewrites_per_call(db: Exchange, vetted: DataFrame) -> DataFrame:
     """Each call's outcome, and how many values it rewrites in each referring table."""
     moves = vetted.where("outcome = 'ok'").selectExpr("request_id", "parent", "old_id AS id")
     rewritten = union_all(
-        mentions(db, name).join(moves.where(f"parent = '{name}'"), "id") for name in CHANGEABLE
+        aggregate(mentions(db, parent), ["table_name", "id"], mentions="count(*)").join(
+            moves.where(f"parent = '{parent}'"), "id"
+        )
+        for parent in CHANGEABLE
     )
     measures = {
-        name: f"count_if(table_name IN ({quoted_list(tables)}))"
+        name: f"sum(mentions) FILTER (WHERE table_name IN ({quoted_list(tables)}))"
         for name, tables in _COUNTED_TABLES.items()
     }
     counts = aggregate(rewritten, ["request_id"], **measures)

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.integrity import checks
-from swapshelf.integrity.deletes import Deletion, points_lost_by_donors, requested_deletions
+from swapshelf.integrity.deletes import (
+    Deletion,
+    deletion_summary,
+    points_lost_by_donors,
+    requested_deletions,
+)
 from swapshelf.integrity.id_changes import vet_id_changes, renumbered_tables, rewrites_per_call
 from swapshelf.ledger.archive import with_carried_balances
 from swapshelf.sources.dataset import Dataset, open_exchange
@@ -41,11 +46,10 @@ def apply_deletions(dataset: Dataset) -> DataFrame:
             deletion = Deletion(db, dataset.log("deleted_ids", requested_deletions(db)))
             dataset.write(
                 replace=with_carried_balances(deletion.remaining_tables()),
-                log={
-                    "deletion_summary": deletion.summary(),
-                    "blanked_values": deletion.blanked_values(),
-                },
+                log={"blanked_values": deletion.blanked_values()},
             )
+            summary = deletion_summary(db, dataset.tables, dataset.logged("blanked_values"))
+            dataset.log("deletion_summary", summary)
     return dataset.logged("deletion_summary")
 
 

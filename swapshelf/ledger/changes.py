@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from swapshelf import schema
 from swapshelf.functions.dates import touched_at
-from swapshelf.operators.frames import aggregate, mark_matches
+from swapshelf.operators.frames import aggregate, look_up, mark_matches
 from swapshelf.operators.running import with_new_ids
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
@@ -51,14 +51,14 @@ def donated_copies(donations: DataFrame, moment: Column) -> DataFrame:
 def with_stored_copy(db: Exchange, requests: DataFrame) -> DataFrame:
     """The reserve and issue requests whose copy is in the ledger, with that copy's columns."""
     updates = requests.where(requests["op"].isin(*UPDATED_COLUMNS)).drop("id_books")
-    return updates.join(db.ledger.withColumnRenamed("id", "id_copy"), "id_copy")
+    return look_up(updates, db.ledger.withColumnRenamed("id", "id_copy"), "id_copy")
 
 
 def first_claims(db: Exchange, operation: str) -> DataFrame:
     """Each copy's earliest request by a stored member, with one statement for each member."""
     requests = db["stock_requests"].where(f"op = '{operation}'")
     earliest = aggregate(
-        requests.join(db.ids("users"), "id_users", "semi"),
+        look_up(requests, db.ids("users"), "id_users", "semi"),
         ["id_copy", "op"],
         id_users="min_by(id_users, seq)",
         seq="min(seq)",

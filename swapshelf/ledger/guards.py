@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.changes import UPDATED_COLUMNS
-from swapshelf.operators.frames import aggregate, largest_group
+from swapshelf.operators.frames import aggregate, largest_group, look_up
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
@@ -47,7 +47,7 @@ def first_failures(db: Exchange, updates: DataFrame, guards: Sequence[str] = GUA
         f"WHEN {conditions[guard]} THEN (id_copy, seq, {rank}, '{guard}' AS guard, id_users)"
         for rank, guard in enumerate(guards)
     )
-    checked = before_row.join(member_accounts(db), "id_users", "left")
+    checked = look_up(before_row, member_accounts(db), "id_users", "left")
     first = f"min(CASE {failure} END) FILTER (WHERE id_users IS NOT NULL)"
     return aggregate(checked, ["statement_id"], first=first).selectExpr(
         "statement_id",

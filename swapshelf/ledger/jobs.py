@@ -17,7 +17,7 @@ from swapshelf.ledger.changes import UPDATED_COLUMNS, updated_copies, with_store
 from swapshelf.ledger.counters import CHANGED, COPIES_ON_HAND, POINTS, Counter, drifted_counters
 from swapshelf.ledger.guards import GUARDS, first_failures
 from swapshelf.ledger.sql_api import register_functions
-from swapshelf.operators.frames import mark_matches
+from swapshelf.operators.frames import look_up, mark_matches
 from swapshelf.schema import ARCHIVE, CARRIED_BALANCES, DEFAULT_CLOCK, LEDGER
 from swapshelf.sources.dataset import Dataset, open_exchange, run_together
 from swapshelf.sources.scratch import materialize
@@ -47,14 +47,26 @@ def sql_functions(spark: SparkSession, source: str) -> DataFrame:
     """Register the SQL functions, and annotate each desk request with what they say about it."""
     db = open_exchange(spark, source)
     register_functions(db)
-    return spark.sql(
-        """SELECT seq,
+    requests = db["stock_requests"].select("seq", "id_users", "id_books")
+    members = spark.sql(
+        """SELECT id_users,
                   f_user_points_calculate(id_users) AS points,
-                  f_user_reserved_count(id_users) AS reserved,
+                  f_user_reserved_count(id_users) AS reserved
+           FROM (SELECT DISTINCT id_users FROM {requests})""",
+        requests=requests,
+    )
+    titles = spark.sql(
+        """SELECT id_books,
                   f_book_count_calculate(id_books) AS on_hand,
                   f_book_rating(id_books) AS rating
-           FROM {requests}""",
-        requests=db["stock_requests"].select("seq", "id_users", "id_books").distinct(),
+           FROM (SELECT DISTINCT id_books FROM {requests})""",
+        requests=requests,
+    )
+    return (
+        look_up(requests.distinct(), members, "id_users", "left")
+        .transform(look_up, titles, "id_books", "left")
+        .select("seq", "points", "reserved", "on_hand", "rating")
+        .fillna(0, ["points", "reserved", "on_hand"])
     )
 
 

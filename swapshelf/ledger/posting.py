@@ -20,7 +20,7 @@ from swapshelf.ledger.changes import (
 from swapshelf.ledger.counters import COPIES_ON_HAND, COUNTERS, POINTS
 from swapshelf.ledger.guards import first_failures
 from swapshelf.ledger.replay import ROW_ORDER, replay
-from swapshelf.operators.frames import union_all
+from swapshelf.operators.frames import look_up, union_all
 from swapshelf.operators.running import with_new_ids
 from swapshelf.schema import LEDGER
 from swapshelf.sources.dataset import Dataset
@@ -65,7 +65,7 @@ def post_claims(dataset: Dataset, operation: str, clock: datetime) -> None:
         return
     with dataset.transaction() as db:
         claims = materialize(with_stored_copy(db, first_claims(db, operation)))
-        vetted = claims.join(materialize(first_failures(db, claims)), "statement_id")
+        vetted = look_up(claims, materialize(first_failures(db, claims)), "statement_id")
         copies = updated_copies(vetted.where("outcome = 'ok'"), clock)
         rejects = vetted.where("outcome <> 'ok'").withColumnRenamed("id_copy", "id")
 
@@ -98,7 +98,8 @@ def post_statements(dataset: Dataset, clock: datetime, requests: DataFrame | Non
     if not _claim(dataset, "post_statements", "donate", *UPDATED_COLUMNS):
         return
     with dataset.transaction() as db:
-        outcomes, accepted = replay(db, requests or db.requests("stock_requests"))
+        log = db.requests("stock_requests") if requests is None else requests
+        outcomes, accepted = replay(db, log)
         in_order = f"({', '.join(ROW_ORDER)})"
         accepted = materialize(accepted)
         donations = accepted.where("op = 'donate'")

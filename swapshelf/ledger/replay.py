@@ -23,7 +23,7 @@ from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.changes import UPDATED_COLUMNS, with_stored_copy, with_unknown_ids
 from swapshelf.ledger.guards import GUARDS
 from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines, settle
-from swapshelf.operators.frames import aggregate, largest_group, union_all
+from swapshelf.operators.frames import aggregate, largest_group, look_up, union_all
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
@@ -46,7 +46,7 @@ def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
     """Vet distinct desk requests as if their statements ran one after another."""
     turns = aggregate(requests, ["statement_id"], turn="min(seq)")
     effective = union_all([requests.where("op = 'donate'"), with_stored_copy(db, requests)])
-    rows = materialize(with_unknown_ids(db, effective).join(turns, "statement_id"))
+    rows = materialize(look_up(with_unknown_ids(db, effective), turns, "statement_id"))
 
     mentions = rows.selectExpr(
         "explode(array(id_users, reserved_by, received_by)) AS member", "turn AS position"
@@ -61,7 +61,7 @@ def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
     outcomes = turns.join(earliest, "turn", "left").selectExpr(
         "statement_id", "coalesce(first.outcome, 'ok') AS outcome", "first.seq AS failed_seq"
     )
-    return Replay(outcomes, rows.join(earliest, "turn", "anti"))
+    return Replay(outcomes, look_up(rows, earliest, "turn", "anti"))
 
 
 def _failures(rows: DataFrame, passed: DataFrame | None) -> DataFrame:
@@ -82,7 +82,7 @@ def _run_pass(
         failures="count(*)",
         sole_objector=f"IF({one_member}, min(member), NULL)",
     )
-    vetted = rows.join(verdicts, "turn", "left")
+    vetted = look_up(rows, verdicts, "turn", "left")
     updates = _with_holders(vetted.where("op <> 'donate'"), busiest_copy)
     involved = "array(id_users, IF(op = 'reserve', old_reserved_by, NULL), old_received_by)"
     events = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from swapshelf.ledger.accounts import Rules, run_stretches
-from swapshelf.operators.frames import aggregate, same_rows, union_all
+from swapshelf.operators.frames import aggregate, look_up, same_rows, union_all
 from swapshelf.operators.tasks import map_rows, portable
 from swapshelf.sources.scratch import materialize, materialize_measured
 
@@ -87,7 +87,7 @@ class Timelines:
         busy = self._members.where("stretches > 1").drop("balance", "reserved")
         share = f"(double({position}) - starts) / (double(ends) - starts + 1)"
         stretch = f"least(greatest(floor({share} * stretches), 0), stretches - 1)"
-        return events.join(busy, "member", "left").selectExpr(
+        return look_up(events, busy, "member", "left").selectExpr(
             *events.columns, f"IF(stretches > 1, {stretch}, NULL) AS stretch"
         )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.schema import VOTES
 from swapshelf.sources.exchange import Exchange
 
@@ -15,7 +15,7 @@ def vote_changes(db: Exchange, offered: DataFrame) -> DataFrame:
     """
     key = list(VOTES.key)
     latest = aggregate(offered, key, new="max_by((created_at, updated_at, rating), row_no)")
-    stored = db[VOTES.name].join(latest, key, "semi").distinct()
+    stored = look_up(db[VOTES.name], latest, key, "semi").distinct()
     return (
         latest.join(stored.selectExpr(*key, "(created_at, rating) AS old"), key, "left")
         .where("old IS NULL OR NOT old.rating <=> new.rating")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import recency_weight, stamp
-from swapshelf.operators.frames import aggregate, top_per_group, union_all
+from swapshelf.operators.frames import aggregate, look_up, top_per_group, union_all
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
@@ -40,8 +40,8 @@ def first_contacts(db: Exchange) -> DataFrame:
     )
     return (
         aggregate(contacts.dropna(), ["id_users", "id_books"], met_at="min(met_at)")
-        .join(db.ids("users"), "id_users")
-        .join(db.ids("books"), "id_books")
+        .transform(look_up, db.ids("users"), "id_users")
+        .transform(look_up, db.ids("books"), "id_books")
     )
 
 
@@ -50,13 +50,13 @@ def recommend(db: Exchange, learn_before: datetime, count: int) -> DataFrame:
     known = materialize(first_contacts(db).where(F.col("met_at") < stamp(learn_before)))
     shelved = materialize(_shelved_titles(db, known, learn_before))
     ranked = with_running(shelved, ["shelf"], ["-appeal", "id_books"], depth=Running("sum", "1"))
-    ranked = ranked.join(aggregate(shelved, ["shelf"], total="sum(appeal)"), "shelf")
+    ranked = look_up(ranked, aggregate(shelved, ["shelf"], total="sum(appeal)"), "shelf")
     offers = materialize(
         ranked.selectExpr("shelf", "depth", "id_books", "appeal / (total + 1) AS share")
     )
 
     candidates = (
-        _places_to_read(known.join(shelved, "id_books"), offers, count)
+        _places_to_read(look_up(known, shelved, "id_books"), offers, count)
         .join(offers, ["shelf", "depth"])
         .where("liking * share >= score_to_beat")
     )

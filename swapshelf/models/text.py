@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
@@ -116,9 +117,6 @@ def topic_mixes(db: Exchange, topics: int, seed: int = 1) -> DataFrame:
     model = LDA(
         k=topics, maxIter=TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=1, seed=seed
     ).fit(documents)
-    vocabulary = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
-    top_words = F.array_join(F.transform("termIndices", lambda at: F.get(vocabulary, at)), ", ")
-    themes = model.describeTopics(TOPIC_WORDS).select("topic", top_words.alias("top_words"))
     shares = model.transform(documents).select(
         "id_books", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
     )
@@ -126,8 +124,15 @@ def topic_mixes(db: Exchange, topics: int, seed: int = 1) -> DataFrame:
     mixes = aggregate(
         shares.where("share > 0"), ["id_books", "topic"], comments="count(*)", share="avg(share)"
     )
-    return (
-        mixes.join(db.books.selectExpr("id AS id_books", "name_book"), "id_books")
-        .join(themes, "topic")
-        .select("id_books", "name_book", "comments", "topic", "top_words", "share")
-    )
+    captions = _telling_words(model.topicsMatrix().toArray(), vectorizer.vocabulary)
+    top_words = F.get(F.lit(captions), "topic").alias("top_words")
+    titled = mixes.join(db.books.selectExpr("id AS id_books", "name_book"), "id_books")
+    return titled.select("id_books", "name_book", "comments", "topic", top_words, "share")
+
+
+def _telling_words(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each topic, the words that are both frequent in it and rare in the others."""
+    chances = weights / weights.sum(axis=0)
+    relevance = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
+    best = np.argsort(-relevance, axis=0)[:TOPIC_WORDS]
+    return [", ".join(vocabulary[word] for word in topic) for topic in best.T]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import recency_weight, stamp
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize_measured
 
@@ -46,12 +46,12 @@ def predict_uptake(db: Exchange, start: datetime, end: datetime) -> DataFrame:
         ["id_categories"],
         rate=_shrunk("sum(hits)", "sum(trials)", f"{overall!r}D", CATEGORY_PRIOR),
     )
-    priors = aggregate(links.join(categories, "id_categories"), ["id_books"], prior="avg(rate)")
+    priors = aggregate(look_up(links, categories, "id_categories"), ["id_books"], prior="avg(rate)")
     probability = _shrunk("hits", "trials", f"coalesce(prior, {overall!r}D)", TITLE_PRIOR)
     return (
         copies.where((handed_in >= stamp(start)) & (handed_in < stamp(end)))
-        .join(titles, "id_books", "left")
-        .join(priors, "id_books", "left")
+        .transform(look_up, titles, "id_books", "left")
+        .transform(look_up, priors, "id_books", "left")
         .selectExpr("id", "taken AS taken_in_30_days", f"{probability} AS probability")
     )
 

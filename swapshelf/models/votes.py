@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import stamp
 from swapshelf.functions.ratings import SCORES, corrected_score
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize, materialize_measured
 
@@ -40,14 +40,14 @@ def predict_later_votes(db: Exchange, learn_before: datetime) -> DataFrame:
     bounded = f"least(greatest({guess}, 0), {max(SCORES.values())})"
     return (
         votes.where(~is_early)
-        .join(titles.toDF("id_books", "title_bias"), "id_books", "left")
-        .join(voters.toDF("id_users", "voter_bias"), "id_users", "left")
+        .transform(look_up, titles.toDF("id_books", "title_bias"), "id_books", "left")
+        .transform(look_up, voters.toDF("id_users", "voter_bias"), "id_users", "left")
         .selectExpr("id_users", "id_books", "actual", f"{bounded} AS predicted")
     )
 
 
 def _fit_biases(training: DataFrame, side: str, others: DataFrame) -> DataFrame:
     """The best biases of one side, given those of the other."""
-    rows = training.join(others, others.columns[0], "left")
+    rows = look_up(training, others, others.columns[0], "left")
     bias = f"sum(surprise - coalesce(bias, 0)) / (count(*) + {SHRINKAGE})"
     return materialize(aggregate(rows, [side], bias=bias))

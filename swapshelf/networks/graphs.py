@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from swapshelf.ledger.statements import movements
 from swapshelf.operators.chains import chain_starts
 from swapshelf.operators.components import connected_components
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.operators.pagerank import pagerank
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.scratch import materialize, materialize_measured
@@ -20,7 +20,7 @@ def journeys(copies: DataFrame) -> DataFrame:
     reader = ["user_id", "id_books"]
     both_ways = aggregate(events, reader, events="count(*)", takings="count_if(kind = 'take')")
     events, longest = materialize_measured(
-        events.join(both_ways.where("takings BETWEEN 1 AND events - 1"), reader), "max(events)"
+        look_up(events, both_ways.where("takings BETWEEN 1 AND events - 1"), reader), "max(events)"
     )
     order = ["moved_at", "kind", "id_copy"]
     before = Running("max", f"({', '.join(order)})", before=True)
@@ -32,7 +32,7 @@ def journeys(copies: DataFrame) -> DataFrame:
 
     later_legs = chain_starts(handovers)
     lengths = aggregate(later_legs, ["start"], legs="count(*) + 1")
-    travelled = later_legs.join(lengths, "start").unionByName(
+    travelled = look_up(later_legs, lengths, "start").unionByName(
         lengths.selectExpr("start", "start AS id", "0L AS steps", "legs")
     )
     return copies.join(travelled, "id", "left").selectExpr(

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.operators.tasks import portable
 from swapshelf.sources.scratch import materialize
 
@@ -30,21 +30,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not _only_stars(links):
         links = materialize(_contract(_small_star(_large_star(links))))
     sizes = aggregate(links, ["parent"], size="count(*) + 1")
-    leaves = links.join(sizes, "parent").selectExpr("node", "parent AS component", "size")
+    leaves = look_up(links, sizes, "parent").selectExpr("node", "parent AS component", "size")
     return leaves.unionByName(sizes.selectExpr("parent AS node", "parent AS component", "size"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's lowest neighbour."""
     lowest = aggregate(links, ["node"], lowest="min(parent)").withColumnRenamed("node", "parent")
-    moved = links.join(lowest, "parent", "left")
+    moved = look_up(links, lowest, "parent", "left")
     return moved.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each node's lowest parent, and link its other parents to that one."""
     lowest = aggregate(links, ["node"], lowest="min(parent)")
-    moved = links.join(lowest, "node")
+    moved = look_up(links, lowest, "node")
     return moved.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapshelf.operators.frames import aggregate, mark_matches, shuffle_tasks, top_per_group
+from swapshelf.operators.frames import (
+    aggregate,
+    look_up,
+    mark_matches,
+    shuffle_tasks,
+    top_per_group,
+)
 from swapshelf.sources.scratch import materialize
 
 LONG_BASKET = 32
@@ -21,8 +27,8 @@ def frequent_pairs(entries: DataFrame, support: int, long_basket: int = LONG_BAS
     pair still meets in its shortest common basket, and is then looked up in those held back.
     """
     items = aggregate(entries, ["item"], baskets="count(*)").where(f"baskets >= {support}")
-    common = entries.join(items, "item")
-    common = materialize(common.join(aggregate(common, ["basket"], size="count(*)"), "basket"))
+    common = look_up(entries, items, "item")
+    common = materialize(look_up(common, aggregate(common, ["basket"], size="count(*)"), "basket"))
 
     in_long = common.where(f"size > {long_basket}")
     held = top_per_group(in_long, ["item"], [F.desc("size"), "basket"], support - 1)
@@ -34,8 +40,8 @@ def frequent_pairs(entries: DataFrame, support: int, long_basket: int = LONG_BAS
     most_missed = "IF(held_a IS NULL OR held_b IS NULL, 0, least(size(held_a), size(held_b)))"
     kept = ["item_a", "item_b", "baskets_a", "baskets_b"]
     lookups = (
-        met.join(facts.toDF("item_a", "baskets_a", "held_a"), "item_a")
-        .join(facts.toDF("item_b", "baskets_b", "held_b"), "item_b")
+        look_up(met, facts.toDF("item_a", "baskets_a", "held_a"), "item_a")
+        .transform(look_up, facts.toDF("item_b", "baskets_b", "held_b"), "item_b")
         .where(f"met + {most_missed} >= {support}")
         .selectExpr(*kept, "met", "explode_outer(array_union(held_a, held_b)) AS basket")
     )

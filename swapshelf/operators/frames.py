@@ -22,9 +22,24 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], **measures: str) ->
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join for `rows` of which very many may share a key.
+
+    Adaptive execution splits a skewed join partition only if both sides come straight from a
+    shuffle and no later step relies on the join's partitioning. That fails whenever `table` is an
+    aggregate by the same key. Hiding from the planner that the key is unchanged costs `table` one
+    more shuffle and keeps the split possible. A small `table` is broadcast as usual.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    same_key = {keys[0]: F.expr(f"greatest({keys[0]}, {keys[0]})")}
+    return rows.join(table.withColumns(same_key), keys, how).withColumns(same_key)
+
+
 def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether the row matches one of the distinct rows of `keys`."""
-    joined = rows.join(keys.selectExpr("*", f"true AS {flag}"), keys.columns, "left")
+    joined = look_up(rows, keys.selectExpr("*", f"true AS {flag}"), keys.columns, "left")
     return joined.withColumn(flag, F.isnotnull(flag))
 
 

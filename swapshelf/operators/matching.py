@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from swapshelf.operators.frames import aggregate, union_all
+from swapshelf.operators.frames import aggregate, look_up, union_all
 from swapshelf.operators.running import Running, with_running
 from swapshelf.operators.tasks import map_rows, portable
 from swapshelf.sources.scratch import materialize, materialize_measured
@@ -51,7 +51,7 @@ def _still_possible(vetted: DataFrame) -> DataFrame:
     waiting = vetted.where("NOT certain")
     for side in "ab":
         used = aggregate(vetted.where("certain"), [side], **{f"used_{side}": "count(*)"})
-        waiting = waiting.join(used, side, "left")
+        waiting = look_up(waiting, used, side, "left")
     quotas = (f"quota_{side} - coalesce(used_{side}, 0) AS quota_{side}" for side in "ab")
     return waiting.selectExpr("a", "b", "turn", *quotas).where("quota_a > 0 AND quota_b > 0")
 

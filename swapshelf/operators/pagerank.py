@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.scratch import materialize, materialize_measured
 
 EDGES_PER_LANE = 50_000
@@ -35,8 +35,8 @@ def pagerank(
 
     routes = (
         weighted.withColumnRenamed("source", "node")
-        .join(nodes, "node")
-        .join(nodes.selectExpr("node AS target", "lanes AS target_lanes"), "target")
+        .transform(look_up, nodes, "node")
+        .transform(look_up, nodes.selectExpr("node AS target", "lanes AS target_lanes"), "target")
         .selectExpr(
             "node",
             "pmod(xxhash64(target), lanes) AS lane",

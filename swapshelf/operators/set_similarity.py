@@ -9,7 +9,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from swapshelf.operators.frames import aggregate, shuffle_tasks
+from swapshelf.operators.frames import aggregate, look_up, shuffle_tasks
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.scratch import materialize, materialize_measured
 
@@ -22,10 +22,10 @@ def similar_sets(entries: DataFrame, threshold: Fraction, min_size: int = 1) ->
     Returns `owner_a` below `owner_b`, the number of `shared` items and the `similarity`.
     """
     sizes = aggregate(entries, ["owner"], size="count(*)").where(f"size >= {min_size}")
-    sized = entries.join(sizes, "owner")
+    sized = look_up(entries, sizes, "owner")
     # An item of a single set is never shared, and counts only through the set's size.
     repeated = aggregate(sized, ["item"], owners="count(*)").where("owners > 1")
-    shareable, largest = materialize_measured(sized.join(repeated, "item"), "max(size)")
+    shareable, largest = materialize_measured(look_up(sized, repeated, "item"), "max(size)")
     ranked = materialize(
         with_running(shareable, ["owner"], ["-owners", "item"], largest, left=Running("sum", "1"))
     )

@@ -9,7 +9,7 @@ from swapshelf.catalog.ratings import author_ratings, title_ratings
 from swapshelf.catalog.views import author_lists, author_names
 from swapshelf.functions.dates import age_in_years
 from swapshelf.functions.text import loosely, person_name
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.exchange import Exchange
 
 
@@ -63,7 +63,7 @@ def duplicate_titles(db: Exchange) -> DataFrame:
     titles = db.books.select("id", "name_book", loosely("name_book").alias("name_key"))
     repeated = aggregate(titles, ["name_key"], titles="count(*)").where("titles > 1")
     return (
-        titles.join(repeated, "name_key", "semi")
+        look_up(titles, repeated, "name_key", "semi")
         .join(author_lists(db, merge_namesakes=True).toDF("id", "authors"), "id", "left")
         .orderBy("name_key", "id")
         .select("id", "name_book", "authors")
@@ -92,7 +92,8 @@ def most_commented_categories(db: Exchange, count: int = 1) -> DataFrame:
 def young_reader_demand(db: Exchange, clock: datetime, under: int = 40, over: int = 1) -> DataFrame:
     """Titles of which members younger than `under` want more than `over` copies in all."""
     young = db.users.where(age_in_years("date_of_birth", clock) < under)
-    wishes = db.wishes("wish_count").join(young.selectExpr("id AS id_users"), "id_users", "semi")
+    young = young.selectExpr("id AS id_users")
+    wishes = look_up(db.wishes("wish_count"), young, "id_users", "semi")
     return (
         aggregate(wishes, ["id_books"], total="sum(wish_count)")
         .where(f"total > {over}")

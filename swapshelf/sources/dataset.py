@@ -52,8 +52,9 @@ class TableFiles:
 
 @dataclass
 class Manifest:
-    """One published state: its tables, and how far each job has got."""
+    """One published state: the export that its feeds are from, its tables and its jobs' notes."""
 
+    delivery: str
     version: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
     progress: dict[str, str | int] = field(default_factory=dict)
@@ -67,7 +68,7 @@ class Manifest:
             return None
         content = json.loads(folder.read_text(_file_name(version)))
         tables = {name: TableFiles(**files) for name, files in content["tables"].items()}
-        return cls(version, tables, content["progress"])
+        return cls(content["delivery"], version, tables, content["progress"])
 
     @classmethod
     def of_source(cls, spark: SparkSession, source: str) -> Manifest:
@@ -76,10 +77,11 @@ class Manifest:
         if published:
             return replace(published, version=0)
         names = [*(table.name for table in schema.EXPORTED), *schema.FEEDS]
+        export = Folder(spark, source).uri
         tables = {
-            name: TableFiles(schema.SCHEMAS[name], [f"{source}/{name}.parquet"]) for name in names
+            name: TableFiles(schema.SCHEMAS[name], [f"{export}/{name}.parquet"]) for name in names
         }
-        return cls(tables=tables)
+        return cls(export, tables=tables)
 
     def publish(self, spark: SparkSession, dataset: str) -> None:
         self.version += 1
@@ -108,7 +110,7 @@ def _last_version(folder: Folder) -> int:
 
 def open_exchange(spark: SparkSession, source: str) -> Exchange:
     """Read a raw export, or the last published state of a dataset."""
-    return Manifest.of_source(spark, str(source)).exchange(spark)
+    return Manifest.of_source(spark, source).exchange(spark)
 
 
 def supersede(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -142,10 +144,10 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, source: str, target: str | None = None):
         self.spark = spark
-        self.delivery = Folder(spark, source).uri
         self.folder = Folder(spark, target or fresh_path(shared_folder(spark), "dataset")).uri
-        incoming = Manifest.of_source(spark, self.delivery)
+        incoming = Manifest.of_source(spark, source)
         self._state = Manifest.latest(spark, self.folder) or incoming
+        self.delivery = self._state.delivery = incoming.delivery
         self._state.tables.update({feed: incoming.tables[feed] for feed in schema.FEEDS})
         self._appending = Lock()
 

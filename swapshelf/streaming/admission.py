@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swapshelf.ledger.accounts import admit_requests
 from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines, settle
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.dataset import Dataset, supersede
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
@@ -95,5 +95,5 @@ def _after(events: DataFrame, decisions: DataFrame, counts: str) -> DataFrame:
     )
     status = f"""CASE WHEN issued_at {counts} THEN 'gone'
         WHEN reserved_at {counts} THEN 'held' ELSE status END AS status"""
-    joined = events.join(claims, ["member", "id_copy"], "left")
+    joined = look_up(events, claims, ["member", "id_copy"], "left")
     return joined.selectExpr("member", "seq", "op", "id_copy", status)

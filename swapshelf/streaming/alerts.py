@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.functions.dates import latest_first
-from swapshelf.operators.frames import largest_group, union_all
+from swapshelf.operators.frames import largest_group, look_up, union_all
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.dataset import Dataset
 from swapshelf.sources.scratch import materialize
@@ -26,7 +26,7 @@ def _raise_alerts(dataset: Dataset, donations: DataFrame) -> None:
     waiting = (
         db.wishes("wish_count", "created_at")
         .where("wish_count > 0")
-        .join(donations.select("id_books").distinct(), "id_books", "semi")
+        .transform(look_up, donations.select("id_books").distinct(), "id_books", "semi")
         .join(db.get("wish_alerts", _ALERTS), ["id_users", "id_books"], "anti")
     )
     dataset.append("wish_alerts", first_donations(waiting, donations.distinct()))

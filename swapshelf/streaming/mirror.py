@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapshelf.ledger.changes import UPDATED_COLUMNS, donated_copies, last_writes, with_stored_copy
+from swapshelf.operators.frames import look_up
 from swapshelf.operators.running import with_new_ids
 from swapshelf.schema import LEDGER
 from swapshelf.sources.dataset import Dataset
@@ -32,7 +33,7 @@ def _merge_requests(dataset: Dataset, requests: DataFrame) -> None:
     last_id = db.with_tables(books_on_stock=db[MIRROR]).highest_id(LEDGER.name)
     donations = with_new_ids(requests.where("op = 'donate'"), "seq", last_id)
     updates = requests.where(requests["op"].isin(*UPDATED_COLUMNS))
-    updates = updates.join(db.ids(LEDGER.name, "id_copy"), "id_copy", "semi")
+    updates = look_up(updates, db.ids(LEDGER.name, "id_copy"), "id_copy", "semi")
     dataset.write(
         append={
             MIRROR: donated_copies(donations, F.col("requested_at")),
@@ -43,7 +44,7 @@ def _merge_requests(dataset: Dataset, requests: DataFrame) -> None:
 
     # Touched copies are rebuilt from all their updates, so the highest seq wins in any batch order.
     touched = requests.select("id_copy").distinct()
-    history = dataset.tables["mirrored_updates"].join(touched, "id_copy", "semi")
+    history = look_up(dataset.tables["mirrored_updates"], touched, "id_copy", "semi")
     copies = last_writes(with_stored_copy(db, history), "seq", latest="max(requested_at)")
     stamped = copies.withColumn("updated_at", F.greatest("updated_at", "latest"))
     dataset.upsert(MIRROR, stamped.select(LEDGER.columns), LEDGER.key)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import latest_first, seconds_between, stamp
+from swapshelf.operators.frames import look_up
 from swapshelf.operators.running import Running, with_running
 from swapshelf.schema import DEFAULT_CLOCK
 from swapshelf.sources.dataset import Dataset
@@ -54,7 +55,7 @@ def _match_pickups(dataset: Dataset, arrived: DataFrame) -> None:
     every issue.
     """
     dataset.append("claims", arrived)
-    claims = dataset.tables["claims"].join(arrived.select(_CLAIM).distinct(), _CLAIM, "semi")
+    claims = look_up(dataset.tables["claims"], arrived.select(_CLAIM).distinct(), _CLAIM, "semi")
     matched = with_running(
         claims,
         _CLAIM,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.catalog.ratings import author_ratings, title_ratings
 from swapshelf.functions.dates import hour_of
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.dataset import Dataset, ddl_of
 from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
@@ -72,8 +72,8 @@ def stream_author_ratings(
 def _rerate_authors(dataset: Dataset, changed_titles: DataFrame) -> None:
     dataset.upsert("title_ratings", changed_titles, ["id_books"])
     db = dataset.tables
-    links = db.links("id_authors").join(db.ids("authors"), "id_authors", "semi")
+    links = look_up(db.links("id_authors"), db.ids("authors"), "id_authors", "semi")
     affected = links.join(changed_titles, "id_books", "semi").select("id_authors").distinct()
-    ratings = author_ratings(links.join(affected, "id_authors", "semi"), db["title_ratings"])
+    ratings = author_ratings(look_up(links, affected, "id_authors", "semi"), db["title_ratings"])
     ratings = ratings.withColumnRenamed("id_authors", "author_id")
     dataset.upsert("author_ratings", ratings, ["author_id"])

@@ -83,6 +83,12 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return in_order(listed(result))
 
 
+def plan_of(result: DataFrame) -> str:
+    """What `explain("formatted")` prints."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal in order, with floating-point values allowed to differ in their last digits."""
     for got, wanted in zip(actual, expected):

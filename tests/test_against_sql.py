@@ -1,10 +1,12 @@
 """Every job that has a plain SQL statement returns exactly what that statement does."""
 
+import re
+
 import pytest
 
 from swapshelf.plain_sql import statement_for
 from swapshelf.registry import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = {name: job for name, job in all_jobs().items() if statement_for(job)}
 CASES = [(name, export) for export in ("medium", "crowded") for name in JOBS]
@@ -12,7 +14,9 @@ CASES = [(name, export) for export in ("medium", "crowded") for name in JOBS]
 
 def check_case(spark, exports, name, export):
     job, folder = JOBS[name], exports[export]
-    assert assert_matches_sql(job(spark, folder), folder, statement_for(job)) > 0
+    result = job(spark, folder)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert assert_matches_sql(result, folder, statement_for(job)) > 0
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)

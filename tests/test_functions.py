@@ -43,7 +43,8 @@ def test_time_arithmetic_ignores_summer_time(spark):
 def test_loose_text_ignores_case_and_accents_only(spark):
     expected = {"ЕЛКА МАЙ CAFE": True, "ёлка маи café": False, "ёлка май café ": False, None: None}
     expected[unicodedata.normalize("NFD", "Ёлка маЙ café")] = True
-    assert evaluate(spark, "string", expected, loosely("value") == "ёлка май café") == expected
+    matches = loosely("value") == loosely(F.lit("ёлка май café"))
+    assert evaluate(spark, "string", expected, matches) == expected
 
 
 def test_lists_keep_namesakes_and_tell_empty_from_null(spark):
