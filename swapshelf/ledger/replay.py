@@ -9,10 +9,10 @@ of earlier statements. Most of that chain stays within one member, so each pass
 
 The earliest statement that one pass gets wrong is right in the next, so the passes settle on the
 result of the sequential run. They need only outlast the longest chain of *different* members whose
-verdicts overturn each other, however long the log is.
+verdicts overturn each other, however long the log is, and each redoes only the members who share a
+copy with a statement whose verdict has just changed.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from swapshelf.ledger.accounts import replay_statements
 from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.changes import UPDATED_COLUMNS, with_stored_copy, with_unknown_ids
 from swapshelf.ledger.guards import GUARDS
-from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines, settle
+from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines
 from swapshelf.operators.frames import aggregate, largest_group, look_up, union_all
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.exchange import Exchange
@@ -32,7 +32,6 @@ from swapshelf.sources.scratch import materialize
 ROW_ORDER = ("turn", "id_copy", "seq")
 
 _FAILURES = (*GUARDS, "reference")
-_FAILURE_DDL = "turn bigint, id_copy bigint, seq bigint, outcome string"
 
 
 class Replay(NamedTuple):
@@ -48,13 +47,8 @@ def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
     effective = union_all([requests.where("op = 'donate'"), with_stored_copy(db, requests)])
     rows = materialize(look_up(with_unknown_ids(db, effective), turns, "statement_id"))
 
-    mentions = rows.selectExpr(
-        "explode(array(id_users, reserved_by, received_by)) AS member", "turn AS position"
-    )
     accounts = member_accounts(db).withColumnRenamed("id_users", "member")
-    timelines = Timelines(mentions.where("member IS NOT NULL"), accounts, stretch_rows)
-    busiest_copy = largest_group(rows.where("op <> 'donate'"), ["id_copy"])
-    failures = _failures(rows, settle(partial(_run_pass, rows, timelines, busiest_copy)))
+    failures = _failures(rows, _DeskLog(rows, accounts, stretch_rows).settle())
 
     rank = f"array_position(array({quoted_list(_FAILURES)}), outcome)"
     earliest = aggregate(failures, ["turn"], first=f"min((id_copy, seq, {rank}, outcome))")
@@ -64,45 +58,67 @@ def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
     return Replay(outcomes, look_up(rows, earliest, "turn", "anti"))
 
 
-def _failures(rows: DataFrame, passed: DataFrame | None) -> DataFrame:
-    """The rows with unknown ids, which have no `member`, and the guard failures of a pass."""
+def _failures(rows: DataFrame, of_guards: DataFrame | None) -> DataFrame:
+    """The rows with unknown ids, which have no `member`, and the failures of the guards."""
     unknown = rows.where("dangling").selectExpr(
         "CAST(NULL AS bigint) AS member", *ROW_ORDER, "'reference' AS outcome"
     )
-    return unknown if passed is None else unknown.unionByName(Timelines.results(passed))
-
-
-def _run_pass(
-    rows: DataFrame, timelines: Timelines, busiest_copy: int, previous: DataFrame | None
-) -> DataFrame:
-    one_member = "count(member) = count(*) AND min(member) = max(member)"
-    verdicts = aggregate(
-        _failures(rows, previous),
-        ["turn"],
-        failures="count(*)",
-        sole_objector=f"IF({one_member}, min(member), NULL)",
-    )
-    vetted = look_up(rows, verdicts, "turn", "left")
-    updates = _with_holders(vetted.where("op <> 'donate'"), busiest_copy)
-    involved = "array(id_users, IF(op = 'reserve', old_reserved_by, NULL), old_received_by)"
-    events = (
-        union_all([updates, vetted.where("op = 'donate'")])
-        .selectExpr("*", f"explode(array_distinct({involved})) AS member")
-        .where("member IS NOT NULL")
-        .selectExpr(
-            "member",
-            *ROW_ORDER,
-            "op",
-            "id_users <=> member AS mine",
-            "old_reserved_by <=> member AS was_reserver",
-            "old_received_by <=> member AS was_taker",
-            "failures IS NOT NULL AND NOT sole_objector <=> member AS vetoed",
+    return unknown if of_guards is None else unknown.unionByName(of_guards)
+
+
+class _DeskLog(Timelines):
+    rules = staticmethod(replay_statements)
+    result_ddl = "turn bigint, id_copy bigint, seq bigint, outcome string"
+    order = ROW_ORDER
+
+    def __init__(self, rows: DataFrame, accounts: DataFrame, stretch_rows: int):
+        # Rows with one subject can affect each other. A donation has a subject to itself.
+        subject = "(op = 'donate' AS is_new, IF(op = 'donate', seq, id_copy) AS id)"
+        self._rows = rows.selectExpr("*", f"{subject} AS subject")
+        self._mentions = self._rows.selectExpr(
+            "explode(array(id_users, reserved_by, received_by)) AS member",
+            "turn AS position",
+            "subject",
+        ).where("member IS NOT NULL")
+        self._busiest_copy = largest_group(self._rows, ["subject"])
+        super().__init__(self._mentions, accounts, stretch_rows)
+
+    def also_affected(self, changes: DataFrame) -> DataFrame:
+        revised = look_up(self._rows, changes.select("turn"), "turn", "semi")
+        subjects = revised.select("subject").distinct()
+        return look_up(self._mentions, subjects, "subject", "semi").select("member")
+
+    def events(self, assumed: DataFrame | None, members: DataFrame | None) -> DataFrame:
+        rows = self._rows
+        if members is not None:
+            subjects = look_up(self._mentions, members, "member", "semi").select("subject")
+            rows = look_up(rows, subjects.distinct(), "subject", "semi")
+        one_member = "count(member) = count(*) AND min(member) = max(member)"
+        verdicts = aggregate(
+            _failures(self._rows, assumed),
+            ["turn"],
+            failures="count(*)",
+            sole_objector=f"IF({one_member}, min(member), NULL)",
+        )
+        rows = look_up(rows, verdicts, "turn", "left")
+        involved = "array(id_users, IF(op = 'reserve', old_reserved_by, NULL), old_received_by)"
+        return (
+            _with_holders(rows, self._busiest_copy)
+            .selectExpr("*", f"explode(array_distinct({involved})) AS member")
+            .where("member IS NOT NULL")
+            .selectExpr(
+                "member",
+                *ROW_ORDER,
+                "op",
+                "id_users <=> member AS mine",
+                "old_reserved_by <=> member AS was_reserver",
+                "old_received_by <=> member AS was_taker",
+                "failures IS NOT NULL AND NOT sole_objector <=> member AS vetoed",
+            )
         )
-    )
-    return timelines.run(events, ROW_ORDER, replay_statements, _FAILURE_DDL, previous)
 
 
-def _with_holders(updates: DataFrame, busiest_copy: int) -> DataFrame:
+def _with_holders(rows: DataFrame, busiest_copy: int) -> DataFrame:
     """Add the reserver and taker that each row finds on its copy.
 
     That is the last write of its own statement, else of a statement that stood, else the ledger's.
@@ -117,5 +133,5 @@ def _with_holders(updates: DataFrame, busiest_copy: int) -> DataFrame:
             f"""CASE WHEN {tried}.turn = turn THEN {tried}.id_users
                 WHEN {stood} IS NOT NULL THEN {stood}.id_users ELSE {column} END AS old_{column}"""
         )
-    traced = with_running(updates, ["id_copy"], ["turn", "seq"], busiest_copy, **writes)
-    return traced.selectExpr(*updates.columns, *holders)
+    traced = with_running(rows, ["subject"], ["turn", "seq"], busiest_copy, **writes)
+    return traced.selectExpr(*rows.columns, *holders)

@@ -3,18 +3,19 @@
 Spark shuffles events by member and sorts them, and the rules stream over the result. A very busy
 member's timeline is cut into stretches that run side by side, each from a guess of its opening
 account. Every pass improves the guesses from the closings of the one before, and at least one more
-stretch becomes right each time. Once a pass repeats its predecessor, every stretch opens where the
-previous one closed, so the result is exactly that of one run in order.
+stretch becomes right each time. Once a pass changes nothing, every stretch opens where the previous
+one closed, so the result is exactly that of one run in order.
 """
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from swapshelf.ledger.accounts import Rules, run_stretches
-from swapshelf.operators.frames import aggregate, look_up, same_rows, union_all
+from swapshelf.operators.frames import aggregate, differing_rows, look_up, union_all
 from swapshelf.operators.tasks import map_rows, portable
 from swapshelf.sources.scratch import materialize, materialize_measured
 
@@ -27,23 +28,20 @@ _CLOSING = (
 _NO_STRETCH = "CAST(NULL AS bigint) AS stretch"
 
 
-def settle(run_pass: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-    """Feed each pass the result of the one before, starting from None, until it repeats."""
-    result = materialize(run_pass(None))
-    while True:
-        previous, result = result, materialize(run_pass(result))
-        if same_rows(previous, result):
-            return result
-
-
-class Timelines:
-    """The members that events will involve, with their opening accounts and their stretches.
+class Timelines(ABC):
+    """All members' timelines. A subclass supplies the events and the rules.
 
     `mentions` has a row (`member`, `position`) for each likely event and must cover every member.
     `accounts` has `member`, `balance` and `reserved`; a member without a row opens at zero.
     """
 
-    def __init__(self, mentions: DataFrame, accounts: DataFrame, stretch_rows: int = STRETCH_ROWS):
+    # The rules see the columns of an event but `member`, and yield rows of `result_ddl`.
+    rules: Rules
+    result_ddl: str
+    # The event columns to sort by. The first is the position.
+    order: Sequence[str]
+
+    def __init__(self, mentions: DataFrame, accounts: DataFrame, stretch_rows: int):
         spans = aggregate(
             mentions,
             ["member"],
@@ -53,39 +51,55 @@ class Timelines:
         )
         opened = spans.join(accounts.select("member", "balance", "reserved"), "member", "left")
         self._members, most = materialize_measured(opened.fillna(0), "max(stretches)")
-        self.is_split = most > 1
-
-    def run(
-        self,
-        events: DataFrame,
-        order: Sequence[str],
-        rules: Rules,
-        ddl: str,
-        previous: DataFrame | None = None,
-    ) -> DataFrame:
-        """One pass. `rules` sees the columns of `events` but `member`, and yields rows of `ddl`.
-
-        The first column of `order` is the position. Use `results` to drop the closings.
-        """
+        self._is_split = most > 1
+
+    @abstractmethod
+    def events(self, assumed: DataFrame | None, members: DataFrame | None) -> DataFrame:
+        """The events of at least `members`, given the last pass's results; of all in the first."""
+
+    def also_affected(self, changes: DataFrame) -> DataFrame | None:
+        """The members whose events depend on changed results, if members depend on each other."""
+        return None
+
+    def settle(self) -> DataFrame:
+        """Each `member` with the results of the rules. Later passes redo only affected members."""
+        passed = changes = materialize(self._run(self._openings(None), self.events(None, None)))
+        while (members := self._unsettled(changes)) is not None:
+            events = look_up(self.events(_results(passed), members), members, "member", "semi")
+            redone = self._run(self._openings(passed).join(members, "member", "semi"), events)
+            revised = materialize(passed.join(members, "member", "anti").unionByName(redone))
+            passed, changes = revised, differing_rows(passed, revised)
+        return _results(passed)
+
+    def _unsettled(self, changes: DataFrame) -> DataFrame | None:
+        found = []
+        if self._is_split:
+            busy = self._members.where("stretches > 1").select("member")
+            found.append(busy.join(changes.select("member").distinct(), "member"))
+        if (others := self.also_affected(_results(changes))) is not None:
+            found.append(others)
+        if not found:
+            return None
+        members, count = materialize_measured(union_all(found).distinct())
+        return members if count else None
+
+    def _run(self, openings: DataFrame, events: DataFrame) -> DataFrame:
         columns = [column for column in events.columns if column != "member"]
         rows = (
-            union_all([self._openings(previous), self._in_stretches(events, order[0])])
+            union_all([openings, self._in_stretches(events)])
             .select("member", "stretch", "balance", "reserved", *columns)
             .repartition("member", "stretch")
-            .sortWithinPartitions("member", "stretch", *order)
+            .sortWithinPartitions("member", "stretch", *self.order)
         )
-        transform = partial(portable(run_stretches), portable(rules), len(StructType.fromDDL(ddl)))
-        return map_rows(rows, transform, f"member bigint, {_CLOSING}, {ddl}")
+        width = len(StructType.fromDDL(self.result_ddl))
+        transform = partial(portable(run_stretches), portable(self.rules), width)
+        return map_rows(rows, transform, f"member bigint, {_CLOSING}, {self.result_ddl}")
 
-    @staticmethod
-    def results(passed: DataFrame) -> DataFrame:
-        return passed.where("closing IS NULL").drop("closing")
-
-    def _in_stretches(self, events: DataFrame, position: str) -> DataFrame:
-        if not self.is_split:
+    def _in_stretches(self, events: DataFrame) -> DataFrame:
+        if not self._is_split:
             return events.selectExpr("*", _NO_STRETCH)
         busy = self._members.where("stretches > 1").drop("balance", "reserved")
-        share = f"(double({position}) - starts) / (double(ends) - starts + 1)"
+        share = f"(double({self.order[0]}) - starts) / (double(ends) - starts + 1)"
         stretch = f"least(greatest(floor({share} * stretches), 0), stretches - 1)"
         return look_up(events, busy, "member", "left").selectExpr(
             *events.columns, f"IF(stretches > 1, {stretch}, NULL) AS stretch"
@@ -94,7 +108,7 @@ class Timelines:
     def _openings(self, previous: DataFrame | None) -> DataFrame:
         whole = self._members.where("stretches = 1")
         whole = whole.selectExpr("member", _NO_STRETCH, "balance", "reserved")
-        if not self.is_split:
+        if not self._is_split:
             return whole
         guesses = self._members.where("stretches > 1").selectExpr(
             "member", "explode(sequence(0, stretches - 1)) AS stretch", "balance", "reserved"
@@ -102,6 +116,10 @@ class Timelines:
         return whole.unionByName(guesses if previous is None else _improved(guesses, previous))
 
 
+def _results(passed: DataFrame) -> DataFrame:
+    return passed.where("closing IS NULL").drop("closing")
+
+
 def _improved(stretches: DataFrame, previous: DataFrame) -> DataFrame:
     """Open each stretch from the closings before it.
 

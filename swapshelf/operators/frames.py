@@ -54,10 +54,11 @@ def top_per_group(
     return rows.withColumn("place", place).where(f"place <= {count}")
 
 
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two frames hold the same rows equally often."""
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The distinct rows that two frames do not hold equally often."""
     both = left.selectExpr("*", "1 AS _side").unionByName(right.selectExpr("*", "-1 AS _side"))
-    return aggregate(both, left.columns, surplus="sum(_side)").where("surplus <> 0").isEmpty()
+    counted = aggregate(both, left.columns, _surplus="sum(_side)")
+    return counted.where("_surplus <> 0").drop("_surplus")
 
 
 def table_sizes(tables: Mapping[str, DataFrame], label: str) -> DataFrame:

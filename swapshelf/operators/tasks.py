@@ -26,10 +26,12 @@ def map_rows(
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
+    def values_of(column: pa.Array) -> list:
+        # Several times faster than `to_pylist`, and large integers stay exact beside nulls.
+        return column.to_pandas(integer_object_nulls=True).tolist()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (
-            row for batch in batches for row in zip(*(part.to_pylist() for part in batch.columns))
-        )
+        tuples = (row for batch in batches for row in zip(*map(values_of, batch.columns)))
         results = iter(transform(tuples))
         while chunk := list(islice(results, BATCH_ROWS)):
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)

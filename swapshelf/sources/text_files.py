@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from swapshelf.operators.frames import same_rows
+from swapshelf.operators.frames import differing_rows
 from swapshelf.sources.dataset import Dataset, TableFiles, ddl_of, run_together
 
 # RFC 4180 quoting, with outer spaces kept. A null is an empty field, and empty text is "".
@@ -40,6 +40,6 @@ def export_text(dataset: Dataset, name: str, rows: DataFrame) -> DataFrame:
     dataset.attach(f"{name}_json", TableFiles(ddl_of(rows), [json_path], "json"))
 
     from_csv, from_json = dataset.tables[f"{name}_csv"], dataset.tables[f"{name}_json"]
-    if not same_rows(from_csv, from_json):
+    if not differing_rows(from_csv, from_json).isEmpty():
         raise RuntimeError(f"the exports in {csv_path} and {json_path} do not hold the same rows")
     return from_csv

@@ -4,13 +4,11 @@ Balances and claims are kept as tables of the dataset rather than in one state c
 a member may hold any number of copies and nothing ever expires.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.ledger.accounts import admit_requests
 from swapshelf.ledger.balances import member_accounts
-from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines, settle
+from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines
 from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.dataset import Dataset, supersede
 from swapshelf.sources.exchange import Exchange
@@ -69,20 +67,21 @@ def decide(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
 
     stored = member_accounts(db).selectExpr("id_users AS id", "balance", "reserved")
     accounts = supersede(stored, db.get("live_accounts", _ACCOUNTS), ["id"])
-    timelines = Timelines(
-        events.selectExpr("member", "seq AS position"),
-        accounts.withColumnRenamed("id", "member"),
-        stretch_rows,
-    )
-    run_pass = partial(_run_pass, timelines, events)
-    settled = settle(run_pass) if timelines.is_split else materialize(run_pass(None))
-    return timelines.results(settled)
+    return _Admission(events, accounts.withColumnRenamed("id", "member"), stretch_rows).settle()
+
+
+class _Admission(Timelines):
+    rules = staticmethod(admit_requests)
+    result_ddl = _DECISION
+    order = ("seq",)
 
+    def __init__(self, requests: DataFrame, accounts: DataFrame, stretch_rows: int):
+        super().__init__(requests.selectExpr("member", "seq AS position"), accounts, stretch_rows)
+        self._requests = requests
 
-def _run_pass(timelines: Timelines, events: DataFrame, previous: DataFrame | None) -> DataFrame:
-    if previous is not None:
-        events = _after(events, timelines.results(previous), "< seq")
-    return timelines.run(events, ["seq"], admit_requests, _DECISION, previous)
+    def events(self, assumed: DataFrame | None, members: DataFrame | None) -> DataFrame:
+        """A stretch must know which copies the stretches before it claimed."""
+        return self._requests if assumed is None else _after(self._requests, assumed, "< seq")
 
 
 def _after(events: DataFrame, decisions: DataFrame, counts: str) -> DataFrame:

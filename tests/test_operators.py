@@ -12,7 +12,7 @@ from swapshelf.operators.chains import chain_starts
 from swapshelf.operators.components import connected_components
 from swapshelf.operators.cooccurrence import frequent_pairs
 from swapshelf.operators.edit_distance import close_texts
-from swapshelf.operators.frames import same_rows
+from swapshelf.operators.frames import differing_rows
 from swapshelf.operators.matching import grant_in_order
 from swapshelf.operators.pagerank import pagerank
 from swapshelf.operators.running import Running, with_new_ids, with_running
@@ -55,7 +55,7 @@ def test_running_aggregates_equal_plain_windows(spark):
         lowest=Running("min", "value", before=True),
         previous=Running("max", "(moment, id)", before=True),
     )
-    assert same_rows(actual, expected)
+    assert differing_rows(actual, expected).isEmpty()
 
 
 def test_a_key_with_half_the_rows_is_spread_over_the_tasks(spread):
@@ -73,9 +73,10 @@ def test_new_ids_are_consecutive_whatever_the_partitioning(spark):
         assert rows_of(numbered) == expected
 
 
-def test_same_rows_counts_repeats(spark):
+def test_differing_rows_counts_repeats(spark):
     once, twice = frame(spark, "a int", [(None,)]), frame(spark, "a int", [(None,), (None,)])
-    assert same_rows(twice, twice) and not same_rows(once, twice)
+    assert rows_of(differing_rows(twice, twice)) == []
+    assert rows_of(differing_rows(once, twice)) == [(None,)]
 
 
 def test_components_of_a_long_path_a_hub_and_odd_edges(spread):
