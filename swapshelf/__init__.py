@@ -6,5 +6,6 @@ Members hand in copies of titles, earn a point for each, and spend a point to ta
 from swapshelf.session import build_session
 from swapshelf.sources.dataset import Dataset, open_exchange
 from swapshelf.sources.exchange import Exchange
+from swapshelf.sources.scratch import scratch_scope
 
-__all__ = ["Dataset", "Exchange", "build_session", "open_exchange"]
+__all__ = ["Dataset", "Exchange", "build_session", "open_exchange", "scratch_scope"]

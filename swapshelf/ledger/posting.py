@@ -13,8 +13,8 @@ from swapshelf.ledger.changes import (
     UPDATED_COLUMNS,
     donated_copies,
     first_claims,
-    vet_donations,
     updated_copies,
+    vet_donations,
     with_stored_copy,
 )
 from swapshelf.ledger.counters import COPIES_ON_HAND, COUNTERS, POINTS

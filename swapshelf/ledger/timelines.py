@@ -16,16 +16,18 @@ from pyspark.sql.types import StructType
 
 from swapshelf.ledger.accounts import Rules, run_stretches
 from swapshelf.operators.frames import aggregate, differing_rows, look_up, union_all
+from swapshelf.operators.running import with_slice
 from swapshelf.operators.tasks import map_rows, portable
 from swapshelf.sources.scratch import materialize, materialize_measured
 
-STRETCH_ROWS = 100_000
+# A timeline with more events than this is cut into stretches of about half as many.
+STRETCH_ROWS = 50_000
 
 _CLOSING = (
-    "closing struct<stretch bigint, balance bigint, reserved bigint, balance_change bigint,"
+    "closing struct<stretch int, balance bigint, reserved bigint, balance_change bigint,"
     " reserved_change bigint, ran_short boolean>"
 )
-_NO_STRETCH = "CAST(NULL AS bigint) AS stretch"
+_NO_STRETCH = "CAST(NULL AS int) AS stretch"
 
 
 class Timelines(ABC):
@@ -42,16 +44,16 @@ class Timelines(ABC):
     order: Sequence[str]
 
     def __init__(self, mentions: DataFrame, accounts: DataFrame, stretch_rows: int):
-        spans = aggregate(
-            mentions,
-            ["member"],
-            starts="min(position)",
-            ends="max(position)",
-            stretches=f"ceil(count(*) / {stretch_rows})",
-        )
-        opened = spans.join(accounts.select("member", "balance", "reserved"), "member", "left")
-        self._members, most = materialize_measured(opened.fillna(0), "max(stretches)")
-        self._is_split = most > 1
+        counts = aggregate(mentions, ["member"], events="count(*)")
+        opened = counts.join(accounts.select("member", "balance", "reserved"), "member", "left")
+        self._members, most_events = materialize_measured(opened.fillna(0), "max(events)")
+        self._cuts, self._most_cuts = None, 0
+        if most_events > stretch_rows:
+            # Cutting at sampled events evens the stretches out however the events bunch in time.
+            busy = self._members.where(f"events > {stretch_rows}")
+            drawn = mentions.sample(2 / stretch_rows, seed=0).join(busy, "member", "semi")
+            cuts = aggregate(drawn, ["member"], _cuts="sort_array(collect_set(position))")
+            self._cuts, self._most_cuts = materialize_measured(cuts, "max(size(_cuts))")
 
     @abstractmethod
     def events(self, assumed: DataFrame | None, members: DataFrame | None) -> DataFrame:
@@ -73,9 +75,8 @@ class Timelines(ABC):
 
     def _unsettled(self, changes: DataFrame) -> DataFrame | None:
         found = []
-        if self._is_split:
-            busy = self._members.where("stretches > 1").select("member")
-            found.append(busy.join(changes.select("member").distinct(), "member"))
+        if self._most_cuts:
+            found.append(changes.select("member").distinct().join(self._cuts, "member", "semi"))
         if (others := self.also_affected(_results(changes))) is not None:
             found.append(others)
         if not found:
@@ -96,24 +97,22 @@ class Timelines(ABC):
         return map_rows(rows, transform, f"member bigint, {_CLOSING}, {self.result_ddl}")
 
     def _in_stretches(self, events: DataFrame) -> DataFrame:
-        if not self._is_split:
+        """Add `stretch`, which is null for a member whose timeline stays whole."""
+        if not self._most_cuts:
             return events.selectExpr("*", _NO_STRETCH)
-        busy = self._members.where("stretches > 1").drop("balance", "reserved")
-        share = f"(double({self.order[0]}) - starts) / (double(ends) - starts + 1)"
-        stretch = f"least(greatest(floor({share} * stretches), 0), stretches - 1)"
-        return look_up(events, busy, "member", "left").selectExpr(
-            *events.columns, f"IF(stretches > 1, {stretch}, NULL) AS stretch"
-        )
+        with_cuts = look_up(events, self._cuts, "member", "left")
+        sliced = with_slice(with_cuts, self.order[0], self._most_cuts)
+        return sliced.selectExpr(*events.columns, "IF(_cuts IS NULL, NULL, _slice) AS stretch")
 
     def _openings(self, previous: DataFrame | None) -> DataFrame:
-        whole = self._members.where("stretches = 1")
-        whole = whole.selectExpr("member", _NO_STRETCH, "balance", "reserved")
-        if not self._is_split:
-            return whole
-        guesses = self._members.where("stretches > 1").selectExpr(
-            "member", "explode(sequence(0, stretches - 1)) AS stretch", "balance", "reserved"
+        accounts = self._members.drop("events")
+        if not self._most_cuts:
+            return accounts.selectExpr("*", _NO_STRETCH)
+        guesses = accounts.join(self._cuts, "member").selectExpr(
+            *accounts.columns, "explode(sequence(0, size(_cuts))) AS stretch"
         )
-        return whole.unionByName(guesses if previous is None else _improved(guesses, previous))
+        whole = accounts.join(self._cuts, "member", "anti")
+        return union_all([whole, guesses if previous is None else _improved(guesses, previous)])
 
 
 def _results(passed: DataFrame) -> DataFrame:

@@ -79,12 +79,12 @@ def with_running(
     cuts = F.broadcast(_draw_cuts(placed, cut_count))
 
     partition = ", ".join([*keys, "_slice"])
-    windowed = _find_slices(placed.join(cuts, "_group", "left"), cut_count).selectExpr(
+    windowed = with_slice(placed.join(cuts, "_group", "left"), "_position", cut_count).selectExpr(
         *rows.columns,
         "_slice",
         *(f"{total.over(partition, ordering)} AS _local_{name}" for name, total in totals.items()),
     )
-    carried = _carried(_find_slices(placed.join(cuts, "_group"), cut_count), totals)
+    carried = _carried(with_slice(placed.join(cuts, "_group"), "_position", cut_count), totals)
     continues = F.expr(f"_group = {group} AND _slice = _next_slice")
     return windowed.join(F.broadcast(carried), continues, "left").selectExpr(
         *rows.columns,
@@ -111,6 +111,19 @@ def with_new_ids(
     return counted.withColumn(name, F.expr(f"IF({where}, _number, NULL)") + after).drop("_number")
 
 
+def with_slice(rows: DataFrame, position: str, most_cuts: int) -> DataFrame:
+    """Add `_slice`: how many entries of the sorted array `_cuts` lie below `position`.
+
+    This is a binary search, unrolled so that it stays in generated code.
+    """
+    steps, low = [], "0"
+    for bit in reversed(range(most_cuts.bit_length())):
+        passed = f"get(_cuts, {low} + {2**bit - 1}) < {position}"
+        steps.append(f"{low} + IF({passed}, {2**bit}, 0) AS _low{bit}")
+        low = f"_low{bit}"
+    return rows.selectExpr("*", *steps, f"{low} AS _slice")
+
+
 def _struct(values: Sequence[str]) -> str:
     fields = ", ".join(f"'f{place}', {value}" for place, value in enumerate(values))
     return f"named_struct({fields})"
@@ -133,16 +146,6 @@ def _draw_cuts(placed: DataFrame, cut_count: int) -> DataFrame:
     return cuts.where("size(_cuts) > 1")
 
 
-def _find_slices(rows: DataFrame, cut_count: int) -> DataFrame:
-    """Add `_slice`, the number of cuts before the row, by a binary search unrolled for codegen."""
-    steps, low = [], "0"
-    for bit in reversed(range(cut_count.bit_length())):
-        passed = f"get(_cuts, {low} + {2**bit - 1}) < _position"
-        steps.append(f"{low} + IF({passed}, {2**bit}, 0) AS _low{bit}")
-        low = f"_low{bit}"
-    return rows.selectExpr("*", *steps, f"{low} AS _slice")
-
-
 def _carried(sliced: DataFrame, totals: dict[str, Running]) -> DataFrame:
     """What each large group has accumulated when its `_next_slice` begins."""
     measures = {f"_{name}": f"{total.function}({total.value})" for name, total in totals.items()}

@@ -209,7 +209,7 @@ class Dataset:
             self.attach(home, files)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let `rows` supersede all rows with the same key, at a cost that follows the changes.
+        """Let `rows` supersede all rows with the same key, rewriting only the table's patch.
 
         `rows` may widen a column, as counters do that outgrow their stored type.
         """
