@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapshelf import schema
 from swapshelf.functions.dates import touched_at
 from swapshelf.operators.frames import aggregate, look_up, mark_matches
 from swapshelf.operators.running import with_new_ids
+from swapshelf.schema import LEDGER
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ def vet_donations(db: Exchange, donations: DataFrame) -> DataFrame:
     vetted = mark_matches(donations, failed, "failed").selectExpr(
         *donations.columns, "NOT failed AS ok"
     )
-    return with_new_ids(materialize(vetted), "seq", db.highest_id(schema.LEDGER.name), where="ok")
+    return with_new_ids(materialize(vetted), "seq", db.highest_id(LEDGER.name), where="ok")
 
 
 def donated_copies(donations: DataFrame, moment: Column) -> DataFrame:
@@ -45,7 +45,7 @@ def donated_copies(donations: DataFrame, moment: Column) -> DataFrame:
         "updated_at": moment,
         **dict.fromkeys(UPDATED_COLUMNS.values(), nobody),
     }
-    return donations.withColumns(values).select(schema.LEDGER.columns)
+    return donations.withColumns(values).select(LEDGER.columns)
 
 
 def with_stored_copy(db: Exchange, requests: DataFrame) -> DataFrame:
@@ -66,12 +66,24 @@ def first_claims(db: Exchange, operation: str) -> DataFrame:
     return earliest.selectExpr("*", "id_users AS statement_id")
 
 
+def settled_claims(claims: DataFrame, operation: str, clock: datetime) -> DataFrame:
+    """Each claim, one per copy, with its `outcome` and the ledger row that the outcome leaves."""
+    column = UPDATED_COLUMNS[operation]
+    changes = F.expr(f"outcome = 'ok' AND NOT {column} <=> id_users")
+    values = {
+        "id": F.col("id_copy"),
+        column: F.when(changes, F.col("id_users")).otherwise(F.col(column)),
+        "updated_at": touched_at(changes, clock),
+    }
+    return claims.withColumns(values).select("seq", "op", "id_users", "outcome", *LEDGER.columns)
+
+
 def last_writes(updates: DataFrame, order: str, **measures: str) -> DataFrame:
     """The copies that `updates` carry, with their last reserver and taker, and with `measures`."""
     for operation, column in UPDATED_COLUMNS.items():
         last = f"max_by(id_users, {order}) FILTER (WHERE op = '{operation}')"
         measures[f"new_{column}"] = f"IF(bool_or(op = '{operation}'), {last}, {column})"
-    copies = aggregate(updates.selectExpr("*", "id_copy AS id"), schema.LEDGER.columns, **measures)
+    copies = aggregate(updates.selectExpr("*", "id_copy AS id"), LEDGER.columns, **measures)
     renames = {f"new_{column}": column for column in UPDATED_COLUMNS.values()}
     return copies.drop(*renames.values()).withColumnsRenamed(renames)
 
@@ -81,4 +93,4 @@ def updated_copies(updates: DataFrame, clock: datetime, order: str = "seq") -> D
     alters = "NOT id_users <=> IF(op = 'reserve', reserved_by, received_by)"
     copies = last_writes(updates, order, changed=f"bool_or({alters})")
     stamped = copies.withColumn("updated_at", touched_at(F.col("changed"), clock))
-    return stamped.select(schema.LEDGER.columns)
+    return stamped.select(LEDGER.columns)

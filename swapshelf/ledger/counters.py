@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import touched_at
 from swapshelf.ledger.balances import member_accounts, shelf_counts
-from swapshelf.operators.frames import aggregate, union_all
+from swapshelf.operators.frames import aggregate, only_for, union_all
 from swapshelf.sources.exchange import Exchange
 
 CHANGED = "NOT old_count <=> new_count"
@@ -33,10 +33,10 @@ class Counter:
         self, db: Exchange, clock: datetime | None, ids: DataFrame | None = None
     ) -> DataFrame:
         """Recount all rows, or those whose id is in the only column of `ids`."""
-        rows = db[self.table]
+        rows, counts = db[self.table], self.true_counts(db).toDF("id", "new_count")
         if ids is not None:
-            rows = rows.join(ids.toDF("id").distinct(), "id", "semi")
-        counted = rows.join(self.true_counts(db).toDF("id", "new_count"), "id", "left")
+            rows, counts = only_for(rows, ids.toDF("id")), only_for(counts, ids.toDF("id"))
+        counted = rows.join(counts, "id", "left")
         return self._recounts(counted.fillna(0, "new_count"), clock)
 
     def backfilled(self, db: Exchange, clock: datetime | None) -> DataFrame:

@@ -166,7 +166,8 @@ def stock_reserve(
     """Reserve all the copies that a member asked for, or none if their points fall short."""
     dataset = Dataset(spark, source, target)
     posting.post_claims(dataset, "reserve", clock)
-    return dataset.logged("reserve_outcomes")
+    outcomes = dataset.logged("reserve_outcomes")
+    return outcomes.select("id", "id_users", "outcome", "reserved_by", "updated_at")
 
 
 def stock_issue(
@@ -175,7 +176,8 @@ def stock_issue(
     """Issue all the copies that a member asked for, or none if their points fall short."""
     dataset = Dataset(spark, source, target)
     posting.post_claims(dataset, "issue", clock)
-    return dataset.logged("issue_outcomes")
+    outcomes = dataset.logged("issue_outcomes")
+    return outcomes.select("id", "id_users", "outcome", "received_by", "updated_at")
 
 
 def after_stock_update(

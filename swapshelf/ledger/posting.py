@@ -13,6 +13,7 @@ from swapshelf.ledger.changes import (
     UPDATED_COLUMNS,
     donated_copies,
     first_claims,
+    settled_claims,
     updated_copies,
     vet_donations,
     with_stored_copy,
@@ -65,19 +66,14 @@ def post_claims(dataset: Dataset, operation: str, clock: datetime) -> None:
         return
     with dataset.transaction() as db:
         claims = materialize(with_stored_copy(db, first_claims(db, operation)))
-        vetted = look_up(claims, materialize(first_failures(db, claims)), "statement_id")
-        copies = updated_copies(vetted.where("outcome = 'ok'"), clock)
-        rejects = vetted.where("outcome <> 'ok'").withColumnRenamed("id_copy", "id")
-
-        column = UPDATED_COLUMNS[operation]
-        outcomes = union_all(
-            [copies.selectExpr("*", f"{column} AS id_users", "'ok' AS outcome"), rejects]
-        ).select("id", "id_users", "outcome", column, "updated_at")
-        reasons = rejects.selectExpr("seq", "op", "id AS id_copy", "id_users", "outcome AS reason")
-        dataset.write(
-            update={LEDGER.name: copies},
-            log={f"{operation}_outcomes": outcomes, "rejected_claims": reasons},
+        vetted = look_up(claims, first_failures(db, claims), "statement_id")
+        outcomes = dataset.log(f"{operation}_outcomes", settled_claims(vetted, operation, clock))
+
+        copies = outcomes.where("outcome = 'ok'").select(LEDGER.columns)
+        rejects = outcomes.where("outcome <> 'ok'").selectExpr(
+            "seq", "op", "id AS id_copy", "id_users", "outcome AS reason"
         )
+        dataset.write(update={LEDGER.name: copies}, log={"rejected_claims": rejects})
         touched = copies.select("id_books", "received_by")
         _refresh_counters(dataset, touched, clock, f"{operation}_recounts")
 

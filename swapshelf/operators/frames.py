@@ -43,6 +43,15 @@ def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     return joined.withColumn(flag, F.isnotnull(flag))
 
 
+def only_for(totals: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of an aggregate whose key is in `ids`.
+
+    If `ids` is small enough to broadcast, Spark applies it before the aggregation, so a few ids do
+    not shuffle a whole table.
+    """
+    return totals.join(ids.distinct(), ids.columns, "semi")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -39,7 +39,11 @@ def install(db: Exchange, database: str, location: str | None, clock: datetime)
     tables = {table: db.declared(name) for name, table in schema.DECLARED.items()}
     tables[schema.LEDGER] = db.history
     paths = {table: f"{folder}/{table.name}" for table in tables}
-    writes = [partial(rows.write.parquet, paths[table]) for table, rows in tables.items()]
+    # Files sorted by key stand in for indexes: a look-up skips the pages outside its range.
+    writes = [
+        partial(rows.sortWithinPartitions(*table.key).write.parquet, paths[table])
+        for table, rows in tables.items()
+    ]
     run_together(spark, writes)
 
     for entry in earlier:

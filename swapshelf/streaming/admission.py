@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swapshelf.ledger.accounts import admit_requests
 from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines
-from swapshelf.operators.frames import aggregate, look_up
+from swapshelf.operators.frames import aggregate, look_up, only_for
 from swapshelf.sources.dataset import Dataset, supersede
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
@@ -65,7 +65,8 @@ def decide(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
     )
     events = materialize(_after(events, db.get("admission_decisions", _DECISIONS), "IS NOT NULL"))
 
-    stored = member_accounts(db).selectExpr("id_users AS id", "balance", "reserved")
+    stored = only_for(member_accounts(db), requests.select("id_users"))
+    stored = stored.selectExpr("id_users AS id", "balance", "reserved")
     accounts = supersede(stored, db.get("live_accounts", _ACCOUNTS), ["id"])
     return _Admission(events, accounts.withColumnRenamed("id", "member"), stretch_rows).settle()
 

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m",
         # A zone with summer time shows up any stamp that passes through the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
@@ -51,7 +52,7 @@ def run_case(request, spark, exports):
         for item in request.session.items
         if item.module is request.module and "run_case" in item.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     check = request.module.check_case
     started = {case: pool.submit(check, spark.newSession(), exports, *case) for case in cases}
     yield lambda case: started[case].result()

@@ -44,7 +44,9 @@ def deliver(folder: Path | str, table: str, rows: Iterable[dict | tuple]) -> Non
     files = Path(folder) / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    pq.write_table(arrow_table(schema.SCHEMAS[table], rows), files / f"part-{number:03d}.parquet")
+    # Spark skips hidden files, so a running stream never sees a half-written one.
+    pq.write_table(arrow_table(schema.SCHEMAS[table], rows), files / ".arriving")
+    (files / ".arriving").rename(files / f"part-{number:03d}.parquet")
 
 
 def write_export(folder: Path, **tables: Iterable[dict | tuple]) -> str:

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from swapshelf import open_exchange
 from swapshelf.catalog.jobs import view_books
 from swapshelf.insights.jobs import title_shortage
+from swapshelf.ledger.counters import POINTS
 from swapshelf.ledger.jobs import user_points
 from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.reports.jobs import report_top_wished_categories
@@ -39,10 +41,18 @@ def test_scans_read_only_what_they_need(spark, exports):
     assert "anotation" not in shortage
 
 
+def test_refreshing_a_few_ids_filters_the_ledger_before_it_is_shuffled(spark, exports):
+    recounts = POINTS.refreshed(open_exchange(spark, exports["small"]), None, spark.range(3))
+    below_aggregation = plan_of(recounts).split("\n\n")[0].partition("HashAggregate")[2]
+    assert re.search("BroadcastHashJoin LeftSemi.*Generate", below_aggregation, re.S)
+
+
 def test_a_top_list_needs_no_full_sort(spark, exports):
     plan = plan_of(report_top_wished_categories(spark, exports["small"]))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
 def test_all_lists_of_a_card_share_one_shuffle(spark, exports):
-    assert len(re.findall("hashpartitioning", plan_of(view_books(spark, exports["small"])))) == 1
+    tree = plan_of(view_books(spark, exports["small"])).split("\n\n")[0]
+    below_lists = tree.partition("ObjectHashAggregate")[2]
+    assert below_lists.count("Exchange") - below_lists.count("BroadcastExchange") == 1

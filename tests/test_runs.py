@@ -1,6 +1,8 @@
 """Runs of several steps: cascades, installation, publishing, the daily run and the command line."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,7 @@ from swapshelf.ledger.jobs import counter_drift_audit, user_points
 from swapshelf.plans import daily_run
 from swapshelf.plans.install import data_dictionary, dataset_install
 from swapshelf.plans.publish import publish_reports
+from swapshelf.registry import all_jobs
 from tests.support import in_order, read_export, rows_of, write_export
 
 
@@ -134,3 +137,8 @@ def test_the_command_line_passes_options_to_the_job(spark, exports, tmp_path, mo
     output = str(tmp_path / "result")
     cli.main(["report_top_wished_categories", exports["small"], "--count", "5", "--output", output])
     assert spark.read.parquet(output).count() == 5
+
+
+def test_the_list_of_jobs_is_complete():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- `(\w+)`", listing, re.M) == list(all_jobs())

@@ -1,6 +1,8 @@
 """A stream's result does not depend on how its rows are cut into batches, nor on stops."""
 
 import tempfile
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +13,7 @@ from swapshelf.plain_sql import statement_for
 from swapshelf.registry import all_jobs
 from swapshelf.streaming import Pace
 from swapshelf.streaming.mirror import stream_ledger_upsert
+from swapshelf.streaming.totals import stream_counters
 from tests import brute_force
 from tests.support import assert_matches_sql, deliver, in_order, read_export, rows_of, write_export
 
@@ -81,3 +84,25 @@ def test_the_highest_seq_wins_even_if_it_arrives_first(spark, tmp_path):
     assert rows_of(mirror) == [(1, None, None, None, datetime(2021, 1, 9), 30, 90)]
     assert rows_of(open_exchange(spark, target)["ignored_requests"].select("seq")) == [(4,), (5,)]
     assert len(list(Path(target).glob("_manifests/*.json"))) == 2
+
+
+def test_a_running_stream_picks_up_new_files_and_carries_debts(spark, tmp_path):
+    session, target = spark.newSession(), str(tmp_path / "dataset")
+    source = write_export(tmp_path / "export", books_on_stock=[{"id": 1, "received_by": 5}])
+
+    def counters_after(batches: int) -> list[tuple]:
+        deadline = time.monotonic() + 120
+        while len(list(Path(target).glob("_manifests/*.json"))) < batches:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+        return rows_of(open_exchange(spark, target)["live_counters"])
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_counters, session, source, target, Pace(interval="1 second"))
+        try:
+            assert counters_after(1) == [("user", 5, 0)]
+            deliver(source, "books_on_stock", [{"id": copy, "received_from": 5} for copy in (2, 3)])
+            assert counters_after(2) == [("user", 5, 1)]
+        finally:
+            for query in session.streams.active:
+                query.stop()
