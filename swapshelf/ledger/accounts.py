@@ -1,10 +1,37 @@
 """The credit rules for one member's requests in order. This is the part that runs inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, field
 from itertools import groupby
 from operator import itemgetter
 
+_FAR = 2**62
+
+
+@dataclass
+class Guard:
+    """Passes a request while there is room, and remembers how close its decisions were."""
+
+    passed: int = 0
+    refused: int = 0
+    least_room_passed: int = _FAR
+    most_room_refused: int = -_FAR
+
+    def check(self, room: int) -> bool:
+        if room > 0:
+            self.passed += 1
+            self.least_room_passed = min(self.least_room_passed, room)
+        else:
+            self.refused += 1
+            self.most_room_refused = max(self.most_room_refused, room)
+        return room > 0
+
+    def extra_passes(self, more_room: int) -> int:
+        """About how many more requests would have passed with more room, or fewer with less."""
+        gained = min(max(self.most_room_refused + more_room, 0), self.refused)
+        lost = min(max(1 - self.least_room_passed - more_room, 0), self.passed)
+        return gained - lost
+
 
 @dataclass
 class Account:
@@ -12,17 +39,14 @@ class Account:
 
     balance: int
     reserved: int
-    ran_short: bool = False
+    receiving: Guard = field(default_factory=Guard)
+    reserving: Guard = field(default_factory=Guard)
 
     def may_reserve(self) -> bool:
-        return self._check(self.balance > self.reserved)
+        return self.reserving.check(self.balance - self.reserved)
 
     def may_receive(self) -> bool:
-        return self._check(self.balance > 0)
-
-    def _check(self, covered: bool) -> bool:
-        self.ran_short |= not covered
-        return covered
+        return self.receiving.check(self.balance)
 
 
 Rules = Callable[[Account, Iterator[tuple]], Iterable[tuple]]
@@ -86,15 +110,31 @@ def admit_requests(account: Account, events: Iterator[tuple]) -> Iterator[tuple]
 def run_stretches(rules: Rules, width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Apply `rules` to each stretch in sorted rows of (member, stretch, balance, reserved, ...).
 
-    A stretch's first row opens its account. Results have `width` values and gain the member and
-    an empty closing; a numbered stretch ends with a row that holds only its closing.
+    A stretch's first row opens its account. Yields (member, stretch, closing, ...) with either the
+    `width` values of a result or, at the end of a numbered stretch, its closing.
     """
     for (member, stretch), group in groupby(rows, itemgetter(0, 1)):
-        balance, reserved = next(group)[2:4]
-        account = Account(balance, reserved)
+        opening = next(group)[2:4]
+        account = Account(*opening)
         for result in rules(account, (row[4:] for row in group)):
-            yield member, None, *result
+            yield member, stretch, None, *result
         if stretch is not None:
-            changes = account.balance - balance, account.reserved - reserved
-            closing = stretch, account.balance, account.reserved, *changes, account.ran_short
-            yield member, closing, *[None] * width
+            balance, reserved, *guards = astuple(account)
+            yield member, stretch, [opening, (balance, reserved), *guards], *[None] * width
+
+
+def reopen_stretches(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Guess better openings from sorted rows of (member, stretch, balance, reserved, closing).
+
+    Every row has the member's very first account. A stretch that ran from the right opening hands
+    on its closing as it is. Any other is corrected for the decisions that would have flipped.
+    """
+    for (member, balance, reserved), stretches in groupby(rows, itemgetter(0, 2, 3)):
+        for _, stretch, _, _, closing in stretches:
+            yield member, stretch, balance, reserved
+            if closing is not None:
+                opened, closed, receiving, reserving = closing
+                balance_error, reserved_error = balance - opened[0], reserved - opened[1]
+                balance_error -= Guard(*receiving).extra_passes(balance_error)
+                reserved_error += Guard(*reserving).extra_passes(balance_error - reserved_error)
+                balance, reserved = closed[0] + balance_error, closed[1] + reserved_error

@@ -2,9 +2,9 @@
 
 Spark shuffles events by member and sorts them, and the rules stream over the result. A very busy
 member's timeline is cut into stretches that run side by side, each from a guess of its opening
-account. Every pass improves the guesses from the closings of the one before, and at least one more
-stretch becomes right each time. Once a pass changes nothing, every stretch opens where the previous
-one closed, so the result is exactly that of one run in order.
+account. Every pass improves the guesses from the closings of the one before. At least one more
+stretch becomes right each time, and in practice most do. Once a pass changes nothing, every stretch
+opens where the previous one closed, so the result is exactly that of one run in order.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from swapshelf.ledger.accounts import Rules, run_stretches
+from swapshelf.ledger.accounts import Rules, reopen_stretches, run_stretches
 from swapshelf.operators.frames import aggregate, differing_rows, look_up, union_all
 from swapshelf.operators.running import with_slice
 from swapshelf.operators.tasks import map_rows, portable
@@ -23,10 +23,7 @@ from swapshelf.sources.scratch import materialize, materialize_measured
 # A timeline with more events than this is cut into stretches of about half as many.
 STRETCH_ROWS = 50_000
 
-_CLOSING = (
-    "closing struct<stretch int, balance bigint, reserved bigint, balance_change bigint,"
-    " reserved_change bigint, ran_short boolean>"
-)
+_LEADING_COLUMNS = "member bigint, stretch int, closing array<array<bigint>>"
 _NO_STRETCH = "CAST(NULL AS int) AS stretch"
 
 
@@ -94,7 +91,7 @@ class Timelines(ABC):
         )
         width = len(StructType.fromDDL(self.result_ddl))
         transform = partial(portable(run_stretches), portable(self.rules), width)
-        return map_rows(rows, transform, f"member bigint, {_CLOSING}, {self.result_ddl}")
+        return map_rows(rows, transform, f"{_LEADING_COLUMNS}, {self.result_ddl}")
 
     def _in_stretches(self, events: DataFrame) -> DataFrame:
         """Add `stretch`, which is null for a member whose timeline stays whole."""
@@ -116,23 +113,16 @@ class Timelines(ABC):
 
 
 def _results(passed: DataFrame) -> DataFrame:
-    return passed.where("closing IS NULL").drop("closing")
+    return passed.where("closing IS NULL").drop("stretch", "closing")
 
 
 def _improved(stretches: DataFrame, previous: DataFrame) -> DataFrame:
-    """Open each stretch from the closings before it.
-
-    Where the member never ran short, the stretch's change holds for any sufficient opening. Where
-    they did, its closing depends little on its opening, so counting restarts from that closing.
-    """
-    along = "PARTITION BY member ORDER BY stretch ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    closings = previous.where("closing IS NOT NULL").select("member", "closing.stretch", "closing")
-    restarts, openings = [], []
-    for name in ("balance", "reserved"):
-        changes = f"sum(closing.{name}_change) OVER ({along} CURRENT ROW)"
-        restarts.append(f"IF(closing.ran_short, closing.{name} - {changes}, NULL) AS {name}_origin")
-        origin = f"coalesce(last({name}_origin, true) OVER ({along} 1 PRECEDING), {name})"
-        earlier = f"coalesce(sum(closing.{name}_change) OVER ({along} 1 PRECEDING), 0)"
-        openings.append(f"{origin} + {earlier} AS {name}")
-    joined = stretches.join(closings, ["member", "stretch"], "left")
-    return joined.selectExpr("*", *restarts).selectExpr("member", "stretch", *openings)
+    """Open each stretch from the closings before it, of which there is one row per stretch."""
+    key = ["member", "stretch"]
+    closings = previous.where("closing IS NOT NULL").select(*key, "closing")
+    rows = stretches.join(closings, key, "left").select(*key, "balance", "reserved", "closing")
+    return map_rows(
+        rows.repartition("member").sortWithinPartitions(*key),
+        portable(reopen_stretches),
+        "member bigint, stretch int, balance bigint, reserved bigint",
+    )

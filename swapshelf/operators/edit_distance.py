@@ -1,61 +1,104 @@
 """An exact self-join of texts that are one or two edits apart.
 
 Cut the shorter text of a pair into four pieces. Two edits damage at most two of them, so the other
-two appear in the longer text at nearly the same places. Texts are joined on a hash of such a pair
-of pieces, and only those that agree on half their length get their distance computed. This
-extends the partition scheme of Li et al., "Pass-Join" (2011), which matches on a single piece.
+two appear in the longer text at nearly the same places. Texts are put into buckets by such pairs of
+pieces, and only those that agree on half their length get their distance computed. This extends
+the partition scheme of Li et al., "Pass-Join" (2011), which matches on a single piece.
+
+The volumes of a long series all agree on half their name. But without the shared pieces a close
+pair is still close, so a crowded bucket is divided again in the same way by the rest of its texts.
 """
 
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from swapshelf.operators.frames import aggregate, look_up, union_all
+from swapshelf.sources.scratch import materialize, materialize_measured
+
 MAX_EDITS = 2
 PIECES = MAX_EDITS + 2
+CROWDED_BUCKET = 256
+
+_BUCKET = ["bucket", "scope"]
+
+
+class Alignment(NamedTuple):
+    """Two pieces that survive, each with its displacement, in a text that is `growth` longer."""
+
+    growth: int
+    one: int
+    one_shift: int
+    two: int
+    two_shift: int
 
 
-def close_texts(texts: DataFrame) -> DataFrame:
+def close_texts(texts: DataFrame, crowded_bucket: int = CROWDED_BUCKET) -> DataFrame:
     """Pair distinct (`scope`, `text`) rows as `scope`, `text_a`, `text_b` and `distance`."""
-    unmoved = [(0, first, 0, second, 0) for first, second in combinations(range(PIECES), 2)]
-    shorter = _signatures(texts, unmoved).withColumnRenamed("text", "text_a")
-    longer = _signatures(texts, _alignments()).withColumnRenamed("text", "text_b")
-    return (
-        longer.join(shorter, ["scope", "signature"])
-        .where("length(text_a) < length(text_b) OR text_a < text_b")
-        .selectExpr(
-            "scope", "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
+    moved = _alignments()
+    unmoved = [Alignment(0, one, 0, two, 0) for one, two in combinations(range(PIECES), 2)]
+    shorter = longer = texts.selectExpr("scope", "text", "0L AS bucket", "text AS rest")
+    found = []
+    while True:
+        shorter, longer = _into_buckets(shorter, unmoved), _into_buckets(longer, moved)
+        sizes = aggregate(shorter.where(f"length(rest) >= {PIECES}"), _BUCKET, size="count(*)")
+        crowded, count = materialize_measured(sizes.where(f"size > {crowded_bucket}"))
+        found.append(_compare(look_up(shorter, crowded, _BUCKET, "anti"), longer))
+        if count == 0:
+            return union_all(found).distinct()
+        shorter, longer = (
+            materialize(look_up(side, crowded, _BUCKET, "semi").distinct())
+            for side in (shorter, longer)
         )
-        .where("distance > 0")
-        .distinct()
-    )
 
 
-def _alignments() -> list[tuple[int, int, int, int, int]]:
-    """Every way that two pieces survive: total growth, then each piece with its displacement."""
+def _alignments() -> list[Alignment]:
+    """Every way in which the edits can leave two pieces intact without shortening the text."""
     found = set()
     for growth in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=PIECES):
         if sum(map(abs, growth)) <= MAX_EDITS and sum(growth) >= 0:
             intact = [piece for piece in range(PIECES) if growth[piece] == 0]
             found.update(
-                (sum(growth), first, sum(growth[:first]), second, sum(growth[:second]))
-                for first, second in combinations(intact, 2)
+                Alignment(sum(growth), one, sum(growth[:one]), two, sum(growth[:two]))
+                for one, two in combinations(intact, 2)
             )
     return sorted(found)
 
 
-def _signatures(texts: DataFrame, alignments: list[tuple[int, ...]]) -> DataFrame:
-    def piece(number: str, shift: str) -> str:
-        start = f"({number} * size DIV {PIECES})"
-        end = f"(({number} + 1) * size DIV {PIECES})"
-        return f"substr(text, int({start} + {shift} + 1), int({end} - {start}))"
+def _into_buckets(texts: DataFrame, alignments: list[Alignment]) -> DataFrame:
+    """For each alignment, move two pieces from a text's `rest` into the hash that is its bucket."""
+    options = ", ".join(f"struct{tuple(alignment)}" for alignment in alignments)
+    bounds = [
+        f"int(({piece} + {step}) * size DIV {PIECES} + {piece}_shift) AS {piece}_{edge}"
+        for piece in ("one", "two")
+        for step, edge in enumerate(("from", "to"))
+    ]
 
-    options = ", ".join(f"struct{alignment}" for alignment in alignments)
-    pieces = f"{piece('one', 'one_shift')}, {piece('two', 'two_shift')}"
+    def between(start: str, end: str) -> str:
+        return f"substr(rest, {start} + 1, {end} - {start})"
+
+    pieces = f"{between('one_from', 'one_to')}, {between('two_from', 'two_to')}"
+    gaps = f"{between('0', 'one_from')}, {between('one_to', 'two_from')}, substr(rest, two_to + 1)"
     return (
-        texts.selectExpr(
-            "*", f"inline(array({options})) AS (growth, one, one_shift, two, two_shift)"
-        )
-        .selectExpr("*", "length(text) - growth AS size")
+        texts.selectExpr("*", f"inline(array({options})) AS ({', '.join(Alignment._fields)})")
+        .selectExpr("*", "length(rest) - growth AS size", *bounds)
         .where("size >= 0")
-        .selectExpr("scope", "text", f"xxhash64(size, one, two, {pieces}) AS signature")
+        .selectExpr(
+            "scope",
+            "text",
+            f"xxhash64(bucket, size, one, two, {pieces}) AS bucket",
+            f"concat({gaps}) AS rest",
+        )
+    )
+
+
+def _compare(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    distance = f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
+    return (
+        longer.selectExpr(*_BUCKET, "text AS text_b")
+        .join(shorter.selectExpr(*_BUCKET, "text AS text_a"), _BUCKET)
+        .where("length(text_a) < length(text_b) OR text_a < text_b")
+        .selectExpr("scope", "text_a", "text_b", distance)
+        .where("distance > 0")
     )

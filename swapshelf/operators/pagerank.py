@@ -45,6 +45,7 @@ def pagerank(
             f"{damping}D * weight / outgoing AS share",
         )
         .repartition("node", "lane")
+        .sortWithinPartitions("node", "lane")
         .persist()
     )
 

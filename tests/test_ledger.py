@@ -1,11 +1,13 @@
 """The credit rules by example, and what the ledger jobs leave in the dataset."""
 
+import random
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 from swapshelf import open_exchange
 from swapshelf.integrity.jobs import delete_cascade
-from swapshelf.ledger import jobs
+from swapshelf.ledger import jobs, timelines
 from swapshelf.ledger.replay import replay
 from swapshelf.ledger.sql_api import register_functions
 from swapshelf.schema import DEFAULT_CLOCK
@@ -101,6 +103,25 @@ def test_cutting_timelines_into_stretches_changes_no_admission(spark, exports):
     assert rows_of(decided.select(columns)) == in_order(brute_force.admission(export))
 
 
+def test_a_busy_member_at_their_limit_settles_in_few_passes(spark, tmp_path, monkeypatch):
+    dice = random.Random(1)
+    operations = dice.choices(["donate", "reserve", "issue"], [4, 2, 5], k=6_000)
+    log = [
+        (seq, seq, op, max(seq - dice.randrange(30), 0), None, 1, DEFAULT_CLOCK)
+        for seq, op in enumerate(operations)
+    ]
+    copies = [{"id": copy} for copy in range(6_000)]
+    source = small_exchange(tmp_path, stock_requests=log, books_on_stock=copies)
+    passes = Mock(wraps=timelines.materialize)
+    monkeypatch.setattr(timelines, "materialize", passes)
+
+    db = open_exchange(spark, source)
+    decided = decide(db, db["stock_requests"], stretch_rows=200)
+    columns = ["seq", "member", "decision", "balance", "reserved"]
+    assert rows_of(decided.select(columns)) == brute_force.admission(read_export(source))
+    assert 1 < passes.call_count <= 10
+
+
 def test_two_issues_against_one_point_change_nothing(spark, tmp_path):
     log = desk_log(("issue", 2, [1, 2]), ("issue", 1, [3]))
     source, target = small_exchange(tmp_path, stock_requests=log), str(tmp_path / "dataset")

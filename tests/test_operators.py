@@ -136,7 +136,8 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     assert_rows(rows_of(found), expected)
 
 
-def test_close_texts_misses_no_pair(spark):
+@pytest.mark.parametrize("crowded_bucket", [3, 1_000])
+def test_close_texts_misses_no_pair(spark, crowded_bucket):
     dice = random.Random(5)
     texts = {"".join(letters) for size in range(7) for letters in product("а📚", repeat=size)}
     for _ in range(150):
@@ -149,7 +150,8 @@ def test_close_texts_misses_no_pair(spark):
     distances = ((*pair, brute_force.edit_distance(*pair)) for pair in pairs)
 
     rows = frame(spark, "scope int, text string", [*((1, text) for text in texts), (2, "аб")])
-    found = [(*sorted(pair), distance) for _, *pair, distance in close_texts(rows).collect()]
+    close = close_texts(rows, crowded_bucket).collect()
+    found = [(*sorted(pair), distance) for _, *pair, distance in close]
     assert sorted(found) == [entry for entry in distances if entry[2] <= 2]
 
 
