@@ -110,11 +110,14 @@ def mentions(db: Exchange, parent: str) -> DataFrame:
 
 
 def orphans(db: Exchange) -> DataFrame:
-    """Ids that are referred to but not stored. Counting first makes a hot id a single row."""
+    """Ids that are referred to but not stored, with the `parent` table that lacks them.
+
+    Counting first makes a hot id a single row.
+    """
     parents = sorted({field.parent for table in db.stored_tables for field in table.foreign_keys})
     return union_all(
         aggregate(mentions(db, parent), ["table_name", "column_name", "id"], row_count="count(*)")
         .join(db.ids(parent, "id"), "id", "anti")
-        .selectExpr("table_name", "column_name", "id AS missing_id", "row_count")
+        .selectExpr("table_name", "column_name", "id missing_id", "row_count", f"'{parent}' parent")
         for parent in parents
     )

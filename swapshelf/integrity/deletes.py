@@ -67,14 +67,16 @@ class Deletion:
 
     def _mark(self, rows: DataFrame, table: Table) -> DataFrame:
         """Add `lost_<column>` for each column that names a doomed row, and `deleted`."""
-        watched = {field.name: [field.parent] for field in table.foreign_keys}
         if table is schema.LOOKUPS:
-            watched["id"] = list(schema.LOOKUP_KINDS)
-        elif table.name in DELETABLE:
-            watched["id"] = [table.name]
-        for column, parents in watched.items():
-            ids = self._doomed.where(self._doomed["parent"].isin(parents))
-            rows = mark_matches(rows, ids.selectExpr(f"id AS {column}"), f"lost_{column}")
+            entries = self._doomed.where(self._doomed["parent"].isin(*schema.LOOKUP_KINDS))
+            entries = entries.replace(schema.LOOKUP_KINDS, subset="parent")
+            return mark_matches(rows, entries.selectExpr("id", "parent AS kind"), "deleted")
+        watched = {field.name: field.parent for field in table.foreign_keys}
+        if table.name in DELETABLE:
+            watched["id"] = table.name
+        for column, parent in watched.items():
+            ids = self._doomed.where(f"parent = '{parent}'").selectExpr(f"id AS {column}")
+            rows = mark_matches(rows, ids, f"lost_{column}")
         fatal = [f"lost_{column}" for column in watched if column not in _blankable(table)]
         return rows.selectExpr("*", f"{' OR '.join(fatal)} AS deleted")
 

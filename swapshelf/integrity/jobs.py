@@ -26,7 +26,7 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     """List the ids that rows refer to although nothing is stored under them."""
-    return checks.orphans(open_exchange(spark, source))
+    return checks.orphans(open_exchange(spark, source)).drop("parent")
 
 
 def check_domains(spark: SparkSession, source: str) -> DataFrame:
@@ -39,17 +39,23 @@ def check_json(spark: SparkSession, source: str) -> DataFrame:
     return checks.malformed_json(open_exchange(spark, source))
 
 
+def _write_deletion(dataset: Dataset, doomed: DataFrame, log: str) -> None:
+    """Rewrite the stored tables, and log `<log>_ids`, `<log>_blanks` and `<log>_summary`."""
+    before = dataset.tables
+    deletion = Deletion(before, dataset.log(f"{log}_ids", doomed))
+    dataset.write(
+        replace=with_carried_balances(deletion.remaining_tables()),
+        log={f"{log}_blanks": deletion.blanked_values()},
+    )
+    summary = deletion_summary(before, dataset.tables, dataset.logged(f"{log}_blanks"))
+    dataset.log(f"{log}_summary", summary)
+
+
 def apply_deletions(dataset: Dataset) -> DataFrame:
     """Carry out the delivery's delete calls once, and return the summary per table."""
     if dataset.claim("delete_cascade", "delete calls"):
         with dataset.transaction() as db:
-            deletion = Deletion(db, dataset.log("deleted_ids", requested_deletions(db)))
-            dataset.write(
-                replace=with_carried_balances(deletion.remaining_tables()),
-                log={"blanked_values": deletion.blanked_values()},
-            )
-            summary = deletion_summary(db, dataset.tables, dataset.logged("blanked_values"))
-            dataset.log("deletion_summary", summary)
+            _write_deletion(dataset, requested_deletions(db), "deletion")
     return dataset.logged("deletion_summary")
 
 
@@ -62,7 +68,7 @@ def delete_set_null(spark: SparkSession, source: str, target: str | None = None)
     """Delete the requested rows, and list the values that surviving rows lost."""
     dataset = Dataset(spark, source, target)
     apply_deletions(dataset)
-    return dataset.logged("blanked_values")
+    return dataset.logged("deletion_blanks")
 
 
 def delete_points_impact(spark: SparkSession, source: str) -> DataFrame:
@@ -72,6 +78,16 @@ def delete_points_impact(spark: SparkSession, source: str) -> DataFrame:
     return points_lost_by_donors(db, db.ids("users").join(named, "id_users", "semi"))
 
 
+def repair_orphans(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Treat every missing parent as deleted, so that all foreign keys hold again."""
+    dataset = Dataset(spark, source, target)
+    if dataset.claim("repair_orphans", "orphans"):
+        with dataset.transaction() as db:
+            missing = checks.orphans(db).selectExpr("parent", "missing_id AS id").distinct()
+            _write_deletion(dataset, missing, "repair")
+    return dataset.logged("repair_summary")
+
+
 def apply_id_changes(dataset: Dataset) -> DataFrame:
     """Carry out the delivery's rekey calls once, and return what each rewrote."""
     if dataset.claim("update_key_cascade", "rekey calls"):

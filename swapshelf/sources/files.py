@@ -18,9 +18,6 @@ class Folder:
         """The absolute address, which means the same from every working directory."""
         return self._fs.makeQualified(self._path).toString()
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
-
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -63,7 +63,8 @@ def decide(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
         """CASE WHEN reserved_by = id_users THEN 'held'
             WHEN on_hand AND reserved_by IS NULL THEN 'free' ELSE 'gone' END AS status""",
     )
-    events = materialize(_after(events, db.get("admission_decisions", _DECISIONS), "IS NOT NULL"))
+    past = db.get("admission_decisions", _DECISIONS)
+    events = materialize(_after_claims(events, past, lower_seq_only=False))
 
     stored = only_for(member_accounts(db), requests.select("id_users"))
     stored = stored.selectExpr("id_users AS id", "balance", "reserved")
@@ -82,11 +83,17 @@ class _Admission(Timelines):
 
     def events(self, assumed: DataFrame | None, members: DataFrame | None) -> DataFrame:
         """A stretch must know which copies the stretches before it claimed."""
-        return self._requests if assumed is None else _after(self._requests, assumed, "< seq")
+        if assumed is None:
+            return self._requests
+        return _after_claims(self._requests, assumed, lower_seq_only=True)
 
 
-def _after(events: DataFrame, decisions: DataFrame, counts: str) -> DataFrame:
-    """Update each event's `status` for the accepted claims whose seq passes the test `counts`."""
+def _after_claims(events: DataFrame, decisions: DataFrame, lower_seq_only: bool) -> DataFrame:
+    """Update each event's `status` for the member's own accepted claims on its copy.
+
+    A claim from an earlier batch stands whatever its seq, so a late request cannot undo it.
+    """
+    counts = "< seq" if lower_seq_only else "IS NOT NULL"
     claims = aggregate(
         decisions.where("decision = 'accepted' AND op <> 'donate'"),
         ["member", "id_copy"],

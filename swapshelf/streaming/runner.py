@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swapshelf.schema import SCHEMAS
 from swapshelf.sources.dataset import Dataset
 from swapshelf.sources.exchange import Exchange
+from swapshelf.sources.files import Folder
 from swapshelf.sources.scratch import materialize, scratch_scope
 
 
@@ -32,6 +33,8 @@ class Feed:
     def __init__(
         self, spark: SparkSession, source: str, table: str, target: str | None, pace: Pace
     ):
+        if not Folder(spark, source).holds(f"{table}.parquet"):
+            raise FileNotFoundError(f"{source} is not an export with a table {table} to follow")
         self._spark, self._source, self._pace = spark, source, pace
         self._target = Dataset(spark, source, target).folder
         reader = spark.readStream.schema(SCHEMAS[table])

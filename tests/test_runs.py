@@ -13,6 +13,7 @@ from swapshelf.plans import daily_run
 from swapshelf.plans.install import data_dictionary, dataset_install
 from swapshelf.plans.publish import publish_reports
 from swapshelf.registry import all_jobs
+from tests.crowded import UNKNOWN_ID
 from tests.support import in_order, read_export, rows_of, write_export
 
 
@@ -29,6 +30,15 @@ def test_deleting_leaves_no_new_orphan(spark, exports, tmp_path):
     assert orphans(spark, target) <= orphans(spark, source)
 
 
+def test_repairing_removes_every_orphan_and_no_parent(spark, exports, tmp_path):
+    summary = rows_of(integrity.repair_orphans(spark, exports["crowded"], str(tmp_path)))
+    deleted = {table: rows for table, _, rows, _, _ in summary}
+    assert orphans(spark, exports["crowded"]) and not orphans(spark, str(tmp_path))
+    assert [deleted[parent] for parent in ("lookups", "authors", "users", "books")] == [0] * 4
+    takers = [copy["received_by"] for copy in read_export(exports["crowded"])["books_on_stock"]]
+    assert deleted["books_on_stock"] == takers.count(UNKNOWN_ID) > 0
+
+
 def test_changed_ids_reach_every_table(spark, exports, tmp_path):
     integrity.update_key_cascade(spark, exports["crowded"], str(tmp_path))
     db, export = open_exchange(spark, str(tmp_path)), read_export(exports["crowded"])

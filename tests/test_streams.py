@@ -68,6 +68,11 @@ def test_a_stream_resumes_without_losing_or_repeating_anything(run_case, case):
     run_case(case)
 
 
+def test_a_stream_refuses_a_folder_without_its_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="books_on_stock"):
+        stream_counters(spark, str(tmp_path))
+
+
 def test_the_highest_seq_wins_even_if_it_arrives_first(spark, tmp_path):
     def request(seq, op, copy, member):
         return seq, seq, op, copy, None, member, datetime(2021, 1, seq)
