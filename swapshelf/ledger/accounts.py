@@ -61,10 +61,10 @@ def replay_statements(account: Account, events: Iterator[tuple]) -> Iterator[tup
     holds = {}
     for turn, rows in groupby(events, itemgetter(0)):
         opening, changed, stands = (account.balance, account.reserved), {}, True
-        for _, copy, seq, op, mine, was_reserver, was_taker, vetoed in rows:
+        for _, copy, seq, op, copies, mine, was_reserver, was_taker, vetoed in rows:
             stands = not vetoed
             if op == "donate":
-                account.balance += 1
+                account.balance += copies
                 continue
             reserved, took = changed.get(copy) or holds.setdefault(copy, (was_reserver, was_taker))
             reserves, takes = (mine, took) if op == "reserve" else (reserved, mine)

@@ -43,7 +43,10 @@ class Replay(NamedTuple):
 
 def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS) -> Replay:
     """Vet distinct desk requests as if their statements ran one after another."""
-    turns = aggregate(requests, ["statement_id"], turn="min(seq)")
+    is_one_gift = f"bool_and(op = 'donate') AND {_all_equal('id_users')}"
+    turns = aggregate(
+        requests, ["statement_id"], turn="min(seq)", gift_size=f"IF({is_one_gift}, count(*), NULL)"
+    )
     effective = union_all([requests.where("op = 'donate'"), with_stored_copy(db, requests)])
     rows = materialize(look_up(with_unknown_ids(db, effective), turns, "statement_id"))
 
@@ -58,6 +61,10 @@ def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
     return Replay(outcomes, look_up(rows, earliest, "turn", "anti"))
 
 
+def _all_equal(column: str) -> str:
+    return f"count({column}) = count(*) AND min({column}) = max({column})"
+
+
 def _failures(rows: DataFrame, of_guards: DataFrame | None) -> DataFrame:
     """The rows with unknown ids, which have no `member`, and the failures of the guards."""
     unknown = rows.where("dangling").selectExpr(
@@ -72,6 +79,9 @@ class _DeskLog(Timelines):
     order = ROW_ORDER
 
     def __init__(self, rows: DataFrame, accounts: DataFrame, stretch_rows: int):
+        self._all_rows = rows
+        # One row stands for a whole statement of one member's donations, however many they are.
+        rows = rows.where("gift_size IS NULL OR seq = turn")
         # Rows with one subject can affect each other. A donation has a subject to itself.
         subject = "(op = 'donate' AS is_new, IF(op = 'donate', seq, id_copy) AS id)"
         self._rows = rows.selectExpr("*", f"{subject} AS subject")
@@ -93,12 +103,11 @@ class _DeskLog(Timelines):
         if members is not None:
             subjects = look_up(self._mentions, members, "member", "semi").select("subject")
             rows = look_up(rows, subjects.distinct(), "subject", "semi")
-        one_member = "count(member) = count(*) AND min(member) = max(member)"
         verdicts = aggregate(
-            _failures(self._rows, assumed),
+            _failures(self._all_rows, assumed),
             ["turn"],
             failures="count(*)",
-            sole_objector=f"IF({one_member}, min(member), NULL)",
+            sole_objector=f"IF({_all_equal('member')}, min(member), NULL)",
         )
         rows = look_up(rows, verdicts, "turn", "left")
         involved = "array(id_users, IF(op = 'reserve', old_reserved_by, NULL), old_received_by)"
@@ -110,6 +119,7 @@ class _DeskLog(Timelines):
                 "member",
                 *ROW_ORDER,
                 "op",
+                "coalesce(gift_size, 1) AS copies",
                 "id_users <=> member AS mine",
                 "old_reserved_by <=> member AS was_reserver",
                 "old_received_by <=> member AS was_taker",
