@@ -30,9 +30,9 @@ def allocate_copies(db: Exchange) -> DataFrame:
             "coalesce(quota_b, 0) AS quota_b",
         )
     )
-    vetted = mark_matches(requests, grant_in_order(requests), "granted")
-    given_out = aggregate(vetted.where("granted"), ["a"], grants="count(*)", last_grant="max(turn)")
-    return look_up(vetted, given_out, "a", "left").selectExpr(
+    served = mark_matches(requests, grant_in_order(requests), "granted")
+    given_out = aggregate(served.where("granted"), ["a"], grants="count(*)", last_grant="max(turn)")
+    return look_up(served, given_out, "a", "left").selectExpr(
         "b AS id_users",
         "a AS id_books",
         """CASE WHEN granted THEN 'granted'

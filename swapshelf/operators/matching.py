@@ -28,9 +28,9 @@ def grant_in_order(requests: DataFrame, tail_rows: int = TAIL_ROWS) -> DataFrame
     granted = []
     undecided = materialize(requests.where("quota_a > 0 AND quota_b > 0").select(_COLUMNS))
     while True:
-        vetted = _mark_certain(undecided)
-        granted.append(vetted.where("certain").select("a", "b"))
-        undecided, remaining = materialize_measured(_still_possible(vetted))
+        marked = _mark_certain(undecided)
+        granted.append(marked.where("certain").select("a", "b"))
+        undecided, remaining = materialize_measured(_still_possible(marked))
         if remaining <= tail_rows:
             break
     in_order = undecided.repartition(1).sortWithinPartitions("turn").drop("turn")
@@ -47,10 +47,10 @@ def _mark_certain(requests: DataFrame) -> DataFrame:
     return marked
 
 
-def _still_possible(vetted: DataFrame) -> DataFrame:
-    waiting = vetted.where("NOT certain")
+def _still_possible(marked: DataFrame) -> DataFrame:
+    waiting = marked.where("NOT certain")
     for side in "ab":
-        used = aggregate(vetted.where("certain"), [side], **{f"used_{side}": "count(*)"})
+        used = aggregate(marked.where("certain"), [side], **{f"used_{side}": "count(*)"})
         waiting = look_up(waiting, used, side, "left")
     quotas = (f"quota_{side} - coalesce(used_{side}, 0) AS quota_{side}" for side in "ab")
     return waiting.selectExpr("a", "b", "turn", *quotas).where("quota_a > 0 AND quota_b > 0")
