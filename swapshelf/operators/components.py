@@ -58,19 +58,24 @@ def _contract(links: DataFrame) -> DataFrame:
     return links.mapInArrow(_contract_blocks, "node bigint, parent bigint")
 
 
-@portable
 def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each block of links with stars that connect the same nodes."""
     while block := list(islice(batches, BATCHES_PER_BLOCK)):
         table = pa.Table.from_batches(block)
-        nodes, ends = np.unique([part.to_numpy() for part in table.columns], return_inverse=True)
-        ends = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        is_leaf = nodes[root] != nodes
-        yield pa.record_batch({"node": nodes[is_leaf], "parent": nodes[root][is_leaf]})
+        leaves, centres = spanning_stars(*(part.to_numpy() for part in table.columns))
+        yield pa.record_batch({"node": leaves, "parent": centres})
+
+
+@portable
+def spanning_stars(one_end: np.ndarray, other_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace links with at most one per node, to the lowest node that they connect it with."""
+    nodes, ends = np.unique([one_end, other_end], return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_leaf = nodes[root] != nodes
+    return nodes[is_leaf], nodes[root][is_leaf]
