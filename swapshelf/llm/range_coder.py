@@ -8,8 +8,8 @@ be decoded alone.
 A block is cut into lanes of `STEPS` consecutive ids. Each lane has its own coder, and all lanes
 advance together as NumPy vectors and teach one model. All arithmetic is on integers.
 
-A block's bytes, little-endian: the header, each lane's number of digits (16 bits), the lanes'
-digits (32 bits), and the CRC-32 of all that.
+A block's bytes, little-endian: the header, the 32-bit digits of all lanes in the order in which the
+decoder asks for them, and the CRC-32 of all that.
 """
 
 import struct
@@ -24,7 +24,8 @@ MARK = b"CMR1"
 STEPS = 512
 MAX_VOCABULARY = 2**20
 
-_ORDER_2_SLOTS = 2**18
+# More slots gain under 1%, but push the model out of the processor's cache.
+_ORDER_2_SLOTS = 2**16
 _MAX_TRUST = 7
 _SITUATIONS = 2 * (_MAX_TRUST + 1) ** 2
 # How many times a guess may outweigh the whole order-0 distribution.
@@ -87,7 +88,7 @@ class _Model:
             np.add.at(self._outcomes.ravel(), self._situation * 4 + (hit[0] + 2 * hit[1]), 1)
         kept = guesses + (ids - guesses) * (trust == 0)
         trust = (trust + 2 * hit - 1).clip(0, _MAX_TRUST)
-        self._entries.put(self._contexts, kept << 3 | trust)
+        self._entries[self._contexts.ravel()] = (kept << 3 | trust).ravel()
         self._contexts[1] = (self._contexts[0] * 40_503 + index) & (_ORDER_2_SLOTS - 1)
         self._contexts[0] = index + _ORDER_2_SLOTS
         self._step += 1
@@ -104,37 +105,62 @@ class _Model:
         self._bonuses = np.minimum(bonuses, _MAX_ODDS * self._total).astype(np.int32)
 
 
+class _Digits:
+    """The encoder's output. The decoder reads two digits ahead, so a place is booked that early."""
+
+    def __init__(self, lanes: int):
+        self._lanes, self._booked = lanes, 2 * lanes
+        self._latest = np.arange(lanes, 2 * lanes)
+        # For each place, the one that its lane booked before.
+        self._earlier = [np.arange(lanes)] * 2
+        self._values = []
+
+    def emit(self, lanes: np.ndarray, values: np.ndarray) -> None:
+        """Add a digit to each of `lanes`. Its 33rd bit is a carry into the lane's last digit."""
+        self._values.append(values)
+        self._earlier.append(self._latest[lanes])
+        self._latest[lanes] = np.arange(self._booked, self._booked + len(lanes))
+        self._booked += len(lanes)
+
+    def to_bytes(self) -> bytes:
+        earlier, values = np.concatenate(self._earlier), np.concatenate(self._values)
+        places = earlier[earlier[2 * self._lanes :]]
+        digits = np.empty(len(values), "<u4")
+        digits[places] = values
+        carrying = places[values >= _DIGIT]
+        while carrying.size:
+            carrying = earlier[carrying]
+            digits[carrying] += 1
+            carrying = carrying[digits[carrying] == 0]
+        return digits.tobytes()
+
+
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     """Code one or more ids below `vocabulary`."""
     if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"ids must lie below a vocabulary size of at most {MAX_VOCABULARY}")
     lanes, steps = _shape(len(ids))
     padded = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps)
-    model = _Model(vocabulary, lanes)
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    digits = np.zeros(lanes * (steps + 2), np.uint64)
-    first_digit = np.arange(lanes) * (steps + 2)
-    next_digit = first_digit.copy()
-    for step_ids in np.ascontiguousarray(padded.T):
+    model, digits = _Model(vocabulary, lanes), _Digits(lanes)
+    low, carry = np.zeros((2, lanes), np.uint64)
+    width = np.full(lanes, 2**64 - 1, np.uint64)
+    for step_ids in _transposed(padded):
         unit = width // model.predict()
         start, size = model.advance(step_ids.astype(np.int32))
         start *= unit
         low += start
+        carry += low < start
         width = unit * size
-        digits[next_digit[np.flatnonzero(low < start)] - 1] += 1
         narrow = np.flatnonzero(width < _DIGIT)
-        places, settled = next_digit[narrow], low[narrow]
-        digits[places], next_digit[narrow], low[narrow] = settled >> 32, places + 1, settled << 32
+        settled = low[narrow]
+        digits.emit(narrow, carry[narrow] << 32 | settled >> 32)
+        low[narrow], carry[narrow] = settled << 32, 0
         width[narrow] <<= 32
-    digits[next_digit], digits[next_digit + 1] = low >> 32, low % _DIGIT
+    digits.emit(np.arange(lanes), carry << 32 | low >> 32)
+    digits.emit(np.arange(lanes), low % _DIGIT)
 
-    lengths = next_digit + 2 - first_digit
-    digits = digits.reshape(lanes, -1)[np.arange(steps + 2) < lengths[:, None]]
-    while (overflowing := np.flatnonzero(digits >= _DIGIT)).size:
-        digits[overflowing] -= _DIGIT
-        digits[overflowing - 1] += 1
     header = struct.pack(HEADER, MARK, vocabulary, len(ids), zlib.crc32(ids.astype("<u4")))
-    block = header + lengths.astype("<u2").tobytes() + digits.astype("<u4").tobytes()
+    block = header + digits.to_bytes()
     return block + zlib.crc32(block).to_bytes(4, "little")
 
 
@@ -144,24 +170,22 @@ def decode_block(block: bytes) -> np.ndarray:
         raise CorruptBlock("the bytes of a token block do not match their checksum")
     _, vocabulary, count, checksum = struct.unpack_from(HEADER, block)
     lanes, steps = _shape(count)
-    lengths = np.frombuffer(block, "<u2", lanes, HEADER_BYTES).astype(int)
-    digits = np.frombuffer(block[HEADER_BYTES + 2 * lanes :], "<u4").astype(np.uint64)
-    next_digit = np.cumsum(lengths) - lengths + 2
+    digits, read = np.frombuffer(block, "<u4", offset=HEADER_BYTES), 2 * lanes
     model = _Model(vocabulary, lanes)
-    code = digits[next_digit - 2] << 32 | digits[next_digit - 1]
+    code = digits[:lanes].astype(np.uint64) << 32 | digits[lanes:read]
     width = np.full(lanes, 2**64 - 1, np.uint64)
-    by_step = np.empty((steps, lanes), "<i4")
-    for step_ids in by_step:
+    by_step = np.empty((steps, lanes), np.min_scalar_type(vocabulary))
+    for step in range(steps):
         unit = width // model.predict()
-        step_ids[:] = model.find((code // unit).astype(np.int32))
+        by_step[step] = step_ids = model.find((code // unit).astype(np.int32))
         start, size = model.advance(step_ids)
         code -= unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _DIGIT)
-        places = next_digit[narrow]
-        code[narrow], next_digit[narrow] = code[narrow] << 32 | digits[places], places + 1
+        code[narrow] = code[narrow] << 32 | digits[read : read + len(narrow)]
         width[narrow] <<= 32
-    ids = by_step.T.ravel()[:count]
+        read += len(narrow)
+    ids = _transposed(by_step).ravel()[:count].astype("<i4")
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the ids of a token block do not match their checksum")
     return ids
@@ -170,3 +194,11 @@ def decode_block(block: bytes) -> np.ndarray:
 def _shape(count: int) -> tuple[int, int]:
     lanes = -(-count // STEPS)
     return lanes, -(-count // lanes)
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made a few rows at a time so that they stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for row in range(0, len(matrix), 32):
+        result[:, row : row + 32] = matrix[row : row + 32].T
+    return result

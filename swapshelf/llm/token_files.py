@@ -40,7 +40,7 @@ _ENVELOPE = {
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_tokens: int = 2**21
+    documents: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_tokens: int = 2**22
 ) -> None:
     """Encode every `text`, append `end_id`, and write the ids to a new folder in `doc_id` order.
 
@@ -53,7 +53,7 @@ def write_token_files(
         raise ValueError(f"the end id must lie below {encoder.vocabulary}")
     keyed = Workspace(documents, "doc_id", "text").rows.select(
         F.col("doc_id").cast("long"),
-        F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+        F.coalesce("text", F.lit("")).alias("text"),
         document_key().alias("key"),
         # Lets even one endlessly repeated row spread over several shards.
         F.spark_partition_id().alias("origin"),
@@ -107,9 +107,9 @@ def _fill_blocks(
     end = np.array(end_id, encoder.typecode).tobytes()
     doc_ids, encoded, size = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             doc_ids.append(doc_id)
-            encoded.append(encoder.encode(text.as_py()) + end)
+            encoded.append(ids + end)
             size += len(encoded[-1]) // len(end)
             if size >= block_tokens:
                 yield doc_ids, encoded

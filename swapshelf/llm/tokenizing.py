@@ -2,72 +2,90 @@
 
 import re
 from array import array
+from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Words that a worker remembers, at about 130 bytes each.
-REMEMBERED_WORDS = 1_000_000
+# ASCII, Latin-1 and basic Cyrillic letters, which no normal form changes; then closing punctuation.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"
+_CLOSERS = '!"#$%&()*+,./:;?'
 
-# ASCII, Latin-1 and basic Cyrillic letters in UTF-8, and any closing punctuation.
-_PLAIN_WORD = re.compile(
-    rb"((?:[A-Za-z]+|\xc3[^\x97\xb7]|\xd0[\x90-\xbf]|\xd1[\x80-\x8f])++)([!-&(-/:;?]*)"
-)
 _PROBE = " It's  a\tNAÏVE test,\nof Straße. Привет!! (42) é don't stop\r\n"
 
 # Byte-level vocabularies spell the bytes that do not print with the code points from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
+# Pieces that an encoder remembers from batch to batch, at about 30 bytes each.
+REMEMBERED_PIECES = 2**20
 
-class TextEncoder(dict):
+
+class TextEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, packed as `typecode`.
 
-    A lower-casing byte-level tokenizer that drops white space encodes each word on its own. For
-    such a one, this mapping remembers the ids of words, which is over ten times as fast. Any other
+    A lower-casing byte-level tokenizer that drops white space encodes each word on its own. Such a
+    one gets each distinct word of a batch once, which is over ten times as fast. Any other
     tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._merge = tokenizer.model.tokenize
-        self._misses = 0
         self.vocabulary = max(tokenizer.get_vocab().values()) + 1
         self.typecode = "H" if self.vocabulary <= 2**16 else "I"
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE])
         self.by_word = all(re.fullmatch(r"<\S+>", token) for token in added) and (
-            self._word_by_word(_PROBE.encode()) == self._whole(_PROBE.encode())
+            self._word_by_word(probe) == self._whole(probe)
         )
 
-    def __reduce__(self) -> tuple:
-        return type(self), (self._definition,)
-
-    def encode(self, text: bytes) -> bytes:
-        return self._word_by_word(text) if self.by_word else self._whole(text)
-
-    def _whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return array(self.typecode, ids).tobytes()
-
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            ids = self._whole(word)
-        elif (lowered := plain[1].decode().lower().encode()) != word:
-            ids = self[lowered] + self[plain[2]]
-        else:
-            spelt = word.decode("latin-1")
-            tokens = self._merge(spelt if word.isascii() else spelt.translate(_BYTE_SPELLING))
-            ids = array(self.typecode, [token.id for token in tokens]).tobytes()
-        # The first words seen include the common ones, so a full memory stays useful for long.
-        self._misses += 1
-        if self._misses <= REMEMBERED_WORDS:
-            self[word] = ids
-        elif self._misses > 4 * REMEMBERED_WORDS:
-            self.clear()
-            self._misses = 0
-        return ids
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return (self._word_by_word(texts) if self.by_word else self._whole(texts)).to_pylist()
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return self._packed(texts, lambda text: encode(text, add_special_tokens=False).ids)
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        ids = _once_per_value(self._words, words.values)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """The letters of a plain word are one piece. Everything else takes the tokenizer's steps."""
+        stems = pc.ascii_rtrim(words, _CLOSERS)
+        plain = pc.match_substring_regex(stems, f"^[{_LETTERS}]+$")
+        letters = re.sub(f"[^{_LETTERS}]", "", "".join(map(chr, range(0x500))))
+        pieces = pc.if_else(plain, pc.utf8_lower(stems), "")
+        rests = pc.if_else(plain, pc.utf8_ltrim(words, letters), words)
+        rest_ids = _once_per_value(self._whole, rests)
+        return pc.binary_join_element_wise(self._pieces(pieces), rest_ids, b"")
+
+    def _pieces(self, pieces: pa.Array) -> pa.Array:
+        merge = self._tokenizer.model.tokenize
+
+        def ids(piece: str) -> list[int]:
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            return [token.id for token in merge(piece)]
+
+        # The pieces seen first include the common ones, so a full memory forgets its later half.
+        known = len(self._known) if len(self._known) < REMEMBERED_PIECES else REMEMBERED_PIECES // 2
+        coded = pa.concat_arrays([self._known[:known], pieces]).dictionary_encode()
+        new_ids = self._packed(coded.dictionary[known:], ids)
+        self._known_ids = pa.concat_arrays([self._known_ids[:known], new_ids])
+        self._known = coded.dictionary
+        return self._known_ids.take(coded.indices[known:])
+
+    def _packed(self, strings: pa.Array, ids: Callable[[str], list[int]]) -> pa.Array:
+        values = strings.to_numpy(zero_copy_only=False)
+        return pa.array([array(self.typecode, ids(one)).tobytes() for one in values], pa.binary())
+
+
+def _once_per_value(compute: Callable[[pa.Array], pa.Array], strings: pa.Array) -> pa.Array:
+    coded = strings.dictionary_encode()
+    return compute(coded.dictionary).take(coded.indices)
