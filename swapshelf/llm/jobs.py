@@ -18,6 +18,7 @@ from swapshelf.llm.quality import judge_quality
 from swapshelf.llm.repeats import find_repeats
 from swapshelf.llm.simhash import near_duplicate_groups
 from swapshelf.llm.token_files import read_token_files, write_token_files
+from swapshelf.llm.toxicity import score_toxicity, train_toxicity_classifier
 from swapshelf.llm.url_filter import GlobRule, SiteRule, judge_urls
 from swapshelf.sources.scratch import fresh_path, shared_folder
 
@@ -106,6 +107,14 @@ def tokenize_and_verify(
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity. A third of the ids is `held_out` of the training."""
+    held_out = F.expr("(crc32(string(doc_id)) % 3) <=> 1")
+    documents, labels = _texts(spark, source), read_table(spark, source, "labels").where(~held_out)
+    scored = score_toxicity(documents, train_toxicity_classifier(documents, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the lowest id among its near copies."""
     groups = near_duplicate_groups(_texts(spark, source))
