@@ -1,12 +1,14 @@
 """Scoring a corpus for toxicity with a compression classifier that is fitted on labelled rows."""
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.llm.batches import share, with_computed
 from swapshelf.llm.compression_classifier import CompressionClassifier, fit_classifier
 from swapshelf.llm.frames import Workspace
-from swapshelf.operators.frames import aggregate, top_per_group
+from swapshelf.operators.frames import aggregate, union_all
 from swapshelf.sources.scratch import materialize
 
 
@@ -20,19 +22,25 @@ def train_toxicity_classifier(
     once, and an id or a text with both labels is toxic.
     """
     marks = aggregate(labels.dropna(subset=["doc_id", "toxic"]), ["doc_id"], toxic="max(toxic = 1)")
-    drawn = top_per_group(marks, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], max_examples)
+    drawn = union_all(
+        marks.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+        for kind in ("toxic", "NOT toxic")
+    )
     texts = Workspace(documents, "doc_id", "text").rows.where("text IS NOT NULL")
-    labelled = texts.join(F.broadcast(drawn), "doc_id").selectExpr("xxhash64(text) AS draw", "*")
-    examples = materialize(aggregate(labelled, ["draw", "text"], toxic="max(toxic)"))
-
-    sizes = examples.selectExpr("draw", "toxic", "length(text) AS chars")
-    sizes = top_per_group(sizes.where(f"chars <= {max_chars}"), ["toxic"], ["draw"], max_examples)
-    so_far = F.sum("chars").over(Window.partitionBy("toxic").orderBy("draw"))
-    fitting = sizes.withColumn("so_far", so_far).where(f"so_far <= {max_chars}")
-    sample = examples.join(F.broadcast(fitting), "draw", "semi").toArrow().sort_by("draw")
-    rows = sample.to_pylist()
-    toxic, ordinary = ([r["text"] for r in rows if r["toxic"] == kind] for kind in (True, False))
-    return fit_classifier(toxic, ordinary)
+    labelled = texts.join(F.broadcast(drawn), "doc_id").where(f"length(text) <= {max_chars}")
+    examples = materialize(labelled.selectExpr("xxhash64(text) AS draw", "text", "toxic"))
+
+    sizes = aggregate(examples, ["draw"], toxic="max(toxic)", chars="sum(length(text))").collect()
+    chosen, used = {}, Counter()
+    for draw, toxic, chars in sorted(sizes):
+        if used[toxic] + chars <= max_chars:
+            chosen[draw] = toxic
+            used[toxic] += chars
+    listed = ", ".join(map(str, chosen)) or "NULL"
+    sample = dict(examples.where(f"draw IN ({listed})").select("draw", "text").collect())
+    return fit_classifier(
+        *([sample[draw] for draw in chosen if chosen[draw] == kind] for kind in (True, False))
+    )
 
 
 def score_toxicity(
