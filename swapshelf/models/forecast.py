@@ -1,47 +1,59 @@
 """Forecasting daily issues per category, from the top down.
 
 A single category is too noisy to show the weekly rhythm or the present pace of business. So both
-are measured on all issues together, and each category gets its recent share of that forecast.
+are measured on all issues together, and each category gets its share of that forecast. Every
+earlier issue counts, and the older ones less.
 """
 
-from datetime import date
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.estimates.sketches import issues_by_category
+from swapshelf.functions.dates import stamp
 from swapshelf.operators.frames import aggregate
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
 
-# Weeks of history behind each part of the model.
-PACE_WEEKS = 4
-SHARE_WEEKS = 8
-RHYTHM_WEEKS = 26
 
+class HalfLives(NamedTuple):
+    """The weeks after which an issue counts half, for each part of the model."""
 
-def forecast_issues(db: Exchange, start: date, days: int) -> DataFrame:
+    pace: float = 1.5
+    share: float = 3.0
+    rhythm: float = 13.0
+
+
+def forecast_issues(
+    db: Exchange, start: date, days: int, half_lives: HalfLives = HalfLives()
+) -> DataFrame:
     """The `forecast` and `actual` issues of every category on `days` days from `start`."""
-    first_day = f"DATE '{start:%Y-%m-%d}'"
-    issues = issues_by_category(db).selectExpr(
-        "id_categories", f"datediff(CAST(updated_at AS date), {first_day}) AS day"
+    start = date(start.year, start.month, start.day)
+    issues = (
+        issues_by_category(db)
+        .where(F.col("updated_at") < stamp(start + timedelta(days)))
+        .selectExpr("id_categories", f"datediff(CAST(updated_at AS date), DATE '{start}') AS day")
+    )
+    daily = materialize(aggregate(issues, issues.columns, actual="count(*)"))
+    # Weights fall by whole weeks, so that they favour no weekday. Over all weeks they sum to 1.
+    age = F.expr("(-1 - day) DIV 7")
+    decays = {part: 0.5 ** (1 / weeks) for part, weeks in half_lives._asdict().items()}
+    past = daily.where("day < 0").withColumns(
+        {part: F.col("actual") * (1 - decay) * decay**age for part, decay in decays.items()}
     )
-    relevant = issues.where(f"day >= {-7 * RHYTHM_WEEKS} AND day < {days}")
-    daily = materialize(aggregate(relevant, issues.columns, actual="count(*)"))
-
-    def last(weeks: int) -> DataFrame:
-        return daily.where(f"day BETWEEN {-7 * weeks} AND -1")
 
-    def total(weeks: int) -> Column:
-        return last(weeks).selectExpr("sum(actual)").scalar()
+    def total(part: str) -> Column:
+        return past.select(F.sum(part)).scalar()
 
     weekday = F.expr("pmod(day, 7) AS weekday")
-    rhythm = aggregate(last(RHYTHM_WEEKS), [weekday], on_weekday="sum(actual)")
-    shares = aggregate(last(SHARE_WEEKS), ["id_categories"], in_category="sum(actual)")
+    rhythm = aggregate(past, [weekday], on_weekday="sum(rhythm)")
+    shares = aggregate(past, ["id_categories"], in_category="sum(share)")
     forecast = (
-        (total(PACE_WEEKS) / PACE_WEEKS)
-        * (F.col("on_weekday") / total(RHYTHM_WEEKS))
-        * (F.col("in_category") / total(SHARE_WEEKS))
+        total("pace")
+        * F.try_divide("on_weekday", total("rhythm"))
+        * F.try_divide("in_category", total("share"))
     )
     return (
         db.ids("categories")
@@ -50,7 +62,7 @@ def forecast_issues(db: Exchange, start: date, days: int) -> DataFrame:
         .join(daily, issues.columns, "left")
         .join(rhythm, "weekday", "left")
         .join(shares, "id_categories", "left")
-        .withColumns({"issue_date": F.expr(f"date_add({first_day}, day)"), "forecast": forecast})
+        .withColumns({"issue_date": F.expr(f"date_add(DATE '{start}', day)"), "forecast": forecast})
         .select("id_categories", "issue_date", "actual", "forecast")
         .fillna(0)
     )

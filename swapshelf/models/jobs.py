@@ -11,6 +11,7 @@ from swapshelf.models import text
 from swapshelf.models.forecast import forecast_issues
 from swapshelf.models.recommendations import recommend
 from swapshelf.models.segments import segment_members
+from swapshelf.models.topics import topic_mixes
 from swapshelf.models.uptake import predict_uptake
 from swapshelf.models.votes import predict_later_votes
 from swapshelf.sources.dataset import open_exchange
@@ -51,7 +52,7 @@ def comment_sentiment(
 
 def comment_topics(spark: SparkSession, source: str, topics: int = 10) -> DataFrame:
     """Discover what readers discuss, and each title's mix of those themes."""
-    return text.topic_mixes(open_exchange(spark, source), topics)
+    return topic_mixes(open_exchange(spark, source), topics)
 
 
 def predict_copy_uptake(

@@ -1,68 +1,50 @@
-"""Learning from blurbs and comments: categories, sentiment and themes."""
+"""Learning categories from blurbs, and sentiment from comments."""
 
 from datetime import datetime
 
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import stamp
 from swapshelf.functions.text import words
-from swapshelf.operators.frames import aggregate, mark_matches, shuffle_tasks
-from swapshelf.sources.exchange import Exchange, empty_frame
+from swapshelf.operators.frames import aggregate, look_up, mark_matches, shuffle_tasks
+from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize, materialize_measured
 
-# These bound the size of a model, which every task receives, whatever the size of the data.
-CLASSIFIER_VOCABULARY = 2**16
-TOPIC_VOCABULARY = 2**13
 
-# A word in more than this share of comments says nothing about their theme.
-COMMON_WORD_SHARE = 0.1
-TOPIC_ITERATIONS = 20
-MIN_TOPIC_BATCH = 2_000
-TOPIC_WORDS = 8
-
-_TOPIC_MIX = (
-    "id_books bigint, name_book string, comments bigint, topic int, top_words string, share double"
-)
-
-
-def classify(examples: DataFrame, rows: DataFrame) -> DataFrame:
+def classify(examples: DataFrame, rows: DataFrame, smoothing: float = 0.3) -> DataFrame:
     """Learn `answer` from `text` by naive Bayes, and add `guess` and `confidence` to `rows`.
 
-    Both are null if there are no examples.
+    `rows` need an `id`. Both new columns are null if there are no examples. The model is a table
+    with a row for every word of the examples, which texts are joined to, so it can have any size.
     """
-    answer_type = examples.schema["answer"].dataType
-    # One token that every text has keeps the vocabulary from being empty.
-    tokens = F.array_append(words("text"), "")
-    labelled = examples.select(F.expr("string(answer) AS class_name"), tokens.alias("tokens"))
-    training, size = materialize_measured(labelled)
-    if size == 0:
-        nothing = F.lit(None)
-        return rows.withColumns(
-            {"guess": nothing.cast(answer_type), "confidence": nothing.cast("double")}
-        )
-
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol="class_name", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(
-                inputCol="tokens", outputCol="features", vocabSize=CLASSIFIER_VOCABULARY
-            ),
-            NaiveBayes(smoothing=0.3),
-        ]
-    ).fit(training)
-    decode = IndexToString(inputCol="prediction", outputCol="guess", labels=model.stages[0].labels)
-    return decode.transform(model.transform(rows.withColumn("tokens", tokens))).select(
-        *rows.columns,
-        F.col("guess").cast(answer_type),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    # Every text has the empty word, so that one without known words is scored too.
+    word = F.explode(F.array_append(words("text"), "")).alias("word")
+    counts = materialize(examples.select("answer", word).groupBy("answer", "word").count())
+    evidence = f"collect_list(struct(answer, log1p(count / {smoothing}D) AS score))"
+    model, vocabulary = materialize_measured(aggregate(counts, ["word"], evidence=evidence))
+    answers = aggregate(
+        counts,
+        ["answer"],
+        prior="ln(sum(count) FILTER (WHERE word = ''))",
+        per_word=f"ln({smoothing}D / (sum(count) + {smoothing * vocabulary}D))",
+    ).selectExpr("collect_list(struct(answer, prior, per_word))")
+
+    # Each known word scores as if no example of an answer had it, plus its evidence where some did.
+    known = look_up(rows.select("id", word), model, "word").repartition(shuffle_tasks(rows), "id")
+    lengths = aggregate(known, ["id"], words="count(*)").withColumn("answers", answers.scalar())
+    base = lengths.selectExpr("id", "words", "inline(answers)")
+    terms = known.selectExpr("id", "inline(evidence)").union(
+        base.selectExpr("id", "answer", "prior + words * per_word")
     )
+    scores = aggregate(terms, ["id", "answer"], score="sum(score)")
+    best = aggregate(scores, ["id"], best="max((score, answer))", scores="collect_list(score)")
+    guesses = best.selectExpr(
+        "id",
+        "best.answer AS guess",
+        "1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best.score)) AS confidence",
+    )
+    return rows.join(guesses, "id", "left")
 
 
 def categories_from_blurbs(db: Exchange, learn_before: datetime) -> DataFrame:
@@ -93,46 +75,3 @@ def sentiment_of_comments(db: Exchange, learn_before: datetime) -> DataFrame:
     scored = classify(comments.where(is_early & F.isnotnull("answer")), comments.where(~is_early))
     probability = "coalesce(IF(guess, confidence, 1 - confidence), 0.5D) AS probability"
     return scored.selectExpr("id", "answer AS liked", probability)
-
-
-def topic_mixes(db: Exchange, topics: int, seed: int = 1) -> DataFrame:
-    """Each commented title's `share` of every theme, by latent Dirichlet allocation."""
-    comments = db.comments.select("id", "id_books", words("user_comment").alias("tokens"))
-    texts, size = materialize_measured(
-        comments.where("size(tokens) > 0").repartition(shuffle_tasks(comments), "id")
-    )
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=TOPIC_VOCABULARY,
-        minDF=2,
-        maxDF=max(COMMON_WORD_SHARE * size, 100),
-    ).fit(texts)
-    if not vectorizer.vocabulary:
-        return empty_frame(db.spark, _TOPIC_MIX)
-
-    documents = materialize(vectorizer.transform(texts).select("id_books", "features"))
-    # The mini-batches add up to one pass over all comments, or to several over a small corpus.
-    batch_share = min(max(1 / TOPIC_ITERATIONS, MIN_TOPIC_BATCH / size), 1.0)
-    model = LDA(
-        k=topics, maxIter=TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=1, seed=seed
-    ).fit(documents)
-    shares = model.transform(documents).select(
-        "id_books", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    )
-    # A comment without any known word has no share of anything.
-    mixes = aggregate(
-        shares.where("share > 0"), ["id_books", "topic"], comments="count(*)", share="avg(share)"
-    )
-    captions = _telling_words(model.topicsMatrix().toArray(), vectorizer.vocabulary)
-    top_words = F.get(F.lit(captions), "topic").alias("top_words")
-    titled = mixes.join(db.books.selectExpr("id AS id_books", "name_book"), "id_books")
-    return titled.select("id_books", "name_book", "comments", "topic", top_words, "share")
-
-
-def _telling_words(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each topic, the words that are both frequent in it and rare in the others."""
-    chances = weights / weights.sum(axis=0)
-    relevance = chances * np.log(chances / chances.mean(axis=1, keepdims=True))
-    best = np.argsort(-relevance, axis=0)[:TOPIC_WORDS]
-    return [", ".join(vocabulary[word] for word in topic) for topic in best.T]

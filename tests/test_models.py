@@ -8,8 +8,9 @@ import pytest
 
 from swapshelf.models import jobs
 from swapshelf.models.segments import HABITS
+from swapshelf.models.text import classify
 from tests.crowded import crowded_tables
-from tests.support import assert_rows, connect, read_export, rows_of, write_export
+from tests.support import assert_rows, connect, frame, in_order, read_export, rows_of, write_export
 
 CONTACTS = """
     SELECT id_users, id_books, min(created_at) < DATE '2020-10-01' AS early
@@ -163,6 +164,52 @@ def test_topics_separate_two_vocabularies(spark, tmp_path):
         assert set(main.top_words.split(", ")[:4]) == set(text.split())
 
 
+def test_every_commented_title_gets_a_mix_however_many_words_there_are(spark, tmp_path):
+    texts = {n: " ".join(f"w{n}x{word}" for word in range(60)) for n in range(1_200)} | {-1: "?!"}
+    comments = [{"id": n, "id_books": n, "user_comment": text} for n, text in texts.items()]
+    source = write_export(tmp_path, books=[{"id": n} for n in texts], users_comments=comments)
+    mixes = jobs.comment_topics(spark, source, topics=3).toPandas().groupby("id_books")
+    assert mixes.share.sum().to_dict() == pytest.approx(dict.fromkeys(texts, 1))
+    assert mixes.comments.max().to_dict() == {n: int(n >= 0) for n in texts}
+
+
+def test_the_rarest_of_very_many_words_decides_a_class(spark):
+    common = " ".join(f"w{number}" for number in range(72_000))
+    examples = frame(spark, "answer int, text string", [(1, f"{common} ёж"), (2, f"{common} уж")])
+    rows = frame(spark, "id int, text string", [(1, "w5 Ёж"), (2, "уж, уж w7"), (3, "новое")])
+    guesses = rows_of(classify(examples, rows, smoothing=1).select("id", "guess", "confidence"))
+    assert_rows(guesses, [(1, 1, 2 / 3), (2, 2, 4 / 5), (3, 2, 1 / 2)])
+
+
+def test_a_category_that_was_quiet_for_a_year_still_gets_a_forecast(spark, tmp_path):
+    issue = {"id": 1, "id_books": 1, "received_by": 1, "updated_at": datetime(2019, 12, 1)}
+    source = write_export(
+        tmp_path,
+        lookups=[{"id": 1, "kind": "category"}],
+        books_links=[{"id_books": 1, "id_categories": 1}],
+        books_on_stock=[issue],
+    )
+    assert 0 < jobs.forecast_category_issues(spark, source).toPandas().forecast.sum() < 1
+
+
+def test_the_rows_and_labels_of_predictions_are_those_of_the_input(spark, exports):
+    votes = """(SELECT DISTINCT id_users, id_books, created_at AS voted_at,
+                    list_position(['Awfull', 'Bad', 'Normal', 'Good', 'Perfect'], rating) - 1 score
+                FROM books_rating)"""
+    opinions = f"""SELECT id, nullif(score, 2) > 2
+                   FROM users_comments LEFT JOIN {votes} USING (id_users, id_books)
+                   WHERE user_comment <> '' AND created_at >= DATE '2020-10-01'"""
+    later = f"""SELECT id_users, id_books, score FROM {votes}
+                WHERE score IS NOT NULL AND voted_at >= DATE '2020-10-01'"""
+    source = exports["medium"]
+    with connect(source) as connection:
+        for result, statement in (
+            (jobs.comment_sentiment(spark, source).select("id", "liked"), opinions),
+            (jobs.predict_votes(spark, source).select("id_users", "id_books", "actual"), later),
+        ):
+            assert rows_of(result) == in_order(connection.execute(statement).fetchall())
+
+
 def test_later_outcomes_change_no_prediction(spark, exports, tmp_path):
     tables = read_export(exports["crowded"])
     for vote in tables["books_rating"]:
