@@ -1,5 +1,6 @@
 """Names, lists and comparison of text."""
 
+import re
 import unicodedata
 from functools import cache
 
@@ -13,29 +14,46 @@ _ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
 MALE_MARKS = ("м", "М")
 FEMALE_MARKS = ("ж", "Ж")
 
+# Letters that compare like two others, although Unicode gives them no decomposition.
+_DIGRAPHS = {"æ": "ae", "œ": "oe"}
 
-@cache
-def _plain_letters() -> dict[str, str]:
-    """Each capital or accented letter with its plain form. й is a letter of its own, unlike ё."""
-    plain = {}
-    for letter in filter(str.isalpha, map(chr, range(0x10000))):
-        small = letter.lower()
-        base = small if small == "й" else unicodedata.normalize("NFD", small).rstrip(_ACCENTS)
-        if base != letter and len(base) == 1 and base.islower():
-            plain[letter] = base
+
+def _plain_form(letter: str) -> str:
+    """A letter without case, accents or stroke. й is a letter of its own, unlike ё."""
+    if (folded := letter.casefold()) == "й":
+        return folded
+    plain = ""
+    for part in unicodedata.normalize("NFD", folded):
+        stroked = re.fullmatch(r"LATIN SMALL LETTER (.) WITH STROKE", unicodedata.name(part, ""))
+        if part not in _ACCENTS:
+            plain += stroked[1].lower() if stroked else _DIGRAPHS.get(part, part)
     return plain
 
 
+@cache
+def _folds() -> tuple[dict[str, str], dict[str, str]]:
+    """The one letter that replaces each letter, and which of those then stand for several."""
+    singles, stand_ins = {}, {}
+    for letter in map(chr, range(0x10000)):
+        has_case = letter.isalpha() and (letter.islower() or letter != letter.lower())
+        if has_case and (plain := _plain_form(letter)) != letter:
+            singles[letter] = plain if len(plain) == 1 else stand_ins.setdefault(plain, letter)
+    return singles, {letter: plain for plain, letter in stand_ins.items()}
+
+
 def loosely(text: Column | str) -> Column:
     """A key that compares, groups and sorts text ignoring case and accents; white space counts.
 
     It is a plain string, because a collated one would turn hash aggregations into slow sorts.
     """
-    plain = _plain_letters()
+    singles, several = _folds()
     for short_i in "йЙ":
         text = F.replace(text, F.lit(unicodedata.normalize("NFD", short_i)), F.lit(short_i))
     # `translate` deletes the characters that have no counterpart, here the separate accents.
-    return F.translate(text, "".join(plain) + _ACCENTS, "".join(plain.values()))
+    text = F.translate(text, "".join(singles) + _ACCENTS, "".join(singles.values()))
+    for letter, plain in several.items():
+        text = F.replace(text, F.lit(letter), F.lit(plain))
+    return text
 
 
 def person_name() -> Column:

@@ -47,6 +47,12 @@ def test_loose_text_ignores_case_and_accents_only(spark):
     assert evaluate(spark, "string", expected, matches) == expected
 
 
+def test_loose_text_folds_letters_that_lower_casing_leaves_apart(spark):
+    keys = {"Λόγος": "λογοσ", "ΛΌΓΟΣ": "λογοσ", "Straße": "strasse", "STRAẞE": "strasse"}
+    keys |= {"Łódź": "lodz", "SØREN": "soren", "Œuvre ﬁne": "oeuvre fine", "İ 한글": "i 한글"}
+    assert evaluate(spark, "string", keys, loosely("value")) == keys
+
+
 def test_lists_keep_namesakes_and_tell_empty_from_null(spark):
     entries = [(1, 1, "б"), (1, 1, "б"), (1, 2, "б"), (1, 3, "Я"), (2, 1, None), (3, 1, "")]
     rows = frame(spark, "list int, id int, name string", entries)
