@@ -29,8 +29,8 @@ def shelf_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def citations(spark: SparkSession, source: str) -> DataFrame:
     """Cite every title by name, year and ISBN; null where one of them is missing."""
-    citation = "concat(name_book, ' (', publish_year, '), ISBN ', isbn) AS citation"
-    return open_exchange(spark, source).books.selectExpr("id", citation)
+    citation = "concat(name_book, ' (', nullif(publish_year, 0), '), ISBN ', nullif(isbn, ''))"
+    return open_exchange(spark, source).books.selectExpr("id", f"{citation} AS citation")
 
 
 def recent_titles_running_low(

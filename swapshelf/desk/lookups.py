@@ -72,12 +72,9 @@ def discussion_per_title(spark: SparkSession, source: str) -> DataFrame:
     """Show every title's number of comments, or 0, and the time of its last one, or null."""
     db = open_exchange(spark, source)
     on_title = db.comments.where(F.col("id_books") == F.col("title_id").outer())
-    return db.ids("books", "title_id").withColumns(
-        {
-            "comments": on_title.selectExpr("count(*)").scalar(),
-            "last_comment_at": on_title.selectExpr("max(created_at)").scalar(),
-        }
-    )
+    summary = on_title.selectExpr("struct(count(*) comments, max(created_at) last_comment_at)")
+    titles = db.ids("books", "title_id").withColumn("summary", summary.scalar())
+    return titles.selectExpr("title_id", "inline(array(summary))")
 
 
 def turnover_of_wished_titles(spark: SparkSession, source: str) -> DataFrame:

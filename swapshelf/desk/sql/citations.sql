@@ -1 +1,2 @@
-SELECT id, name_book || ' (' || publish_year || '), ISBN ' || isbn AS citation FROM books
+SELECT id, name_book || ' (' || nullif(publish_year, 0) || '), ISBN ' || nullif(isbn, '') AS citation
+FROM books

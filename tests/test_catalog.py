@@ -6,6 +6,7 @@ from datetime import datetime
 from swapshelf import open_exchange
 from swapshelf.catalog import jobs
 from swapshelf.catalog.views import TITLES_VIEW
+from swapshelf.desk.listings import citations
 from swapshelf.loading.jobs import load_dataset, load_members, merge_votes
 from swapshelf.reports import jobs as reports
 from swapshelf.schema import DEFAULT_CLOCK
@@ -144,3 +145,13 @@ def test_merging_the_same_votes_again_changes_nothing(spark, tmp_path):
     redelivered = write_export(tmp_path / "again", **tables)
     again = merge_votes(spark, redelivered, target, clock=datetime(2022, 1, 1))
     assert rows_of(again) == [(*vote[:-1], "keep") for vote in first]
+
+
+def test_a_citation_needs_a_known_year_and_an_isbn(spark, tmp_path):
+    details = [(2001, "5"), (0, "5"), (2001, ""), (None, None)]
+    books = [
+        {"id": number, "name_book": "Лес", "publish_year": year, "isbn": isbn}
+        for number, (year, isbn) in enumerate(details)
+    ]
+    cited = rows_of(citations(spark, write_export(tmp_path, books=books)))
+    assert [citation for _, citation in cited] == ["Лес (2001), ISBN 5", None, None, None]
