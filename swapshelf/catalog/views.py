@@ -109,6 +109,8 @@ def comment_sheets(db: Exchange, member: int | None = None) -> DataFrame:
     if member is not None:
         users = users.where(users["id"] == member)
         comments = comments.where(comments["id_users"] == member)
+        titles = comments.select("id_books").distinct()
+        db = db.with_tables(books_links=db["books_links"].join(titles, "id_books", "semi"))
     headers = users.select(
         F.expr("id AS user_id"),
         F.concat(F.lit(MEMBER_CAPTION), person_name()).alias("comments"),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from swapshelf import open_exchange
-from swapshelf.catalog.jobs import view_books
+from swapshelf.catalog.jobs import user_comments, view_books
 from swapshelf.insights.jobs import title_shortage
 from swapshelf.ledger.counters import POINTS
 from swapshelf.ledger.jobs import user_points
@@ -56,3 +56,8 @@ def test_all_lists_of_a_card_share_one_shuffle(spark, exports):
     tree = plan_of(view_books(spark, exports["small"])).split("\n\n")[0]
     below_lists = tree.partition("ObjectHashAggregate")[2]
     assert below_lists.count("Exchange") - below_lists.count("BroadcastExchange") == 1
+
+
+def test_one_comment_sheet_lists_the_authors_of_its_own_titles_only(spark, exports):
+    tree = plan_of(user_comments(spark, exports["small"], member=5)).split("\n\n")[0]
+    assert "LeftSemi" in tree.rpartition("ObjectHashAggregate")[2]
