@@ -8,8 +8,6 @@ may assume that all earlier ones passed, which turns the row-by-row check into r
 the first failure means anything.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from swapshelf.ledger.balances import member_accounts
@@ -23,7 +21,7 @@ from swapshelf.sources.scratch import materialize
 GUARDS = ("reserve", "receive")
 
 
-def first_failures(db: Exchange, updates: DataFrame, guards: Sequence[str] = GUARDS) -> DataFrame:
+def first_failures(db: Exchange, updates: DataFrame) -> DataFrame:
     """Vet materialized updates that carry their stored copy, in the order of copy and `seq`.
 
     Returns each `statement_id` with `outcome` (a guard or 'ok'), `failed_seq` and `failed_user`.
@@ -45,7 +43,7 @@ def first_failures(db: Exchange, updates: DataFrame, guards: Sequence[str] = GUA
     }
     failure = " ".join(
         f"WHEN {conditions[guard]} THEN (id_copy, seq, {rank}, '{guard}' AS guard, id_users)"
-        for rank, guard in enumerate(guards)
+        for rank, guard in enumerate(GUARDS)
     )
     accounts = only_for(member_accounts(db), effects.select("id_users"))
     checked = look_up(before_row, accounts, "id_users", "left")

@@ -15,7 +15,7 @@ from swapshelf.ledger import archive, posting, statements
 from swapshelf.ledger.balances import for_every, member_accounts, title_stock
 from swapshelf.ledger.changes import UPDATED_COLUMNS, updated_copies, with_stored_copy
 from swapshelf.ledger.counters import CHANGED, COPIES_ON_HAND, POINTS, Counter, drifted_counters
-from swapshelf.ledger.guards import GUARDS, first_failures
+from swapshelf.ledger.guards import first_failures
 from swapshelf.ledger.sql_api import register_functions
 from swapshelf.operators.frames import look_up, mark_matches
 from swapshelf.schema import ARCHIVE, CARRIED_BALANCES, DEFAULT_CLOCK, LEDGER
@@ -195,26 +195,22 @@ def preview_updates(spark: SparkSession, source: str, clock: datetime = DEFAULT_
     return updated_copies(with_stored_copy(db, db["stock_requests"]), clock)
 
 
-def _dry_run(spark: SparkSession, source: str, *guards: str) -> DataFrame:
+def guard_statements(spark: SparkSession, source: str) -> DataFrame:
+    """Try each pending update statement against both guards, and name the row that cancels it."""
     db = open_exchange(spark, source)
     updates = with_stored_copy(db, db.requests("stock_requests", *UPDATED_COLUMNS))
     needed = ["statement_id", "seq", "op", "id_copy", "id_users", *UPDATED_COLUMNS.values()]
-    return first_failures(db, materialize(updates.select(needed)), guards)
-
-
-def guard_statements(spark: SparkSession, source: str) -> DataFrame:
-    """Try each pending update statement against both guards, and name the row that cancels it."""
-    return _dry_run(spark, source, *GUARDS)
+    return first_failures(db, materialize(updates.select(needed)))
 
 
 def guard_reserve(spark: SparkSession, source: str) -> DataFrame:
     """List the pending statements that reserve more than a member's points cover."""
-    return _dry_run(spark, source, "reserve").where("outcome <> 'ok'").drop("outcome")
+    return guard_statements(spark, source).where("outcome = 'reserve'").drop("outcome")
 
 
 def guard_receive(spark: SparkSession, source: str) -> DataFrame:
     """List the pending statements that leave a copy with a taker who has no points."""
-    return _dry_run(spark, source, "receive").where("outcome <> 'ok'").drop("outcome")
+    return guard_statements(spark, source).where("outcome = 'receive'").drop("outcome")
 
 
 def ledger_replay(

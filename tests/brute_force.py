@@ -31,12 +31,12 @@ class Ledger:
             if not keep:
                 self._put(*earlier)
 
-    def failure(self, new: dict, guards=("reserve", "receive")) -> tuple[str, int] | None:
+    def failure(self, new: dict) -> tuple[str, int] | None:
         reserver, taker = new["reserved_by"], new["received_by"]
         is_new = reserver is not None and reserver != self.copies[new["id"]]["reserved_by"]
-        if "reserve" in guards and is_new and self.points(reserver) <= self.reserved[reserver]:
+        if is_new and self.points(reserver) <= self.reserved[reserver]:
             return "reserve", reserver
-        if "receive" in guards and taker is not None and self.points(taker) == 0:
+        if taker is not None and self.points(taker) == 0:
             return "receive", taker
         return None
 
@@ -63,14 +63,14 @@ def statements(export: dict) -> dict[int, list[dict]]:
     return grouped
 
 
-def guard_statements(export: dict, guards=("reserve", "receive")) -> list[tuple]:
+def guard_statements(export: dict) -> list[tuple]:
     ledger, results = Ledger(export["books_on_stock"]), []
     for statement, rows in statements(export).items():
         rows = [row for row in rows if row["op"] in COLUMN and row["id_copy"] in ledger.copies]
         verdict = ("ok", None, None)
         for row in rows:
             new = {**ledger.copies[row["id_copy"]], COLUMN[row["op"]]: row["id_users"]}
-            if failure := ledger.failure(new, guards):
+            if failure := ledger.failure(new):
                 verdict = (failure[0], row["seq"], failure[1])
                 break
             ledger.write(new)

@@ -11,8 +11,8 @@ from tests.support import assert_rows, in_order, read_export, rows_of
 def failures_of(guard: str):
     return lambda export: [
         (statement, seq, member)
-        for statement, outcome, seq, member in brute_force.guard_statements(export, [guard])
-        if outcome != "ok"
+        for statement, outcome, seq, member in brute_force.guard_statements(export)
+        if outcome == guard
     ]
 
 
