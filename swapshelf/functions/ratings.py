@@ -13,19 +13,19 @@ LEGACY_FALLBACK = 4
 SCORES = {label: score for score, label in enumerate(VOTE_LABELS)}
 
 
-def _score(scores: dict[str, int], fallback: int | str) -> Column:
+def score_sql(scores: dict[str, int], fallback: int | str) -> str:
     cases = " ".join(f"WHEN '{label}' THEN {score}" for label, score in scores.items())
-    return F.expr(f"CASE rating {cases} ELSE {fallback} END")
+    return f"CASE rating {cases} ELSE {fallback} END"
 
 
 def legacy_score() -> Column:
     """The score of a vote's `rating` on the legacy scale, where every vote counts."""
-    return _score(LEGACY_SCORES, LEGACY_FALLBACK)
+    return F.expr(score_sql(LEGACY_SCORES, LEGACY_FALLBACK))
 
 
 def corrected_score() -> Column:
     """The score of a vote's `rating` from 0 to 4; null for anything but the five labels."""
-    return _score(SCORES, "NULL")
+    return F.expr(score_sql(SCORES, "NULL"))
 
 
 def rounded_mean(whole_numbers: Column | str) -> Column:

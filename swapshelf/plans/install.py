@@ -7,34 +7,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf import schema
-from swapshelf.catalog.views import register_views
 from swapshelf.functions.rules import quoted
-from swapshelf.ledger.sql_api import register_functions
 from swapshelf.operators.frames import table_sizes, union_all
+from swapshelf.plans.definitions import FUNCTIONS, VIEWS
 from swapshelf.schema import DEFAULT_CLOCK, Table
 from swapshelf.sources.dataset import open_exchange, run_together
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
-from swapshelf.sources.scratch import fresh_path, shared_folder
+from swapshelf.sources.scratch import fresh_path
 
 DEFAULT_DATABASE = "book_exchange"
 
+# The database property that marks an installation.
+_MARK = "swapshelf.installed"
+
 
 def install(db: Exchange, database: str, location: str | None, clock: datetime) -> None:
     """Make `database` hold exactly the declared tables of `db`, with views and functions on top.
 
-    All files are written to a fresh folder below `location` before the catalog changes, and the
-    tables are external, so an earlier installation loses its names but none of its files. A run
-    that stopped can simply be repeated.
+    All files are written to a fresh folder below `location`, by default the warehouse, before the
+    catalog changes. An earlier installation then loses all its tables, views and functions, but
+    none of its files. A database that is in use for something else is refused. A run that stopped
+    can simply be repeated.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"not a plain database name: {database!r}")
     spark = db.spark
-    folder = fresh_path(Folder(spark, location or shared_folder(spark)).uri, database)
+    parent = Folder(spark, location or spark.conf.get("spark.sql.warehouse.dir")).uri
+    folder = fresh_path(parent, database)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quoted(folder)}")
-    earlier = [entry for entry in spark.catalog.listTables(database) if not entry.isTemporary]
-    if managed := [entry.name for entry in earlier if entry.tableType == "MANAGED"]:
-        raise ValueError(f"replacing {database} would erase the files of its tables {managed}")
+    clearing = _clearing_statements(spark, database, folder)
+    spark.sql(f"ALTER DATABASE {database} SET DBPROPERTIES ('{_MARK}' = 'true')")
 
     tables = {table: db.declared(name) for name, table in schema.DECLARED.items()}
     tables[schema.LEDGER] = db.history
@@ -46,14 +49,50 @@ def install(db: Exchange, database: str, location: str | None, clock: datetime)
     ]
     run_together(spark, writes)
 
-    for entry in earlier:
-        kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
-        spark.sql(f"DROP {kind} IF EXISTS {database}.`{entry.name}`")
+    for statement in clearing:
+        spark.sql(statement)
     for table, rows in tables.items():
         spark.sql(_create_statement(database, table, dict(rows.dtypes), paths[table]))
-    installed = open_database(spark, database)
-    register_views(installed, clock)
-    register_functions(installed)
+    for name, query in VIEWS.items():
+        spark.sql(f"CREATE VIEW {database}.{name} AS {query.format(db=database, clock=clock)}")
+    for name, (sql_type, body) in FUNCTIONS.items():
+        spark.sql(
+            f"CREATE FUNCTION {database}.{name}(wanted bigint) RETURNS {sql_type}"
+            f" RETURN ({body.format(db=database)})"
+        )
+
+
+def reset(
+    spark: SparkSession,
+    database: str = DEFAULT_DATABASE,
+    location: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+) -> None:
+    """Replace `database` with the declared tables, all empty, and the views and functions."""
+    install(Exchange.of(spark), database, location, clock)
+
+
+def _clearing_statements(spark: SparkSession, database: str, folder: str) -> list[str]:
+    """What takes every name out of a database without deleting a file."""
+    tables = [entry for entry in spark.catalog.listTables(database) if not entry.isTemporary]
+    listed = spark.sql(f"SHOW USER FUNCTIONS IN {database}").collect()
+    functions = [name for (name,) in listed if f".{database.lower()}." in name.lower()]
+    described = spark.sql(f"DESCRIBE DATABASE EXTENDED {database}").collect()
+    if (tables or functions) and f"({_MARK},true)" not in dict(described)["Properties"]:
+        names = [*(entry.name for entry in tables), *functions]
+        raise ValueError(f"{database} is not an installation of the exchange, and holds {names}")
+
+    statements = [f"DROP FUNCTION {name}" for name in functions]
+    for entry in tables:
+        name = f"{database}.`{entry.name}`"
+        if entry.tableType == "MANAGED":
+            if any(column.isPartition for column in spark.catalog.listColumns(name)):
+                raise ValueError(f"drop {name} first, since that deletes its partitions' files")
+            # Spark deletes a managed table's folder with it, so it first gets an unused one.
+            unused = fresh_path(folder, "dropped")
+            statements.append(f"ALTER TABLE {name} SET LOCATION {quoted(unused)}")
+        statements.append(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {name}")
+    return statements
 
 
 def _create_statement(database: str, table: Table, types: dict[str, str], path: str) -> str:
@@ -68,7 +107,7 @@ def _create_statement(database: str, table: Table, types: dict[str, str], path:
 
 
 def open_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Exchange:
-    """Read an installed database, for instance to register the views in another session."""
+    """Read an installed database, to run any of the library's functions on it."""
     tables = {name: spark.table(f"{database}.{name}") for name in schema.DECLARED}
     entries = []
     for name, kind in schema.LOOKUP_KINDS.items():
@@ -93,26 +132,31 @@ def dataset_install(
     return table_sizes(tables, "table_name")
 
 
-def data_dictionary(
+def dataset_reset(
     spark: SparkSession,
     source: str,
     database: str = DEFAULT_DATABASE,
     location: str | None = None,
     clock: datetime = DEFAULT_CLOCK,
 ) -> DataFrame:
-    """Reinstall `database` from `source`, and describe every column as the catalog now has it.
+    """Empty `database`, and describe its columns beside what loading `source` would put in them.
 
-    Each column comes with its type, its comment and its number of non-null values.
+    Each column comes with the type and comment that the catalog has for it, the rows that its
+    table holds now, and the number of non-null values that `source` has for it.
     """
-    install(open_exchange(spark, source), database, location, clock)
+    db = open_exchange(spark, source)
+    reset(spark, database, location, clock)
     described = []
     for name in schema.DECLARED:
-        rows = spark.table(f"{database}.{name}")
+        emptied = spark.table(f"{database}.{name}")
         entries = ", ".join(
             f"'{column.name}', '{column.dataType.simpleString()}',"
             f" {quoted(column.metadata['comment'])}, count({column.name})"
-            for column in rows.schema
+            for column in emptied.schema
         )
-        columns = f"stack({len(rows.columns)}, {entries}) (column_name, data_type, comment, filled)"
-        described.append(rows.selectExpr(f"'{name}' AS table_name", columns))
+        names = "column_name, data_type, comment, to_load"
+        columns = f"stack({len(emptied.columns)}, {entries}) AS ({names})"
+        stored = emptied.selectExpr("count(*)").scalar()
+        rows = db.declared(name).selectExpr(f"'{name}' AS table_name", columns)
+        described.append(rows.withColumn("row_count", stored))
     return union_all(described)

@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 
 from swapshelf import cli, open_exchange, schema
+from swapshelf.catalog.views import register_views
 from swapshelf.integrity import jobs as integrity
 from swapshelf.ledger.jobs import counter_drift_audit, user_points
+from swapshelf.ledger.sql_api import register_functions
 from swapshelf.plans import daily_run
-from swapshelf.plans.install import data_dictionary, dataset_install
+from swapshelf.plans.definitions import FUNCTIONS, VIEWS
+from swapshelf.plans.install import dataset_install, dataset_reset
 from swapshelf.plans.publish import publish_reports
 from swapshelf.registry import all_jobs
 from tests.crowded import UNKNOWN_ID
@@ -55,28 +58,47 @@ def test_changed_ids_reach_every_table(spark, exports, tmp_path):
         assert rows_of(db[table.name]) == in_order(expected)
 
 
-def test_installing_again_leaves_nothing_of_the_earlier_database(spark, exports, tmp_path):
-    dataset_install(spark, exports["crowded"], "installed", str(tmp_path))
-    spark.sql("CREATE VIEW installed.leftover AS SELECT 1")
+def test_a_new_session_finds_the_views_and_functions_of_a_database(spark, exports, tmp_path):
+    dataset_install(spark, exports["crowded"], "shared", str(tmp_path))
+    session = spark.newSession()
+    db = open_exchange(session, exports["crowded"])
+    register_views(db, schema.DEFAULT_CLOCK)
+    register_functions(db)
+    calls = ", ".join(f"{{0}}{name}(nullif(id, 0)) AS {name}" for name in FUNCTIONS)
+    ids = "(SELECT id FROM shared.users UNION SELECT id FROM shared.books UNION SELECT 0)"
+    views = [f"SELECT * FROM {{0}}{view}" for view in VIEWS]
+    for query in (*views, f"SELECT id, {calls} FROM {ids}"):
+        stored, expected = session.sql(query.format("shared.")), session.sql(query.format(""))
+        assert stored.dtypes == expected.dtypes and rows_of(stored) == rows_of(expected)
+
+
+def test_a_reset_leaves_no_name_and_every_file_of_the_earlier_database(spark, tmp_path):
     copies = [{"id": 1, "received_from": 1}]
     source = write_export(tmp_path / "export", users=[{"id": 1}], books_on_stock=copies)
-    described = data_dictionary(spark, source, "installed", str(tmp_path)).collect()
+    dataset_install(spark, source, "installed", str(tmp_path))
+    spark.sql("CREATE VIEW installed.leftover AS SELECT 1 AS one")
+    spark.sql("CREATE FUNCTION installed.stale() RETURNS int RETURN 1")
+    spark.range(3).write.saveAsTable("installed.notes")
+    files = spark.table("installed.notes").inputFiles()
+    described = dataset_reset(spark, source, "installed", str(tmp_path)).collect()
 
     tables = [table for table in spark.catalog.listTables("installed") if not table.isTemporary]
-    assert {table.name: table.description for table in tables} == {
+    assert {table.name: table.description for table in tables} == dict.fromkeys(VIEWS) | {
         name: table.comment for name, table in schema.DECLARED.items()
     }
+    assert not spark.catalog.functionExists("installed.stale")
+    assert spark.read.parquet(*files).count() == 3
     assert [row[:4] for row in described] == [
         (name, field.name, field.sql_type, field.comment)
         for name, table in schema.DECLARED.items()
         for field in table.fields
     ]
-    assert sum(row.filled for row in described) == 3
-    points = spark.sql("SELECT user_id, f_user_points_calculate(user_id) FROM vw_users_information")
-    assert rows_of(points) == [(1, 1)]
+    assert {row.row_count for row in described} == {0}
+    assert sum(row.to_load for row in described) == 3
+    assert rows_of(spark.sql("SELECT installed.f_user_points_calculate(1)")) == [(0,)]
 
 
-def test_installing_refuses_to_erase_managed_tables(spark, exports, tmp_path):
+def test_installing_refuses_a_database_that_holds_something_else(spark, exports, tmp_path):
     spark.sql(f"CREATE DATABASE occupied LOCATION '{tmp_path}/occupied'")
     spark.range(1).write.saveAsTable("occupied.precious")
     with pytest.raises(ValueError, match="precious"):
