@@ -55,7 +55,7 @@ def book_rating(spark: SparkSession, source: str) -> DataFrame:
 
 def apply_additions(dataset: Dataset, clock: datetime) -> DataFrame:
     """Add the delivery's new titles and their links once, and return the vetted calls."""
-    if dataset.claim("add_books", "add_book calls"):
+    if dataset.claim_requests("add_books", "catalog_requests", "add_book"):
         with dataset.transaction() as db:
             write_additions(dataset, db.requests("catalog_requests", "add_book"), clock)
     return dataset.logged("addition_outcomes")

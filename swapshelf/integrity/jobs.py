@@ -12,6 +12,7 @@ from swapshelf.integrity.deletes import (
 from swapshelf.integrity.id_changes import vet_id_changes, renumbered_tables, rewrites_per_call
 from swapshelf.ledger.archive import with_carried_balances
 from swapshelf.sources.dataset import Dataset, open_exchange
+from swapshelf.sources.exchange import USED_IDS
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -43,8 +44,9 @@ def _write_deletion(dataset: Dataset, doomed: DataFrame, log: str) -> None:
     """Rewrite the stored tables, and log `<log>_ids`, `<log>_blanks` and `<log>_summary`."""
     before = dataset.tables
     deletion = Deletion(before, dataset.log(f"{log}_ids", doomed))
+    remaining = with_carried_balances(deletion.remaining_tables())
     dataset.write(
-        replace=with_carried_balances(deletion.remaining_tables()),
+        replace={**remaining, USED_IDS: before.highest_ids()},
         log={f"{log}_blanks": deletion.blanked_values()},
     )
     summary = deletion_summary(before, dataset.tables, dataset.logged(f"{log}_blanks"))
@@ -53,7 +55,7 @@ def _write_deletion(dataset: Dataset, doomed: DataFrame, log: str) -> None:
 
 def apply_deletions(dataset: Dataset) -> DataFrame:
     """Carry out the delivery's delete calls once, and return the summary per table."""
-    if dataset.claim("delete_cascade", "delete calls"):
+    if dataset.claim_requests("delete_cascade", "catalog_requests", "delete"):
         with dataset.transaction() as db:
             _write_deletion(dataset, requested_deletions(db), "deletion")
     return dataset.logged("deletion_summary")
@@ -90,11 +92,12 @@ def repair_orphans(spark: SparkSession, source: str, target: str | None = None)
 
 def apply_id_changes(dataset: Dataset) -> DataFrame:
     """Carry out the delivery's rekey calls once, and return what each rewrote."""
-    if dataset.claim("update_key_cascade", "rekey calls"):
+    if dataset.claim_requests("update_key_cascade", "catalog_requests", "rekey"):
         with dataset.transaction() as db:
             vetted = dataset.log("id_changes", vet_id_changes(db))
+            renumbered = with_carried_balances(renumbered_tables(db, vetted))
             dataset.write(
-                replace=with_carried_balances(renumbered_tables(db, vetted)),
+                replace={**renumbered, USED_IDS: db.highest_ids()},
                 log={"id_change_summary": rewrites_per_call(db, vetted)},
             )
     return dataset.logged("id_change_summary")

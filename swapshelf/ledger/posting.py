@@ -29,7 +29,7 @@ from swapshelf.sources.scratch import materialize
 
 
 def _claim(dataset: Dataset, job: str, *operations: str) -> bool:
-    return dataset.claim(job, *(f"{operation} requests" for operation in operations))
+    return dataset.claim_requests(job, "stock_requests", *operations)
 
 
 def _refresh_counters(dataset: Dataset, touched: DataFrame, clock: datetime, log: str) -> None:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from swapshelf.operators.frames import union_all
-from swapshelf.sources.scratch import materialize_measured
+from swapshelf.sources.scratch import leaves_only_its_result, materialize_measured
 
 
+@leaves_only_its_result
 def chain_starts(links: DataFrame) -> DataFrame:
     """Map links (`id`, `previous`) to `id`, the `start` of its chain and the `steps` back to it.
 

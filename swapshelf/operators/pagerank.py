@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from swapshelf.operators.frames import aggregate, look_up
-from swapshelf.sources.scratch import materialize, materialize_measured
+from swapshelf.sources.scratch import leaves_only_its_result, materialize, materialize_measured
 
 EDGES_PER_LANE = 50_000
 
 
+@leaves_only_its_result
 def pagerank(
     edges: DataFrame, iterations: int, damping: float, edges_per_lane: int = EDGES_PER_LANE
 ) -> DataFrame:

@@ -6,13 +6,10 @@ A job that stops earlier leaves the previous state intact. Tables that a job doe
 listed where they already are, so adding a row to the ledger does not copy the ledger.
 """
 
-from __future__ import annotations
-
-import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 from functools import partial
 from threading import Lock
 
@@ -23,6 +20,8 @@ from pyspark.sql import functions as F
 from swapshelf import schema
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
+from swapshelf.sources.keyed import KEY_HASH, writer_for
+from swapshelf.sources.manifest import REQUEST_NUMBERS, Manifest, TableFiles, supersede
 from swapshelf.sources.scratch import fresh_path, scratch_scope, shared_folder
 
 # Upserted rows are merged into their table once they reach this share of its size.
@@ -32,93 +31,11 @@ MAX_FOLDERS = 32
 CONCURRENT_WRITES = 8
 
 
-@dataclass(frozen=True)
-class TableFiles:
-    """Where a table lies. Rows under `patch` supersede those with the same `key` under `paths`."""
-
-    ddl: str
-    paths: list[str]
-    format: str = "parquet"
-    options: dict[str, str] = field(default_factory=dict)
-    patch: str | None = None
-    key: list[str] = field(default_factory=list)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.load(self.paths, self.format, self.ddl, **self.options)
-        if self.patch is None:
-            return rows
-        return supersede(rows, spark.read.schema(self.ddl).parquet(self.patch), self.key)
-
-
-@dataclass
-class Manifest:
-    """One published state: the export that its feeds are from, its tables and its jobs' notes."""
-
-    delivery: str
-    version: int = 0
-    tables: dict[str, TableFiles] = field(default_factory=dict)
-    progress: dict[str, str | int] = field(default_factory=dict)
-
-    @classmethod
-    def latest(cls, spark: SparkSession, dataset: str) -> Manifest | None:
-        """The newest manifest of a dataset folder; None if it has none."""
-        folder = Folder(spark, f"{dataset}/_manifests")
-        version = _last_version(folder)
-        if version == 0:
-            return None
-        content = json.loads(folder.read_text(_file_name(version)))
-        tables = {name: TableFiles(**files) for name, files in content["tables"].items()}
-        return cls(content["delivery"], version, tables, content["progress"])
-
-    @classmethod
-    def of_source(cls, spark: SparkSession, source: str) -> Manifest:
-        """The starting state that a raw export or another dataset provides."""
-        published = cls.latest(spark, source)
-        if published:
-            return replace(published, version=0)
-        names = [*(table.name for table in schema.EXPORTED), *schema.FEEDS]
-        export = Folder(spark, source).uri
-        tables = {
-            name: TableFiles(schema.SCHEMAS[name], [f"{export}/{name}.parquet"]) for name in names
-        }
-        return cls(export, tables=tables)
-
-    def publish(self, spark: SparkSession, dataset: str) -> None:
-        self.version += 1
-        text = json.dumps(asdict(self), indent=1)
-        Folder(spark, f"{dataset}/_manifests").create_text(_file_name(self.version), text)
-
-    def exchange(self, spark: SparkSession) -> Exchange:
-        readers = {name: partial(files.read, spark) for name, files in self.tables.copy().items()}
-        return Exchange(spark, readers)
-
-
-def _file_name(version: int) -> str:
-    return f"{version:010d}.json"
-
-
-def _last_version(folder: Folder) -> int:
-    """Find the end of the gapless run of manifests without listing what a stream has piled up."""
-    version, step = 0, 1
-    while step:
-        if folder.holds(_file_name(version + step)):
-            version, step = version + step, step * 2
-        else:
-            step //= 2
-    return version
-
-
 def open_exchange(spark: SparkSession, source: str) -> Exchange:
     """Read a raw export, or the last published state of a dataset."""
     return Manifest.of_source(spark, source).exchange(spark)
 
 
-def supersede(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`newer`, and those of `rows` whose key it does not hold."""
-    kept = rows.join(newer.select(*key), list(key), "anti")
-    return kept.unionByName(newer).select(rows.columns)
-
-
 def ddl_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
 
@@ -167,15 +84,41 @@ class Dataset:
             yield self.tables
             self._state.publish(self.spark, self.folder)
 
-    def claim(self, job: str, *parts: str) -> bool:
-        """Reserve parts of the delivery for `job`; false if it has applied them already."""
+    def claim(self, job: str, *parts: str, feed: str | None = None) -> bool:
+        """Reserve parts of the delivery for `job`; false if it has applied them already.
+
+        If they are parts of a `feed`, that must not have changed since any job first claimed it.
+        """
         keys = [f"{part} of {self.delivery}" for part in parts]
         owners = {self.progress[key] for key in keys if key in self.progress}
         if owners - {job}:
             raise ValueError(f"{job} would repeat requests that {sorted(owners)} already applied")
+        if feed:
+            size = self.size(self.files(feed).paths)
+            if self.progress.setdefault(f"bytes in {feed} of {self.delivery}", size) != size:
+                raise ValueError(
+                    f"{feed} in {self.delivery} has changed since it was applied;"
+                    " deliver late files in a new folder"
+                )
         self.progress.update(dict.fromkeys(keys, job))
         return not owners
 
+    def claim_requests(self, job: str, feed: str, *operations: str) -> bool:
+        """`claim` some operations of a feed, and hide their requests from later deliveries."""
+        if is_new := self.claim(job, *(f"{op} requests" for op in operations), feed=feed):
+            self.take(feed, self.files(feed).read(self.spark).where(F.col("op").isin(*operations)))
+        return is_new
+
+    def take(self, feed: str, requests: DataFrame) -> DataFrame:
+        """Those of `requests` that no other delivery brought, which are now noted as applied."""
+        new = self._state.new_requests(feed, requests)
+        numbers = new.select(REQUEST_NUMBERS[feed], F.lit(self.delivery).alias("delivery"))
+        self.append(f"applied_{feed}", numbers)
+        return new
+
+    def size(self, paths: Iterable[str]) -> int:
+        return sum(Folder(self.spark, path).size() for path in paths)
+
     def files(self, name: str) -> TableFiles:
         return self._state.tables[name]
 
@@ -209,22 +152,25 @@ class Dataset:
             self.attach(home, files)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let `rows` supersede all rows with the same key, rewriting only the table's patch.
+        """Let `rows` supersede all rows with the same key, by adding them as a patch.
 
-        `rows` may widen a column, as counters do that outgrow their stored type.
+        Patches of similar size are merged, so there are few of them and a row is rewritten only a
+        logarithmic number of times. `rows` may widen a column, as counters do that outgrow theirs.
         """
         files = self._state.tables.get(name)
         if files is None:
             self.replace(name, rows)
             return
+        key = [*key, KEY_HASH] if KEY_HASH in rows.columns else list(key)
         merged = supersede(files.read(self.spark), rows, key)
-        if self._needs_compaction(files):
+        if files.patches and self.size(files.patches) > COMPACTION_SHARE * self.size(files.paths):
             self.replace(name, merged)
             return
-        if files.patch:
-            rows = supersede(self.spark.read.schema(files.ddl).parquet(files.patch), rows, key)
-        patch = self._write(name, rows)
-        self.attach(name, replace(files, ddl=ddl_of(merged), patch=patch, key=list(key)))
+        ddl, patches = ddl_of(merged), [*files.patches, self._write(name, rows)]
+        while len(patches) > 1 and 2 * self.size(patches[-1:]) >= self.size(patches[-2:-1]):
+            last_two = TableFiles(ddl, patches[-2:-1], patches=patches[-1:], key=key)
+            patches[-2:] = [self._write(name, last_two.read(self.spark))]
+        self.attach(name, replace(files, ddl=ddl, patches=patches, key=key))
 
     def log(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep rows about this delivery, such as outcomes or rejects, and read them back."""
@@ -257,17 +203,11 @@ class Dataset:
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         path = self.new_path(name)
-        rows.write.parquet(path, partitionBy=partition_by)
+        writer_for(rows).parquet(path, partitionBy=partition_by)
         return path
 
     def _merge_small_folders(self, name: str, files: TableFiles) -> TableFiles:
-        by_size = sorted(files.paths, key=lambda path: Folder(self.spark, path).size())
+        by_size = sorted(files.paths, key=lambda path: self.size([path]))
         small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-        merged = self._write(name, replace(files, paths=small, patch=None).read(self.spark))
+        merged = self._write(name, replace(files, paths=small, patches=[]).read(self.spark))
         return replace(files, paths=[*large, merged])
-
-    def _needs_compaction(self, files: TableFiles) -> bool:
-        if files.patch is None:
-            return False
-        size = sum(Folder(self.spark, path).size() for path in files.paths)
-        return Folder(self.spark, files.patch).size() > COMPACTION_SHARE * size

@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from swapshelf import schema
+from swapshelf.operators.frames import union_all
 from swapshelf.schema import Table
 
+USED_IDS = "used_ids"
+
 
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
     """A typed frame without rows, which the optimizer removes from unions and joins."""
@@ -124,6 +127,18 @@ class Exchange:
         return self.declared(name).selectExpr(f"id AS {column or 'id_' + name}")
 
     def highest_id(self, name: str) -> Column:
-        """The last id that a table has used, or 0, as a scalar subquery."""
-        rows = self.history if name == schema.LEDGER.name else self[name]
-        return rows.selectExpr("coalesce(max(id), 0)").scalar()
+        """The last id that a table has ever used, or 0, as a scalar subquery."""
+        return self._highest_id(name).scalar()
+
+    def highest_ids(self) -> DataFrame:
+        """What to store as `USED_IDS` before ids vanish, so that they are not given out again."""
+        names = [table.name for table in self.stored_tables if table.has_id]
+        return union_all(
+            self._highest_id(name).selectExpr(f"'{name}' AS table_name", "id") for name in names
+        )
+
+    def _highest_id(self, name: str) -> DataFrame:
+        ids = (self.history if name == schema.LEDGER.name else self[name]).select("id")
+        if USED_IDS in self:
+            ids = ids.union(self[USED_IDS].where(f"table_name = '{name}'").select("id"))
+        return ids.selectExpr("coalesce(max(id), 0) AS id")

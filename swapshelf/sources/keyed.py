@@ -1,0 +1,48 @@
+"""Tables from which a few keys can be read without a scan.
+
+Such a table carries the hash of its key, and is written in the order of that hash and in small
+pages. Parquet's page index then skips all pages but those of the keys asked for.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+from swapshelf.operators.frames import only_for
+
+KEY_HASH = "_key_hash"
+ROWS_PER_PAGE = 256
+
+# The most keys that go into a scan's filter. More are found by the join alone.
+MAX_PUSHED_KEYS = 1024
+
+
+def keyed(rows: DataFrame, *key: str) -> DataFrame:
+    """Mark rows to be stored for look-ups by `key`."""
+    return rows.withColumn(KEY_HASH, F.hash(*key))
+
+
+def writer_for(rows: DataFrame) -> DataFrameWriter:
+    if KEY_HASH not in rows.columns:
+        return rows.write
+    return rows.orderBy(KEY_HASH).write.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+
+
+def rows_for(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of any table that match `keys`. For a `keyed` one, give its key columns in order."""
+    if KEY_HASH in table.columns:
+        hashes = keys.select(F.hash(*keys.columns)).distinct().take(MAX_PUSHED_KEYS + 1)
+        if len(hashes) <= MAX_PUSHED_KEYS:
+            table = table.where(_search_tree(sorted(value for (value,) in hashes)))
+    return only_for(table.drop(KEY_HASH), keys)
+
+
+def _search_tree(values: Sequence[int]) -> str:
+    """Parquet prunes by only the extremes of an IN list, but by every branch of an OR."""
+    if len(values) <= 4:
+        return " OR ".join(f"{KEY_HASH} = {value}" for value in values) or "false"
+    middle = len(values) // 2
+    below, above = _search_tree(values[:middle]), _search_tree(values[middle:])
+    pivot = values[middle]
+    return f"{KEY_HASH} < {pivot} AND ({below}) OR {KEY_HASH} >= {pivot} AND ({above})"

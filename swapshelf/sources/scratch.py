@@ -6,9 +6,10 @@ columns, and tells the optimizer its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def leaves_only_its_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an iterative function of a DataFrame store its result and remove its other tables."""
+
+    @wraps(compute)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = _table_path(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return _store(compute(rows, *arguments, **options), path, rows.sparkSession)
+
+    return run
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and return them as read back, by their own session or by `reader`."""
     spark = reader or rows.sparkSession
-    path = fresh_path(_scope.get() or shared_folder(spark), "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _table_path(spark), spark)
 
 
 def materialize_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
@@ -59,3 +70,12 @@ def materialize_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[Da
     observation = Observation()
     stored = materialize(rows.observe(observation, F.expr(f"coalesce({measure}, 0) AS measure")))
     return stored, observation.get["measure"]
+
+
+def _table_path(spark: SparkSession) -> str:
+    return fresh_path(_scope.get() or shared_folder(spark), "table")
+
+
+def _store(rows: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from swapshelf.operators.frames import differing_rows
-from swapshelf.sources.dataset import Dataset, TableFiles, ddl_of, run_together
+from swapshelf.sources.dataset import Dataset, ddl_of, run_together
+from swapshelf.sources.manifest import TableFiles
 
 # RFC 4180 quoting, with outer spaces kept. A null is an empty field, and empty text is "".
 CSV_OPTIONS = {

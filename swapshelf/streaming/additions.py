@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.catalog.additions import write_additions
+from swapshelf.operators.frames import aggregate
 from swapshelf.schema import DEFAULT_CLOCK, FEEDS
 from swapshelf.sources.dataset import Dataset
 from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
@@ -22,13 +23,23 @@ def stream_add_books(
     feed = Feed(spark, source, "catalog_requests", target, pace)
     calls = feed.rows.where("op = 'add_book'").dropDuplicates(["request_id"])
     db = feed.run("additions", calls, partial(_add_batch, clock=clock))
-    ddl = f"{FEEDS['catalog_requests']}, reason string, book_id bigint"
-    outcomes = db.get("addition_outcomes", ddl)
-    ids = ["id_publishers", "id_authors", "id_categories", "id_languages"]
-    added = outcomes.where("reason IS NULL")
-    return added.select("book_id", "request_id", "name_book", "publish_year", *ids)
+    ddl = f"{FEEDS['catalog_requests']}, book_id bigint"
+    kinds = ("id_authors", "id_categories", "id_languages")
+    added = db.get("addition_outcomes", ddl).selectExpr(
+        "book_id AS id_books", "request_id", f"struct({', '.join(kinds)}) AS asked"
+    )
+    # Stored links may name an id before any title has it, so only those asked for are shown.
+    links = aggregate(
+        db["books_links"].join(added, "id_books"),
+        ["id_books"],
+        **{kind: f"min({kind}) FILTER (WHERE {kind} = asked.{kind})" for kind in kinds},
+    )
+    written = added.join(db.books.withColumnRenamed("id", "id_books"), "id_books")
+    return written.join(links, "id_books", "left").selectExpr(
+        "id_books AS book_id", "request_id", "name_book", "publish_year", "id_publishers", *kinds
+    )
 
 
 def _add_batch(dataset: Dataset, calls: DataFrame, clock: datetime) -> None:
-    dataset.claim("stream_add_books", "add_book calls")
-    write_additions(dataset, calls, clock)
+    dataset.claim("stream_add_books", "add_book requests")
+    write_additions(dataset, dataset.take("catalog_requests", calls), clock)

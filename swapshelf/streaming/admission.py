@@ -1,24 +1,33 @@
 """Accepting or rejecting desk requests against live balances.
 
 Balances and claims are kept as tables of the dataset rather than in one state cell per member, so
-a member may hold any number of copies and nothing ever expires.
+a member may hold any number of copies and nothing ever expires. A batch reads only the accounts,
+copies and claims that it names.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.ledger.accounts import admit_requests
 from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines
-from swapshelf.operators.frames import aggregate, look_up, only_for
-from swapshelf.sources.dataset import Dataset, supersede
+from swapshelf.operators.frames import aggregate, look_up
+from swapshelf.schema import LEDGER
+from swapshelf.sources.dataset import Dataset
 from swapshelf.sources.exchange import Exchange
+from swapshelf.sources.keyed import keyed, rows_for
+from swapshelf.sources.manifest import supersede
 from swapshelf.sources.scratch import materialize
-from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
+from swapshelf.streaming.runner import CATCH_UP, Feed, Pace, indexed
 
 _DECISION = (
     "seq bigint, op string, id_copy bigint, decision string, balance bigint, reserved bigint"
 )
 _DECISIONS = f"member bigint, {_DECISION}"
+_CLAIM = ["member", "id_copy"]
+_CLAIMS = "member bigint, id_copy bigint, reserved_at bigint, issued_at bigint"
 _ACCOUNTS = "id bigint, balance bigint, reserved bigint"
 
 
@@ -39,22 +48,35 @@ def stream_admission(
 
 
 def _record_decisions(dataset: Dataset, requests: DataFrame) -> None:
-    decisions = decide(dataset.tables, requests)
+    decisions = decide(dataset.tables, requests, index=partial(indexed, dataset, LEDGER.name))
     accounts = aggregate(
         decisions, ["member"], balance="max_by(balance, seq)", reserved="max_by(reserved, seq)"
     )
     deferred = requests.join(decisions.where("decision = 'deferred'"), "seq", "semi")
     dataset.write(
-        append={"admission_decisions": decisions, "deferred_requests": deferred},
-        update={"live_accounts": accounts.withColumnRenamed("member", "id")},
+        append={
+            "admission_decisions": decisions,
+            "admitted_claims": keyed(_claims(decisions), *_CLAIM),
+            "deferred_requests": deferred,
+        },
+        update={"live_accounts": keyed(accounts.withColumnRenamed("member", "id"), "id")},
     )
 
 
-def decide(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
-    """Decide distinct requests in `seq` order per member, after all that `db` has decided."""
-    on_hand = db.ledger.where("received_by IS NULL")
-    events = requests.join(
-        on_hand.selectExpr("id AS id_copy", "reserved_by", "true AS on_hand"), "id_copy", "left"
+def decide(
+    db: Exchange,
+    requests: DataFrame,
+    stretch_rows: int = STRETCH_ROWS,
+    index: Callable[[str, DataFrame, str], DataFrame] = lambda name, rows, key: rows,
+) -> DataFrame:
+    """Decide distinct requests in `seq` order per member, after all that `db` has decided.
+
+    `index` may swap rows that derive from the ledger for a stored, keyed copy of them.
+    """
+    on_hand = db.ledger.where("received_by IS NULL").selectExpr("id AS id_copy", "reserved_by")
+    on_hand = rows_for(index("copies_on_hand", on_hand, "id_copy"), requests.select("id_copy"))
+    events = look_up(
+        requests, on_hand.selectExpr("*", "true AS on_hand"), "id_copy", "left"
     ).selectExpr(
         "id_users AS member",
         "seq",
@@ -63,12 +85,14 @@ def decide(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
         """CASE WHEN reserved_by = id_users THEN 'held'
             WHEN on_hand AND reserved_by IS NULL THEN 'free' ELSE 'gone' END AS status""",
     )
-    past = db.get("admission_decisions", _DECISIONS)
+    claimed = requests.selectExpr("id_users AS member", "id_copy")
+    past = _merged(rows_for(db.get("admitted_claims", _CLAIMS), claimed))
     events = materialize(_after_claims(events, past, lower_seq_only=False))
 
-    stored = only_for(member_accounts(db), requests.select("id_users"))
-    stored = stored.selectExpr("id_users AS id", "balance", "reserved")
-    accounts = supersede(stored, db.get("live_accounts", _ACCOUNTS), ["id"])
+    members = requests.selectExpr("id_users AS id")
+    stored = member_accounts(db).selectExpr("id_users AS id", "balance", "reserved")
+    stored = rows_for(index("stored_accounts", stored, "id"), members)
+    accounts = supersede(stored, rows_for(db.get("live_accounts", _ACCOUNTS), members), ["id"])
     return _Admission(events, accounts.withColumnRenamed("id", "member"), stretch_rows).settle()
 
 
@@ -85,22 +109,27 @@ class _Admission(Timelines):
         """A stretch must know which copies the stretches before it claimed."""
         if assumed is None:
             return self._requests
-        return _after_claims(self._requests, assumed, lower_seq_only=True)
+        return _after_claims(self._requests, _claims(assumed), lower_seq_only=True)
+
 
+def _claims(decisions: DataFrame) -> DataFrame:
+    """When each member first reserved and took each copy."""
+    accepted = decisions.where("decision = 'accepted' AND op <> 'donate'")
+    moments = ("IF(op = 'reserve', seq, NULL) reserved_at", "IF(op = 'issue', seq, NULL) issued_at")
+    return _merged(accepted.selectExpr(*_CLAIM, *moments))
 
-def _after_claims(events: DataFrame, decisions: DataFrame, lower_seq_only: bool) -> DataFrame:
+
+def _merged(claims: DataFrame) -> DataFrame:
+    return aggregate(claims, _CLAIM, reserved_at="min(reserved_at)", issued_at="min(issued_at)")
+
+
+def _after_claims(events: DataFrame, claims: DataFrame, lower_seq_only: bool) -> DataFrame:
     """Update each event's `status` for the member's own accepted claims on its copy.
 
     A claim from an earlier batch stands whatever its seq, so a late request cannot undo it.
     """
     counts = "< seq" if lower_seq_only else "IS NOT NULL"
-    claims = aggregate(
-        decisions.where("decision = 'accepted' AND op <> 'donate'"),
-        ["member", "id_copy"],
-        reserved_at="min(seq) FILTER (WHERE op = 'reserve')",
-        issued_at="min(seq) FILTER (WHERE op = 'issue')",
-    )
     status = f"""CASE WHEN issued_at {counts} THEN 'gone'
         WHEN reserved_at {counts} THEN 'held' ELSE status END AS status"""
-    joined = look_up(events, claims, ["member", "id_copy"], "left")
+    joined = look_up(events, claims, _CLAIM, "left")
     return joined.selectExpr("member", "seq", "op", "id_copy", status)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.functions.dates import latest_first
-from swapshelf.operators.frames import largest_group, look_up, union_all
+from swapshelf.operators.frames import largest_group, union_all
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.dataset import Dataset
+from swapshelf.sources.keyed import KEY_HASH, keyed, rows_for
 from swapshelf.sources.scratch import materialize
-from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
+from swapshelf.streaming.runner import CATCH_UP, Feed, Pace, indexed
 
 _ALERTS = "id_users bigint, id_books bigint, seq bigint, requested_at timestamp_ntz"
 
@@ -18,18 +19,19 @@ def stream_wish_alerts(
     """Append one row to `wish_alerts` for each wish, when the first fitting donation arrives."""
     feed = Feed(spark, source, "stock_requests", target, pace)
     donations = feed.rows.where("op = 'donate' AND id_books IS NOT NULL")
-    return feed.run("wish_alerts", donations, _raise_alerts).get("wish_alerts", _ALERTS)
+    db = feed.run("wish_alerts", donations, _raise_alerts)
+    return db.get("wish_alerts", _ALERTS).drop(KEY_HASH)
 
 
 def _raise_alerts(dataset: Dataset, donations: DataFrame) -> None:
-    db = dataset.tables
-    waiting = (
-        db.wishes("wish_count", "created_at")
-        .where("wish_count > 0")
-        .transform(look_up, donations.select("id_books").distinct(), "id_books", "semi")
-        .join(db.get("wish_alerts", _ALERTS), ["id_users", "id_books"], "anti")
-    )
-    dataset.append("wish_alerts", first_donations(waiting, donations.distinct()))
+    """Only the wishes and alerts of the donated titles are read."""
+    db, titles, wish = dataset.tables, donations.select("id_books"), ["id_users", "id_books"]
+    wishes = db["users_wishlists"].where("wish_count > 0").select(*wish, "created_at")
+    wishes = indexed(dataset, "users_wishlists", "wishes_by_title", wishes, "id_books")
+    alerted = rows_for(db.get("wish_alerts", _ALERTS), titles)
+    waiting = rows_for(wishes, titles).distinct().join(alerted, wish, "anti")
+    alerts = materialize(first_donations(waiting, donations.distinct()))
+    dataset.append("wish_alerts", keyed(alerts, "id_books"))
 
 
 def first_donations(wishes: DataFrame, donations: DataFrame) -> DataFrame:

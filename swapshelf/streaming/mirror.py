@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapshelf.ledger.changes import UPDATED_COLUMNS, donated_copies, last_writes, with_stored_copy
-from swapshelf.operators.frames import look_up
+from swapshelf.ledger.changes import UPDATED_COLUMNS, donated_copies, last_writes
+from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.operators.running import with_new_ids
 from swapshelf.schema import LEDGER
 from swapshelf.sources.dataset import Dataset
-from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
+from swapshelf.sources.keyed import keyed, rows_for
+from swapshelf.sources.scratch import materialize, materialize_measured
+from swapshelf.streaming.runner import CATCH_UP, Feed, Pace, indexed
 
 MIRROR = "ledger_mirror"
 
+_LAST_ID = f"last id of {MIRROR}"
+_LATEST = "id_copy bigint, op string, id_users bigint, seq bigint, requested_at timestamp_ntz"
+
 
 def stream_ledger_upsert(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
@@ -27,24 +32,40 @@ def stream_ledger_upsert(
 
 
 def _merge_requests(dataset: Dataset, requests: DataFrame) -> None:
-    if MIRROR not in dataset.tables:
-        dataset.attach(MIRROR, dataset.files(LEDGER.name))
     db = dataset.tables
-    last_id = db.with_tables(books_on_stock=db[MIRROR]).highest_id(LEDGER.name)
-    donations = with_new_ids(requests.where("op = 'donate'"), "seq", last_id)
+    if MIRROR not in db:
+        dataset.attach(MIRROR, dataset.files(LEDGER.name))
+        (dataset.progress[_LAST_ID],) = db.spark.range(1).select(db.highest_id(LEDGER.name)).first()
+    last_id = F.lit(dataset.progress[_LAST_ID])
+    numbered = with_new_ids(requests.where("op = 'donate'"), "seq", last_id)
+    donations, donated = materialize_measured(numbered)
+    dataset.progress[_LAST_ID] += donated
+
     updates = requests.where(requests["op"].isin(*UPDATED_COLUMNS))
-    updates = look_up(updates, db.ids(LEDGER.name, "id_copy"), "id_copy", "semi")
-    dataset.write(
-        append={
-            MIRROR: donated_copies(donations, F.col("requested_at")),
-            "mirrored_updates": updates,
-            "ignored_requests": requests.where("op <> 'donate'").join(updates, "seq", "anti"),
-        }
-    )
+    ledger = db.ledger.withColumnRenamed("id", "id_copy")
+    ledger = indexed(dataset, LEDGER.name, "stored_copies", ledger, "id_copy")
+    stored = materialize(rows_for(ledger, updates.select("id_copy")))
+    updates = look_up(updates, stored, "id_copy", "semi")
+    ignored = requests.where("op <> 'donate'").join(updates, "seq", "anti")
+    new_copies = donated_copies(donations, F.col("requested_at"))
+    dataset.write(append={MIRROR: new_copies, "ignored_requests": ignored})
 
-    # Touched copies are rebuilt from all their updates, so the highest seq wins in any batch order.
-    touched = requests.select("id_copy").distinct()
-    history = look_up(dataset.tables["mirrored_updates"], touched, "id_copy", "semi")
-    copies = last_writes(with_stored_copy(db, history), "seq", latest="max(requested_at)")
+    latest = _latest_updates(dataset, updates)
+    copies = last_writes(latest.join(stored, "id_copy"), "seq", latest="max(requested_at)")
     stamped = copies.withColumn("updated_at", F.greatest("updated_at", "latest"))
     dataset.upsert(MIRROR, stamped.select(LEDGER.columns), LEDGER.key)
+
+
+def _latest_updates(dataset: Dataset, updates: DataFrame) -> DataFrame:
+    """Keep one row per touched copy and operation, so the highest seq wins in any batch order."""
+    earlier = rows_for(dataset.tables.get("mirrored_updates", _LATEST), updates.select("id_copy"))
+    latest = aggregate(
+        updates.select(earlier.columns).union(earlier),
+        ["id_copy", "op"],
+        id_users="max_by(id_users, seq)",
+        seq="max(seq)",
+        requested_at="max(requested_at)",
+    )
+    latest = materialize(latest)
+    dataset.upsert("mirrored_updates", keyed(latest, "id_copy"), ["id_copy", "op"])
+    return latest

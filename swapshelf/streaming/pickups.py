@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import latest_first, seconds_between, stamp
-from swapshelf.operators.frames import look_up
 from swapshelf.operators.running import Running, with_running
 from swapshelf.schema import DEFAULT_CLOCK
 from swapshelf.sources.dataset import Dataset
+from swapshelf.sources.keyed import keyed, rows_for
+from swapshelf.sources.scratch import materialize
 from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
 HOLDING_TIME = "INTERVAL '7' DAY"
@@ -54,8 +55,11 @@ def _match_pickups(dataset: Dataset, arrived: DataFrame) -> None:
     Walking back in time and remembering the nearest issue avoids pairing every reservation with
     every issue.
     """
-    dataset.append("claims", arrived)
-    claims = look_up(dataset.tables["claims"], arrived.select(_CLAIM).distinct(), _CLAIM, "semi")
+    claims = arrived
+    if "claims" in dataset.tables:
+        earlier = rows_for(dataset.tables["claims"], arrived.select(_CLAIM))
+        claims = materialize(arrived.unionByName(earlier))
+    dataset.append("claims", keyed(arrived, *_CLAIM))
     matched = with_running(
         claims,
         _CLAIM,

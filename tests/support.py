@@ -1,6 +1,9 @@
 """Building small exports and comparing results."""
 
-from collections.abc import Iterable
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -91,6 +94,23 @@ def plan_of(result: DataFrame) -> str:
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def rows_moved(spark) -> Iterator[Counter]:
+    """Count the rows that a block's jobs have `read` from files and `written` to them."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        metrics = core.statusStore().lastStageAttempt(stage)
+        moved.update(read=metrics.inputRecords(), written=metrics.outputRecords())
+
+
 def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Equal in order, with floating-point values allowed to differ in their last digits."""
     for got, wanted in zip(actual, expected):

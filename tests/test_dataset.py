@@ -7,8 +7,10 @@ from urllib.parse import urlparse
 import pytest
 
 from swapshelf import Dataset, open_exchange
+from swapshelf.operators.chains import chain_starts
+from swapshelf.sources.keyed import ROWS_PER_PAGE, keyed, rows_for
 from swapshelf.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.support import frame, rows_of, write_export
+from tests.support import frame, rows_moved, rows_of, write_export
 
 
 @pytest.fixture
@@ -71,11 +73,34 @@ def test_upserts_accumulate_through_patches_and_compaction(spark, source, target
         with dataset.transaction():
             dataset.upsert("values", rows, ["id"])
         expected |= dict.fromkeys(ids, number)
-        patched.append(dataset.files("values").patch is not None)
+        patched.append(bool(dataset.files("values").patches))
     assert patched == [False, True, True, True, False, True]
     assert rows_of(open_exchange(spark, target)["values"]) == sorted(expected.items())
 
 
+def test_small_changes_and_look_ups_do_not_touch_the_whole_table(spark, source, target):
+    dataset = Dataset(spark, source, target)
+
+    def upsert(count: int, value: int) -> None:
+        dataset.upsert("t", keyed(spark.range(count).selectExpr("id", f"{value} v"), "id"), ["id"])
+
+    upsert(400_000, 0)
+    upsert(50_000, 1)
+    with rows_moved(spark) as moved:
+        upsert(2, 2)
+        wanted = frame(spark, "id bigint", [(1,), (7,), (7,), (99_999,), (None,), (-1,)])
+        assert rows_of(rows_for(dataset.tables["t"], wanted)) == [(1, 2), (7, 1), (99_999, 0)]
+    assert moved["written"] == 2 and moved["read"] < 20 * ROWS_PER_PAGE
+    assert rows_for(dataset.tables["t"], spark.range(5_000)).count() == 5_000
+
+
+def test_an_iterative_operator_leaves_only_its_result(spark):
+    with scratch_scope(spark):
+        result = chain_starts(spark.range(1, 4).selectExpr("id", "id - 1 AS previous"))
+        table = Path(urlparse(result.inputFiles()[0]).path).parent
+        assert list(table.parent.iterdir()) == [table]
+
+
 def test_many_appends_are_merged_into_few_folders(spark, source, target, monkeypatch):
     monkeypatch.setattr("swapshelf.sources.dataset.MAX_FOLDERS", 4)
     dataset = Dataset(spark, source, target)
