@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from swapshelf.registry import all_jobs
@@ -14,13 +14,13 @@ from swapshelf.streaming import Pace
 _READERS = {str: str, str | None: str, int: int, int | None: int, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("swapshelf", description="Run a job of the book exchange.")
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("swapshelf", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("source", help="folder of an export or a dataset")
+        command.add_argument("source", help="folder of the tables")
         command.add_argument("--output", help="new folder for the result, instead of printing it")
         _add_options(command, job)
         command.set_defaults(job=job)
@@ -41,8 +41,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    options = vars(build_parser(jobs or all_jobs()).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))

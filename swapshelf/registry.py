@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -34,7 +35,11 @@ _JOB_MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    modules = [import_module(f"swapshelf.{name}") for name in _JOB_MODULES]
+    """The jobs of the exchange."""
+    return jobs_in(*(import_module(f"swapshelf.{name}") for name in _JOB_MODULES))
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
         for module in modules
