@@ -50,7 +50,9 @@ class _Model:
         self._entries = np.zeros(_ORDER_2_SLOTS + vocabulary, np.int32)
         self._contexts = np.array([[_ORDER_2_SLOTS], [0]]).repeat(lanes, axis=1)
         # Per situation, how often no guess, only order 1, only order 2, or both were right.
+        # Until a situation has come up, each guess is believed as far as it is trusted.
         self._outcomes = np.zeros((_SITUATIONS, 4), np.int64)
+        self._outcomes.T[1:3] = np.divmod(np.arange(_SITUATIONS) // 2, _MAX_TRUST + 1)
         self._step = 0
 
     def predict(self) -> np.ndarray:
