@@ -114,7 +114,8 @@ def find_contamination(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, unchanged."""
     work = Workspace(documents, "text")
-    return work.result(find_contamination(work.rows, benchmark, **options).where("NOT contaminated"))
+    found = find_contamination(work.rows, benchmark, **options)
+    return work.result(found.where("NOT contaminated"))
 
 
 def cut_benchmark_spans(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The identifiers in one text: those that their format proves, and candidates with their contexts."""
+"""The identifiers in one text: those that their format proves, and candidates in context."""
 
 import math
 import re
@@ -94,7 +94,8 @@ def _looks_random(value: str) -> bool:
 def _mention(kind: str | None, proven: bool, match: re.Match) -> Mention:
     """A pattern is the identifier's rough shape, with one or two of the words around it."""
     (start, end), value = match.span(), match[0]
-    shape = "<address>" if "@" in value else "<code>" if any(map(str.isalpha, value)) else "<number>"
+    has_letters = any(map(str.isalpha, value))
+    shape = "<address>" if "@" in value else "<code>" if has_letters else "<number>"
     near_left, far_left = _nearest(match.string[max(start - _CONTEXT_CHARS, 0) : start][::-1])
     near_right, far_right = _nearest(match.string[end : end + _CONTEXT_CHARS])
     contexts = {(near_left, ""), (far_left, ""), (near_left, near_right), ("", far_right)}

@@ -1,4 +1,4 @@
-"""Scoring documents by masked pseudo-likelihood (Salazar et al., 2020), under a model of the corpus.
+"""Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
 Each word is masked in turn and predicted from its neighbours on both sides:
 
@@ -30,7 +30,7 @@ from swapshelf.sources.scratch import materialize, materialize_measured
 
 SHARED_CLASSES = 256
 
-# A word is frequent if it has at least this fraction of all words, inverted. That bounds the
+# A word is frequent if at least one in this many words of the corpus is that word. That bounds the
 # broadcast to as many words, and leaves no hot key among the others.
 MAX_FREQUENT_WORDS = 2**21
 
@@ -83,7 +83,7 @@ def train_masked_model(
     The texts are tiled with windows of `radius` words around a masked one, so each word serves
     once, as a target or as a neighbour. The documents are split by hash into `averagings` parts.
     For each part, every task trains a copy of the network with AdaGrad, and Spark averages their
-    updates by the words behind them. The same files and settings give the same model.
+    updates by the batches behind them. The same files and settings give the same model.
     """
     spark = documents.sparkSession
     texts = Workspace(documents, "text").rows.select("text")
@@ -105,23 +105,26 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Replace `text` with `n_tokens`, `log_likelihood` and `perplexity`.
 
     Tokens are the words of the whole text, ignoring case and punctuation. `log_likelihood` sums
-    their conditional natural log-probabilities, and `perplexity` is exp(-log_likelihood / n_tokens).
+    their conditional natural log-probabilities; `perplexity` is exp(-log_likelihood / n_tokens).
 
     Every row gives one row, and equal texts score alike. A null or wordless text has no tokens,
     log-likelihood 0 and a null perplexity.
     """
     work = Workspace(documents, "text")
     score = partial(_score, share(documents.sparkSession, (model.lexicon, model.network)))
-    scored = with_computed(work.rows, score, "n_tokens long, known double, rare array<long>", "text")
+    partial_scores = "n_tokens long, known double, rare array<long>"
+    scored = with_computed(work.rows, score, partial_scores, "text")
     scored = materialize(
         scored.withColumns({"text": F.lit(""), "row": F.monotonically_increasing_id()})
     )
     rare = scored.selectExpr("row", "explode(rare) AS word").join(model.word_counts, "word", "left")
     log_count = f"CAST(ln(coalesce(count, {UNSEEN_COUNT})) AS decimal(8, 6))"
     rest = aggregate(rare, ["row"], rest=f"double(sum({log_count}))")
-    complete = scored.drop("rare").join(rest, "row", "left")
-    complete = complete.withColumn("log_likelihood", F.expr("known + coalesce(rest, 0)"))
-    complete = complete.withColumn("perplexity", F.expr("exp(-try_divide(log_likelihood, n_tokens))"))
+    complete = scored.join(rest, "row", "left").selectExpr(
+        "*",
+        "known + coalesce(rest, 0) AS log_likelihood",
+        "exp(-try_divide(log_likelihood, n_tokens)) AS perplexity",
+    )
     return work.result(complete, "n_tokens", "log_likelihood", "perplexity").drop("text")
 
 

@@ -38,7 +38,8 @@ def plan_mix(
     rates = repetition_rates(_with_weight(sources, weights), budget, max_rate)
 
     group = F.struct("source").alias("group")
-    joined = join_by_size(sized.select("*", group), rates.select("*", group).drop("source"), "group")
+    rates = rates.select(group, "source_size", "target", "rate")
+    joined = join_by_size(sized.select("*", group), rates, "group")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2.0**53
     copies = F.floor("rate") + (draw < F.col("rate") % 1).cast("long")
     planned = joined.withColumn("copies", copies)

@@ -56,7 +56,7 @@ def find_personal_data(
     identifiers of any kind, as rows of `kind` and `value`. An identifier that is discovered in one
     place is reported wherever it stands; if two kinds tie for it, the later name wins.
 
-    Every row gives one row, and a null or empty text has no spans. Copies of a text add no evidence.
+    Every row gives one row, and a null or empty text has no spans. Copies add no evidence.
     Without `keep_text`, texts are not returned, and only hashes of identifiers are ever stored.
     """
     work = Workspace(documents, "text")
@@ -81,7 +81,7 @@ def find_personal_data(
 
 
 def redact_personal_data(documents: DataFrame, **options) -> DataFrame:
-    """All rows, with each span of `find_personal_data` in `text` replaced by its kind: `[EMAIL]`."""
+    """All rows, with each span of `find_personal_data` replaced by its kind, as in `[EMAIL]`."""
     work = Workspace(documents, "text")
 
     def redact(texts: list[str], spans: list[list[dict]]) -> list:
@@ -95,7 +95,7 @@ def redact_personal_data(documents: DataFrame, **options) -> DataFrame:
 def trusted_patterns(
     documents: DataFrame, seeds: DataFrame | None = None, caution: Caution = Caution()
 ) -> DataFrame:
-    """What `find_personal_data` relies on: each `pattern`, its `kind`, `support` and `confidence`."""
+    """Each `pattern` that `find_personal_data` trusts, with `kind`, `support` and `confidence`."""
     scanned = _scan(Workspace(documents, "text").rows.select("text"), keep_text=False)
     return _bootstrap(scanned.selectExpr("inline(mentions)"), seeds, caution)[1]
 
@@ -116,7 +116,8 @@ def _bootstrap(
     """The instances whose kind is known in the end, and the patterns that they make trusted."""
     fills = found.selectExpr("explode(patterns) AS pattern", "instance").distinct()
     degrees = aggregate(fills, ["pattern"], fillers="count(*)")
-    edges = materialize(look_up(fills, degrees.where(f"fillers >= {caution.min_support}"), "pattern"))
+    frequent = degrees.where(f"fillers >= {caution.min_support}")
+    edges = materialize(look_up(fills, frequent, "pattern"))
 
     claims = found.where("kind IS NOT NULL").selectExpr("instance", "kind", "proven AS confirmed")
     if seeds is not None:
@@ -140,7 +141,8 @@ def _settle(claims: DataFrame) -> tuple[DataFrame, int]:
     """
     best = "max_by(struct(kind, confidence, generation), struct(-generation, confidence, kind))"
     settled = aggregate(claims, ["instance"], best=best, confirmed="bool_or(confirmed)")
-    return materialize_measured(settled.select("instance", "best.*", "confirmed"), "count_if(confirmed)")
+    known = settled.select("instance", "best.*", "confirmed")
+    return materialize_measured(known, "count_if(confirmed)")
 
 
 def _trusted(edges: DataFrame, known: DataFrame, caution: Caution) -> DataFrame:

@@ -45,7 +45,7 @@ COUNTS = tuple(
 BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 SYMBOL = "[#*$%&|<>]"
 
-# Gives a rank error of about 0.15%. Groups of up to this many documents are exact.
+# Groups of up to this many documents are exact. Beyond, ranks are off by a random 0.15% or less.
 SKETCH_SIZE = 2048
 
 

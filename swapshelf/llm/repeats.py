@@ -80,9 +80,9 @@ def find_repeats(documents: DataFrame, units: Units = Units(), rank: str = "doc_
     - `spans`: where they stand in the original text, in code points; a whole line goes with its
       punctuation and its line break; `clean_text`: the text without the spans.
 
-    Every row gives one row. A null text has no words and stays null. The integer column `rank` sorts
-    null last, and a hash of the text breaks ties. Rows with equal rank and text are one document,
-    and get the same result.
+    Every row gives one row. A null text has no words and stays null. The integer column `rank`
+    sorts null last, and a hash of the text breaks ties. Rows with equal rank and text are one
+    document, and get the same result.
     """
     if not 0 < units.stretch_words <= units.passage_words:
         raise ValueError("a stretch needs between one word and the words of a passage")
@@ -114,7 +114,8 @@ def _digest_units(alphabet: Callable[[], np.ndarray], units: Units, texts: list[
     words = Words(texts, alphabet())
     starts, stops, first = units.cut(words)
     hashes = memoryview(words.hashes)
-    digests = b"".join(xxh3_128_digest(hashes[a:b]) for a, b in zip(starts.tolist(), stops.tolist()))
+    runs = map(slice, starts.tolist(), stops.tolist())
+    digests = b"".join(xxh3_128_digest(hashes[run]) for run in runs)
     halves = np.frombuffer(digests, "<i8").reshape(-1, 2).T
     return [pa.ListArray.from_arrays(first, pa.StructArray.from_arrays(halves, ["high", "low"]))]
 

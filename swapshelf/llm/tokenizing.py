@@ -56,7 +56,7 @@ class TextEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def _words(self, words: pa.Array) -> pa.Array:
-        """The letters of a plain word are one piece. Everything else takes the tokenizer's steps."""
+        """The letters of a plain word are one piece. The rest takes the tokenizer's steps."""
         stems = pc.ascii_rtrim(words, _CLOSERS)
         plain = pc.match_substring_regex(stems, f"^[{_LETTERS}]+$")
         letters = re.sub(f"[^{_LETTERS}]", "", "".join(map(chr, range(0x500))))

@@ -132,7 +132,7 @@ def judge_urls(
     """Add `host`, `path`, `rule`, `verdict`, `canonical_url` and `glob` to rows with a `url`.
 
     The host runs from the first `://` to the next `/`, `?` or `#`, with A-Z lower-cased. The path
-    follows it up to `?` or `#`. The longest site `rule` that fits them decides, the earlier one on a
+    follows it up to `?` or `#`. The longest site `rule` that fits them decides, the earlier on a
     tie. Without one, the first `glob` that matches the canonical URL decides, and else `default`.
 
     The canonical URL is host and path in lower case, without user, port, closing dots of the host,
