@@ -2,11 +2,10 @@
 
 Follows Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges
 never grows, and the passes grow with the logarithm of a component's size rather than with its
-diameter. Before each shuffle, every task also contracts the edges it holds, like a combiner.
+diameter. Before each pass, tasks also contract the edges in full blocks, like a combiner.
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,26 +13,39 @@ from pyspark.sql import DataFrame
 
 from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.operators.tasks import portable
-from swapshelf.sources.scratch import materialize
+from swapshelf.sources.scratch import leaves_only_its_result, materialize, materialize_measured
 
-# Arrow batches that a task contracts at a time, which bounds its memory.
-BATCHES_PER_BLOCK = 100
+# Links that a task contracts at a time, which bounds its memory.
+LINKS_PER_BLOCK = 1_000_000
 
 
+@leaves_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map edges (`a`, `b`) to `node`, its `component` (the lowest node in it) and its `size`.
 
     Nodes that have no edge to another node give no row.
     """
-    links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    links = materialize(_contract(links))
-    while not _only_stars(links):
-        links = materialize(_contract(_small_star(_large_star(links))))
+    links = component_stars(edges)
     sizes = aggregate(links, ["parent"], size="count(*) + 1")
     leaves = look_up(links, sizes, "parent").selectExpr("node", "parent AS component", "size")
     return leaves.unionByName(sizes.selectExpr("parent AS node", "parent AS component", "size"))
 
 
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Link each `node` to the lowest one that it can reach, as `parent`. That one gives no row."""
+    links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    links = _contract(links)
+    while not _only_stars(links):
+        links = _contract(_small_star(_large_star(links)))
+    return links
+
+
+def with_component(rows: DataFrame, node: str, stars: DataFrame) -> DataFrame:
+    """Add the `component` of the SQL expression `node`, which need not be in any of `stars`."""
+    joined = look_up(rows.selectExpr("*", f"{node} AS node"), stars, "node", "left")
+    return joined.selectExpr(*rows.columns, "coalesce(parent, node) AS component")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's lowest neighbour."""
     lowest = aggregate(links, ["node"], lowest="min(parent)").withColumnRenamed("node", "parent")
@@ -55,14 +67,20 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    return links.mapInArrow(_contract_blocks, "node bigint, parent bigint")
+    """The more links meet in a block the more it contracts, so small partitions are merged."""
+    stored, count = materialize_measured(links)
+    blocks = stored.coalesce(count // LINKS_PER_BLOCK + 1)
+    return materialize(blocks.mapInArrow(_contract_blocks, "node bigint, parent bigint"))
 
 
 def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while block := list(islice(batches, BATCHES_PER_BLOCK)):
-        table = pa.Table.from_batches(block)
-        leaves, centres = spanning_stars(*(part.to_numpy() for part in table.columns))
-        yield pa.record_batch({"node": leaves, "parent": centres})
+    for first in batches:
+        block, size = [first], len(first)
+        while size < LINKS_PER_BLOCK and (batch := next(batches, None)):
+            block.append(batch)
+            size += len(batch)
+        ends = (column.to_numpy() for column in pa.Table.from_batches(block).columns)
+        yield pa.record_batch(list(spanning_stars(*ends)), names=["node", "parent"])
 
 
 @portable
