@@ -19,13 +19,13 @@ from xxhash import xxh64_intdigest
 
 from swapshelf.llm.batches import slices, with_computed
 from swapshelf.llm.frames import Workspace, document_key
-from swapshelf.operators.components import connected_components, spanning_stars
+from swapshelf.operators.components import component_stars, spanning_stars
 from swapshelf.operators.frames import aggregate, look_up, top_per_group, union_all
 from swapshelf.sources.scratch import materialize, materialize_measured
 
 HASH_SEED = 42
 
-# Bucket members whose links a task holds at a time.
+# Bucket members that a task compares at a time.
 MEMBERS_PER_SLICE = 2**14
 
 
@@ -43,10 +43,10 @@ def near_duplicate_groups(
     nothing. A component with only null ids has a null name. Other columns are ignored.
     `bucket_limit` only lays out the search, and never changes its result.
     """
-    prints = _fingerprinted(Workspace(documents, "doc_id", "text").rows, shingle)
-    members, groups = _components(prints, radius, bucket_limit)
-    named = look_up(members.select("fingerprint", "component"), groups, "component")
-    return look_up(prints, named, "fingerprint").select(
+    rows = Workspace(documents, "doc_id", "text").rows
+    placed = _with_component(rows, shingle, radius, bucket_limit)
+    groups = aggregate(placed, ["component"], component_id="min(doc_id)", component_size="count(*)")
+    return look_up(placed, groups, "component").select(
         "doc_id", "fingerprint", "component_id", "component_size"
     )
 
@@ -60,7 +60,8 @@ def drop_near_duplicates(
     the other columns.
     """
     work = Workspace(documents, "doc_id", "text")
-    _, groups = _components(_fingerprinted(work.rows, shingle), radius, bucket_limit)
+    placed = _with_component(work.rows, shingle, radius, bucket_limit)
+    groups = aggregate(placed, ["component"], keeper="min(key)")
     keyed = work.rows.withColumn("keeper", document_key())
     keepers = keyed.join(groups.select("keeper"), "keeper", "semi")
     order = ["doc_id", *(F.col(name).cast("string") for name in work.unused)]
@@ -106,8 +107,8 @@ def close_links(fingerprints: DataFrame, radius: int = 3, bucket_limit: int = 40
         if crowds:
             entries = materialize(members.where("crowded").select("fingerprint", "mask"))
             masks = entries.agg(F.collect_set("mask")).first()[0]
-    link = partial(_link_members, radius)
-    return union_all(buckets).select("members").mapInArrow(link, "a long, b long")
+    lists = materialize(union_all(buckets).select("members"))
+    return lists.mapInArrow(partial(_link_members, radius), "a long, b long")
 
 
 def _cover(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
@@ -129,38 +130,35 @@ def _link_members(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         sizes = batch["members"].value_lengths().to_numpy()
         for part in slices(sizes, MEMBERS_PER_SLICE):
             members = batch["members"][part].flatten().to_numpy()
-            bucket_ends = np.repeat(np.cumsum(sizes[part]), sizes[part])
-            left, links = np.arange(len(members)), []
-            for gap in range(1, sizes[part].max()):
-                left = left[left + gap < bucket_ends[left]]
-                pairs = np.stack([members[left], members[left + gap]])
-                close = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= radius
-                links.append(pairs[:, close])
-            yield pa.record_batch(list(spanning_stars(*np.hstack(links))), names=["a", "b"])
+            roots = members[_roots(members.view(np.uint64), sizes[part], radius)]
+            links = spanning_stars(members, roots)
+            yield pa.record_batch(list(links), names=["a", "b"])
 
 
-def _fingerprinted(rows: DataFrame, shingle: int) -> DataFrame:
+def _roots(members: np.ndarray, sizes: np.ndarray, radius: int) -> np.ndarray:
+    """For buckets laid end to end, the first member that each one reaches within its bucket."""
+    bucket_ends = np.repeat(np.cumsum(sizes), sizes)
+    left = roots = np.arange(len(members))
+    for gap in range(1, sizes.max()):
+        left = left[left + gap < bucket_ends[left]]
+        close = left[np.bitwise_count(members[left] ^ members[left + gap]) <= radius]
+        if (news := close[roots[close] != roots[close + gap]]).size:
+            merged, into = spanning_stars(roots[news], roots[news + gap])
+            renamed = np.arange(len(members))
+            renamed[merged] = into
+            roots = renamed[roots]
+    return roots
+
+
+def _with_component(rows: DataFrame, shingle: int, radius: int, bucket_limit: int) -> DataFrame:
+    """Each row's `doc_id`, `key` and `fingerprint`, and the lowest linked one as `component`."""
+
     def compute(texts: list[str]) -> list:
         return [[fingerprint(text, shingle) for text in texts]]
 
     prints = with_computed(rows, compute, "fingerprint long", "text")
-    return materialize(prints.select("doc_id", "fingerprint", document_key().alias("key")))
-
-
-def _components(prints: DataFrame, radius: int, bucket_limit: int) -> tuple[DataFrame, DataFrame]:
-    """The `component` of each distinct fingerprint, and one row that describes each component."""
-    distinct = materialize(
-        aggregate(prints, ["fingerprint"], lowest="min(doc_id)", copies="count(*)", key="min(key)")
-    )
-    linked = connected_components(close_links(distinct, radius, bucket_limit))
-    members = distinct.join(
-        linked.selectExpr("node AS fingerprint", "component"), "fingerprint", "left"
-    ).withColumn("component", F.coalesce("component", "fingerprint"))
-    groups = aggregate(
-        members,
-        ["component"],
-        component_id="min(lowest)",
-        component_size="sum(copies)",
-        keeper="min(key)",
-    )
-    return members, groups
+    prints = materialize(prints.select("doc_id", "fingerprint", document_key().alias("key")))
+    distinct = materialize(prints.select("fingerprint").distinct())
+    stars = component_stars(close_links(distinct, radius, bucket_limit))
+    placed = prints.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return materialize(placed.selectExpr(*prints.columns, "nvl(parent, fingerprint) AS component"))
