@@ -2,39 +2,50 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
+from swapshelf.operators.components import component_stars, with_component
 from swapshelf.operators.frames import aggregate, look_up, union_all
 from swapshelf.operators.running import Running, with_running
 from swapshelf.operators.tasks import map_rows, portable
-from swapshelf.sources.scratch import materialize, materialize_measured
+from swapshelf.sources.scratch import leaves_only_its_result, materialize, materialize_measured
 
-# Once no more requests than this are undecided, one task serves them in order.
-TAIL_ROWS = 100_000
+# Requests of one connected component that a task serves in one pass.
+BLOCK_ROWS = 500_000
 
 _COLUMNS = ["a", "b", "turn", "quota_a", "quota_b"]
 
 
-def grant_in_order(requests: DataFrame, tail_rows: int = TAIL_ROWS) -> DataFrame:
+@leaves_only_its_result
+def grant_in_order(requests: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The (`a`, `b`) that get served if requests are taken one at a time by their unique `turn`.
 
     Each request carries `quota_a` and `quota_b`, the units that its `a` and its `b` have in all.
 
     A request is certain to be served if, on both sides, fewer undecided requests come before it
-    than the quota allows. Each pass grants all those at once and drops the requests whose quota
-    they used up, which decides a large share of what is left.
+    than the quota allows. Each pass first grants all those, and drops the requests whose quota they
+    used up. The rest fall apart into connected components that cannot affect each other. The pass
+    then serves the earliest `block_rows` of every component side by side.
     """
-    granted = []
-    undecided = materialize(requests.where("quota_a > 0 AND quota_b > 0").select(_COLUMNS))
-    while True:
+    undecided, remaining = materialize_measured(_with_quota(requests))
+    granted = [undecided.select("a", "b").limit(0)]
+    while remaining:
         marked = _mark_certain(undecided)
         granted.append(marked.where("certain").select("a", "b"))
-        undecided, remaining = materialize_measured(_still_possible(marked))
-        if remaining <= tail_rows:
-            break
-    in_order = undecided.repartition(1).sortWithinPartitions("turn").drop("turn")
-    return union_all([*granted, materialize(map_rows(in_order, _serve, "a bigint, b bigint"))])
+        undecided, remaining = _still_possible(marked.where("NOT certain"), granted[-1])
+        if remaining:
+            queued = _queue_by_component(undecided)
+            granted.append(_serve_blocks(queued.where(f"place <= {block_rows}")))
+            later = queued.where(f"place > {block_rows}")
+            undecided, remaining = _still_possible(later, granted[-1])
+    return union_all(granted)
+
+
+def _with_quota(requests: DataFrame) -> DataFrame:
+    return requests.where("quota_a > 0 AND quota_b > 0").select(_COLUMNS)
 
 
 def _mark_certain(requests: DataFrame) -> DataFrame:
@@ -47,20 +58,33 @@ def _mark_certain(requests: DataFrame) -> DataFrame:
     return marked
 
 
-def _still_possible(marked: DataFrame) -> DataFrame:
-    waiting = marked.where("NOT certain")
+def _still_possible(waiting: DataFrame, granted: DataFrame) -> tuple[DataFrame, int]:
     for side in "ab":
-        used = aggregate(marked.where("certain"), [side], **{f"used_{side}": "count(*)"})
+        used = aggregate(granted, [side], **{f"used_{side}": "count(*)"})
         waiting = look_up(waiting, used, side, "left")
     quotas = (f"quota_{side} - coalesce(used_{side}, 0) AS quota_{side}" for side in "ab")
-    return waiting.selectExpr("a", "b", "turn", *quotas).where("quota_a > 0 AND quota_b > 0")
+    return materialize_measured(_with_quota(waiting.selectExpr("a", "b", "turn", *quotas)))
+
+
+def _queue_by_component(requests: DataFrame) -> DataFrame:
+    """Hashes that collide only join two components, which changes no outcome."""
+    stars = component_stars(requests.selectExpr("xxhash64(0, a) AS a", "xxhash64(1, b) AS b"))
+    placed = materialize(with_component(requests, "xxhash64(0, a)", stars))
+    return materialize(with_running(placed, ["component"], ["turn"], place=Running("sum", "1")))
+
+
+def _serve_blocks(queued: DataFrame) -> DataFrame:
+    in_order = queued.repartition("component").sortWithinPartitions("component", "place")
+    columns = in_order.select("component", "a", "b", "quota_a", "quota_b")
+    return materialize(map_rows(columns, _serve, "a bigint, b bigint"))
 
 
 @portable
 def _serve(requests: Iterator[tuple]) -> Iterator[tuple]:
-    used_a, used_b = Counter(), Counter()
-    for a, b, quota_a, quota_b in requests:
-        if used_a[a] < quota_a and used_b[b] < quota_b:
-            used_a[a] += 1
-            used_b[b] += 1
-            yield a, b
+    for _, block in groupby(requests, itemgetter(0)):
+        used_a, used_b = Counter(), Counter()
+        for _, a, b, quota_a, quota_b in block:
+            if used_a[a] < quota_a and used_b[b] < quota_b:
+                used_a[a] += 1
+                used_b[b] += 1
+                yield a, b

@@ -4,10 +4,12 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise, product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from swapshelf.operators import matching
 from swapshelf.operators.chains import chain_starts
 from swapshelf.operators.components import connected_components
 from swapshelf.operators.cooccurrence import frequent_pairs
@@ -79,7 +81,8 @@ def test_differing_rows_counts_repeats(spark):
     assert rows_of(differing_rows(once, twice)) == [(None,)]
 
 
-def test_components_of_a_long_path_a_hub_and_odd_edges(spread):
+def test_components_of_a_long_path_a_hub_and_odd_edges(spread, monkeypatch):
+    monkeypatch.setattr("swapshelf.operators.components.LINKS_PER_BLOCK", 100)
     path = random.Random(1).sample(range(3_000), 3_000)
     edges = [*pairwise(path), *((2**40, leaf) for leaf in range(5_000, 6_000))]
     edges += [(-1, -2), (-2, -1), (9_000, 9_000)]
@@ -155,8 +158,8 @@ def test_close_texts_misses_no_pair(spark, crowded_bucket):
     assert sorted(found) == [entry for entry in distances if entry[2] <= 2]
 
 
-@pytest.mark.parametrize("tail_rows", [0, 1_000])
-def test_grants_equal_serving_one_by_one(spark, tail_rows):
+@pytest.mark.parametrize("block_rows", [4, 1_000])
+def test_grants_equal_serving_one_by_one(spark, block_rows):
     dice = random.Random(6)
     quotas = defaultdict(lambda: dice.randrange(4))
     pairs = dice.sample(list(product(range(15), range(100, 115))), 120)
@@ -167,4 +170,14 @@ def test_grants_equal_serving_one_by_one(spark, tail_rows):
             quotas[a], quotas[b] = quotas[a] - 1, quotas[b] - 1
             expected.append((a, b))
     rows = frame(spark, "a bigint, b bigint, turn int, quota_a bigint, quota_b bigint", requests)
-    assert rows_of(grant_in_order(rows, tail_rows)) == sorted(expected)
+    assert rows_of(grant_in_order(rows, block_rows)) == sorted(expected)
+
+
+@pytest.mark.parametrize("block_rows, passes", [(matching.BLOCK_ROWS, 1), (6_000, 2)])
+def test_a_long_chain_of_requests_takes_one_pass_per_block(spark, monkeypatch, block_rows, passes):
+    monkeypatch.setattr(matching, "_mark_certain", Mock(wraps=matching._mark_certain))
+    chain = spark.range(10_000).selectExpr(
+        "(id + 1) DIV 2 AS a", "id DIV 2 AS b", "id AS turn", "1L AS quota_a", "1L AS quota_b"
+    )
+    assert rows_of(grant_in_order(chain, block_rows)) == [(n, n) for n in range(5_000)]
+    assert matching._mark_certain.call_count == passes
