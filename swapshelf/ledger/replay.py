@@ -1,7 +1,9 @@
 """Replaying the desk log statement by statement, without running it in one place.
 
 A statement's fate depends on the accounts of the members it involves, and those depend on the fate
-of earlier statements. Most of that chain stays within one member, so each pass does two things:
+of earlier statements. The log falls apart into independent `knots`, and a task runs each in order.
+A knot that is too large for a task is settled in passes instead. Most of the chain of dependence
+stays within one member, so each pass does two things:
 
 1. Along each copy, assuming the last pass's verdicts, it finds who holds the copy before each row.
    The row goes to its own member and to the holders it displaces or depends on.
@@ -22,6 +24,7 @@ from swapshelf.ledger.accounts import replay_statements
 from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.changes import UPDATED_COLUMNS, with_stored_copy, with_unknown_ids
 from swapshelf.ledger.guards import GUARDS
+from swapshelf.ledger.knots import REPRESENTATIVE, Knots
 from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines
 from swapshelf.operators.frames import aggregate, largest_group, look_up, union_all
 from swapshelf.operators.running import Running, with_running
@@ -31,6 +34,9 @@ from swapshelf.sources.scratch import materialize
 # The order in which rows run. A statement's `turn` is its lowest seq.
 ROW_ORDER = ("turn", "id_copy", "seq")
 
+# A knot runs once and a stretch in every pass, so a task takes on a knot of several stretches.
+STRETCHES_PER_KNOT = 10
+
 _FAILURES = (*GUARDS, "reference")
 
 
@@ -51,7 +57,10 @@ def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
     rows = materialize(look_up(with_unknown_ids(db, effective), turns, "statement_id"))
 
     accounts = member_accounts(db).withColumnRenamed("id_users", "member")
-    failures = _failures(rows, _DeskLog(rows, accounts, stretch_rows).settle())
+    knots = Knots(rows, accounts, STRETCHES_PER_KNOT * stretch_rows)
+    failures = _failures(rows, knots.failures_in_small_knots())
+    if (tangled := knots.rows_of_large_knots()) is not None:
+        failures = failures.unionByName(_DeskLog(tangled, accounts, stretch_rows).settle())
 
     rank = f"array_position(array({quoted_list(_FAILURES)}), outcome)"
     earliest = aggregate(failures, ["turn"], first=f"min((id_copy, seq, {rank}, outcome))")
@@ -80,8 +89,7 @@ class _DeskLog(Timelines):
 
     def __init__(self, rows: DataFrame, accounts: DataFrame, stretch_rows: int):
         self._all_rows = rows
-        # One row stands for a whole statement of one member's donations, however many they are.
-        rows = rows.where("gift_size IS NULL OR seq = turn")
+        rows = rows.where(REPRESENTATIVE)
         # Rows with one subject can affect each other. A donation has a subject to itself.
         subject = "(op = 'donate' AS is_new, IF(op = 'donate', seq, id_copy) AS id)"
         self._rows = rows.selectExpr("*", f"{subject} AS subject")

@@ -61,13 +61,23 @@ class Timelines(ABC):
         return None
 
     def settle(self) -> DataFrame:
-        """Each `member` with the results of the rules. Later passes redo only affected members."""
-        passed = changes = materialize(self._run(self._openings(None), self.events(None, None)))
+        """Each `member` with the results of the rules.
+
+        Later passes redo, compare and write only the affected members, on top of the first pass.
+        """
+        first = materialize(self._run(self._openings(None), self.events(None, None)))
+        passed, changes, revisions = first, first, first.selectExpr("*", "true AS marker").limit(0)
         while (members := self._unsettled(changes)) is not None:
             events = look_up(self.events(_results(passed), members), members, "member", "semi")
             redone = self._run(self._openings(passed).join(members, "member", "semi"), events)
-            revised = materialize(passed.join(members, "member", "anti").unionByName(redone))
-            passed, changes = revised, differing_rows(passed, revised)
+            # A marker row hides a member's first results even where no others replace them.
+            markers = members.selectExpr("member", "true AS marker")
+            earlier = revisions.join(members, "member", "anti")
+            revisions = materialize(union_all([earlier, markers, redone]))
+            revised = revisions.where("marker IS NULL").drop("marker")
+            before, after = (rows.join(members, "member", "semi") for rows in (passed, revised))
+            changes = differing_rows(before, after)
+            passed = first.join(revisions.where("marker"), "member", "anti").unionByName(revised)
         return _results(passed)
 
     def _unsettled(self, changes: DataFrame) -> DataFrame | None:

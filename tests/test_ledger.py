@@ -5,11 +5,14 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
+import pytest
+
 from swapshelf import open_exchange
 from swapshelf.integrity.jobs import delete_cascade
-from swapshelf.ledger import jobs, timelines
+from swapshelf.ledger import jobs, knots, timelines
 from swapshelf.ledger.replay import replay
 from swapshelf.ledger.sql_api import register_functions
+from swapshelf.loading.jobs import load_stock
 from swapshelf.schema import DEFAULT_CLOCK
 from swapshelf.streaming.admission import decide
 from tests import brute_force
@@ -122,6 +125,46 @@ def test_a_busy_member_at_their_limit_settles_in_few_passes(spark, tmp_path, mon
     assert 1 < passes.call_count <= 10
 
 
+def test_a_chain_of_dependent_members_needs_no_passes_and_rich_members_no_python(
+    spark, tmp_path, monkeypatch
+):
+    # Each member has spent their point, and gets it back only if the one before takes their copy.
+    chain = range(1, 1_001)
+    copies = [{"id": n, "received_from": n, "received_by": n if n > 1 else None} for n in chain]
+    copies += [{"id": 2_000 + n, "received_from": 0} for n in range(9)]
+    log = desk_log(*(("issue", n, [n + 1]) for n in chain if n != 900), ("issue", 0, [2_000]))
+    users = [{"id": member} for member in (0, *chain)]
+    source = small_exchange(tmp_path, users=users, books_on_stock=copies, stock_requests=log)
+    monkeypatch.setattr(timelines.Timelines, "settle", None)
+    monkeypatch.setattr(knots, "map_rows", Mock(wraps=knots.map_rows))
+
+    db = open_exchange(spark, source)
+    outcomes = rows_of(replay(db, db["stock_requests"]).outcomes)
+    assert outcomes == brute_force.replay(read_export(source), DEFAULT_CLOCK)[0]
+    assert sum(outcome == "receive" for _, outcome, _ in outcomes) == 99
+    assert knots.map_rows.call_args.args[0].where("id_users = 0").isEmpty()
+
+
+# The stored counters of titles 10, 20 and 30, and of members 1, 2 and 3, which all start at 9.
+@pytest.mark.parametrize(
+    "job, titles, members",
+    [
+        (jobs.stock_reserve, [3, 9, 9], [9, 9, 9]),
+        (jobs.after_stock_insert, [9, 2, 9], [9, 9, 2]),
+        (jobs.after_stock_update, [2, 9, 9], [9, 0, 9]),
+        (load_stock, [3, 9, 1], [2, 2, 9]),
+    ],
+)
+def test_the_counters_that_a_job_stores(spark, tmp_path, job, titles, members):
+    log = desk_log(("reserve", 1, [1]), ("donate", 3, [20, 20]), ("issue", 2, [2]))
+    tuples = [(1, "books_on_stock", ["id_books", "received_from"], ["30", "2"])]
+    target = str(tmp_path / "dataset")
+    job(spark, small_exchange(tmp_path, stock_requests=log, load_rows=tuples), target)
+    db = open_exchange(spark, target)
+    assert [count for _, count in rows_of(db.books.select("id", "book_count"))] == titles
+    assert [count for _, count in rows_of(db.users.select("id", "books_count"))] == members
+
+
 def test_two_issues_against_one_point_change_nothing(spark, tmp_path):
     log = desk_log(("issue", 2, [1, 2]), ("issue", 1, [3]))
     source, target = small_exchange(tmp_path, stock_requests=log), str(tmp_path / "dataset")
