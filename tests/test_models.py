@@ -201,11 +201,18 @@ def test_the_rows_and_labels_of_predictions_are_those_of_the_input(spark, export
                    WHERE user_comment <> '' AND created_at >= DATE '2020-10-01'"""
     later = f"""SELECT id_users, id_books, score FROM {votes}
                 WHERE score IS NOT NULL AND voted_at >= DATE '2020-10-01'"""
+    habits = """SELECT id,
+        (SELECT count(*) FROM books_on_stock WHERE received_from = u.id),
+        (SELECT count(*) FROM books_on_stock WHERE received_by = u.id),
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM users_wishlists) WHERE id_users = u.id),
+        (SELECT count(*) FROM (SELECT DISTINCT * FROM books_rating) WHERE id_users = u.id),
+        (SELECT count(*) FROM users_comments WHERE id_users = u.id) FROM users u"""
     source = exports["medium"]
     with connect(source) as connection:
         for result, statement in (
             (jobs.comment_sentiment(spark, source).select("id", "liked"), opinions),
             (jobs.predict_votes(spark, source).select("id_users", "id_books", "actual"), later),
+            (jobs.member_segments(spark, source).drop("segment"), habits),
         ):
             assert rows_of(result) == in_order(connection.execute(statement).fetchall())
 
