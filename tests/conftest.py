@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def exports(tmp_path_factory) -> dict[str, str]:
     """The folders of the exports that many tests share."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     supplied = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(supplied / "sf0.001"),
