@@ -67,15 +67,17 @@ class CompressionClassifier(NamedTuple):
     coefficients: np.ndarray
 
     def score(self, text: str) -> float:
-        """The chance that a text is toxic, if both kinds were equally common."""
+        """The chance that a text is toxic."""
         evidence = _evidence(self.dictionaries.gains(text), self.threshold)
         return float(_sigmoid(self.coefficients @ evidence))
 
 
-def fit_classifier(toxic: Sequence[str], ordinary: Sequence[str]) -> CompressionClassifier:
+def fit_classifier(
+    toxic: Sequence[str], ordinary: Sequence[str], odds: float = 1.0
+) -> CompressionClassifier:
     """Train the dictionaries, and calibrate the threshold and the score by cross-validation.
 
-    Without texts of both kinds, every score is one half.
+    `odds` are those of an unread text being toxic. Without texts of both kinds, every score is 0.5.
     """
     if not toxic or not ordinary:
         return CompressionClassifier(Dictionaries(b"", b""), 0, np.zeros(3))
@@ -95,7 +97,8 @@ def fit_classifier(toxic: Sequence[str], ordinary: Sequence[str]) -> Compression
         for threshold in THRESHOLDS
     }
     best = min(fits, key=lambda threshold: fits[threshold][0])
-    return CompressionClassifier(trained_on(folds >= 0), best, fits[best][1])
+    coefficients = fits[best][1] + [math.log(odds), 0, 0]
+    return CompressionClassifier(trained_on(folds >= 0), best, coefficients)
 
 
 def _distinct_words(text: str) -> tuple[str, ...]:

@@ -13,13 +13,20 @@ from swapshelf.sources.scratch import materialize
 
 
 def train_toxicity_classifier(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 4000, max_chars: int = 10_000_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 4000,
+    max_chars: int = 10_000_000,
+    miss_cost: float = 3.0,
 ) -> CompressionClassifier:
     """Fit on the `documents` (doc_id, text) that `labels` (doc_id, toxic) marks with 1 or 0.
 
     Of each kind, a sample by hash is used: at most `max_examples` ids, and of their texts at most
     `max_chars` characters in all. Null ids, labels and texts teach nothing, copies of a text count
     once, and an id or a text with both labels is toxic.
+
+    Scores follow the toxic share of all labels, with a toxic text counting `miss_cost` times: that
+    is how much worse it is to miss one than to flag an ordinary one.
     """
     marks = aggregate(labels.dropna(subset=["doc_id", "toxic"]), ["doc_id"], toxic="max(toxic = 1)")
     drawn = union_all(
@@ -38,9 +45,9 @@ def train_toxicity_classifier(
             used[toxic] += chars
     listed = ", ".join(map(str, chosen)) or "NULL"
     sample = dict(examples.where(f"draw IN ({listed})").select("draw", "text").collect())
-    return fit_classifier(
-        *([sample[draw] for draw in chosen if chosen[draw] == kind] for kind in (True, False))
-    )
+    kinds = ([sample[draw] for draw in chosen if chosen[draw] == kind] for kind in (True, False))
+    (odds,) = marks.selectExpr("(count_if(toxic) + 1) / (count_if(NOT toxic) + 1)").first()
+    return fit_classifier(*kinds, odds=miss_cost * odds)
 
 
 def score_toxicity(

@@ -52,7 +52,7 @@ def test_held_out_labels_change_no_score(spark, sample, tmp_path):
 
 
 def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_classifier", lambda *kinds: [len(kind) for kind in kinds])
+    monkeypatch.setattr(toxicity, "fit_classifier", lambda *kinds, odds: [*map(len, kinds)])
     documents = numbered(spark, [f"text {n:05d}" for n in range(100)])
     marks = [*((n, int(n < 5)) for n in range(100)), (5, 1), (6, None), (None, 1)]
     labels = frame(spark, [{"doc_id": n, "toxic": toxic} for n, toxic in marks], "labels")
