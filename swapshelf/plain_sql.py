@@ -12,6 +12,8 @@ from textwrap import indent
 
 def statement_for(job: Callable) -> str | None:
     """The complete statement for a job with its default arguments; None if SQL cannot state it."""
+    if not job.__module__.startswith("swapshelf."):
+        return None
     package = job.__module__.split(".")[1]
     return _expanded(package, job.__name__) if _file(package, job.__name__).is_file() else None
 
