@@ -44,8 +44,8 @@ GLOB_RULES = (
 )
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
