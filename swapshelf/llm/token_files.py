@@ -99,6 +99,8 @@ def _code_shard(
             }
         )
         position += len(ids)
+    # An idle worker would otherwise keep the buffers of its largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def _fill_blocks(
