@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapshelf.catalog import duplicates, views
+from swapshelf.catalog import duplicates, merging, views
 from swapshelf.catalog.additions import write_additions
 from swapshelf.catalog.ratings import title_ratings
 from swapshelf.ledger.balances import shelf_counts
@@ -99,6 +99,24 @@ def duplicate_title_clusters(spark: SparkSession, source: str) -> DataFrame:
     return duplicates.title_clusters(open_exchange(spark, source))
 
 
+def merge_duplicate_titles(
+    spark: SparkSession, source: str, target: str | None = None, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Merge the entries of each work into one title, and show what every remaining title holds.
+
+    The lowest id inherits the others' copies, wishes, votes, comments, links and photos. The logs
+    `merged_titles`, `displaced_wishes` and `displaced_votes` keep what gave way. Titles are merged
+    once per delivery; apply its requests first, because a removed id is unknown afterwards.
+    """
+    dataset = Dataset(spark, source, target)
+    if dataset.claim("merge_duplicate_titles", "duplicate titles"):
+        with dataset.transaction() as db:
+            several = duplicates.title_clusters(db).where("cluster_size > 1")
+            moves = materialize(several.selectExpr("id AS id_books", "cluster_id AS survivor_id"))
+            merging.write_merge(dataset, moves, clock)
+    return merging.holdings(dataset.tables, dataset.logged(merging.MERGED_TITLES))
+
+
 def catalog_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the numbered, alphabetical list of titles on hand as CSV and as JSON lines."""
     db, dataset = open_exchange(spark, source), Dataset(spark, source, target)

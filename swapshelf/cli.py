@@ -33,11 +33,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument("--files-per-batch", type=int, help="default: all that arrived")
             command.add_argument("--interval", help="keep running, for example every '1 minute'")
         elif parameter.annotation in _READERS:
+            required = parameter.default is parameter.empty
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 type=_READERS[parameter.annotation],
+                required=required,
                 default=parameter.default,
-                help="default: %(default)s",
+                help=None if required else "default: %(default)s",
             )
 
 

@@ -1,6 +1,7 @@
 """Installing the exchange as a SQL database of the fourteen declared tables."""
 
 import re
+from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
 
@@ -14,7 +15,7 @@ from swapshelf.schema import DEFAULT_CLOCK, Table
 from swapshelf.sources.dataset import open_exchange, run_together
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
-from swapshelf.sources.scratch import fresh_path
+from swapshelf.sources.scratch import fresh_path, materialize
 
 DEFAULT_DATABASE = "book_exchange"
 
@@ -39,8 +40,7 @@ def install(db: Exchange, database: str, location: str | None, clock: datetime)
     clearing = _clearing_statements(spark, database, folder)
     spark.sql(f"ALTER DATABASE {database} SET DBPROPERTIES ('{_MARK}' = 'true')")
 
-    tables = {table: db.declared(name) for name, table in schema.DECLARED.items()}
-    tables[schema.LEDGER] = db.history
+    tables = {schema.DECLARED[name]: rows for name, rows in db.declared_tables().items()}
     paths = {table: f"{folder}/{table.name}" for table in tables}
     # Files sorted by key stand in for indexes: a look-up skips the pages outside its range.
     writes = [
@@ -132,6 +132,44 @@ def dataset_install(
     return table_sizes(tables, "table_name")
 
 
+def dataset_provision(
+    spark: SparkSession,
+    source: str,
+    live: str = "exchange_live",
+    blank: str = "exchange_blank",
+    location: str | None = None,
+    clock: datetime = DEFAULT_CLOCK,
+) -> DataFrame:
+    """Set up a filled and an empty database side by side, and try all they offer in a new session.
+
+    Each table, view and function of both gives a row. The `amount` of a table or view is its rows.
+    That of a function is the sum of its results for all members or titles of `live`, with ratings
+    in hundredths.
+    """
+    if live.lower() == blank.lower():
+        raise ValueError("the filled and the empty database need different names")
+    install(open_exchange(spark, source), live, location, clock)
+    reset(spark, blank, location, clock)
+    probes = " UNION ALL ".join(
+        f"SELECT '{role}' AS dataset, '{name}' AS object_name, '{kind}' AS kind, * FROM ({query})"
+        for role, database in (("live", live), ("blank", blank))
+        for name, kind, query in _probes(database, ids_from=live)
+    )
+    return materialize(spark.newSession().sql(probes), reader=spark)
+
+
+def _probes(database: str, ids_from: str) -> Iterator[tuple[str, str, str]]:
+    """The name and kind of each object of a database, and a query that sums it up as `amount`."""
+    for kind, names in (("table", schema.DECLARED), ("view", VIEWS)):
+        for name in names:
+            yield name, kind, f"SELECT count(*) AS amount FROM {database}.{name}"
+    for name, (sql_type, _) in FUNCTIONS.items():
+        call, table = f"{database}.{name}(id)", "users" if name.startswith("f_user_") else "books"
+        whole = f"bigint(rint(100 * {call}))" if sql_type == "double" else call
+        results = f"SELECT {whole} AS result FROM {ids_from}.{table}"
+        yield name, "function", f"SELECT coalesce(sum(result), 0) AS amount FROM ({results})"
+
+
 def dataset_reset(
     spark: SparkSession,
     source: str,

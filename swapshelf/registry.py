@@ -21,6 +21,7 @@ _JOB_MODULES = (
     "models.jobs",
     "networks.jobs",
     "plans.daily_run",
+    "plans.diff",
     "plans.install",
     "plans.publish",
     "reports.jobs",

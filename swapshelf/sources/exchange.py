@@ -122,6 +122,11 @@ class Exchange:
             return self.links(table.key[1])
         return self[name] if table.has_id else self[name].distinct()
 
+    def declared_tables(self) -> dict[str, DataFrame]:
+        """All fourteen declared tables by name, with the archived copies back in the ledger."""
+        tables = {name: self.declared(name) for name in schema.DECLARED}
+        return tables | {schema.LEDGER.name: self.history}
+
     def ids(self, name: str, column: str | None = None) -> DataFrame:
         """The ids of a declared table, named `column` or as other tables usually name them."""
         return self.declared(name).selectExpr(f"id AS {column or 'id_' + name}")

@@ -255,3 +255,40 @@ def title_clusters(export: dict) -> list[tuple]:
             edges.append((first_with.setdefault(isbn, book["id"]), book["id"]))
     clusters = components(edges)
     return [(book["id"], *clusters.get(book["id"], (book["id"], 1))) for book in export["books"]]
+
+
+def merged_titles(export: dict) -> list[tuple]:
+    survivor = {title: cluster for title, cluster, _ in title_clusters(export)}
+
+    def by_survivor(rows: list[dict]) -> dict[int, list[dict]]:
+        groups = defaultdict(list)
+        for row in rows:
+            groups[survivor.get(row["id_books"])].append(row)
+        return groups
+
+    def newest_per_member(rows: list[dict]) -> list[dict]:
+        ranked = sorted(rows, key=lambda row: (row["updated_at"] or datetime.min, -row["id_books"]))
+        return list({row["id_users"]: row for row in ranked}.values())
+
+    names = "books_on_stock users_comments users_wishlists books_rating books_links".split()
+    tables, found = [by_survivor(export[name]) for name in names], []
+    for title, size in Counter(survivor.values()).items():
+        copies, comments, wishes, votes, links = (table[title] for table in tables)
+        wishes, votes = newest_per_member(wishes), newest_per_member(votes)
+        scores = [{"Awful": 0, "Bad": 1, "Normal": 2, "Good": 3}.get(v["rating"], 4) for v in votes]
+        linked = {pair for link in links for pair in link.items() if pair[1] is not None}
+        found.append(
+            (
+                title,
+                size,
+                len(copies),
+                sum(copy["received_by"] is None for copy in copies),
+                len(comments),
+                len(wishes),
+                sum(wish["wish_count"] or 0 for wish in wishes),
+                len(votes),
+                round(100 * sum(scores) / len(scores)) / 100 if scores else None,
+                sum(column != "id_books" for column, _ in linked),
+            )
+        )
+    return found

@@ -27,6 +27,7 @@ EXPECTED = {
     "exchange_circles": brute_force.circles,
     "misspelt_title_pairs": brute_force.misspelt_pairs,
     "duplicate_title_clusters": brute_force.title_clusters,
+    "merge_duplicate_titles": brute_force.merged_titles,
 }
 CASES = [(name, export) for name in EXPECTED for export in ("medium", "crowded")]
 

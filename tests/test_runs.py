@@ -13,7 +13,7 @@ from swapshelf.ledger.jobs import counter_drift_audit, user_points
 from swapshelf.ledger.sql_api import register_functions
 from swapshelf.plans import daily_run
 from swapshelf.plans.definitions import FUNCTIONS, VIEWS
-from swapshelf.plans.install import dataset_install, dataset_reset
+from swapshelf.plans.install import dataset_install, dataset_provision, dataset_reset
 from swapshelf.plans.publish import publish_reports
 from swapshelf.registry import all_jobs
 from tests.crowded import UNKNOWN_ID
@@ -98,6 +98,20 @@ def test_a_reset_leaves_no_name_and_every_file_of_the_earlier_database(spark, tm
     assert rows_of(spark.sql("SELECT installed.f_user_points_calculate(1)")) == [(0,)]
 
 
+def test_databases_side_by_side_each_follow_their_own_tables(spark, tmp_path):
+    copies = [{"id": 1, "received_from": 1}]
+    source = write_export(tmp_path / "export", users=[{"id": 1}], books_on_stock=copies)
+    assert dataset_provision(spark, source, "branch", "sandbox", str(tmp_path)).count() == 42
+    spark.sql("INSERT INTO sandbox.users (id) VALUES (1), (2)")
+    spark.sql("INSERT INTO sandbox.books_on_stock (id, received_from) VALUES (1, 1), (2, 1)")
+    query = "SELECT user_id, {0}.f_user_points_calculate(user_id) FROM {0}.vw_users_information"
+    session = spark.newSession()
+    assert rows_of(session.sql(query.format("sandbox"))) == [(1, 2), (2, 0)]
+    assert rows_of(session.sql(query.format("branch"))) == [(1, 1)]
+    with pytest.raises(ValueError, match="different names"):
+        dataset_provision(spark, source, "branch", "BRANCH", str(tmp_path))
+
+
 def test_installing_refuses_a_database_that_holds_something_else(spark, exports, tmp_path):
     spark.sql(f"CREATE DATABASE occupied LOCATION '{tmp_path}/occupied'")
     spark.range(1).write.saveAsTable("occupied.precious")
