@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from swapshelf.llm.batches import slices, with_computed
-from swapshelf.llm.frames import Workspace, document_key
+from swapshelf.llm.frames import Workspace, document_key, join_by_size
 from swapshelf.operators.components import component_stars, spanning_stars
 from swapshelf.operators.frames import aggregate, look_up, top_per_group, union_all
 from swapshelf.sources.scratch import materialize, materialize_measured
@@ -58,14 +58,22 @@ def drop_near_duplicates(
 
     It is the row with the lowest `doc_id`, null last. Ties go by a hash of the text, and then by
     the other columns.
+
+    Only the keys that give way are joined to the rows. So texts do not move while those keys fit
+    a broadcast, and are shuffled once otherwise.
     """
     work = Workspace(documents, "doc_id", "text")
     placed = _with_component(work.rows, shingle, radius, bucket_limit)
-    groups = aggregate(placed, ["component"], keeper="min(key)")
-    keyed = work.rows.withColumn("keeper", document_key())
-    keepers = keyed.join(groups.select("keeper"), "keeper", "semi")
+    groups = aggregate(placed, ["component"], keeper="min(key)", size="count(*)").where("size > 1")
+    keys = aggregate(look_up(placed, groups, "component"), ["key"], claims="count_if(key = keeper)")
+    contested, ties = materialize_measured(keys.where("claims <> 1"), "sum(claims)")
+
+    marked = join_by_size(work.rows.withColumn("key", document_key()), contested, "key")
+    kept = work.result(marked.where("claims IS NULL"))
+    if not ties:
+        return kept
     order = ["doc_id", *(F.col(name).cast("string") for name in work.unused)]
-    return work.result(top_per_group(keepers, ["keeper"], order, 1))
+    return kept.union(work.result(top_per_group(marked.where("claims > 1"), ["key"], order, 1)))
 
 
 def fingerprint(text: str, shingle: int = 3) -> int:

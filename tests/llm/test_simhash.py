@@ -5,9 +5,11 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
+from swapshelf.llm import frames
 from swapshelf.llm.jobs import near_duplicates
 from swapshelf.llm.simhash import close_links, covering_masks, drop_near_duplicates
-from tests.llm.corpus import bag, document, frame, lower_ascii, prose, spaced_words
+from tests.llm.corpus import bag, document, frame, lower_ascii, numbered, prose, spaced_words
+from tests.support import plan_of
 
 
 def simhash(text: str | None) -> int:
@@ -62,7 +64,15 @@ def test_links_connect_what_all_close_pairs_do(spark, radius, bucket_limit):
     assert groups(prints, links) == groups(prints, close_pairs(prints, radius))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_dropping_a_few_copies_shuffles_no_text(spark):
+    kept = drop_near_duplicates(numbered(spark, [prose(n % 3, 50) for n in range(5)]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, 0])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     long = prose(1, 3000)
     documents = [
         document(7, long),
