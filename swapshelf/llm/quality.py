@@ -47,6 +47,8 @@ SYMBOL = "[#*$%&|<>]"
 
 # Groups of up to this many documents are exact. Beyond, ranks are off by a random 0.15% or less.
 SKETCH_SIZE = 2048
+# The scanning tasks whose sketches of one group are merged in one place.
+TASKS_PER_MERGE = 512
 
 
 def judge_quality(
@@ -134,14 +136,20 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Per `lang` and `source`: the number of `documents`, and a sketch named after each rule.
 
-    Tasks sketch their own rows, so a hot source costs the shuffle no more than a small one. The
-    result can be stored, and stacked with that of other deliveries.
+    Tasks sketch their own rows. A hot source has a sketch in every task, so they are merged as a
+    tree of two levels. The result can be stored, and stacked with that of other deliveries.
     """
     sketches = (
         F.kll_sketch_agg_double(F.expr(rule.signal).cast("double"), SKETCH_SIZE).alias(rule.name)
         for rule in rules
     )
-    return measured.groupBy("lang", "source").agg(F.count("*").alias("documents"), *sketches)
+    return (
+        measured.withColumn("_branch", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+        .groupBy("lang", "source", "_branch")
+        .agg(F.count("*").alias("documents"), *sketches)
+        .groupBy("lang", "source")
+        .agg(*_merged(rules))
+    )
 
 
 def thresholds(
@@ -153,9 +161,7 @@ def thresholds(
     fewer than `min_documents` takes the fences of its whole language, or else of the corpus.
     """
     merged = sketches.rollup("lang", "source").agg(
-        F.expr("grouping(lang) + grouping(source) AS level"),
-        F.sum("documents").alias("documents"),
-        *(F.kll_merge_agg_double(rule.name, SKETCH_SIZE).alias(rule.name) for rule in rules),
+        F.expr("grouping(lang) + grouping(source) AS level"), *_merged(rules)
     )
     fences = F.struct(*(_fences(rule, reach).alias(rule.name) for rule in rules))
     trusted = F.when(F.expr(f"documents >= {min_documents} OR level = 2"), fences)
@@ -169,6 +175,11 @@ def thresholds(
     )
 
 
+def _merged(rules: Sequence[Rule]) -> list[Column]:
+    sketches = (F.kll_merge_agg_double(rule.name, SKETCH_SIZE).alias(rule.name) for rule in rules)
+    return [F.sum("documents").alias("documents"), *sketches]
+
+
 def _fences(rule: Rule, reach: float) -> Column:
     lower, upper = (F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for q in (0.25, 0.75))
     margin = reach * F.greatest(upper - lower, F.lit(rule.least_spread))

@@ -1,5 +1,6 @@
 from collections import Counter
 
+from swapshelf.llm import quality
 from swapshelf.llm.jobs import quality_verdicts, read_table
 from swapshelf.llm.quality import judge_quality, sketch_signals, thresholds, with_counts
 from tests.llm.corpus import bag, document, frame, prose, spaced_words
@@ -53,6 +54,16 @@ def test_sketches_of_two_deliveries_merge_into_the_thresholds_of_both(spark):
     assert bag(thresholds(halves[0].union(halves[1]))) == bag(thresholds(sketch_signals(measured)))
 
 
+def test_the_shape_of_the_merge_tree_changes_no_threshold(spark, monkeypatch):
+    texts = [with_symbols(n) if n % 3 else prose(n, 80) for n in range(90)]
+    documents = frame(spark, [document(n, text) for n, text in enumerate(texts)])
+    measured = with_counts(documents.repartition(7))
+    flat = bag(thresholds(sketch_signals(measured)))
+    monkeypatch.setattr(quality, "TASKS_PER_MERGE", 2)
+    assert [row.documents for row in sketch_signals(measured).collect()] == [90]
+    assert bag(thresholds(sketch_signals(measured))) == flat
+
+
 def test_verdicts_agree_with_the_labels(spark, exports):
     verdicts = quality_verdicts(spark, exports["medium"]).where("NOT base_failed")
     labels = read_table(spark, exports["medium"], "labels")
