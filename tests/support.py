@@ -3,13 +3,14 @@
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from swapshelf import schema
@@ -105,9 +106,16 @@ def rows_moved(spark) -> Iterator[Counter]:
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        metrics = core.statusStore().lastStageAttempt(stage)
+    store, ran = core.statusStore(), {}
+    for job in core.statusTracker().getJobIdsForTag(tag):
+        stages = set(context.statusTracker().getJobInfo(job).stageIds)
+        for stage in stages:
+            # A long session forgets its skipped stages first, and those moved no rows.
+            with suppress(Py4JJavaError):
+                if (metrics := store.lastStageAttempt(stage)).status().name() == "COMPLETE":
+                    ran[stage] = metrics
+        assert len(stages & ran.keys()) >= store.job(job).numCompletedStages()
+    for metrics in ran.values():
         moved.update(read=metrics.inputRecords(), written=metrics.outputRecords())
 
 
