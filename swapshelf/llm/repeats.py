@@ -34,24 +34,22 @@ _REMOVAL = """
 class Units(NamedTuple):
     """How texts are cut. Units are compared by their words, ignoring case and punctuation.
 
-    Lines, or `paragraphs` between blank lines, are units if they have `min_words`; shorter ones
-    repeat by chance. Stretches have `stretch_words`, and every run of `passage_words` holds one. So
-    a repeated passage of that length is always found, and goes but for at most the difference of
-    the two at each end.
+    Every line that has a word is a unit, or else each of the `paragraphs` between blank lines.
+    Stretches have `stretch_words`, and every run of `passage_words` holds one. So a repeated
+    passage of that length is always found, and goes but for at most the difference of the two at
+    each end.
     """
 
     paragraphs: bool = False
-    min_words: int = 4
     passage_words: int = 50
     stretch_words: int = 35
 
     def cut(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first word and the stop of each unit, in text order, and each text's first unit."""
         edges = np.append(words.line_starts(2 if self.paragraphs else 1), len(words.hashes))
-        long_enough = np.diff(edges) >= self.min_words
         stretches = self._stretches(words)
-        starts = np.concatenate([edges[:-1][long_enough], stretches])
-        stops = np.concatenate([edges[1:][long_enough], stretches + self.stretch_words])
+        starts = np.concatenate([edges[:-1], stretches])
+        stops = np.concatenate([edges[1:], stretches + self.stretch_words])
         order = np.argsort(starts, kind="stable")
         starts, stops = starts[order], stops[order]
         # A line that is also a stretch must not lose to itself.

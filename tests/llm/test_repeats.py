@@ -17,11 +17,22 @@ def test_lines_equal_one_pass_in_order(spark):
         expected.append("")
         for line in text.splitlines(keepends=True):
             words = tuple(re.findall(r"\w+", line.lower()))
-            expected[-1] += "" if len(words) >= 4 and words in seen else line
+            expected[-1] += "" if words in seen else line
             seen.add(words)
     assert by_id(cut_repeats(numbered(spark, texts).repartition(5)), "text") == expected
 
 
+def test_short_lines_go_without_counting_as_a_passage(spark):
+    # The footer is made up for the test.
+    footer = "All rights reserved.\nHome\n本网站的所有内容均受版权保护"
+    bodies = [f"{prose(seed, 20)}\n---\n" for seed in range(3)]
+    found = find_repeats(numbered(spark, [body + footer for body in bodies]))
+    rows = sorted(found.collect())
+    assert [row.clean_text for row in rows] == [bodies[0] + footer, *bodies[1:]]
+    assert [row.n_removed_words for row in rows] == [0, 5, 5]
+    assert not any(row.lost_passage for row in rows)
+
+
 def test_a_passage_inside_a_line_goes_from_all_but_the_first_document(spark):
     passages = [prose(seed, 50 + seed) for seed in range(40)]
     texts = [
