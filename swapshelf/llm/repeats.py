@@ -7,7 +7,9 @@ each task reduces it to one row before the shuffle.
 
 A passage that was pasted into the middle of a line equals no line. So there is a second kind of
 unit: stretches of words whose positions the text itself picks, by winnowing (Schleimer, Wilkerson
-and Aiken, 2003). Every copy of a passage picks the same ones, whatever stands around it.
+and Aiken, 2003). Every copy of a passage picks the same ones, whatever stands around it. Where
+a picked stretch repeats, a second grouping compares all the stretches near it, which follows the
+passage word by word to its ends.
 """
 
 from collections.abc import Callable
@@ -22,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from swapshelf.llm.batches import share, with_computed
 from swapshelf.llm.frames import Workspace, document_key
-from swapshelf.llm.words import Words, merge_runs, run_hasher, unicode_alphabet, without_spans
+from swapshelf.llm.words import Words, run_hasher, unicode_alphabet, without_spans
 from swapshelf.operators.frames import aggregate
 
 _REMOVAL = """
@@ -36,8 +38,7 @@ class Units(NamedTuple):
 
     Every line that has a word is a unit, or else each of the `paragraphs` between blank lines.
     Stretches have `stretch_words`, and every run of `passage_words` holds one. So a repeated
-    passage of that length is always found, and goes but for at most the difference of the two at
-    each end.
+    passage of that length is always found, and a passage that is found goes whole.
     """
 
     paragraphs: bool = False
@@ -56,6 +57,23 @@ class Units(NamedTuple):
         distinct = (np.diff(starts, prepend=-1) != 0) | (np.diff(stops, prepend=-1) != 0)
         return starts[distinct], stops[distinct], np.searchsorted(starts[distinct], words.first)
 
+    def near_repeats(
+        self, words: Words, starts: np.ndarray, stops: np.ndarray, lost: np.ndarray, won: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like `cut`, for all stretches near one that `lost` to a copy or `won` against one."""
+        size, reach = self.stretch_words, self.passage_words - self.stretch_words
+        anchors = starts[(lost | won) & (stops - starts == size)]
+        owners = words.owner[anchors]
+        lowest = np.maximum(anchors - reach, words.first[owners])
+        highest = np.minimum(anchors + reach, words.first[owners + 1] - size)
+        # A lost line as long as a passage goes anyway, and its first copy offers all its stretches.
+        settled = lost & (stops - starts >= self.passage_words)
+        near = np.flatnonzero(
+            _covered(words, lowest, highest + 1)
+            & ~_covered(words, starts[settled], stops[settled] - size + 1)
+        )
+        return near, near + size, np.searchsorted(near, words.first)
+
     def _stretches(self, words: Words) -> np.ndarray:
         """Where the stretch with the lowest hash starts, in every run of `passage_words`."""
         starts = np.arange(len(words.hashes) - self.stretch_words + 1)
@@ -89,15 +107,24 @@ def find_repeats(documents: DataFrame, units: Units = Units(), rank: str = "doc_
     alphabet = share(documents.sparkSession, unicode_alphabet())
 
     digest = partial(_digest_units, alphabet, units)
-    digested = with_computed(keyed, digest, "units array<struct<high: long, low: long>>", "text")
-    occurrences = digested.selectExpr("key.*", "posexplode(units) AS (unit, digest)")
-    earliest = aggregate(
-        occurrences, ["digest.high", "digest.low"], first="min(struct(rank, tie_break, unit))"
-    ).selectExpr("struct(first.rank, first.tie_break) AS key", "first.unit")
-    winners = aggregate(earliest, ["key"], winners="collect_list(unit)")
+    winners = aggregate(
+        _earliest(keyed, rank, digest),
+        ["key"],
+        winners="collect_list(unit)",
+        copied="collect_list(unit) FILTER (WHERE copies > 1)",
+    )
+    judged = keyed.join(winners, "key", "left")
+
+    digest_near = partial(_digest_near_repeats, alphabet, units)
+    near_winners = aggregate(
+        _earliest(judged, rank, digest_near, "winners", "copied"),
+        ["key"],
+        near_winners="collect_list(unit)",
+    )
+    judged = judged.join(near_winners, "key", "left")
 
     remove = partial(_remove_losers, alphabet, units)
-    cleaned = with_computed(keyed.join(winners, "key", "left"), remove, _REMOVAL, "text", "winners")
+    cleaned = with_computed(judged, remove, _REMOVAL, "text", "winners", "copied", "near_winners")
     cleaned = cleaned.withColumn("clean_text", F.coalesce("clean_text", "text"))
     return work.result(cleaned, "n_words", "n_removed_words", "lost_passage", "spans", "clean_text")
 
@@ -108,9 +135,39 @@ def cut_repeats(documents: DataFrame, units: Units = Units(), rank: str = "doc_i
     return work.result(find_repeats(work.rows, units, rank).withColumn("text", F.col("clean_text")))
 
 
+def _earliest(rows: DataFrame, rank: str, digest: Callable[..., list], *inputs: str) -> DataFrame:
+    """Per digest of a unit: the `key` and `unit` of its first occurrence, and its `copies`."""
+    ddl = "units array<struct<high: long, low: long>>"
+    digested = with_computed(rows, digest, ddl, "text", *inputs)
+    # With `rank` in use, both groupings and the result can read the same shuffle of the texts.
+    keyed = digested.select(document_key(rank).alias("key"), "units")
+    return aggregate(
+        keyed.selectExpr("key.*", "posexplode(units) AS (unit, digest)"),
+        ["digest.high", "digest.low"],
+        first="min(struct(rank, tie_break, unit))",
+        copies="count(*)",
+    ).selectExpr("struct(first.rank, first.tie_break) AS key", "first.unit", "copies")
+
+
 def _digest_units(alphabet: Callable[[], np.ndarray], units: Units, texts: list[str]) -> list:
+    words = Words(texts, alphabet())
+    return _digests(words, *units.cut(words))
+
+
+def _digest_near_repeats(
+    alphabet: Callable[[], np.ndarray],
+    units: Units,
+    texts: list[str],
+    winners: list[list | None],
+    copied: list[list | None],
+) -> list:
     words = Words(texts, alphabet())
     starts, stops, first = units.cut(words)
+    lost, won = ~_listed(first, winners), _listed(first, copied)
+    return _digests(words, *units.near_repeats(words, starts, stops, lost, won))
+
+
+def _digests(words: Words, starts: np.ndarray, stops: np.ndarray, first: np.ndarray) -> list:
     hashes = memoryview(words.hashes)
     runs = map(slice, starts.tolist(), stops.tolist())
     digests = b"".join(xxh3_128_digest(hashes[run]) for run in runs)
@@ -118,17 +175,42 @@ def _digest_units(alphabet: Callable[[], np.ndarray], units: Units, texts: list[
     return [pa.ListArray.from_arrays(first, pa.StructArray.from_arrays(halves, ["high", "low"]))]
 
 
+def _listed(first: np.ndarray, lists: list[list | None]) -> np.ndarray:
+    """Whether each unit is in the list of its text, which numbers its units from `first`."""
+    listed = np.zeros(first[-1], bool)
+    for begin, numbers in zip(first, lists):
+        listed[begin:][numbers or []] = True
+    return listed
+
+
+def _covered(words: Words, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Whether each word lies in one of the runs."""
+    size = len(words.hashes) + 1
+    changes = np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size)
+    return changes.cumsum()[:-1] > 0
+
+
 def _remove_losers(
-    alphabet: Callable[[], np.ndarray], units: Units, texts: list[str], winners: list[list | None]
+    alphabet: Callable[[], np.ndarray],
+    units: Units,
+    texts: list[str],
+    winners: list[list | None],
+    copied: list[list | None],
+    near_winners: list[list | None],
 ) -> list:
     words = Words(texts, alphabet())
     starts, stops, first = units.cut(words)
+    lost, won = ~_listed(first, winners), _listed(first, copied)
+    near_starts, near_stops, near_first = units.near_repeats(words, starts, stops, lost, won)
+    near_lost = ~_listed(near_first, near_winners)
+    gone = _covered(words, starts[lost], stops[lost])
+    gone |= _covered(words, near_starts[near_lost], near_stops[near_lost])
     opens_line = np.zeros(len(words.hashes) + 1, bool)
     opens_line[words.line_starts()] = opens_line[-1] = True
     lengths, spans = [], []
-    for text, begin, end, kept in zip(texts, first, first[1:], winners):
-        losers = np.delete(np.arange(begin, end), kept or [])
-        runs = merge_runs(zip(starts[losers].tolist(), stops[losers].tolist()))
+    for text, begin, end in zip(texts, words.first, words.first[1:]):
+        edges = np.flatnonzero(np.diff(gone[begin:end], prepend=False, append=False))
+        runs = (begin + edges).reshape(-1, 2).tolist()
         lengths.append([stop - start for start, stop in runs])
         spans.append(
             [_widen(text, *words.offsets(a, b), opens_line[a], opens_line[b]) for a, b in runs]

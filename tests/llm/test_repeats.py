@@ -49,6 +49,25 @@ def test_a_passage_inside_a_line_goes_from_all_but_the_first_document(spark):
     assert len(found) == 80
 
 
+def test_a_passage_goes_to_its_ends_whichever_earlier_text_has_them(spark):
+    draw, stock = random.Random(2), [f"w{n}" for n in range(3000)]
+    texts, seen, expected = [], set(), []
+    for n in range(120):
+        start = draw.randrange(2800)
+        words = [f"before{n}", *stock[start : start + draw.randint(50, 150)], f"after{n}"]
+        texts.append(" ".join(words))
+        bounds = []
+        for size in (50, 35):
+            runs = [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
+            bounds.append({word for run in runs if run in seen for word in run})
+            seen.update(runs)
+        expected.append(bounds)
+    found = sorted(find_repeats(numbered(spark, texts).repartition(5)).collect())
+    for row, (required, allowed) in zip(found, expected, strict=True):
+        removed = set(row.text.split()) - set(row.clean_text.split())
+        assert required <= removed <= allowed and row.n_removed_words == len(removed)
+
+
 def test_paragraphs_are_ranked_by_any_column(spark):
     paragraph = "Über den Wolken\nmuss es sein"
     texts = [f"😀 Title\n\n{paragraph}\n\nEnd", f"{paragraph.upper()}.", f"{paragraph}\nand more"]
