@@ -80,8 +80,8 @@ def train_masked_model(
 ) -> MaskedModel:
     """Count all words of every `text`, and train the network in one epoch over all of them.
 
-    The texts are tiled with windows of `radius` words around a masked one, so each word serves
-    once, as a target or as a neighbour. The documents are split by hash into `averagings` parts.
+    Every word is masked once, and predicted from the `radius` words on either side of it in its
+    own text. The documents are split by hash into `averagings` parts.
     For each part, every task trains a copy of the network with AdaGrad, and Spark averages their
     updates by the batches behind them. The same files and settings give the same model.
     """
@@ -170,8 +170,8 @@ def _train_copy(
     squares = np.full_like(network.weights, 1.0)
     random = np.random.default_rng([seed, TaskContext.get().partitionId()])
     for words in _sliced_words(lexicon.alphabet, batches):
-        classes, span = lexicon.classify(words)[0], 2 * network.radius + 1
-        masked = random.permutation(np.arange(random.integers(span), len(classes), span))
+        classes = lexicon.classify(words)[0]
+        masked = random.permutation(len(classes))
         for batch in _batches(words, classes, masked, network.radius):
             gradient = network.gradient(*batch)
             squares += gradient * gradient

@@ -1,14 +1,17 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from swapshelf.llm import masked_model
 from swapshelf.llm.jobs import pseudo_likelihoods
 from swapshelf.llm.masked_model import score_documents, train_masked_model
-from swapshelf.llm.window_network import CLASSES, WindowNetwork
+from swapshelf.llm.window_network import CLASSES, EDGE, WindowNetwork
+from swapshelf.llm.words import Words
 from tests.llm.corpus import by_id, numbered, prose
 
 
@@ -47,6 +50,26 @@ def test_an_untrained_model_scores_by_the_exact_counts_of_all_words(spark, monke
     assert by_id(scores, "log_likelihood") == pytest.approx(expected, rel=1e-4)
 
 
+def test_training_fits_the_window_of_every_word_once(spark, monkeypatch):
+    texts = [prose(seed, size) for seed, size in enumerate([1, 3, 40, 5000])]
+    lexicon, network, _ = train_masked_model(numbered(spark, texts), averagings=0)
+    expected, fitted, gradient = Counter(), Counter(), WindowNetwork.gradient
+    for text in texts:
+        padded = [EDGE, EDGE, *lexicon.classify(Words([text], lexicon.alphabet))[0], EDGE, EDGE]
+        expected.update(zip(*(padded[at:] for at in range(5))))
+
+    def recorded(self, contexts, targets):
+        fitted.update(zip(*contexts[:2], targets, *contexts[2:]))
+        return gradient(self, contexts, targets)
+
+    monkeypatch.setattr(WindowNetwork, "gradient", recorded)
+    task = SimpleNamespace(partitionId=lambda: 0)
+    monkeypatch.setattr(masked_model, "TaskContext", SimpleNamespace(get=lambda: task))
+    batches = [pa.record_batch({"text": texts})]
+    list(masked_model._train_copy(lambda: (lexicon, network), 0, batches))
+    assert fitted == expected
+
+
 def test_words_are_predicted_from_both_sides_in_unseen_text(spark):
     draw = random.Random(1)
 
