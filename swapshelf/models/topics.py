@@ -24,7 +24,8 @@ def topic_mixes(
 ) -> DataFrame:
     """Each commented title's `share` of every theme: the mean over its `comments` that have words.
 
-    A title whose comments have no words gets equal shares. Every word of every comment is fitted.
+    A title whose comments have no words gets equal shares. Every comment counts in the mixes, but
+    the themes are fitted mostly to one random draw, which holds about 63% of the comments.
     Words are hashed into `buckets`, which bounds the model at any size of the vocabulary. A word in
     more than `common_share` of the comments says little about a theme, and weighs that much less.
     """
@@ -37,7 +38,7 @@ def topic_mixes(
         vocabulary = materialize(_vocabulary(texts, buckets))
         weights = _word_weights(vocabulary, buckets, common_share * size)
         documents = materialize(_weighted_counts(texts, weights))
-        # Without decay and subsampling, every iteration is a full variational pass.
+        # Each iteration draws comments with replacement, and all but replaces the earlier ones.
         model = LDA(
             k=topics, maxIter=ITERATIONS, subsamplingRate=1.0, learningDecay=1e-3, seed=seed
         ).fit(documents)
