@@ -4,7 +4,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 from swapshelf.llm.words import merge_runs
@@ -50,10 +50,11 @@ FORMATS = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 
-# A number in groups, or a token. A candidate is one that has six characters and a digit or an @.
+# A number in groups, or a token. It is plain unless it has six characters and a digit or an @.
 _CANDIDATE = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}(?![\w@])|\w(?:[\w.@%+/-]*\w)?")
 _TELLTALE = re.compile(r"[0-9@]")
 _MIN_CANDIDATE_CHARS = 6
+_PIECE = re.compile(rf"{_CANDIDATE.pattern}|\W")
 
 _RANDOM_LOOKING = re.compile(r"(?=.*[A-Za-z])[A-Za-z0-9_-]{16,}")
 _MIN_SECRET_BITS_PER_CHAR = 3.25
@@ -62,26 +63,91 @@ _CONTEXT_CHARS = 48
 _NEAREST_WORDS = re.compile(r"(\W*\w*)\W*\w*")
 
 
-def mentions(text: str) -> list[Mention]:
+class Sought:
+    """Where plain tokens count: as one of the given `values`, or in one of the `patterns`."""
+
+    def __init__(self, values: Iterable[str] = (), patterns: Iterable[str] = ()):
+        self.patterns = frozenset(patterns)
+        self._sides = [_folded(pattern).split("<token>", 1) for pattern in self.patterns]
+        self._values = {}
+        for value in sorted(filter(None, values), key=len, reverse=True):
+            self._values.setdefault(_PIECE.match(value)[0], []).append(value)
+
+    def values_in(self, text: str) -> Iterator[tuple[int, int]]:
+        """The spans of the values that split no token, the longest first at each start."""
+        pieces = list(_PIECE.finditer(text)) if self._values else []
+        ends = {piece.end() for piece in pieces}
+        for piece in pieces:
+            for value in self._values.get(piece[0], ()):
+                if text.startswith(value, piece.start()) and piece.start() + len(value) in ends:
+                    yield piece.start(), piece.start() + len(value)
+
+    def places_in(self, text: str) -> set[int]:
+        """The offsets at which a filler of one of the patterns may start or end."""
+        folded, places = _folded(text) if self._sides else "", set()
+        for left, right in self._sides:
+            if left in folded and right in folded:
+                chars = ({" ": r"\s+", "0": r"\d"}.get(c) or re.escape(c) for c in left or right)
+                cue = "".join(f"{char}\u0307*" for char in chars)
+                found = re.finditer(rf"(?!(?<=\s)\s)(?=({cue}))", text, re.IGNORECASE)
+                places.update(match.end(1) if left else match.start() for match in found)
+        return places
+
+
+def widened(pattern: str) -> str:
+    """The pattern that takes a token of any form where this one takes a code."""
+    return pattern.replace("<code>", "<token>")
+
+
+def mentions(text: str, sought: Sought = Sought()) -> list[Mention]:
     """The proven identifiers by kind and start, then the candidates that overlap none of them."""
-    if not _TELLTALE.search(text):
-        return []
-    proven = [
-        _mention(kind, True, match)
+    telltale = _TELLTALE.search(text)
+    found = [
+        Mention(kind, *match.span(), True, match[0], _patterns(text, *match.span()))
         for kind, (pattern, passes) in FORMATS.items()
-        if kind != "email" or "@" in text
+        if telltale and (kind != "email" or "@" in text)
         for match in pattern.finditer(text)
         if passes(match[0])
     ]
-    return [*proven, *_candidates(text, merge_runs((one.start, one.end) for one in proven))]
+    taken, done = merge_runs((one.start, one.end) for one in found), 0
+    for start, end in sought.values_in(text):
+        if start >= done and _is_free(taken, start, end):
+            found.append(_candidate(text, start, end, sought))
+            done = end
+    if (places := sought.places_in(text)) or telltale:
+        taken = merge_runs((one.start, one.end) for one in found)
+        found += _candidates(text, taken, sought, places)
+    return found
+
+
+def _candidates(
+    text: str, taken: list[tuple[int, int]], sought: Sought, places: set[int]
+) -> Iterator[Mention]:
+    for match in _CANDIDATE.finditer(text):
+        start, end = match.span()
+        if not _is_plain(match[0]):
+            if _is_free(taken, start, end):
+                yield _candidate(text, start, end, sought)
+        elif (start in places or end in places) and _is_free(taken, start, end):
+            if filled := sorted(sought.patterns.intersection(_patterns(text, start, end))):
+                # Elsewhere a plain token may be an ordinary word, so its context is part of it.
+                yield Mention(None, start, end, False, "\n".join([match[0], *filled]), filled)
 
 
-def _candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[Mention]:
-    for match in _CANDIDATE.finditer(text):
-        if len(match[0]) >= _MIN_CANDIDATE_CHARS and _TELLTALE.search(match[0]):
-            earlier = bisect_left(taken, (match.end(),))
-            if not earlier or taken[earlier - 1][1] <= match.start():
-                yield _mention("secret" if _looks_random(match[0]) else None, False, match)
+def _candidate(text: str, start: int, end: int, sought: Sought) -> Mention:
+    value, patterns = text[start:end], _patterns(text, start, end)
+    patterns = sorted({*patterns, *sought.patterns.intersection(map(widened, patterns))})
+    kind = "secret" if not _is_plain(value) and _looks_random(value) else None
+    return Mention(kind, start, end, False, value, patterns)
+
+
+def _is_plain(value: str) -> bool:
+    return len(value) < _MIN_CANDIDATE_CHARS or not _TELLTALE.search(value)
+
+
+def _is_free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
+    earlier = bisect_left(taken, (end,))
+    return not earlier or taken[earlier - 1][1] <= start
 
 
 def _looks_random(value: str) -> bool:
@@ -91,16 +157,23 @@ def _looks_random(value: str) -> bool:
     )
 
 
-def _mention(kind: str | None, proven: bool, match: re.Match) -> Mention:
+def _patterns(text: str, start: int, end: int) -> list[str]:
     """A pattern is the identifier's rough shape, with one or two of the words around it."""
-    (start, end), value = match.span(), match[0]
+    value = text[start:end]
     has_letters = any(map(str.isalpha, value))
     shape = "<address>" if "@" in value else "<code>" if has_letters else "<number>"
-    near_left, far_left = _nearest(match.string[max(start - _CONTEXT_CHARS, 0) : start][::-1])
-    near_right, far_right = _nearest(match.string[end : end + _CONTEXT_CHARS])
+    if "@" not in value and _is_plain(value):
+        shape = "<token>"
+    near_left, far_left = _nearest(text[max(start - _CONTEXT_CHARS, 0) : start][::-1])
+    near_right, far_right = _nearest(text[end : end + _CONTEXT_CHARS])
     contexts = {(near_left, ""), (far_left, ""), (near_left, near_right), ("", far_right)}
     patterns = [left[::-1] + shape + right for left, right in contexts if (left + right).strip()]
-    return Mention(kind, start, end, proven, value, sorted(patterns))
+    return sorted(patterns)
+
+
+def _folded(text: str) -> str:
+    """Like a pattern, also without the dot that lower case adds to an İ."""
+    return re.sub(r"\d", "0", re.sub(r"\s{2,}|[^\S ]", " ", text.casefold().replace("\u0307", "")))
 
 
 def _nearest(outwards: str) -> tuple[str, str]:

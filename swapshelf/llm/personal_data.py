@@ -9,17 +9,22 @@ further patterns.
 
 Random-looking tokens seed the kind `secret`. They could as well be checksums, so they only teach
 patterns, and are reported once a trusted pattern extracts them.
+
+Plain tokens, such as a password of letters or a short number, are too many to keep in the graph.
+They join it as given seeds, and in the contexts of trusted codes and seeds, for which the texts are
+scanned again. Such a wider pattern, like `password=<token>`, has to earn trust like any other.
 """
 
 from collections.abc import Sequence
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapshelf.llm.batches import with_computed
+from swapshelf.llm.batches import share, with_computed
 from swapshelf.llm.frames import Workspace
-from swapshelf.llm.identifiers import mentions
+from swapshelf.llm.identifiers import Sought, mentions, widened
 from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.scratch import materialize, materialize_measured
 
@@ -35,12 +40,13 @@ class Caution(NamedTuple):
 
     A pattern's confidence is the lower end of the Wilson interval, at `z` standard deviations, for
     the share of its distinct fillers that are of its kind. Each counts with its own confidence.
+    Without a number of `generations`, they go on until nothing new is confirmed.
     """
 
     min_confidence: float = 0.5
     min_support: int = 4
     z: float = 2.0
-    generations: int = 4
+    generations: int | None = None
 
 
 def find_personal_data(
@@ -54,15 +60,15 @@ def find_personal_data(
     A span has a `start` and an `end` in code points, a `kind`, a `confidence`, and is `proven` if
     its format gave it away. Only proven spans of different kinds can overlap. `seeds` may add known
     identifiers of any kind, as rows of `kind` and `value`. An identifier that is discovered in one
-    place is reported wherever it stands; if two kinds tie for it, the later name wins.
+    place is reported wherever it stands; if two kinds tie for it, the later name wins. A plain token
+    that is no seed is reported only where it fills a trusted pattern. The seeds are broadcast.
 
     Every row gives one row, and a null or empty text has no spans. Copies add no evidence.
     Without `keep_text`, texts are not returned, and only hashes of identifiers are ever stored.
     """
     work = Workspace(documents, "text")
-    scanned = _scan(work.rows, keep_text)
+    scanned, known, _ = _discover(work.rows, seeds, caution, keep_text)
     found = scanned.selectExpr("row", "inline(mentions)")
-    known, _ = _bootstrap(found, seeds, caution)
     confirmed = known.where("confirmed").select("instance", "kind", "confidence")
     discovered = aggregate(
         look_up(found.where("NOT proven").drop("kind"), confirmed, "instance"),
@@ -96,13 +102,33 @@ def trusted_patterns(
     documents: DataFrame, seeds: DataFrame | None = None, caution: Caution = Caution()
 ) -> DataFrame:
     """Each `pattern` that `find_personal_data` trusts, with `kind`, `support` and `confidence`."""
-    scanned = _scan(Workspace(documents, "text").rows.select("text"), keep_text=False)
-    return _bootstrap(scanned.selectExpr("inline(mentions)"), seeds, caution)[1]
+    texts = Workspace(documents, "text").rows.select("text")
+    return _discover(texts, seeds, caution, keep_text=False)[2]
 
 
-def _scan(rows: DataFrame, keep_text: bool) -> DataFrame:
+def _discover(
+    rows: DataFrame, seeds: DataFrame | None, caution: Caution, keep_text: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scan and bootstrap, until plain tokens have been sought in every pattern that takes them."""
+    values, patterns = [], set()
+    if seeds is not None:
+        given = seeds.dropna(subset=["kind", "value"]).selectExpr("string(value)").distinct()
+        values = [value for (value,) in given.collect()]
+    while True:
+        scanned = _scan(rows, keep_text, Sought(values, patterns))
+        known, trusted = _bootstrap(scanned.selectExpr("inline(mentions)"), seeds, caution)
+        wide = trusted.where("pattern RLIKE '<(code|token)>'").select("pattern").collect()
+        if not (new := {widened(row.pattern) for row in wide} - patterns):
+            return scanned, known, trusted
+        patterns |= new
+
+
+def _scan(rows: DataFrame, keep_text: bool, sought: Sought) -> DataFrame:
     """Store the rows with a number and their mentions, in which an `instance` hash is the value."""
-    scanned = with_computed(rows, lambda texts: [list(map(mentions, texts))], _MENTIONS, "text")
+    shared = share(rows.sparkSession, sought)
+    scanned = with_computed(
+        rows, lambda texts: [[mentions(text, shared()) for text in texts]], _MENTIONS, "text"
+    )
     hashed = F.transform(
         "mentions", lambda one: one.withField("instance", F.xxhash64(one.value)).dropFields("value")
     )
@@ -124,7 +150,7 @@ def _bootstrap(
         given = seeds.dropna(subset=["kind", "value"])
         claims = claims.union(given.selectExpr("xxhash64(string(value))", "kind", "true"))
     known, confirmed = _settle(claims.selectExpr("*", "1D AS confidence", "0 AS generation"))
-    for generation in range(1, caution.generations + 1):
+    for generation in islice(count(1), caution.generations):
         extracted = look_up(edges, _trusted(edges, known, caution), "pattern").selectExpr(
             "instance", "kind", "true AS confirmed", "confidence", f"{generation} AS generation"
         )

@@ -111,6 +111,22 @@ def test_given_seeds_and_random_tokens_start_new_kinds(spark):
     }
 
 
+def test_seeds_and_trusted_patterns_take_tokens_of_any_form(spark):
+    keys = [sha256(bytes(n)).hexdigest() for n in range(20)]
+    texts = ["PASSWORD=swordfish", "a swordfish swims", "ask Ann Lee, not Ann Leeds"]
+    documents = numbered(spark, [*texts, *(f"password={key}" for key in keys)])
+    seeds = spark.createDataFrame([("name", "Ann Lee")], ["kind", "value"])
+    redacted = by_id(redact_personal_data(documents, seeds=seeds), "text")
+    assert redacted[:3] == ["PASSWORD=[SECRET]", texts[1], "ask [NAME], not Ann Leeds"]
+
+
+def test_discoveries_go_on_until_nothing_new_is_confirmed(spark):
+    texts = [f"{cue} 55500{n + step}" for n, cue in enumerate("abcde") for step in (0, 1)]
+    seeds = spark.createDataFrame([("record", "555000")], ["kind", "value"])
+    found = find_personal_data(numbered(spark, texts), seeds, Caution(0.01, 1, 0))
+    assert discoveries(found) == {("record", f"55500{n}") for n in range(6)}
+
+
 def test_redaction_covers_overlapping_spans(spark):
     texts = ["😀 to ann@10.0.0.1, card 4111 1111 1111 1111.", "4111 1111 1111 1112", None]
     redacted = by_id(redact_personal_data(numbered(spark, texts)), "text")
