@@ -12,7 +12,7 @@ from swapshelf.operators.frames import mark_matches
 from swapshelf.operators.running import with_new_ids
 from swapshelf.sources.dataset import Dataset
 from swapshelf.sources.exchange import Exchange
-from swapshelf.sources.scratch import materialize
+from swapshelf.sources.scratch import materialize, materialize_measured
 
 _DETAILS = ("name_book", "isbn", "anotation", "publish_year")
 _PARENTS = ("publishers", "categories", "authors", "languages")
@@ -26,6 +26,7 @@ def vet_additions(db: Exchange, calls: DataFrame) -> DataFrame:
     """
     checked = calls.select("request_id", *_DETAILS, *(f"id_{parent}" for parent in _PARENTS))
     columns = checked.columns
+    db = db.with_tables(authors=db.pruned("authors", calls.selectExpr("id_authors AS id")))
     for parent in _PARENTS:
         checked = mark_matches(checked, db.ids(parent), f"in_{parent}")
 
@@ -63,9 +64,9 @@ def added_rows(vetted: DataFrame, clock: datetime) -> dict[str, DataFrame]:
 
 def write_additions(dataset: Dataset, calls: DataFrame, clock: datetime) -> None:
     """Vet distinct calls, append what they add, and log outcomes and refusals."""
-    vetted = materialize(vet_additions(dataset.tables, calls))
+    vetted, added = materialize_measured(vet_additions(dataset.tables, calls), "count(book_id)")
     refused = vetted.where("reason IS NOT NULL").drop("book_id")
     dataset.write(
-        append=added_rows(vetted, clock),
+        append=added_rows(vetted, clock) if added else {},
         log={"addition_outcomes": vetted.drop("isbn", "anotation"), "refused_additions": refused},
     )

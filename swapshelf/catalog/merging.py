@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from swapshelf import schema
 from swapshelf.catalog.ratings import title_ratings
+from swapshelf.integrity.reach import Reach
 from swapshelf.ledger.balances import title_stock
 from swapshelf.ledger.counters import COPIES_ON_HAND
 from swapshelf.operators.frames import aggregate, look_up, top_per_group
 from swapshelf.sources.dataset import Dataset
-from swapshelf.sources.exchange import USED_IDS, Exchange
+from swapshelf.sources.exchange import Exchange
 
 # The tables with one row per member and title, and the logs of the rows that lose their place.
 DISPLACED = {schema.WISHES.name: "displaced_wishes", schema.VOTES.name: "displaced_votes"}
@@ -26,10 +27,11 @@ _PAIR = ["id_users", "id_books"]
 
 
 def write_merge(dataset: Dataset, moves: DataFrame, clock: datetime) -> None:
-    """Rewrite the catalogue and all that refers to it, and recount the titles that grew."""
-    db, removed = dataset.tables, moves.where("id_books <> survivor_id")
+    """Rewrite the files that name the titles, and recount those that grew."""
+    reach = Reach(dataset, moves.selectExpr("'books' AS parent", "id_books AS id"))
+    db, removed = reach.tables, moves.where("id_books <> survivor_id")
     displaced = {log: displaced_rows(db[name], moves) for name, log in DISPLACED.items()}
-    dataset.write(log={MERGED_TITLES: removed, **displaced})
+    dataset.write(log=displaced)
 
     tables = {"books": db.books.join(removed.selectExpr("id_books AS id"), "id", "anti")}
     for table in db.stored_tables:
@@ -38,7 +40,7 @@ def write_merge(dataset: Dataset, moves: DataFrame, clock: datetime) -> None:
             if table.name in DISPLACED:
                 rows = rows.join(dataset.logged(DISPLACED[table.name]), _PAIR, "anti")
             tables[table.name] = _moved(rows, moves, once=not table.has_id).select(table.columns)
-    dataset.write(replace={**tables, USED_IDS: db.highest_ids()})
+    reach.rewrite(tables, log={MERGED_TITLES: removed})
 
     merged = dataset.tables
     recounts = COPIES_ON_HAND.refreshed(merged, clock, removed.select("survivor_id"))

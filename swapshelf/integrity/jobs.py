@@ -9,10 +9,9 @@ from swapshelf.integrity.deletes import (
     points_lost_by_donors,
     requested_deletions,
 )
-from swapshelf.integrity.id_changes import vet_id_changes, renumbered_tables, rewrites_per_call
-from swapshelf.ledger.archive import with_carried_balances
+from swapshelf.integrity.id_changes import renumbered_tables, rewrites_per_call, vet_id_changes
+from swapshelf.integrity.reach import Reach
 from swapshelf.sources.dataset import Dataset, open_exchange
-from swapshelf.sources.exchange import USED_IDS
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -41,14 +40,11 @@ def check_json(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _write_deletion(dataset: Dataset, doomed: DataFrame, log: str) -> None:
-    """Rewrite the stored tables, and log `<log>_ids`, `<log>_blanks` and `<log>_summary`."""
-    before = dataset.tables
-    deletion = Deletion(before, dataset.log(f"{log}_ids", doomed))
-    remaining = with_carried_balances(deletion.remaining_tables())
-    dataset.write(
-        replace={**remaining, USED_IDS: before.highest_ids()},
-        log={f"{log}_blanks": deletion.blanked_values()},
-    )
+    """Rewrite the files concerned, and log `<log>_ids`, `<log>_blanks` and `<log>_summary`."""
+    before, doomed = dataset.tables, dataset.log(f"{log}_ids", doomed)
+    reach = Reach(dataset, doomed)
+    deletion = Deletion(reach.tables, doomed)
+    reach.rewrite(deletion.remaining_tables(), log={f"{log}_blanks": deletion.blanked_values()})
     summary = deletion_summary(before, dataset.tables, dataset.logged(f"{log}_blanks"))
     dataset.log(f"{log}_summary", summary)
 
@@ -95,11 +91,9 @@ def apply_id_changes(dataset: Dataset) -> DataFrame:
     if dataset.claim_requests("update_key_cascade", "catalog_requests", "rekey"):
         with dataset.transaction() as db:
             vetted = dataset.log("id_changes", vet_id_changes(db))
-            renumbered = with_carried_balances(renumbered_tables(db, vetted))
-            dataset.write(
-                replace={**renumbered, USED_IDS: db.highest_ids()},
-                log={"id_change_summary": rewrites_per_call(db, vetted)},
-            )
+            reach = Reach(dataset, vetted.where("outcome = 'ok'").selectExpr("parent", "old_id id"))
+            summary = {"id_change_summary": rewrites_per_call(reach.tables, vetted)}
+            reach.rewrite(renumbered_tables(reach.tables, vetted), log=summary)
     return dataset.logged("id_change_summary")
 
 

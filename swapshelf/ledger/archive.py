@@ -24,16 +24,12 @@ def by_month_of_issue(copies: DataFrame) -> DataFrame:
     return copies.selectExpr("*", month).hint("rebalance", "issue_month")
 
 
-def carried_after(db: Exchange, archived: DataFrame) -> DataFrame:
-    """The carried balances once the copies `archived` have joined the archive."""
-    return tally(contributions(archived).unionByName(db[CARRIED_BALANCES]))
-
-
-def with_carried_balances(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add the carried balances that belong to a rewritten archive, if `tables` has one."""
-    if ARCHIVE.name not in tables:
-        return tables
-    return {**tables, CARRIED_BALANCES: tally(contributions(tables[ARCHIVE.name]))}
+def carried_after(db: Exchange, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """The carried balances once the archive has gained the copies `added` and lost `removed`."""
+    amounts = contributions(added).unionByName(db[CARRIED_BALANCES])
+    if removed is not None:
+        amounts = amounts.unionByName(contributions(removed, sign=-1))
+    return tally(amounts).where("given + taken + reserved > 0")
 
 
 def balance_sheet(db: Exchange) -> DataFrame:

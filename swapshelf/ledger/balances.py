@@ -9,17 +9,17 @@ from swapshelf.sources.exchange import Exchange
 _TALLIES = ("given", "taken", "reserved", "taken_by_others")
 
 
-def contributions(copies: DataFrame) -> DataFrame:
-    """What each copy adds to the tallies of its donor, its taker and its reserver.
+def contributions(copies: DataFrame, sign: int = 1) -> DataFrame:
+    """What each copy adds to the tallies of its donor, its taker and its reserver, times `sign`.
 
     A reservation stays open until the reserver takes the copy, even if someone else has taken it.
     """
     return copies.selectExpr(
         f"""inline(array(
-            (received_from, 1L, 0L, 0L, 0L),
-            (received_by AS received_from, 0L, 1L, 0L, 0L),
-            (nullif(reserved_by, received_by) AS received_from, 0L, 0L, 1L,
-             bigint(received_by IS NOT NULL))
+            (received_from, {sign}L, 0L, 0L, 0L),
+            (received_by AS received_from, 0L, {sign}L, 0L, 0L),
+            (nullif(reserved_by, received_by) AS received_from, 0L, 0L, {sign}L,
+             IF(received_by IS NULL, 0L, {sign}L))
         )) AS (id_users, {", ".join(_TALLIES)})"""
     ).where("id_users IS NOT NULL")
 

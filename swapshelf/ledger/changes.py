@@ -51,7 +51,13 @@ def donated_copies(donations: DataFrame, moment: Column) -> DataFrame:
 def with_stored_copy(db: Exchange, requests: DataFrame) -> DataFrame:
     """The reserve and issue requests whose copy is in the ledger, with that copy's columns."""
     updates = requests.where(requests["op"].isin(*UPDATED_COLUMNS)).drop("id_books")
-    return look_up(updates, db.ledger.withColumnRenamed("id", "id_copy"), "id_copy")
+    copies = db.pruned(LEDGER.name, updates.selectExpr("id_copy AS id"))
+    return look_up(updates, copies.withColumnRenamed("id", "id_copy"), "id_copy")
+
+
+def stored_copies(updates: DataFrame) -> DataFrame:
+    """The ledger rows that `with_stored_copy` gave to `updates`, each once."""
+    return updates.withColumnRenamed("id_copy", "id").select(LEDGER.columns).distinct()
 
 
 def first_claims(db: Exchange, operation: str) -> DataFrame:

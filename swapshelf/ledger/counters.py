@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import touched_at
 from swapshelf.ledger.balances import member_accounts, shelf_counts
+from swapshelf.ledger.totals import stored_totals
 from swapshelf.operators.frames import aggregate, only_for, union_all
 from swapshelf.sources.exchange import Exchange
 
@@ -17,7 +18,7 @@ CHANGED = "NOT old_count <=> new_count"
 
 @dataclass(frozen=True)
 class Counter:
-    """A cached `column` of `table`. Ledger rows are credited to it through `credited_by`.
+    """A cached `column` of `table` that shows an `account`, fed by ledger rows as `credited_by`.
 
     Its methods deal in *recounts*: rows of `entity`, `id`, `old_count`, `new_count` and the
     `updated_at` that goes with the new count.
@@ -26,19 +27,26 @@ class Counter:
     entity: str
     table: str
     column: str
+    account: str
     credited_by: str
     true_counts: Callable[[Exchange], DataFrame]
 
     def refreshed(
         self, db: Exchange, clock: datetime | None, ids: DataFrame | None = None
     ) -> DataFrame:
-        """Recount all rows, or those whose id is in the only column of `ids`."""
+        """Recount from the ledger all rows, or those whose id is in the only column of `ids`."""
         rows, counts = db[self.table], self.true_counts(db).toDF("id", "new_count")
         if ids is not None:
             rows, counts = only_for(rows, ids.toDF("id")), only_for(counts, ids.toDF("id"))
         counted = rows.join(counts, "id", "left")
         return self._recounts(counted.fillna(0, "new_count"), clock)
 
+    def posted(self, db: Exchange, clock: datetime, ids: DataFrame) -> DataFrame:
+        """What `refreshed` gives for `ids`, read from the stored totals instead of the ledger."""
+        totals = stored_totals(db, self.account, ids)
+        counted = db.rows_for(self.table, ids.toDF("id")).join(totals, "id", "left")
+        return self._recounts(counted.selectExpr("*", "greatest(total, 0) AS new_count"), clock)
+
     def backfilled(self, db: Exchange, clock: datetime | None) -> DataFrame:
         """Count every copy ever handed in, as after a bulk load, for the rows that have any."""
         counts = aggregate(db.history, [F.col(self.credited_by).alias("id")], new_count="count(*)")
@@ -46,8 +54,8 @@ class Counter:
 
     def changed_rows(self, db: Exchange, recounts: DataFrame) -> DataFrame:
         """The whole table rows that `recounts` really change, with their new values."""
-        rows = db[self.table]
         changes = recounts.where(f"entity = '{self.entity}' AND {CHANGED}")
+        rows = db.pruned(self.table, changes)
         values = changes.selectExpr("id", f"new_count AS {self.column}", "updated_at")
         return rows.drop(self.column, "updated_at").join(values, "id").select(rows.columns)
 
@@ -69,6 +77,7 @@ COPIES_ON_HAND = Counter(
     entity="book",
     table="books",
     column="book_count",
+    account="on_hand",
     credited_by="id_books",
     true_counts=lambda db: shelf_counts(db.ledger).select("id_books", "on_hand"),
 )
@@ -76,6 +85,7 @@ POINTS = Counter(
     entity="user",
     table="users",
     column="books_count",
+    account="points",
     credited_by="received_from",
     true_counts=lambda db: member_accounts(db).select("id_users", "points"),
 )

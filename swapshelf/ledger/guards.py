@@ -10,9 +10,9 @@ the first failure means anything.
 
 from pyspark.sql import DataFrame
 
-from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.changes import UPDATED_COLUMNS
-from swapshelf.operators.frames import aggregate, largest_group, look_up, only_for
+from swapshelf.ledger.totals import standings
+from swapshelf.operators.frames import aggregate, largest_group, look_up
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.scratch import materialize
@@ -45,7 +45,7 @@ def first_failures(db: Exchange, updates: DataFrame) -> DataFrame:
         f"WHEN {conditions[guard]} THEN (id_copy, seq, {rank}, '{guard}' AS guard, id_users)"
         for rank, guard in enumerate(GUARDS)
     )
-    accounts = only_for(member_accounts(db), effects.select("id_users"))
+    accounts = standings(db, effects.select("id_users"))
     checked = look_up(before_row, accounts, "id_users", "left")
     first = f"min(CASE {failure} END) FILTER (WHERE id_users IS NOT NULL)"
     return aggregate(checked, ["statement_id"], first=first).selectExpr(

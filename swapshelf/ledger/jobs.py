@@ -17,6 +17,7 @@ from swapshelf.ledger.changes import UPDATED_COLUMNS, updated_copies, with_store
 from swapshelf.ledger.counters import CHANGED, COPIES_ON_HAND, POINTS, Counter, drifted_counters
 from swapshelf.ledger.guards import first_failures
 from swapshelf.ledger.sql_api import register_functions
+from swapshelf.ledger.totals import TOTALS
 from swapshelf.operators.frames import look_up, mark_matches
 from swapshelf.schema import ARCHIVE, CARRIED_BALANCES, DEFAULT_CLOCK, LEDGER
 from swapshelf.sources.dataset import Dataset, open_exchange, run_together
@@ -189,6 +190,19 @@ def after_stock_update(
     return dataset.logged("update_recounts")
 
 
+def account_totals(
+    spark: SparkSession, source: str, target: str | None = None, clock: datetime = DEFAULT_CLOCK
+) -> DataFrame:
+    """Book in donations and approved updates, and list the stored raw totals that are not zero.
+
+    Unlike the cached counters, they follow every change, and show a member's debt as it is.
+    """
+    dataset = Dataset(spark, source, target)
+    posting.post_donations(dataset, clock)
+    posting.post_committed_updates(dataset, clock)
+    return dataset.tables[TOTALS].where("total <> 0")
+
+
 def preview_updates(spark: SparkSession, source: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Show the copies as the pending updates would leave them, stamped only if they change."""
     db = open_exchange(spark, source)

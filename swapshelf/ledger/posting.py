@@ -1,7 +1,8 @@
 """Applying a delivery of desk requests to a dataset.
 
-Each function publishes the ledger, the cached counters, the outcomes and the rejects in one
-transaction, and does nothing if the dataset has already taken those requests.
+Each function publishes the ledger, its totals, the cached counters, the outcomes and the rejects in
+one transaction, and does nothing if the dataset has already taken those requests. Only a dataset's
+first change counts the ledger. Later ones read and move the totals that it stored.
 """
 
 from datetime import datetime
@@ -14,6 +15,7 @@ from swapshelf.ledger.changes import (
     donated_copies,
     first_claims,
     settled_claims,
+    stored_copies,
     updated_copies,
     vet_donations,
     with_stored_copy,
@@ -21,11 +23,12 @@ from swapshelf.ledger.changes import (
 from swapshelf.ledger.counters import COPIES_ON_HAND, COUNTERS, POINTS
 from swapshelf.ledger.guards import first_failures
 from swapshelf.ledger.replay import ROW_ORDER, replay
+from swapshelf.ledger.totals import open_totals, post_changes
 from swapshelf.operators.frames import look_up, union_all
 from swapshelf.operators.running import with_new_ids
 from swapshelf.schema import LEDGER
 from swapshelf.sources.dataset import Dataset
-from swapshelf.sources.scratch import materialize
+from swapshelf.sources.scratch import materialize, materialize_measured
 
 
 def _claim(dataset: Dataset, job: str, *operations: str) -> bool:
@@ -33,13 +36,14 @@ def _claim(dataset: Dataset, job: str, *operations: str) -> bool:
 
 
 def _refresh_counters(dataset: Dataset, touched: DataFrame, clock: datetime, log: str) -> None:
-    """Recount the titles and members in the two columns of `touched`, from the changed ledger."""
+    """Copy to the titles and members in the two columns of `touched` their present totals."""
+    open_totals(dataset)
     db = dataset.tables
     title, member = touched.columns
     recounts = union_all(
         [
-            COPIES_ON_HAND.refreshed(db, clock, touched.select(title)),
-            POINTS.refreshed(db, clock, touched.select(member)),
+            COPIES_ON_HAND.posted(db, clock, touched.select(title)),
+            POINTS.posted(db, clock, touched.select(member)),
         ]
     )
     recounts = dataset.log(log, recounts)
@@ -56,6 +60,7 @@ def post_donations(dataset: Dataset, clock: datetime) -> None:
         copies = donated_copies(vetted.where("ok"), stamp(clock))
         rejects = vetted.where("NOT ok").selectExpr(*donations.columns, "'reference' AS reason")
         dataset.write(append={LEDGER.name: copies}, log={"rejected_donations": rejects})
+        post_changes(dataset, added=copies)
         credited = copies.select("id_books", "received_from")
         _refresh_counters(dataset, credited, clock, "donation_recounts")
 
@@ -74,6 +79,7 @@ def post_claims(dataset: Dataset, operation: str, clock: datetime) -> None:
             "seq", "op", "id AS id_copy", "id_users", "outcome AS reason"
         )
         dataset.write(update={LEDGER.name: copies}, log={"rejected_claims": rejects})
+        post_changes(dataset, added=copies, removed=stored_copies(claims).join(copies, "id", "semi"))
         touched = copies.select("id_books", "received_by")
         _refresh_counters(dataset, touched, clock, f"{operation}_recounts")
 
@@ -83,8 +89,10 @@ def post_committed_updates(dataset: Dataset, clock: datetime) -> None:
     if not _claim(dataset, "post_committed_updates", *UPDATED_COLUMNS):
         return
     with dataset.transaction() as db:
-        copies = materialize(updated_copies(with_stored_copy(db, db["stock_requests"]), clock))
+        updates = materialize(with_stored_copy(db, db["stock_requests"]))
+        copies = materialize(updated_copies(updates, clock))
         dataset.upsert(LEDGER.name, copies, LEDGER.key)
+        post_changes(dataset, added=copies, removed=stored_copies(updates))
         touched = copies.select("id_books", "received_by")
         _refresh_counters(dataset, touched, clock, "update_recounts")
 
@@ -98,17 +106,20 @@ def post_statements(dataset: Dataset, clock: datetime, requests: DataFrame | Non
         outcomes, accepted = replay(db, log)
         in_order = f"({', '.join(ROW_ORDER)})"
         accepted = materialize(accepted)
-        donations = accepted.where("op = 'donate'")
+        donations, updates = accepted.where("op = 'donate'"), accepted.where("op <> 'donate'")
         numbered = with_new_ids(donations, in_order, db.highest_id(LEDGER.name))
+        new_copies, donated = materialize_measured(donated_copies(numbered, stamp(clock)))
+        copies = updated_copies(updates, clock, in_order)
         dataset.write(
-            append={LEDGER.name: donated_copies(numbered, stamp(clock))},
+            update={LEDGER.name: copies},
             log={
                 "statement_outcomes": outcomes,
                 "rejected_statements": outcomes.where("outcome <> 'ok'"),
             },
         )
-        copies = updated_copies(accepted.where("op <> 'donate'"), clock, in_order)
-        dataset.upsert(LEDGER.name, copies, LEDGER.key)
+        if donated:
+            dataset.append(LEDGER.name, new_copies)
+        post_changes(dataset, added=new_copies.union(copies), removed=stored_copies(updates))
         # A reservation touches whoever has the copy, and any later taker has an issue of their own.
         member = "IF(op = 'reserve', received_by, id_users) AS member"
         touched = accepted.selectExpr("id_books", member)

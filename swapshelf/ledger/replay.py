@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame
 
 from swapshelf.functions.rules import quoted_list
 from swapshelf.ledger.accounts import replay_statements
-from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.changes import UPDATED_COLUMNS, with_stored_copy, with_unknown_ids
 from swapshelf.ledger.guards import GUARDS
 from swapshelf.ledger.knots import REPRESENTATIVE, Knots
 from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines
+from swapshelf.ledger.totals import standings
 from swapshelf.operators.frames import aggregate, largest_group, look_up, union_all
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.exchange import Exchange
@@ -56,7 +56,8 @@ def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
     effective = union_all([requests.where("op = 'donate'"), with_stored_copy(db, requests)])
     rows = materialize(look_up(with_unknown_ids(db, effective), turns, "statement_id"))
 
-    accounts = member_accounts(db).withColumnRenamed("id_users", "member")
+    involved = rows.selectExpr("explode(array(id_users, reserved_by, received_by))")
+    accounts = materialize(standings(db, involved).withColumnRenamed("id_users", "member"))
     knots = Knots(rows, accounts, STRETCHES_PER_KNOT * stretch_rows)
     failures = _failures(rows, knots.failures_in_small_knots())
     if (tangled := knots.rows_of_large_knots()) is not None:

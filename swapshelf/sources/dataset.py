@@ -2,37 +2,53 @@
 
 Jobs write Parquet into fresh folders and never overwrite anything. A numbered JSON manifest then
 lists the folders that make up each table, and creating it is the only step that readers notice.
-A job that stops earlier leaves the previous state intact. Tables that a job does not change are
-listed where they already are, so adding a row to the ledger does not copy the ledger.
+A job that stops earlier leaves the previous state intact. What a job does not change is listed
+where it already is: an append adds a folder, and an update rewrites the files that it concerns.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import replace
 from functools import partial
-from threading import Lock
+from threading import RLock
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swapshelf import schema
+from swapshelf.operators.frames import supersede
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
-from swapshelf.sources.keyed import KEY_HASH, writer_for
-from swapshelf.sources.manifest import REQUEST_NUMBERS, Manifest, TableFiles, supersede
-from swapshelf.sources.scratch import fresh_path, scratch_scope, shared_folder
+from swapshelf.sources.manifest import REQUEST_NUMBERS, Manifest
+from swapshelf.sources.scratch import fresh_path, materialize_measured, scratch_scope, shared_folder
+from swapshelf.sources.table_files import BUCKET, TableFiles, bucket_of_path
 
-# Upserted rows are merged into their table once they reach this share of its size.
-COMPACTION_SHARE = 0.25
+# The setting that fixes the number of buckets. Without it, a table gets one per shuffle partition.
+BUCKETS_SETTING = "spark.swapshelf.buckets"
+MIN_BUCKETS = 32
 # A stream appends a folder per batch. Beyond this many, the smaller half becomes one.
 MAX_FOLDERS = 32
 CONCURRENT_WRITES = 8
 
+# The table from whose sequence each stored table takes its ids.
+_SEQUENCES = {
+    table.name: schema.LEDGER.name if table is schema.ARCHIVE else table.name
+    for table in (*schema.EXPORTED, *schema.OPTIONAL)
+    if table.has_id
+}
+
+Result = TypeVar("Result")
+
 
 def open_exchange(spark: SparkSession, source: str) -> Exchange:
-    """Read a raw export, or the last published state of a dataset."""
+    """Read a raw export, the last published state of a dataset, or `database:<name>`."""
+    if str(source).startswith("database:"):
+        return Exchange.of_database(spark, source.removeprefix("database:"))
     return Manifest.of_source(spark, source).exchange(spark)
 
 
@@ -40,12 +56,14 @@ def ddl_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in rows.dtypes)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in running:
-        future.result()
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+    return [future.result() for future in running]
 
 
 class Dataset:
@@ -66,7 +84,7 @@ class Dataset:
         self._state = Manifest.latest(spark, self.folder) or incoming
         self.delivery = self._state.delivery = incoming.delivery
         self._state.tables.update({feed: incoming.tables[feed] for feed in schema.FEEDS})
-        self._appending = Lock()
+        self._changing = RLock()
 
     @property
     def tables(self) -> Exchange:
@@ -129,48 +147,75 @@ class Dataset:
         """Make existing files the content of a table."""
         self._state.tables[name] = files
 
+    def last_id(self, name: str) -> int:
+        """The highest id that a table has ever used. It is sought once, and then kept current."""
+        if name not in self._state.last_ids:
+            (highest,) = self.spark.range(1).select(self.tables.highest_id(name)).first()
+            self._state.last_ids.setdefault(name, highest)
+        return self._state.last_ids[name]
+
+    def bucket(self, name: str, *key: str, ddl: str | None = None) -> None:
+        """Keep a table partitioned by the hash of `key`, or start an empty one of `ddl` that is.
+
+        A look-up or upsert by that key then opens only the buckets that it names. All later writes
+        keep the layout. The table is rewritten only for a new key or a new `BUCKETS_SETTING`.
+        """
+        files = self._state.tables.get(name) or TableFiles(ddl or schema.SCHEMAS[name], [])
+        usual = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_BUCKETS)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or files.buckets or usual)
+        if (files.key, files.buckets) != (list(key), buckets):
+            layout = TableFiles(files.ddl, [], key=list(key), buckets=buckets)
+            paths = self._write(name, files.read(self.spark), layout) if files.locations else []
+            self.attach(name, replace(layout, paths=paths))
+
     def replace(self, name: str, rows: DataFrame) -> None:
-        self.attach(name, TableFiles(ddl_of(rows), [self._write(name, rows)]))
+        self._remember_ids(name)
+        before = self._state.tables.get(name, TableFiles("", []))
+        layout = TableFiles(ddl_of(rows), [], key=before.key, buckets=before.buckets)
+        self.attach(name, replace(layout, paths=self._write(name, rows, layout)))
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows with new keys. A `partition_by` column names folders and is not read back.
 
         The three link tables get folders of their own, which are read together as `books_links`.
         """
+        self._remember_ids(name)
         is_link = any(name == table.name for table in schema.LINK_TABLES)
         home = schema.LINKS.name if is_link else name
         files = self._state.tables.get(home)
         if files is None:
             kept = rows.drop(partition_by) if partition_by else rows
             files = TableFiles(ddl_of(kept), [], options={"recursiveFileLookup": "true"})
-        path = self._write(name, rows, partition_by)
-        with self._appending:
+        paths = self._write(name, rows, files, partition_by)
+        with self._changing:
             files = self._state.tables.get(home, files)
-            files = replace(files, paths=[*files.paths, path])
-            if len(files.paths) > MAX_FOLDERS and not partition_by:
-                files = self._merge_small_folders(home, files)
-            self.attach(home, files)
+            files = replace(files, paths=[*files.paths, *paths])
+            self.attach(home, files if partition_by else self._merge_small_folders(home, files))
+
+    def rewrite(self, name: str, part: TableFiles, rows: DataFrame) -> DataFrame:
+        """Put `rows` in the place of some of a table's files, and return them as written."""
+        self._remember_ids(name)
+        return self._swap(name, part, rows).read(self.spark)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let `rows` supersede all rows with the same key, by adding them as a patch.
+        """Let `rows` supersede all rows with the same key.
 
-        Patches of similar size are merged, so there are few of them and a row is rewritten only a
-        logarithmic number of times. `rows` may widen a column, as counters do that outgrow theirs.
+        Only their buckets are rewritten, or else the files in which a scan of the key finds them.
+        `rows` may widen a column, as counters do that outgrow theirs.
         """
         files = self._state.tables.get(name)
-        if files is None:
+        if files is None or not files.locations:
             self.replace(name, rows)
             return
-        key = [*key, KEY_HASH] if KEY_HASH in rows.columns else list(key)
-        merged = supersede(files.read(self.spark), rows, key)
-        if files.patches and self.size(files.patches) > COMPACTION_SHARE * self.size(files.paths):
-            self.replace(name, merged)
+        rows, count = materialize_measured(rows)
+        if not count:
             return
-        ddl, patches = ddl_of(merged), [*files.patches, self._write(name, rows)]
-        while len(patches) > 1 and 2 * self.size(patches[-1:]) >= self.size(patches[-2:-1]):
-            last_two = TableFiles(ddl, patches[-2:-1], patches=patches[-1:], key=key)
-            patches[-2:] = [self._write(name, last_two.read(self.spark))]
-        self.attach(name, replace(files, ddl=ddl, patches=patches, key=key))
+        keys = rows.select(*key)
+        if files.is_pruned_by(keys):
+            part = files.pruned(keys)
+        else:
+            part = files.where(self.spark, lambda stored: stored.join(keys, list(key), "semi"))
+        self._swap(name, part, supersede(part.read(self.spark), rows, key))
 
     def log(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep rows about this delivery, such as outcomes or rejects, and read them back."""
@@ -187,13 +232,18 @@ class Dataset:
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
         update: Mapping[str, DataFrame] | None = None,
+        upsert: Mapping[str, DataFrame] | None = None,
         log: Mapping[str, DataFrame] | None = None,
     ) -> None:
-        """Write several different tables at once; `update` upserts by `id`."""
+        """Write several different tables at once.
+
+        `update` upserts by `id`, and `upsert` by the key of the table's buckets.
+        """
         groups = (
             (self.append, append),
             (self.replace, replace),
             (partial(self.upsert, key=["id"]), update),
+            (lambda name, rows: self.upsert(name, rows, self.files(name).key), upsert),
             (self.log, log),
         )
         run_together(
@@ -201,13 +251,45 @@ class Dataset:
             [partial(how, *table) for how, tables in groups for table in (tables or {}).items()],
         )
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        path = self.new_path(name)
-        writer_for(rows).parquet(path, partitionBy=partition_by)
-        return path
+    def _remember_ids(self, name: str) -> None:
+        """Before ids come or go, note the last one, so that none is ever given out again."""
+        if name in _SEQUENCES:
+            self.last_id(_SEQUENCES[name])
+
+    def _swap(self, name: str, part: TableFiles, rows: DataFrame) -> TableFiles:
+        rest = replace(self.files(name).without(self.spark, part), ddl=ddl_of(rows))
+        paths = self._write(name, rows, rest)
+        self.attach(name, replace(rest, paths=[*rest.paths, *paths]))
+        return replace(rest, paths=paths, leftovers=[])
+
+    def _write(
+        self, name: str, rows: DataFrame, layout: TableFiles, partition_by: str | None = None
+    ) -> list[str]:
+        """Write to a fresh folder. Returns that folder, or those of the buckets in it."""
+        path, sequence, ids = self.new_path(name), _SEQUENCES.get(name), None
+        if layout.key:
+            # Unlike `repartition`, a rebalance spreads a hot bucket over several tasks.
+            rows = rows.select("*", layout.bucket_of_row()).hint("rebalance", BUCKET)
+        if sequence in self._state.last_ids:
+            rows = rows.observe(ids := Observation(), F.expr("max(id) AS highest"))
+        rows.write.parquet(path, partitionBy=BUCKET if layout.key else partition_by)
+        if ids and (highest := ids.get["highest"]) is not None:
+            with self._changing:
+                self._state.last_ids[sequence] = max(self._state.last_ids[sequence], highest)
+        if not layout.key:
+            return [path]
+        children = sorted(Folder(self.spark, path).children())
+        return [f"{path}/{child}" for child in children if child.startswith(BUCKET)]
 
     def _merge_small_folders(self, name: str, files: TableFiles) -> TableFiles:
-        by_size = sorted(files.paths, key=lambda path: self.size([path]))
-        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-        merged = self._write(name, replace(files, paths=small, patches=[]).read(self.spark))
-        return replace(files, paths=[*large, merged])
+        by_bucket, small = defaultdict(list), set()
+        for path in files.paths:
+            by_bucket[bucket_of_path(path)].append(path)
+        for paths in by_bucket.values():
+            if len(paths) > MAX_FOLDERS:
+                small.update(sorted(paths, key=lambda path: self.size([path]))[: MAX_FOLDERS // 2])
+        if not small:
+            return files
+        rows = replace(files, paths=sorted(small), leftovers=[]).read(self.spark)
+        large = [path for path in files.paths if path not in small]
+        return replace(files, paths=[*large, *self._write(name, rows, files)])

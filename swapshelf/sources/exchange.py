@@ -6,13 +6,13 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swapshelf import schema
-from swapshelf.operators.frames import union_all
+from swapshelf.operators.frames import only_for, union_all
 from swapshelf.schema import Table
-
-USED_IDS = "used_ids"
+from swapshelf.sources.table_files import TableFiles
 
 
 def empty_frame(spark: SparkSession, ddl: str) -> DataFrame:
@@ -28,22 +28,46 @@ class Exchange:
     """Stored tables and feeds by name, and the declared tables that they stand for.
 
     `db[name]` is a table exactly as stored, repeated rows included. A known table that this state
-    lacks is empty.
+    lacks is empty. Where a table's `files` or its last id are known, they save a scan.
     """
 
-    def __init__(self, spark: SparkSession, readers: Mapping[str, Callable[[], DataFrame]]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        readers: Mapping[str, Callable[[], DataFrame]],
+        files: Mapping[str, TableFiles] | None = None,
+        last_ids: Mapping[str, int] | None = None,
+    ):
         self.spark = spark
         self._readers = {name: cache(reader) for name, reader in readers.items()}
+        self._files, self.last_ids = files or {}, last_ids or {}
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> Exchange:
         """A state made of frames from any source."""
         return cls(spark, {}).with_tables(**tables)
 
+    @classmethod
+    def of_database(cls, spark: SparkSession, database: str) -> Exchange:
+        """The present state of an installed database. Scans and joins keep using its buckets."""
+        tables = {name: spark.table(f"{database}.{name}") for name in schema.DECLARED}
+        entries = []
+        for name, kind in schema.LOOKUP_KINDS.items():
+            rows = tables.pop(name)
+            stored_names = ("id", "entry_name", "information")[: len(rows.columns)]
+            entries.append(rows.toDF(*stored_names).selectExpr("*", f"'{kind}' AS kind"))
+        links = union_all([tables.pop(table.name) for table in schema.LINK_TABLES])
+        lookups = union_all(entries).select(schema.LOOKUPS.columns)
+        return cls.of(spark, lookups=lookups, books_links=links, **tables)
+
     def with_tables(self, **tables: DataFrame) -> Exchange:
         """The same state with some tables swapped."""
         swapped = {name: (lambda rows=rows: rows) for name, rows in tables.items()}
-        return Exchange(self.spark, {**self._readers, **swapped})
+        files, last_ids = (
+            {name: value for name, value in known.items() if name not in tables}
+            for known in (self._files, self.last_ids)
+        )
+        return Exchange(self.spark, {**self._readers, **swapped}, files, last_ids)
 
     def __contains__(self, name: str) -> bool:
         return name in self._readers
@@ -55,6 +79,17 @@ class Exchange:
         """A table that some job maintains, or an empty one of `ddl` before its first write."""
         return self[name] if name in self else empty_frame(self.spark, ddl)
 
+    def pruned(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table to join with `keys`: if it is in buckets by their columns, only their buckets."""
+        files = self._files.get(name)
+        if files and files.is_pruned_by(keys):
+            return files.pruned(keys).read(self.spark)
+        return self[name]
+
+    def rows_for(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that match one of `keys` in all their columns."""
+        return only_for(self.pruned(name, keys), keys)
+
     @property
     def stored_tables(self) -> list[Table]:
         """The tables that integrity rules apply to."""
@@ -132,18 +167,8 @@ class Exchange:
         return self.declared(name).selectExpr(f"id AS {column or 'id_' + name}")
 
     def highest_id(self, name: str) -> Column:
-        """The last id that a table has ever used, or 0, as a scalar subquery."""
-        return self._highest_id(name).scalar()
-
-    def highest_ids(self) -> DataFrame:
-        """What to store as `USED_IDS` before ids vanish, so that they are not given out again."""
-        names = [table.name for table in self.stored_tables if table.has_id]
-        return union_all(
-            self._highest_id(name).selectExpr(f"'{name}' AS table_name", "id") for name in names
-        )
-
-    def _highest_id(self, name: str) -> DataFrame:
-        ids = (self.history if name == schema.LEDGER.name else self[name]).select("id")
-        if USED_IDS in self:
-            ids = ids.union(self[USED_IDS].where(f"table_name = '{name}'").select("id"))
-        return ids.selectExpr("coalesce(max(id), 0) AS id")
+        """The last id that a table has ever used, or 0: a constant, or else a scalar subquery."""
+        if name in self.last_ids:
+            return F.lit(self.last_ids[name]).cast("bigint")
+        rows = self.history if name == schema.LEDGER.name else self[name]
+        return rows.selectExpr("coalesce(max(id), 0)").scalar()

@@ -21,6 +21,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def children(self) -> list[str]:
+        """The names of the files and folders directly in the folder."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+
     def size(self) -> int:
         """Bytes in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -12,37 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from swapshelf import schema
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
+from swapshelf.sources.table_files import TableFiles
 
 # The column that identifies a request, in whichever delivery it comes.
 REQUEST_NUMBERS = {"stock_requests": "seq", "catalog_requests": "request_id"}
 
 
-@dataclass(frozen=True)
-class TableFiles:
-    """Where a table lies. Each of `patches` supersedes all earlier rows with the same `key`."""
-
-    ddl: str
-    paths: list[str]
-    format: str = "parquet"
-    options: dict[str, str] = field(default_factory=dict)
-    patches: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.load(self.paths, self.format, self.ddl, **self.options)
-        for patch in self.patches:
-            rows = supersede(rows, spark.read.schema(self.ddl).parquet(patch), self.key)
-        return rows
-
-
 @dataclass
 class Manifest:
-    """One published state: the export that its feeds are from, its tables and its jobs' notes."""
+    """One published state: the export that its feeds are from, its tables and its jobs' notes.
+
+    `last_ids` has the highest id that each changed table has ever used.
+    """
 
     delivery: str
     version: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
     progress: dict[str, str | int] = field(default_factory=dict)
+    last_ids: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, spark: SparkSession, dataset: str) -> Manifest | None:
@@ -53,7 +39,7 @@ class Manifest:
             return None
         content = json.loads(folder.read_text(_file_name(version)))
         tables = {name: TableFiles(**files) for name, files in content["tables"].items()}
-        return cls(content["delivery"], version, tables, content["progress"])
+        return cls(**content | {"tables": tables})
 
     @classmethod
     def of_source(cls, spark: SparkSession, source: str) -> Manifest:
@@ -76,13 +62,14 @@ class Manifest:
     def exchange(self, spark: SparkSession) -> Exchange:
         """The tables as they are now. A feed lacks the requests that other deliveries brought."""
         frozen = replace(self, tables=self.tables.copy())
-        return Exchange(spark, {name: partial(frozen._read, spark, name) for name in frozen.tables})
+        readers = {name: partial(frozen._read, spark, name) for name in frozen.tables}
+        return Exchange(spark, readers, frozen.tables, self.last_ids.copy())
 
     def new_requests(self, feed: str, requests: DataFrame) -> DataFrame:
         """Those of a feed's `requests` that were not applied as part of another delivery."""
         if (files := self.tables.get(f"applied_{feed}")) is None:
             return requests
-        applied = files.read(requests.sparkSession)
+        applied = files.pruned(requests).read(requests.sparkSession)
         elsewhere = applied.where(applied["delivery"] != self.delivery)
         return requests.join(elsewhere, REQUEST_NUMBERS[feed], "anti").select(requests.columns)
 
@@ -91,12 +78,6 @@ class Manifest:
         return self.new_requests(name, rows) if name in REQUEST_NUMBERS else rows
 
 
-def supersede(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`newer`, and those of `rows` whose key it does not hold."""
-    kept = rows.join(newer.select(*key), list(key), "anti")
-    return kept.unionByName(newer).select(rows.columns)
-
-
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 

@@ -3,6 +3,9 @@
 Each job follows one table of the export folder `source` and maintains its tables in the dataset
 folder `target`. By default it takes everything that has arrived, stops, and returns the result;
 run again with the same target, it goes on from there. A `Pace` can keep it running instead.
+
+A stream's first batch partitions the tables that it looks rows up in into buckets by their key.
+Every later batch reads and rewrites only the buckets of its own keys.
 """
 
 from swapshelf.streaming.runner import Pace

@@ -1,26 +1,23 @@
 """Accepting or rejecting desk requests against live balances.
 
 Balances and claims are kept as tables of the dataset rather than in one state cell per member, so
-a member may hold any number of copies and nothing ever expires. A batch reads only the accounts,
-copies and claims that it names.
+a member may hold any number of copies and nothing ever expires. All of them are stored in buckets,
+and a batch opens only the buckets of the accounts, copies and claims that it names.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf.ledger.accounts import admit_requests
-from swapshelf.ledger.balances import member_accounts
 from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines
-from swapshelf.operators.frames import aggregate, look_up
+from swapshelf.ledger.totals import open_totals, standings
+from swapshelf.operators.frames import aggregate, look_up, supersede
 from swapshelf.schema import LEDGER
-from swapshelf.sources.dataset import Dataset
+from swapshelf.sources.dataset import Dataset, run_together
 from swapshelf.sources.exchange import Exchange
-from swapshelf.sources.keyed import keyed, rows_for
-from swapshelf.sources.manifest import supersede
 from swapshelf.sources.scratch import materialize
-from swapshelf.streaming.runner import CATCH_UP, Feed, Pace, indexed
+from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
 _DECISION = (
     "seq bigint, op string, id_copy bigint, decision string, balance bigint, reserved bigint"
@@ -48,7 +45,12 @@ def stream_admission(
 
 
 def _record_decisions(dataset: Dataset, requests: DataFrame) -> None:
-    decisions = decide(dataset.tables, requests, index=partial(indexed, dataset, LEDGER.name))
+    openings = [partial(dataset.bucket, LEDGER.name, "id"), partial(open_totals, dataset)]
+    run_together(dataset.spark, openings)
+    dataset.bucket("admitted_claims", *_CLAIM, ddl=_CLAIMS)
+    dataset.bucket("live_accounts", "id", ddl=_ACCOUNTS)
+
+    decisions = decide(dataset.tables, requests)
     accounts = aggregate(
         decisions, ["member"], balance="max_by(balance, seq)", reserved="max_by(reserved, seq)"
     )
@@ -56,25 +58,18 @@ def _record_decisions(dataset: Dataset, requests: DataFrame) -> None:
     dataset.write(
         append={
             "admission_decisions": decisions,
-            "admitted_claims": keyed(_claims(decisions), *_CLAIM),
+            "admitted_claims": _claims(decisions),
             "deferred_requests": deferred,
         },
-        update={"live_accounts": keyed(accounts.withColumnRenamed("member", "id"), "id")},
+        update={"live_accounts": accounts.withColumnRenamed("member", "id")},
     )
 
 
-def decide(
-    db: Exchange,
-    requests: DataFrame,
-    stretch_rows: int = STRETCH_ROWS,
-    index: Callable[[str, DataFrame, str], DataFrame] = lambda name, rows, key: rows,
-) -> DataFrame:
-    """Decide distinct requests in `seq` order per member, after all that `db` has decided.
-
-    `index` may swap rows that derive from the ledger for a stored, keyed copy of them.
-    """
-    on_hand = db.ledger.where("received_by IS NULL").selectExpr("id AS id_copy", "reserved_by")
-    on_hand = rows_for(index("copies_on_hand", on_hand, "id_copy"), requests.select("id_copy"))
+def decide(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
+    """Decide distinct requests in `seq` order per member, after all that `db` has decided."""
+    named = requests.where("op <> 'donate'").selectExpr("id_users AS member", "id_copy")
+    copies = db.rows_for(LEDGER.name, named.selectExpr("id_copy AS id"))
+    on_hand = copies.where("received_by IS NULL").selectExpr("id AS id_copy", "reserved_by")
     events = look_up(
         requests, on_hand.selectExpr("*", "true AS on_hand"), "id_copy", "left"
     ).selectExpr(
@@ -85,15 +80,16 @@ def decide(
         """CASE WHEN reserved_by = id_users THEN 'held'
             WHEN on_hand AND reserved_by IS NULL THEN 'free' ELSE 'gone' END AS status""",
     )
-    claimed = requests.selectExpr("id_users AS member", "id_copy")
-    past = _merged(rows_for(db.get("admitted_claims", _CLAIMS), claimed))
-    events = materialize(_after_claims(events, past, lower_seq_only=False))
+    if "admitted_claims" in db:
+        past = _merged(db.rows_for("admitted_claims", named))
+        events = _after_claims(events, past, lower_seq_only=False)
 
     members = requests.selectExpr("id_users AS id")
-    stored = member_accounts(db).selectExpr("id_users AS id", "balance", "reserved")
-    stored = rows_for(index("stored_accounts", stored, "id"), members)
-    accounts = supersede(stored, rows_for(db.get("live_accounts", _ACCOUNTS), members), ["id"])
-    return _Admission(events, accounts.withColumnRenamed("id", "member"), stretch_rows).settle()
+    accounts = standings(db, members).withColumnRenamed("id_users", "id")
+    if "live_accounts" in db:
+        accounts = supersede(accounts, db.rows_for("live_accounts", members), ["id"])
+    accounts = accounts.withColumnRenamed("id", "member")
+    return _Admission(materialize(events), accounts, stretch_rows).settle()
 
 
 class _Admission(Timelines):

@@ -6,9 +6,8 @@ from swapshelf.functions.dates import latest_first
 from swapshelf.operators.frames import largest_group, union_all
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.dataset import Dataset
-from swapshelf.sources.keyed import KEY_HASH, keyed, rows_for
 from swapshelf.sources.scratch import materialize
-from swapshelf.streaming.runner import CATCH_UP, Feed, Pace, indexed
+from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
 _ALERTS = "id_users bigint, id_books bigint, seq bigint, requested_at timestamp_ntz"
 
@@ -20,18 +19,18 @@ def stream_wish_alerts(
     feed = Feed(spark, source, "stock_requests", target, pace)
     donations = feed.rows.where("op = 'donate' AND id_books IS NOT NULL")
     db = feed.run("wish_alerts", donations, _raise_alerts)
-    return db.get("wish_alerts", _ALERTS).drop(KEY_HASH)
+    return db.get("wish_alerts", _ALERTS)
 
 
 def _raise_alerts(dataset: Dataset, donations: DataFrame) -> None:
-    """Only the wishes and alerts of the donated titles are read."""
+    """Only the buckets of the donated titles are opened, for their wishes and earlier alerts."""
+    dataset.bucket("users_wishlists", "id_books")
+    dataset.bucket("wish_alerts", "id_books", ddl=_ALERTS)
     db, titles, wish = dataset.tables, donations.select("id_books"), ["id_users", "id_books"]
-    wishes = db["users_wishlists"].where("wish_count > 0").select(*wish, "created_at")
-    wishes = indexed(dataset, "users_wishlists", "wishes_by_title", wishes, "id_books")
-    alerted = rows_for(db.get("wish_alerts", _ALERTS), titles)
-    waiting = rows_for(wishes, titles).distinct().join(alerted, wish, "anti")
-    alerts = materialize(first_donations(waiting, donations.distinct()))
-    dataset.append("wish_alerts", keyed(alerts, "id_books"))
+    wishes = db.rows_for("users_wishlists", titles).where("wish_count > 0")
+    alerted = db.rows_for("wish_alerts", titles)
+    waiting = wishes.select(*wish, "created_at").distinct().join(alerted, wish, "anti")
+    dataset.append("wish_alerts", first_donations(waiting, donations.distinct()))
 
 
 def first_donations(wishes: DataFrame, donations: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.operators.running import with_new_ids
 from swapshelf.schema import LEDGER
 from swapshelf.sources.dataset import Dataset
-from swapshelf.sources.keyed import keyed, rows_for
 from swapshelf.sources.scratch import materialize, materialize_measured
-from swapshelf.streaming.runner import CATCH_UP, Feed, Pace, indexed
+from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
 MIRROR = "ledger_mirror"
 
 _LAST_ID = f"last id of {MIRROR}"
+_LAST_STORED_ID = f"last id that {MIRROR} started with"
 _LATEST = "id_copy bigint, op string, id_users bigint, seq bigint, requested_at timestamp_ntz"
 
 
@@ -24,7 +24,8 @@ def stream_ledger_upsert(
     """Merge donations, reservations and issues into `ledger_mirror`, without any guard.
 
     Requests that change nothing, because their operation or copy is unknown, go to
-    `ignored_requests`. The mirror starts as the stored ledger's own files, which are not copied.
+    `ignored_requests`. The first batch copies the stored ledger into buckets, and later ones rewrite
+    only the buckets of their copies.
     """
     feed = Feed(spark, source, "stock_requests", target, pace)
     db = feed.run(MIRROR, feed.rows.dropDuplicates(["seq"]), _merge_requests)
@@ -32,40 +33,39 @@ def stream_ledger_upsert(
 
 
 def _merge_requests(dataset: Dataset, requests: DataFrame) -> None:
-    db = dataset.tables
-    if MIRROR not in db:
+    progress = dataset.progress
+    if MIRROR not in dataset.tables:
         dataset.attach(MIRROR, dataset.files(LEDGER.name))
-        (dataset.progress[_LAST_ID],) = db.spark.range(1).select(db.highest_id(LEDGER.name)).first()
-    last_id = F.lit(dataset.progress[_LAST_ID])
-    numbered = with_new_ids(requests.where("op = 'donate'"), "seq", last_id)
+        progress[_LAST_ID] = progress[_LAST_STORED_ID] = dataset.last_id(LEDGER.name)
+    dataset.bucket(MIRROR, "id")
+    dataset.bucket("mirrored_updates", "id_copy", ddl=_LATEST)
+    db = dataset.tables
+
+    numbered = with_new_ids(requests.where("op = 'donate'"), "seq", F.lit(progress[_LAST_ID]))
     donations, donated = materialize_measured(numbered)
-    dataset.progress[_LAST_ID] += donated
+    progress[_LAST_ID] += donated
+    new_copies = donated_copies(donations, F.col("requested_at"))
 
     updates = requests.where(requests["op"].isin(*UPDATED_COLUMNS))
-    ledger = db.ledger.withColumnRenamed("id", "id_copy")
-    ledger = indexed(dataset, LEDGER.name, "stored_copies", ledger, "id_copy")
-    stored = materialize(rows_for(ledger, updates.select("id_copy")))
+    named = updates.where(f"id_copy <= {progress[_LAST_STORED_ID]}").selectExpr("id_copy AS id")
+    stored = materialize(db.rows_for(MIRROR, named).withColumnRenamed("id", "id_copy"))
     updates = look_up(updates, stored, "id_copy", "semi")
-    ignored = requests.where("op <> 'donate'").join(updates, "seq", "anti")
-    new_copies = donated_copies(donations, F.col("requested_at"))
-    dataset.write(append={MIRROR: new_copies, "ignored_requests": ignored})
-
-    latest = _latest_updates(dataset, updates)
+    earlier = db.rows_for("mirrored_updates", stored.select("id_copy"))
+    latest = materialize(_latest_updates(earlier, updates))
     copies = last_writes(latest.join(stored, "id_copy"), "seq", latest="max(requested_at)")
     stamped = copies.withColumn("updated_at", F.greatest("updated_at", "latest"))
-    dataset.upsert(MIRROR, stamped.select(LEDGER.columns), LEDGER.key)
+    dataset.write(
+        append={"ignored_requests": requests.where("op <> 'donate'").join(updates, "seq", "anti")},
+        upsert={MIRROR: new_copies.union(stamped[LEDGER.columns]), "mirrored_updates": latest},
+    )
 
 
-def _latest_updates(dataset: Dataset, updates: DataFrame) -> DataFrame:
+def _latest_updates(earlier: DataFrame, updates: DataFrame) -> DataFrame:
     """Keep one row per touched copy and operation, so the highest seq wins in any batch order."""
-    earlier = rows_for(dataset.tables.get("mirrored_updates", _LATEST), updates.select("id_copy"))
-    latest = aggregate(
+    return aggregate(
         updates.select(earlier.columns).union(earlier),
         ["id_copy", "op"],
         id_users="max_by(id_users, seq)",
         seq="max(seq)",
         requested_at="max(requested_at)",
     )
-    latest = materialize(latest)
-    dataset.upsert("mirrored_updates", keyed(latest, "id_copy"), ["id_copy", "op"])
-    return latest

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from swapshelf.functions.dates import latest_first, seconds_between, stamp
 from swapshelf.operators.running import Running, with_running
 from swapshelf.schema import DEFAULT_CLOCK
-from swapshelf.sources.dataset import Dataset
-from swapshelf.sources.keyed import keyed, rows_for
+from swapshelf.sources.dataset import Dataset, ddl_of
 from swapshelf.sources.scratch import materialize
 from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
@@ -55,13 +54,11 @@ def _match_pickups(dataset: Dataset, arrived: DataFrame) -> None:
     Walking back in time and remembering the nearest issue avoids pairing every reservation with
     every issue.
     """
-    claims = arrived
-    if "claims" in dataset.tables:
-        earlier = rows_for(dataset.tables["claims"], arrived.select(_CLAIM))
-        claims = materialize(arrived.unionByName(earlier))
-    dataset.append("claims", keyed(arrived, *_CLAIM))
+    dataset.bucket("claims", *_CLAIM, ddl=ddl_of(arrived))
+    dataset.bucket("reservations", *_CLAIM, ddl=_RESERVATIONS)
+    earlier = dataset.tables.rows_for("claims", arrived.select(_CLAIM))
     matched = with_running(
-        claims,
+        materialize(arrived.unionByName(earlier)),
         _CLAIM,
         [latest_first("requested_at"), "op = 'reserve'", "seq"],
         nearest=Running("min", "IF(op = 'issue', (requested_at, seq), NULL)"),
@@ -74,4 +71,4 @@ def _match_pickups(dataset: Dataset, arrived: DataFrame) -> None:
         f"{pickup}.seq AS issue_seq",
         f"{pickup}.requested_at AS issued_at",
     )
-    dataset.upsert("reservations", reservations, ["seq"])
+    dataset.write(append={"claims": arrived}, upsert={"reservations": reservations})

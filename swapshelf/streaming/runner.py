@@ -9,7 +9,6 @@ from swapshelf.schema import SCHEMAS
 from swapshelf.sources.dataset import Dataset
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
-from swapshelf.sources.keyed import keyed
 from swapshelf.sources.scratch import materialize, scratch_scope
 
 
@@ -28,23 +27,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def indexed(dataset: Dataset, source: str, name: str, rows: DataFrame, *key: str) -> DataFrame:
-    """`rows`, which derive from the table `source`, in a form that suits look-ups by `key`.
-
-    A keyed copy costs more than one scan. So it is stored as `name` only once a second batch finds
-    `source` unchanged, and then serves until that table changes.
-    """
-    files = dataset.files(source)
-    state = f"{[*files.paths, *files.patches]} of {dataset.size(files.paths)} bytes"
-    if dataset.progress.get(f"{name} is from") != state:
-        if dataset.progress.get(f"{name} was wanted from") != state:
-            dataset.progress[f"{name} was wanted from"] = state
-            return rows
-        dataset.replace(name, keyed(rows, *key))
-        dataset.progress[f"{name} is from"] = state
-    return dataset.tables[name]
-
-
 class Feed:
     """The arriving files of one table, and the dataset that a stream makes of them."""
 
@@ -55,11 +37,15 @@ class Feed:
             raise FileNotFoundError(f"{source} is not an export with a table {table} to follow")
         self._spark, self._source, self._pace = spark, source, pace
         self._target = Dataset(spark, source, target).folder
-        reader = spark.readStream.schema(SCHEMAS[table])
-        if pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+        self.rows = self.follow(table, SCHEMAS[table])
+
+    def follow(self, table: str, ddl: str) -> DataFrame:
+        """The rows of any table of the source as they arrive. It need not exist yet."""
+        reader = self._spark.readStream.schema(ddl)
+        if self._pace.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
-        self.rows = reader.parquet(f"{source}/{{{table}.parquet}}")
+        return reader.parquet(f"{self._source}/{{{table}.parquet}}")
 
     def run(
         self,

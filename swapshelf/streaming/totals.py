@@ -2,18 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapshelf.catalog.ratings import author_ratings, title_ratings
+from swapshelf.catalog.ratings import title_ratings
 from swapshelf.functions.dates import hour_of
+from swapshelf.ledger.totals import change_entries, copy_entries
 from swapshelf.operators.frames import aggregate, look_up
+from swapshelf.schema import LEDGER
 from swapshelf.sources.dataset import Dataset, ddl_of
+from swapshelf.sources.scratch import materialize
 from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
-_AUTHOR_RATINGS = "author_id bigint, rated_titles bigint, votes bigint, total_rating double"
+# Changes to ledger rows, as `dataset_diff` publishes them. An insert has no old row, and a delete
+# no new one.
+LEDGER_CHANGES = f"{LEDGER.name}_changes"
+_CHANGES = f"old struct<{LEDGER.ddl}>, new struct<{LEDGER.ddl}>"
+
+_CREDITS = "id_books bigint, author_id bigint, rated_titles bigint, votes bigint, hundredths bigint"
+_SUMS = ("rated_titles", "votes", "hundredths")
+_AUTHOR_RATINGS = (
+    "author_id bigint, rated_titles bigint, votes bigint, hundredths bigint, total_rating double"
+)
 
 
 def _keep_current(feed: Feed, table: str, totals: DataFrame, key: list[str]) -> DataFrame:
-    db = feed.run(table, totals, lambda dataset, rows: dataset.upsert(table, rows, key), "update")
-    return db.get(table, ddl_of(totals))
+    def upsert(dataset: Dataset, changed: DataFrame) -> None:
+        dataset.bucket(table, *key, ddl=ddl_of(totals))
+        dataset.upsert(table, changed, key)
+
+    return feed.run(table, totals, upsert, "update").get(table, ddl_of(totals))
 
 
 def stream_counters(
@@ -21,15 +36,17 @@ def stream_counters(
 ) -> DataFrame:
     """Keep members' points and titles' copies on hand in `live_counters` as ledger rows arrive.
 
-    The state holds the raw balance and only the output is floored, so debts carry over.
+    A row that has arrived may later change or go. Deliver each such change once to the source's
+    `books_on_stock_changes`, as its `old` and `new` row. The old row is retracted, and the order of
+    arrival does not matter. The state holds the raw balance and only the output is floored, so
+    debts carry over.
     """
-    feed = Feed(spark, source, "books_on_stock", target, pace)
-    steps = feed.rows.selectExpr(
-        """stack(3, 'user', received_from, 1,
-                    'user', received_by, -1,
-                    'book', id_books, int(received_by IS NULL)) AS (entity, id, step)"""
-    ).where("id IS NOT NULL")
-    counters = aggregate(steps, ["entity", "id"], counter="greatest(sum(step), 0)")
+    feed = Feed(spark, source, LEDGER.name, target, pace)
+    entries = copy_entries(feed.rows).union(change_entries(feed.follow(LEDGER_CHANGES, _CHANGES)))
+    steps = entries.where("account <> 'reserved'").selectExpr(
+        "IF(account = 'points', 'user', 'book') AS entity", "id", "delta"
+    )
+    counters = aggregate(steps, ["entity", "id"], counter="greatest(sum(delta), 0)")
     return _keep_current(feed, "live_counters", counters, ["entity", "id"])
 
 
@@ -66,14 +83,41 @@ def stream_author_ratings(
     feed = Feed(spark, source, "books_rating", target, pace)
     titles = title_ratings(feed.rows.dropDuplicates(["id_users", "id_books"]))
     db = feed.run("author_ratings", titles, _rerate_authors, "update")
-    return db.get("author_ratings", _AUTHOR_RATINGS)
+    return db.get("author_ratings", _AUTHOR_RATINGS).where("rated_titles > 0").drop("hundredths")
 
 
 def _rerate_authors(dataset: Dataset, changed_titles: DataFrame) -> None:
-    dataset.upsert("title_ratings", changed_titles, ["id_books"])
-    db = dataset.tables
-    links = look_up(db.links("id_authors"), db.ids("authors"), "id_authors", "semi")
-    affected = links.join(changed_titles, "id_books", "semi").select("id_authors").distinct()
-    ratings = author_ratings(look_up(links, affected, "id_authors", "semi"), db["title_ratings"])
-    ratings = ratings.withColumnRenamed("id_authors", "author_id")
-    dataset.upsert("author_ratings", ratings, ["author_id"])
+    """A title takes back what it last credited to its authors, and credits its present rating.
+
+    So a prolific author's other titles are never read, and changed links count from the next vote.
+    """
+    dataset.bucket("books_links", "id_books")
+    dataset.bucket("authors", "id")
+    dataset.bucket("title_ratings", "id_books", ddl=ddl_of(changed_titles))
+    dataset.bucket("rating_credits", "id_books", ddl=_CREDITS)
+    dataset.bucket("author_ratings", "author_id", ddl=_AUTHOR_RATINGS)
+    db, titles = dataset.tables, changed_titles.select("id_books")
+
+    links = db.rows_for("books_links", titles).selectExpr("id_books", "id_authors AS id").dropna()
+    links = materialize(links.distinct())
+    links = look_up(links, db.pruned("authors", links), "id", "semi")
+    # A title without authors keeps a row, which supersedes its earlier credits.
+    credits = materialize(
+        changed_titles.join(links, "id_books", "left").selectExpr(
+            "id_books", "id AS author_id", "1L AS rated_titles", "votes", "legacy AS hundredths"
+        )
+    )
+    taken_back = db.rows_for("rating_credits", titles).selectExpr(
+        "id_books", "author_id", *(f"-{name} AS {name}" for name in _SUMS)
+    )
+    moves = materialize(_summed(credits.union(taken_back).where("author_id IS NOT NULL")))
+    before = db.rows_for("author_ratings", moves.select("author_id")).select(moves.columns)
+    rating = "rint(try_divide(hundredths, rated_titles)) / 100 AS total_rating"
+    ratings = _summed(moves.union(before)).selectExpr("*", rating)
+    dataset.write(
+        upsert={"title_ratings": changed_titles, "rating_credits": credits, "author_ratings": ratings}
+    )
+
+
+def _summed(credits: DataFrame) -> DataFrame:
+    return aggregate(credits, ["author_id"], **{name: f"sum({name})" for name in _SUMS})

@@ -40,8 +40,8 @@ def _extend_visits(dataset: Dataset, requests: DataFrame) -> None:
         last_at="max(requested_at)",
         **_COUNTS,
     ).drop("slot")
-    visitors = requests.select("id_users").distinct()
-    known = dataset.tables.get("member_visits", _VISITS).join(visitors, "id_users", "semi")
+    dataset.bucket("member_visits", "id_users", ddl=_VISITS)
+    known = dataset.tables.rows_for("member_visits", requests.select("id_users"))
     dataset.upsert("member_visits", _merge(pieces.unionByName(known)), ["id_users"])
 
 

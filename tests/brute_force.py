@@ -54,6 +54,37 @@ class Ledger:
             self.copies[copy_id] = new
 
 
+def totals(copies) -> dict[tuple[str, int], int]:
+    """Every account's total that is not zero."""
+    sums = Counter()
+    for copy in copies:
+        sums["points", copy["received_from"]] += 1
+        sums["points", copy["received_by"]] -= 1
+        sums["reserved", copy["reserved_by"]] += copy["reserved_by"] != copy["received_by"]
+        sums["on_hand", copy["id_books"]] += copy["received_by"] is None
+    return {account: total for account, total in sums.items() if total and account[1] is not None}
+
+
+def postings(export: dict) -> list[tuple]:
+    copies = {copy["id"]: copy for copy in export["books_on_stock"]}
+    running, rows = Counter(totals(copies.values())), []
+    for request in once(export["stock_requests"], "seq"):
+        old, member = copies.get(request["id_copy"]), request["id_users"]
+        if request["op"] == "donate":
+            new = {"id_books": request["id_books"], "received_from": member}
+            before, after = {}, totals([new | dict.fromkeys(COLUMN.values())])
+        elif request["op"] in COLUMN and old:
+            copies[old["id"]] = new = old | {COLUMN[request["op"]]: member}
+            before, after = totals([old]), totals([new])
+        else:
+            continue
+        for account in before | after:
+            if delta := after.get(account, 0) - before.get(account, 0):
+                running[account] = total = running[account] + delta
+                rows.append((request["seq"], *account, delta, total, max(total, 0)))
+    return rows
+
+
 def statements(export: dict) -> dict[int, list[dict]]:
     grouped = defaultdict(list)
     for row in once(export["stock_requests"], "seq"):

@@ -8,8 +8,9 @@ import pytest
 
 from swapshelf import Dataset, open_exchange
 from swapshelf.operators.chains import chain_starts
-from swapshelf.sources.keyed import ROWS_PER_PAGE, keyed, rows_for
+from swapshelf.sources.dataset import BUCKETS_SETTING
 from swapshelf.sources.scratch import materialize, scratch_scope, shared_folder
+from swapshelf.sources.table_files import bucket_of_path
 from tests.support import frame, rows_moved, rows_of, write_export
 
 
@@ -66,32 +67,74 @@ def test_a_delivery_is_claimed_once_and_by_one_job(spark, source, target, tmp_pa
         Dataset(spark, source, target).claim("another job", "rows")
 
 
-def test_upserts_accumulate_through_patches_and_compaction(spark, source, target):
-    dataset, expected, patched = Dataset(spark, source, target), {}, []
-    for number, ids in enumerate([range(20_000), [1, -1], [1, 2], range(5, 15_000), [2, 3], [4]]):
-        rows = frame(spark, "id bigint, value int", [(key, number) for key in ids])
+def values(spark, ids, value: int):
+    return frame(spark, "id bigint, value int", [(key, value) for key in ids])
+
+
+@pytest.mark.parametrize("in_buckets", [False, True])
+def test_upserts_and_appends_accumulate(spark, source, tmp_path, in_buckets):
+    target = str(tmp_path / "a b%20c" / "ёж")
+    dataset, expected = Dataset(spark, source, target), {}
+    if in_buckets:
+        dataset.bucket("values", "id", ddl="id bigint, value int")
+    for number, ids in enumerate([range(20_000), [1, -1], [], range(5, 15_000), [-102, 3], [4]]):
         with dataset.transaction():
-            dataset.upsert("values", rows, ["id"])
-        expected |= dict.fromkeys(ids, number)
-        patched.append(bool(dataset.files("values").patches))
-    assert patched == [False, True, True, True, False, True]
+            dataset.upsert("values", values(spark, ids, number), ["id"])
+            dataset.append("values", values(spark, [-100 - number], number))
+        expected |= dict.fromkeys([*ids, -100 - number], number)
     assert rows_of(open_exchange(spark, target)["values"]) == sorted(expected.items())
 
 
-def test_small_changes_and_look_ups_do_not_touch_the_whole_table(spark, source, target):
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, source, target):
     dataset = Dataset(spark, source, target)
+    dataset.replace("t", spark.range(0, 800, numPartitions=8).selectExpr("id", "0 AS value"))
+    before = set(dataset.tables["t"].inputFiles())
+    dataset.upsert("t", values(spark, [5, 99, 701, 900], 1), ["id"])
+    assert len(before - set(dataset.tables["t"].inputFiles())) == 2
+    assert rows_of(dataset.tables["t"].selectExpr("count(*)", "sum(value)")) == [(801, 4)]
 
-    def upsert(count: int, value: int) -> None:
-        dataset.upsert("t", keyed(spark.range(count).selectExpr("id", f"{value} v"), "id"), ["id"])
 
-    upsert(400_000, 0)
-    upsert(50_000, 1)
+def test_look_ups_and_upserts_open_only_their_buckets(spark, source, target):
+    dataset = Dataset(spark, source, target)
+    dataset.replace("t", spark.range(64_000).selectExpr("id", "0 AS value"))
+    dataset.bucket("t", "id")
+    before = set(dataset.files("t").paths)
+    with rows_moved(spark) as moved:
+        dataset.upsert("t", values(spark, [7], 1), ["id"])
+    (rewritten,) = before - set(dataset.files("t").paths)
+    assert 1_800 < moved["written"] < 2_200 and moved["read"] < 2_200
+
+    # The key's type does not matter.
+    found = dataset.tables.rows_for("t", frame(spark, "id int", [(7,), (7,)]))
+    assert rows_of(found) == [(7, 1)]
+    assert set(map(bucket_of_path, found.inputFiles())) == {bucket_of_path(rewritten)}
+    assert dataset.tables.rows_for("t", frame(spark, "id bigint", [(None,), (-1,)])).isEmpty()
+    assert dataset.tables.rows_for("t", spark.range(5_000)).count() == 5_000
+
+
+def test_buckets_change_with_their_setting_and_not_with_the_shuffle(spark, source, target):
+    session = spark.newSession()
+    dataset = Dataset(session, source, target)
+    dataset.bucket("authors", "id")
+    first = dataset.files("authors")
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    dataset.bucket("authors", "id")
+    assert dataset.files("authors") == first
+    session.conf.set(BUCKETS_SETTING, "3")
+    dataset.bucket("authors", "id")
+    dataset.replace("authors", authors(session, *range(50)))
+    assert sorted(map(bucket_of_path, dataset.files("authors").paths)) == [0, 1, 2]
+
+
+def test_the_last_id_is_kept_without_a_scan_and_never_falls(spark, source, target):
+    dataset = Dataset(spark, source, target)
+    with dataset.transaction():
+        dataset.append("authors", authors(spark, 9))
+        dataset.upsert("authors", authors(spark, 1, 12), ["id"])
+        dataset.replace("authors", authors(spark, 3))
     with rows_moved(spark) as moved:
-        upsert(2, 2)
-        wanted = frame(spark, "id bigint", [(1,), (7,), (7,), (99_999,), (None,), (-1,)])
-        assert rows_of(rows_for(dataset.tables["t"], wanted)) == [(1, 2), (7, 1), (99_999, 0)]
-    assert moved["written"] == 2 and moved["read"] < 20 * ROWS_PER_PAGE
-    assert rows_for(dataset.tables["t"], spark.range(5_000)).count() == 5_000
+        assert Dataset(spark, source, target).last_id("authors") == 12
+    assert not moved["read"]
 
 
 def test_an_iterative_operator_leaves_only_its_result(spark):
@@ -101,9 +144,13 @@ def test_an_iterative_operator_leaves_only_its_result(spark):
         assert list(table.parent.iterdir()) == [table]
 
 
-def test_many_appends_are_merged_into_few_folders(spark, source, target, monkeypatch):
+@pytest.mark.parametrize("key", [[], ["id"]])
+def test_many_appends_are_merged_into_few_folders(spark, source, target, monkeypatch, key):
     monkeypatch.setattr("swapshelf.sources.dataset.MAX_FOLDERS", 4)
-    dataset = Dataset(spark, source, target)
+    dataset = Dataset(spark.newSession(), source, target)
+    if key:
+        dataset.spark.conf.set(BUCKETS_SETTING, "1")
+        dataset.bucket("authors", *key)
     with dataset.transaction():
         for author in range(2, 8):
             dataset.append("authors", authors(spark, author))
