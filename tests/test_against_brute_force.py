@@ -23,6 +23,7 @@ EXPECTED = {
     "guard_reserve": failures_of("reserve"),
     "guard_receive": failures_of("receive"),
     "stream_admission": brute_force.admission,
+    "stream_ledger_postings": brute_force.postings,
     "wish_allocation": brute_force.allocation,
     "exchange_circles": brute_force.circles,
     "misspelt_title_pairs": brute_force.misspelt_pairs,

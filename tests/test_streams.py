@@ -9,11 +9,15 @@ from pathlib import Path
 import pytest
 
 from swapshelf import open_exchange
+from swapshelf.integrity.jobs import delete_cascade
+from swapshelf.ledger.jobs import book_on_hand, user_points
 from swapshelf.plain_sql import statement_for
+from swapshelf.plans.diff import row_changes
 from swapshelf.registry import all_jobs
 from swapshelf.streaming import Pace
 from swapshelf.streaming.mirror import stream_ledger_upsert
-from swapshelf.streaming.totals import stream_counters
+from swapshelf.streaming.postings import POSTED_TOTALS, stream_ledger_postings
+from swapshelf.streaming.totals import LEDGER_CHANGES, stream_author_ratings, stream_counters
 from tests import brute_force
 from tests.support import assert_matches_sql, deliver, in_order, read_export, rows_of, write_export
 
@@ -21,6 +25,7 @@ from tests.support import assert_matches_sql, deliver, in_order, read_export, ro
 FEEDS = {
     "stream_admission": ("stock_requests", "seq"),
     "stream_ledger_upsert": ("stock_requests", "seq"),
+    "stream_ledger_postings": ("stock_requests", "seq"),
     "stream_wish_alerts": ("stock_requests", "seq"),
     "stream_add_books": ("catalog_requests", "request_id"),
     "stream_counters": ("books_on_stock", None),
@@ -91,6 +96,75 @@ def test_the_highest_seq_wins_even_if_it_arrives_first(spark, tmp_path):
     assert len(list(Path(target).glob("_manifests/*.json"))) == 2
 
 
+def test_a_displaced_taker_regains_a_point_and_an_overtaken_request_moves_nothing(spark, tmp_path):
+    def request(seq, op, member):
+        return seq, seq, op, 1, None, member, datetime(2021, 1, 1)
+
+    source = write_export(
+        tmp_path / "export",
+        books_on_stock=[{"id": 1, "id_books": 7, "received_from": 10}],
+        stock_requests=[request(1, "reserve", 10), request(2, "issue", 10), request(5, "issue", 20)],
+    )
+    deliver(source, "stock_requests", [request(3, "issue", 30), request(4, "reserve", None)])
+    target = str(tmp_path / "dataset")
+    assert rows_of(stream_ledger_postings(spark, source, target, Pace(files_per_batch=1))) == [
+        (1, "reserved", 10, 1, 1, 1),
+        (2, "on_hand", 7, -1, 0, 0),
+        (2, "points", 10, -1, 0, 0),
+        (2, "reserved", 10, -1, 0, 0),
+        (4, "reserved", 10, -1, 0, 0),
+        (5, "points", 10, 1, 1, 1),
+        (5, "points", 20, -1, -1, 0),
+        (5, "reserved", 10, 1, 1, 1),
+    ]
+    totals = open_exchange(spark, target)[POSTED_TOTALS].where("total <> 0")
+    assert rows_of(totals) == [("points", 10, 1), ("points", 20, -1)]
+
+
+def test_counters_retract_the_old_row_of_a_changed_copy(spark, tmp_path):
+    donated = {"id": 1, "id_books": 7, "received_from": 1}
+    spare = {"id": 2, "id_books": 7, "received_from": 2}
+    states = [
+        [donated, spare],
+        [donated | {"received_by": 2}, spare],
+        [donated | {"received_by": 1}, spare, {"id": 3, "id_books": 8, "received_from": 2}],
+        [spare],
+    ]
+    tables = {"users": [{"id": 1}, {"id": 2}], "books": [{"id": 7}, {"id": 8}]}
+    folders = [
+        write_export(tmp_path / f"state{number}", books_on_stock=ledger, **tables)
+        for number, ledger in enumerate(states)
+    ]
+    source, target = folders[0], str(tmp_path / "dataset")
+    for earlier, present in zip([None, *folders], folders):
+        if earlier:
+            old, new = (open_exchange(spark, folder).ledger for folder in (earlier, present))
+            changes = row_changes(old, new, ["id"])
+            changes.write.parquet(f"{source}/{LEDGER_CHANGES}.parquet", mode="append")
+        expected = [
+            (entity, row[0], row[-1])
+            for entity, job in (("book", book_on_hand), ("user", user_points))
+            for row in rows_of(job(spark, present))
+            if row[-1]
+        ]
+        assert rows_of(stream_counters(spark, source, target).where("counter > 0")) == expected
+
+
+def test_a_stream_sees_what_a_batch_job_did_to_its_tables(spark, tmp_path):
+    source = write_export(
+        tmp_path / "export",
+        authors=[{"id": 1}, {"id": 2}],
+        books_links=[{"id_books": 7, "id_authors": author} for author in (1, 2)],
+        books_rating=[{"id_users": 1, "id_books": 7, "rating": "Bad"}],
+        catalog_requests=[{"request_id": 1, "op": "delete", "id_authors": 1}],
+    )
+    target = str(tmp_path / "dataset")
+    assert rows_of(stream_author_ratings(spark, source, target)) == [(1, 1, 1, 1), (2, 1, 1, 1)]
+    delete_cascade(spark, source, target)
+    deliver(source, "books_rating", [{"id_users": 2, "id_books": 7, "rating": "Normal"}])
+    assert rows_of(stream_author_ratings(spark, source, target)) == [(2, 1, 2, 1.5)]
+
+
 def test_a_running_stream_picks_up_new_files_and_carries_debts(spark, tmp_path):
     session, target = spark.newSession(), str(tmp_path / "dataset")
     source = write_export(tmp_path / "export", books_on_stock=[{"id": 1, "received_by": 5}])
