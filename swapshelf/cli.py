@@ -11,7 +11,14 @@ from swapshelf.sources.scratch import scratch_scope
 from swapshelf.streaming import Pace
 
 # How to read an option, by the type of the job's parameter. Other parameters get no option.
-_READERS = {str: str, str | None: str, int: int, int | None: int, datetime: datetime.fromisoformat}
+_READERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    int | None: int,
+    datetime: datetime.fromisoformat,
+    datetime | None: lambda text: None if text == "live" else datetime.fromisoformat(text),
+}
 
 
 def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:

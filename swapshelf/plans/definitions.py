@@ -1,12 +1,37 @@
-"""The views and functions that an installed database stores, in Spark SQL over its tables.
+"""What an installed database stores, in Spark SQL: tables, defaults, views and functions.
 
-They return what `catalog.views` and `ledger.sql_api` do. `{db}` stands for the database's name.
+Views and functions return what `catalog.views` and `ledger.sql_api` do. `{db}` stands for the
+database's name.
 """
 
-from swapshelf.catalog.views import FEMALE, MALE, MEMBERS_VIEW, TITLES_VIEW, WISHLISTS_VIEW
+from collections.abc import Iterator, Mapping
+from datetime import datetime
+
+from swapshelf import schema
+from swapshelf.catalog.views import (
+    FEMALE,
+    ID_CAPTION,
+    MALE,
+    MEMBER_CAPTION,
+    MEMBERS_VIEW,
+    TITLES_VIEW,
+    WISHLISTS_VIEW,
+)
 from swapshelf.functions.ratings import LEGACY_FALLBACK, LEGACY_SCORES, score_sql
-from swapshelf.functions.rules import quoted_list
+from swapshelf.functions.rules import quoted, quoted_list
 from swapshelf.functions.text import MALE_MARKS
+from swapshelf.schema import Field, Kind, Table
+
+CLOCK_FUNCTION = "f_clock"
+LAST_ID_FUNCTION = "f_last_id"
+SHEET_FUNCTION = "sp_user_comments"
+
+# The column by which a table is bucketed. One task reads a whole bucket, so it is never a column in
+# which a single member or title can have a large share of the rows.
+BUCKETED_BY = {
+    **{table.name: "id" for table in (schema.AUTHORS, schema.USERS, schema.BOOKS, schema.LEDGER)},
+    **{table.name: "id_books" for table in schema.LINK_TABLES},
+}
 
 _NAME = "concat(last_name, ' ', first_name)"
 
@@ -18,15 +43,18 @@ def _names_per_title(kind: str, name: str) -> str:
         GROUP BY id_books) AS {kind}"""
 
 
+def _as_number(day: str) -> str:
+    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+
+
 VIEWS = {
     MEMBERS_VIEW: f"""
         SELECT id AS user_id, {_NAME} AS user_name,
                IF(male IN ({quoted_list(MALE_MARKS)}), '{MALE}', '{FEMALE}') AS gender,
                date_of_birth,
-               int(({{clock:%Y%m%d}} - year(date_of_birth) * 10000 - month(date_of_birth) * 100
-                    - day(date_of_birth)) DIV 10000) AS age,
+               int(({_as_number("today")} - {_as_number("date_of_birth")}) DIV 10000) AS age,
                e_mail, books_count
-        FROM {{db}}.users
+        FROM (SELECT *, CAST({{db}}.{CLOCK_FUNCTION}() AS date) AS today FROM {{db}}.users)
         ORDER BY user_id""",
     TITLES_VIEW: f"""
         SELECT id, name_book, isbn, anotation, publish_year, name_publisher,
@@ -81,3 +109,89 @@ FUNCTIONS = {
            WHERE reserved_by = wanted AND NOT received_by <=> reserved_by""",
     ),
 }
+
+# The member is picked last, so that a lateral call for many members becomes one equi-join.
+_SHEET = f"""
+    SELECT comments, book, book_author
+    FROM (
+        SELECT member, comments, book, book_author, min(section) AS section
+        FROM (
+            SELECT id AS member, concat('{MEMBER_CAPTION}', {_NAME}) AS comments,
+                   concat('{ID_CAPTION}', id) AS book, string(NULL) AS book_author, 0 AS section
+            FROM {{db}}.users
+            UNION ALL
+            SELECT id_users, user_comment, name_book, names, 1
+            FROM (SELECT id_users, id_books AS id, user_comment FROM {{db}}.users_comments)
+            JOIN {{db}}.books USING (id)
+            LEFT JOIN {_names_per_title("authors", _NAME)} USING (id)
+            SEMI JOIN (SELECT id AS id_users FROM {{db}}.users) USING (id_users))
+        GROUP BY member, comments, book, book_author)
+    WHERE member = wanted
+    ORDER BY section, book, comments"""
+
+
+def default_of(field: Field, clock: datetime | None) -> str | None:
+    """SQL for a column's default; None if that is null."""
+    if field.kind is Kind.STAMP:
+        return _reading_of(clock)
+    if field.default is None:
+        return None
+    return quoted(field.default) if field.sql_type == "string" else field.default
+
+
+def table_statement(
+    name: str, table: Table, types: Mapping[str, str], buckets: int, clock: datetime | None
+) -> str:
+    """What creates a declared table under `name`, up to its location."""
+    columns = ", ".join(
+        f"{field.name} {types[field.name]} COMMENT {quoted(field.comment)}"
+        + (f" DEFAULT {default}" if (default := default_of(field, clock)) else "")
+        for field in table.fields
+    )
+    key = BUCKETED_BY.get(table.name)
+    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS" if key else ""
+    return f"CREATE TABLE {name} ({columns}) USING parquet {layout} COMMENT {quoted(table.comment)}"
+
+
+def routine_statements(
+    db: str, clock: datetime | None, last_ids: Mapping[str, int]
+) -> Iterator[str]:
+    """What creates all views and functions. `last_ids` are used up, even if no row has them."""
+    yield _clock_statement(db, clock)
+    for name, query in VIEWS.items():
+        yield f"CREATE VIEW {db}.{name} AS {query.format(db=db)}"
+    for name, (sql_type, body) in FUNCTIONS.items():
+        signature = f"{db}.{name}(wanted bigint) RETURNS {sql_type}"
+        yield f"CREATE FUNCTION {signature} RETURN ({body.format(db=db)})"
+    yield (
+        f"CREATE FUNCTION {db}.{SHEET_FUNCTION}(wanted bigint)"
+        f" RETURNS TABLE (comments string, book string, book_author string)"
+        f" RETURN {_SHEET.format(db=db)}"
+    )
+    highest = " UNION ALL ".join(
+        f"SELECT '{name}' AS name, greatest(max(id), {last_ids.get(name, 0)}) AS id FROM {db}.{name}"
+        for name, table in schema.DECLARED.items()
+        if table.has_id
+    )
+    yield (
+        f"CREATE FUNCTION {db}.{LAST_ID_FUNCTION}(table_name string) RETURNS bigint"
+        f" RETURN (SELECT max(id) FROM ({highest}) WHERE name = table_name)"
+    )
+
+
+def clock_statements(db: str, clock: datetime | None) -> Iterator[str]:
+    """What moves the clock. A default cannot call a stored function, so each is set as well."""
+    yield _clock_statement(db, clock)
+    for name, table in schema.DECLARED.items():
+        for field in table.fields:
+            if field.kind is Kind.STAMP:
+                yield f"ALTER TABLE {db}.{name} ALTER {field.name} SET DEFAULT {_reading_of(clock)}"
+
+
+def _clock_statement(db: str, clock: datetime | None) -> str:
+    signature = f"{db}.{CLOCK_FUNCTION}() RETURNS timestamp_ntz"
+    return f"CREATE OR REPLACE FUNCTION {signature} RETURN {_reading_of(clock)}"
+
+
+def _reading_of(clock: datetime | None) -> str:
+    return f"TIMESTAMP_NTZ '{clock:%Y-%m-%d %H:%M:%S}'" if clock else "localtimestamp()"

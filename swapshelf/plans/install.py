@@ -1,6 +1,7 @@
 """Installing the exchange as a SQL database of the fourteen declared tables."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
@@ -9,9 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapshelf import schema
 from swapshelf.functions.rules import quoted
-from swapshelf.operators.frames import table_sizes, union_all
-from swapshelf.plans.definitions import FUNCTIONS, VIEWS
-from swapshelf.schema import DEFAULT_CLOCK, Table
+from swapshelf.operators.frames import shuffle_tasks, table_sizes, union_all
+from swapshelf.plans.definitions import (
+    FUNCTIONS,
+    VIEWS,
+    clock_statements,
+    routine_statements,
+    table_statement,
+)
+from swapshelf.schema import DEFAULT_CLOCK
 from swapshelf.sources.dataset import open_exchange, run_together
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
@@ -23,9 +30,20 @@ DEFAULT_DATABASE = "book_exchange"
 _MARK = "swapshelf.installed"
 
 
-def install(db: Exchange, database: str, location: str | None, clock: datetime) -> None:
+def install(
+    db: Exchange,
+    database: str = DEFAULT_DATABASE,
+    location: str | None = None,
+    clock: datetime | None = None,
+    buckets: int | None = None,
+) -> None:
     """Make `database` hold exactly the declared tables of `db`, with views and functions on top.
 
+    The tables give their declared defaults to every insert. Default stamps and ages follow the
+    present time, unless a `clock` is set. Members, authors, titles, links and copies are split into
+    `buckets`, by default one per shuffle partition. One id is thus found in one bucket, and titles
+    join their links without a shuffle.
+
     All files are written to a fresh folder below `location`, by default the warehouse, before the
     catalog changes. An earlier installation then loses all its tables, views and functions, but
     none of its files. A database that is in use for something else is refused. A run that stopped
@@ -40,33 +58,45 @@ def install(db: Exchange, database: str, location: str | None, clock: datetime)
     clearing = _clearing_statements(spark, database, folder)
     spark.sql(f"ALTER DATABASE {database} SET DBPROPERTIES ('{_MARK}' = 'true')")
 
-    tables = {schema.DECLARED[name]: rows for name, rows in db.declared_tables().items()}
-    paths = {table: f"{folder}/{table.name}" for table in tables}
-    # Files sorted by key stand in for indexes: a look-up skips the pages outside its range.
-    writes = [
-        partial(rows.sortWithinPartitions(*table.key).write.parquet, paths[table])
-        for table, rows in tables.items()
-    ]
+    tables, staged = db.declared_tables(), f"{database}.staged_{uuid.uuid4().hex}_"
+    writes = []
+    for name, rows in tables.items():
+        table, types = schema.DECLARED[name], dict(rows.dtypes)
+        create = table_statement(staged + name, table, types, buckets or shuffle_tasks(rows), clock)
+        spark.sql(f"{create} LOCATION {quoted(f'{folder}/{name}')}")
+        # In files sorted by key, a look-up skips the pages outside its range.
+        writes.append(partial(insert_into, staged + name, rows.sortWithinPartitions(*table.key)))
     run_together(spark, writes)
 
-    for statement in clearing:
+    renames = (f"ALTER TABLE {staged}{name} RENAME TO {database}.{name}" for name in tables)
+    for statement in (*clearing, *renames, *routine_statements(database, clock, db.last_ids)):
+        spark.sql(statement)
+
+
+def insert_into(table: str, rows: DataFrame) -> None:
+    """Run an INSERT that names the columns of `rows`, and adds at most one file to each bucket."""
+    spark = rows.sparkSession
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    if (key := details.get("Bucket Columns", "").strip("[`]")) in rows.columns:
+        rows = rows.repartition(int(details["Num Buckets"]), key)
+    spark.sql(f"INSERT INTO {table} ({', '.join(rows.columns)}) SELECT * FROM {{rows}}", rows=rows)
+
+
+def set_clock(spark: SparkSession, database: str, clock: datetime | None) -> None:
+    """Stop a database's clock at a moment, or with None let it follow the present time again.
+
+    No view is redefined and no row changes. Spark caches definitions, so this reaches the given
+    session and those that have not used the database yet.
+    """
+    for statement in clock_statements(database, clock):
         spark.sql(statement)
-    for table, rows in tables.items():
-        spark.sql(_create_statement(database, table, dict(rows.dtypes), paths[table]))
-    for name, query in VIEWS.items():
-        spark.sql(f"CREATE VIEW {database}.{name} AS {query.format(db=database, clock=clock)}")
-    for name, (sql_type, body) in FUNCTIONS.items():
-        spark.sql(
-            f"CREATE FUNCTION {database}.{name}(wanted bigint) RETURNS {sql_type}"
-            f" RETURN ({body.format(db=database)})"
-        )
 
 
 def reset(
     spark: SparkSession,
     database: str = DEFAULT_DATABASE,
     location: str | None = None,
-    clock: datetime = DEFAULT_CLOCK,
+    clock: datetime | None = None,
 ) -> None:
     """Replace `database` with the declared tables, all empty, and the views and functions."""
     install(Exchange.of(spark), database, location, clock)
@@ -95,39 +125,16 @@ def _clearing_statements(spark: SparkSession, database: str, folder: str) -> lis
     return statements
 
 
-def _create_statement(database: str, table: Table, types: dict[str, str], path: str) -> str:
-    columns = ", ".join(
-        f"{field.name} {types[field.name]} COMMENT {quoted(field.comment)}"
-        for field in table.fields
-    )
-    return (
-        f"CREATE TABLE {database}.{table.name} ({columns}) USING parquet"
-        f" COMMENT {quoted(table.comment)} LOCATION {quoted(path)}"
-    )
-
-
-def open_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Exchange:
-    """Read an installed database, to run any of the library's functions on it."""
-    tables = {name: spark.table(f"{database}.{name}") for name in schema.DECLARED}
-    entries = []
-    for name, kind in schema.LOOKUP_KINDS.items():
-        rows = tables.pop(name)
-        stored_names = ("id", "entry_name", "information")[: len(rows.columns)]
-        entries.append(rows.toDF(*stored_names).selectExpr("*", f"'{kind}' AS kind"))
-    links = union_all([tables.pop(table.name) for table in schema.LINK_TABLES])
-    lookups = union_all(entries).select(schema.LOOKUPS.columns)
-    return Exchange.of(spark, lookups=lookups, books_links=links, **tables)
-
-
 def dataset_install(
     spark: SparkSession,
     source: str,
     database: str = DEFAULT_DATABASE,
     location: str | None = None,
-    clock: datetime = DEFAULT_CLOCK,
+    clock: datetime | None = DEFAULT_CLOCK,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace `database` with the tables of `source`, and report their sizes as read back."""
-    install(open_exchange(spark, source), database, location, clock)
+    install(open_exchange(spark, source), database, location, clock, buckets)
     tables = {name: spark.table(f"{database}.{name}") for name in schema.DECLARED}
     return table_sizes(tables, "table_name")
 
@@ -138,7 +145,7 @@ def dataset_provision(
     live: str = "exchange_live",
     blank: str = "exchange_blank",
     location: str | None = None,
-    clock: datetime = DEFAULT_CLOCK,
+    clock: datetime | None = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Set up a filled and an empty database side by side, and try all they offer in a new session.
 
@@ -175,7 +182,7 @@ def dataset_reset(
     source: str,
     database: str = DEFAULT_DATABASE,
     location: str | None = None,
-    clock: datetime = DEFAULT_CLOCK,
+    clock: datetime | None = DEFAULT_CLOCK,
 ) -> DataFrame:
     """Empty `database`, and describe its columns beside what loading `source` would put in them.
 

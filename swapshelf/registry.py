@@ -24,12 +24,14 @@ _JOB_MODULES = (
     "plans.diff",
     "plans.install",
     "plans.publish",
+    "plans.sql_desk",
     "reports.jobs",
     "streaming.additions",
     "streaming.admission",
     "streaming.alerts",
     "streaming.mirror",
     "streaming.pickups",
+    "streaming.postings",
     "streaming.totals",
     "streaming.visits",
 )

@@ -12,12 +12,16 @@ JOBS = {name: job for name, job in all_jobs().items() if statement_for(job)}
 CASES = [(name, export) for export in ("medium", "crowded") for name in JOBS]
 
 # Cases run side by side and share the catalog, so each names its own databases.
-DATABASES = {"dataset_install": ["database"], "dataset_provision": ["live", "blank"]}
+DATABASES = {
+    "dataset_install": ["database"],
+    "dataset_provision": ["live", "blank"],
+    "sql_desk_session": ["database"],
+}
 
 
 def check_case(spark, exports, name, export):
     job, folder = JOBS[name], exports[export]
-    databases = {option: f"{export}_{option}" for option in DATABASES.get(name, [])}
+    databases = {option: f"{name}_{export}_{option}" for option in DATABASES.get(name, [])}
     result = job(spark, folder, **databases)
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert assert_matches_sql(result, folder, statement_for(job)) > 0
