@@ -1,19 +1,16 @@
 """Discovering the themes of comments by latent Dirichlet allocation."""
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.functions.text import words
+from swapshelf.models.dirichlet import fit_topics, with_shares
 from swapshelf.operators.frames import aggregate, shuffle_tasks, top_per_group
 from swapshelf.sources.exchange import Exchange, empty_frame
 from swapshelf.sources.scratch import materialize, materialize_measured
 
-ITERATIONS = 15
+PASSES = 15
 CAPTION_WORDS = 8
 
 _MIX = "id_books bigint, topic int, comments bigint, share double"
@@ -24,8 +21,7 @@ def topic_mixes(
 ) -> DataFrame:
     """Each commented title's `share` of every theme: the mean over its `comments` that have words.
 
-    A title whose comments have no words gets equal shares. Every comment counts in the mixes, but
-    the themes are fitted mostly to one random draw, which holds about 63% of the comments.
+    A title whose comments have no words gets equal shares. Every comment enters each pass.
     Words are hashed into `buckets`, which bounds the model at any size of the vocabulary. A word in
     more than `common_share` of the comments says little about a theme, and weighs that much less.
     """
@@ -37,16 +33,14 @@ def topic_mixes(
     if size:
         vocabulary = materialize(_vocabulary(texts, buckets))
         weights = _word_weights(vocabulary, buckets, common_share * size)
-        documents = materialize(_weighted_counts(texts, weights))
-        # Each iteration draws comments with replacement, and all but replaces the earlier ones.
-        model = LDA(
-            k=topics, maxIter=ITERATIONS, subsamplingRate=1.0, learningDecay=1e-3, seed=seed
-        ).fit(documents)
-        shares = model.transform(documents).select(
-            "id_books", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
+        terms = f"transform(tokens, word -> pmod(hash(word), {buckets})) AS terms"
+        documents = materialize(texts.selectExpr("id_books", terms))
+        counts = fit_topics(documents, weights, topics, PASSES, seed)
+        shares = with_shares(documents, counts, weights).selectExpr(
+            "id_books", "posexplode(shares) AS (topic, share)"
         )
         mixes = aggregate(shares, ["id_books", "topic"], comments="count(*)", share="avg(share)")
-        captions = _captions(vocabulary, model.topicsMatrix().toArray())
+        captions = _captions(vocabulary, counts)
     return (
         db.books.selectExpr("id AS id_books", "name_book")
         .join(db.comments.select("id_books").distinct(), "id_books", "semi")
@@ -58,29 +52,20 @@ def topic_mixes(
 
 
 def _vocabulary(texts: DataFrame, buckets: int) -> DataFrame:
-    """Each `word`, the `comments` that have it, and the `bucket` of its hash in `HashingTF`."""
+    """Each `word`, the `comments` that have it, and the `bucket` of its hash."""
     mentions = texts.selectExpr("explode(array_distinct(tokens)) AS word")
     counted = aggregate(mentions, ["word"], comments="count(*)")
-    return counted.selectExpr("*", f"pmod(hash(hash(word)), {buckets}) AS bucket")
+    return counted.selectExpr("*", f"pmod(hash(word), {buckets}) AS bucket")
 
 
 def _word_weights(vocabulary: DataFrame, buckets: int, common: float) -> np.ndarray:
-    """A weight per bucket, scaled so that the average word of a comment weighs 1."""
+    """A weight per bucket in use, scaled so that the average word of a comment weighs 1."""
     totals = aggregate(vocabulary, ["bucket"], comments="sum(comments)").toArrow()
     counts = np.bincount(totals["bucket"], totals["comments"], buckets)
-    weights = common / np.maximum(counts, common)
+    weights = (counts > 0) * common / np.maximum(counts, common)
     return weights / np.average(weights, weights=counts)
 
 
-def _weighted_counts(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    hashed = texts.selectExpr("id_books", "transform(tokens, word -> hash(word)) AS hashes")
-    count = HashingTF(numFeatures=len(weights), inputCol="hashes", outputCol="counts")
-    weigh = ElementwiseProduct(
-        scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"
-    )
-    return weigh.transform(count.transform(hashed)).select("id_books", "features")
-
-
 def _captions(vocabulary: DataFrame, weights: np.ndarray) -> list[str]:
     """Per topic, the commonest word of the buckets that are frequent in it and rare elsewhere."""
     chances = weights / weights.sum(axis=0)

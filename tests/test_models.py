@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from swapshelf.models import jobs
+from swapshelf.models.dirichlet import fit_topics
 from swapshelf.models.segments import HABITS
 from swapshelf.models.text import classify
 from tests.crowded import crowded_tables
@@ -164,6 +165,18 @@ def test_topics_separate_two_vocabularies(spark, tmp_path):
         assert set(main.top_words.split(", ")[:4]) == set(text.split())
 
 
+def test_every_word_of_every_document_enters_each_pass(spark):
+    terms = "array(int(id), 1000 + int(id % 2), 1000 + int(id % 2)) AS terms"
+    weights = np.linspace(0.5, 1.5, 1002)
+    fits = [
+        fit_topics(spark.range(0, 1000, 1, tasks).selectExpr(terms), weights, 3, 2, seed=0)
+        for tasks in (1, 5)
+    ]
+    # The prior adds one to every term.
+    assert fits[0].sum(axis=1) - 1 == pytest.approx(weights * ([1] * 1000 + [1000] * 2))
+    assert fits[1] == pytest.approx(fits[0])
+
+
 def test_every_commented_title_gets_a_mix_however_many_words_there_are(spark, tmp_path):
     texts = {n: " ".join(f"w{n}x{word}" for word in range(60)) for n in range(1_200)} | {-1: "?!"}
     comments = [{"id": n, "id_books": n, "user_comment": text} for n, text in texts.items()]
