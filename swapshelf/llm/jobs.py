@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, applied to the tables of a folder.
 
 The folder holds `documents` (doc_id, text, lang, source), `benchmark` (item_id, text), `labels`
-(doc_id, toxic) and `pages` (page_id, url), each as `<name>.parquet`.
+(doc_id, toxic), `pages` (page_id, url) and `embeddings` (vec_id, embedding, label), each as
+`<name>.parquet`.
 """
 
 import os
@@ -10,22 +11,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapshelf.llm.decontamination import find_contamination
+from swapshelf.llm.frames import join_by_size
 from swapshelf.llm.identifiers import FORMATS
+from swapshelf.llm.infilling import Sentinels, plan_infilling, plan_restoring, text_of_pieces
 from swapshelf.llm.masked_model import score_documents, train_masked_model
 from swapshelf.llm.mixing import plan_mix
 from swapshelf.llm.personal_data import find_personal_data
+from swapshelf.llm.piece_table import streamed_sha256
 from swapshelf.llm.quality import judge_quality
 from swapshelf.llm.repeats import find_repeats
+from swapshelf.llm.sentence_pieces import encode_pieces
 from swapshelf.llm.simhash import near_duplicate_groups
 from swapshelf.llm.token_files import read_token_files, write_token_files
 from swapshelf.llm.toxicity import score_toxicity, train_toxicity_classifier
 from swapshelf.llm.url_filter import GlobRule, SiteRule, judge_urls
-from swapshelf.sources.scratch import fresh_path, shared_folder
+from swapshelf.llm.vector_codes import encode_vectors, train_codebooks
+from swapshelf.operators.frames import aggregate
+from swapshelf.sources.scratch import fresh_path, materialize, shared_folder
 
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_rate": 2.0}
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_ID = 2
+PIECE_MODEL_NAME = "piece_bpe_32k.model"
 
 SITE_RULES = (
     SiteRule("allow", "com"),
@@ -144,6 +152,58 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def infilling_checksums(spark: SparkSession, source: str) -> DataFrame:
+    """Make a fill-in-the-middle example of every document, and digest it and what it restores to.
+
+    The second digest is taken from the example and its form alone.
+    """
+    planned = plan_infilling(_texts(spark, source))
+    examples = planned.withColumns(
+        {"original": F.col("text"), "arranged": F.col("pieces"), "text": text_of_pieces()}
+    )
+    output = streamed_sha256(F.col("arranged"), F.col("original"), Sentinels().buffer)
+    return plan_restoring(examples).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        output.alias("output_sha256"),
+        streamed_sha256(F.col("pieces"), F.col("text")).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Compress every usable embedding to 16 bytes, and sum the error that costs each label."""
+    vectors = read_table(spark, source, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(vectors)
+    coded = encode_vectors(vectors, codebooks)
+    coded = materialize(coded.selectExpr("vec_id", "code", "error", "struct(label) AS label"))
+    total = "IF(every(error IS NOT NULL), try_sum(error), NULL)"
+    return join_by_size(coded, aggregate(coded, ["label"], label_error=total), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def piece_checksums(spark: SparkSession, source: str, model_file: str | None = None) -> DataFrame:
+    """Encode and decode every document with a SentencePiece model, and digest both results.
+
+    `covered_bytes` is how much of the original text the pieces point back to.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_NAME)
+    return encode_pieces(_texts(spark, source), model_file, round_trip=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "bigint(element_at(offsets, -1) - offsets[0]) AS covered_bytes",
+    )
+
+
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 
