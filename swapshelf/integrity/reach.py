@@ -31,11 +31,11 @@ class Reach:
         self._dataset, spark = dataset, dataset.spark
         ids = materialize(ids.select("parent", "id"))
         parents = {parent for (parent,) in ids.select("parent").distinct().collect()}
-        searches = {
-            table.name: partial(dataset.files(table.name).where, spark, partial(_naming, ids, pairs))
-            for table in dataset.tables.stored_tables
-            if (pairs := _id_columns(table, parents))
-        }
+        searches = {}
+        for table in dataset.tables.stored_tables:
+            if pairs := _id_columns(table, parents):
+                files = dataset.files(table.name)
+                searches[table.name] = partial(files.where, spark, partial(_naming, ids, pairs))
         found = zip(searches, run_together(spark, searches.values()))
         self._parts = {name: part for name, part in found if part.locations}
         self.tables = Exchange.of(

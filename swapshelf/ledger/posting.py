@@ -79,7 +79,8 @@ def post_claims(dataset: Dataset, operation: str, clock: datetime) -> None:
             "seq", "op", "id AS id_copy", "id_users", "outcome AS reason"
         )
         dataset.write(update={LEDGER.name: copies}, log={"rejected_claims": rejects})
-        post_changes(dataset, added=copies, removed=stored_copies(claims).join(copies, "id", "semi"))
+        replaced = stored_copies(claims).join(copies, "id", "semi")
+        post_changes(dataset, added=copies, removed=replaced)
         touched = copies.select("id_books", "received_by")
         _refresh_counters(dataset, touched, clock, f"{operation}_recounts")
 

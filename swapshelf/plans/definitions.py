@@ -169,7 +169,8 @@ def routine_statements(
         f" RETURN {_SHEET.format(db=db)}"
     )
     highest = " UNION ALL ".join(
-        f"SELECT '{name}' AS name, greatest(max(id), {last_ids.get(name, 0)}) AS id FROM {db}.{name}"
+        f"SELECT '{name}' AS name, greatest(max(id), {last_ids.get(name, 0)}) AS id"
+        f" FROM {db}.{name}"
         for name, table in schema.DECLARED.items()
         if table.has_id
     )

@@ -24,8 +24,8 @@ def stream_ledger_upsert(
     """Merge donations, reservations and issues into `ledger_mirror`, without any guard.
 
     Requests that change nothing, because their operation or copy is unknown, go to
-    `ignored_requests`. The first batch copies the stored ledger into buckets, and later ones rewrite
-    only the buckets of their copies.
+    `ignored_requests`. The first batch copies the stored ledger into buckets, and later ones
+    rewrite only the buckets of their copies.
     """
     feed = Feed(spark, source, "stock_requests", target, pace)
     db = feed.run(MIRROR, feed.rows.dropDuplicates(["seq"]), _merge_requests)

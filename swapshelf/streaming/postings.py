@@ -2,7 +2,7 @@
 
 The stream keeps its own books, which open from the stored ledger: who holds each copy, and every
 account's total. A batch turns its requests into changes from an old to a new row, and those into
-signed entries. It opens only the buckets of the copies that it names and the accounts that it moves.
+signed entries. It opens only the buckets of its own copies and of the accounts that it moves.
 """
 
 from functools import partial

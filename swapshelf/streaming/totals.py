@@ -114,9 +114,8 @@ def _rerate_authors(dataset: Dataset, changed_titles: DataFrame) -> None:
     before = db.rows_for("author_ratings", moves.select("author_id")).select(moves.columns)
     rating = "rint(try_divide(hundredths, rated_titles)) / 100 AS total_rating"
     ratings = _summed(moves.union(before)).selectExpr("*", rating)
-    dataset.write(
-        upsert={"title_ratings": changed_titles, "rating_credits": credits, "author_ratings": ratings}
-    )
+    by_title = {"title_ratings": changed_titles, "rating_credits": credits}
+    dataset.write(upsert={**by_title, "author_ratings": ratings})
 
 
 def _summed(credits: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def test_stamps_and_ages_follow_the_present_unless_a_clock_is_set(spark, tmp_pat
     def stamp_and_age(session, copy: int) -> tuple:
         session.sql(f"INSERT INTO books_on_stock (id) VALUES ({copy})")
         age = "(SELECT max(age) FROM vw_users_information)"
-        return session.sql(f"SELECT updated_at, {age} FROM books_on_stock WHERE id = {copy}").first()
+        query = f"SELECT updated_at, {age} FROM books_on_stock WHERE id = {copy}"
+        return session.sql(query).first()
 
     def assert_live(copy: int) -> None:
         (before,) = desk.sql("SELECT localtimestamp()").first()

@@ -100,11 +100,9 @@ def test_a_displaced_taker_regains_a_point_and_an_overtaken_request_moves_nothin
     def request(seq, op, member):
         return seq, seq, op, 1, None, member, datetime(2021, 1, 1)
 
-    source = write_export(
-        tmp_path / "export",
-        books_on_stock=[{"id": 1, "id_books": 7, "received_from": 10}],
-        stock_requests=[request(1, "reserve", 10), request(2, "issue", 10), request(5, "issue", 20)],
-    )
+    copies = [{"id": 1, "id_books": 7, "received_from": 10}]
+    first = [request(1, "reserve", 10), request(2, "issue", 10), request(5, "issue", 20)]
+    source = write_export(tmp_path / "export", books_on_stock=copies, stock_requests=first)
     deliver(source, "stock_requests", [request(3, "issue", 30), request(4, "reserve", None)])
     target = str(tmp_path / "dataset")
     assert rows_of(stream_ledger_postings(spark, source, target, Pace(files_per_batch=1))) == [
