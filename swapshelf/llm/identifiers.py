@@ -1,4 +1,4 @@
-"""The identifiers in one text: those that their format proves, and candidates in context."""
+"""The identifiers in one text: those that their format proves, and those that look like one."""
 
 import math
 import re
@@ -7,18 +7,25 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+from xxhash import xxh64_digest
+
+from swapshelf.llm.bit_filter import BitFilter
+from swapshelf.llm.cues import CONNECTORS
 from swapshelf.llm.words import merge_runs
 
 
 class Mention(NamedTuple):
-    """Something that looks like an identifier. Its `kind` may be `proven`, suspected or None."""
+    """Something that looks like an identifier. Its `kind` may be `proven`, suspected or None.
+
+    The `instance` is the hash of its value, and the `shape` is what it roughly looks like.
+    """
 
     kind: str | None
     start: int
     end: int
     proven: bool
-    value: str
-    patterns: list[str]
+    instance: int
+    shape: str
 
 
 def _is_address(text: str) -> bool:
@@ -51,7 +58,8 @@ FORMATS = {
 }
 
 # A number in groups, or a token. It is plain unless it has six characters and a digit or an @.
-_CANDIDATE = re.compile(r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}(?![\w@])|\w(?:[\w.@%+/-]*\w)?")
+_NUMBER = r"\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){5,}(?![\w@])"
+_CANDIDATE = re.compile(rf"{_NUMBER}|\w(?:[\w{CONNECTORS}]*\w)?")
 _TELLTALE = re.compile(r"[0-9@]")
 _MIN_CANDIDATE_CHARS = 6
 _PIECE = re.compile(rf"{_CANDIDATE.pattern}|\W")
@@ -59,86 +67,68 @@ _PIECE = re.compile(rf"{_CANDIDATE.pattern}|\W")
 _RANDOM_LOOKING = re.compile(r"(?=.*[A-Za-z])[A-Za-z0-9_-]{16,}")
 _MIN_SECRET_BITS_PER_CHAR = 3.25
 
-_CONTEXT_CHARS = 48
-_NEAREST_WORDS = re.compile(r"(\W*\w*)\W*\w*")
 
+def instance_of(value: str) -> int:
+    """What Spark's `xxhash64` gives for a string."""
+    return int.from_bytes(xxh64_digest(value.encode(), 42), signed=True)
 
-class Sought:
-    """Where plain tokens count: as one of the given `values`, or in one of the `patterns`."""
 
-    def __init__(self, values: Iterable[str] = (), patterns: Iterable[str] = ()):
-        self.patterns = frozenset(patterns)
-        self._sides = [_folded(pattern).split("<token>", 1) for pattern in self.patterns]
-        self._values = {}
-        for value in sorted(filter(None, values), key=len, reverse=True):
-            self._values.setdefault(_PIECE.match(value)[0], []).append(value)
+def value_hashes(value: str) -> list[int]:
+    """What a filter needs to find a value: its hash, and the inverted hash of each beginning."""
+    *beginnings, whole = (instance_of(value[: piece.end()]) for piece in _PIECE.finditer(value))
+    return [whole, *(~beginning for beginning in beginnings)]
 
-    def values_in(self, text: str) -> Iterator[tuple[int, int]]:
-        """The spans of the values that split no token, the longest first at each start."""
-        pieces = list(_PIECE.finditer(text)) if self._values else []
-        ends = {piece.end() for piece in pieces}
-        for piece in pieces:
-            for value in self._values.get(piece[0], ()):
-                if text.startswith(value, piece.start()) and piece.start() + len(value) in ends:
-                    yield piece.start(), piece.start() + len(value)
 
-    def places_in(self, text: str) -> set[int]:
-        """The offsets at which a filler of one of the patterns may start or end."""
-        folded, places = _folded(text) if self._sides else "", set()
-        for left, right in self._sides:
-            if left in folded and right in folded:
-                chars = ({" ": r"\s+", "0": r"\d"}.get(c) or re.escape(c) for c in left or right)
-                cue = "".join(f"{char}\u0307*" for char in chars)
-                found = re.finditer(rf"(?!(?<=\s)\s)(?=({cue}))", text, re.IGNORECASE)
-                places.update(match.end(1) if left else match.start() for match in found)
-        return places
+def values_in(text: str, sought: BitFilter, longest: int) -> Iterator[tuple[int, int, int]]:
+    """The start, end and instance of what may be a sought value, and splits no token."""
+    edges = [0, *(piece.end() for piece in _PIECE.finditer(text))]
+    for first, start in enumerate(edges):
+        for last in range(first + 1, len(edges)):
+            instance = instance_of(text[start : edges[last]])
+            if sought.passes(instance):
+                yield start, edges[last], instance
+            if edges[last] - start >= longest or not sought.passes(~instance):
+                break
 
 
-def widened(pattern: str) -> str:
-    """The pattern that takes a token of any form where this one takes a code."""
-    return pattern.replace("<code>", "<token>")
+def mentions(text: str, seeded: Iterable[tuple[int, int]] = ()) -> list[Mention]:
+    """The proven identifiers by kind and start, then the `seeded` spans, then the candidates.
 
-
-def mentions(text: str, sought: Sought = Sought()) -> list[Mention]:
-    """The proven identifiers by kind and start, then the candidates that overlap none of them."""
+    Later ones overlap no earlier ones. Of seeded spans with one start, the longest goes first.
+    """
     telltale = _TELLTALE.search(text)
     found = [
-        Mention(kind, *match.span(), True, match[0], _patterns(text, *match.span()))
+        _mention(text, *match.span(), kind)
         for kind, (pattern, passes) in FORMATS.items()
         if telltale and (kind != "email" or "@" in text)
         for match in pattern.finditer(text)
         if passes(match[0])
     ]
     taken, done = merge_runs((one.start, one.end) for one in found), 0
-    for start, end in sought.values_in(text):
+    for start, end in sorted(seeded, key=lambda span: (span[0], -span[1])):
         if start >= done and _is_free(taken, start, end):
-            found.append(_candidate(text, start, end, sought))
+            found.append(_mention(text, start, end))
             done = end
-    if (places := sought.places_in(text)) or telltale:
+    if telltale:
         taken = merge_runs((one.start, one.end) for one in found)
-        found += _candidates(text, taken, sought, places)
+        spans = (match.span() for match in _CANDIDATE.finditer(text) if not _is_plain(match[0]))
+        found += [_mention(text, *span) for span in spans if _is_free(taken, *span)]
     return found
 
 
-def _candidates(
-    text: str, taken: list[tuple[int, int]], sought: Sought, places: set[int]
-) -> Iterator[Mention]:
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        if not _is_plain(match[0]):
-            if _is_free(taken, start, end):
-                yield _candidate(text, start, end, sought)
-        elif (start in places or end in places) and _is_free(taken, start, end):
-            if filled := sorted(sought.patterns.intersection(_patterns(text, start, end))):
-                # Elsewhere a plain token may be an ordinary word, so its context is part of it.
-                yield Mention(None, start, end, False, "\n".join([match[0], *filled]), filled)
+def _mention(text: str, start: int, end: int, proven_kind: str | None = None) -> Mention:
+    value = text[start:end]
+    shape = _shape(value)
+    kind = proven_kind or ("secret" if shape == "code" and _looks_random(value) else None)
+    return Mention(kind, start, end, bool(proven_kind), instance_of(value), shape)
 
 
-def _candidate(text: str, start: int, end: int, sought: Sought) -> Mention:
-    value, patterns = text[start:end], _patterns(text, start, end)
-    patterns = sorted({*patterns, *sought.patterns.intersection(map(widened, patterns))})
-    kind = "secret" if not _is_plain(value) and _looks_random(value) else None
-    return Mention(kind, start, end, False, value, patterns)
+def _shape(value: str) -> str:
+    if "@" in value:
+        return "address"
+    if _is_plain(value):
+        return "token"
+    return "code" if any(map(str.isalpha, value)) else "number"
 
 
 def _is_plain(value: str) -> bool:
@@ -155,28 +145,3 @@ def _looks_random(value: str) -> bool:
     return bool(_RANDOM_LOOKING.fullmatch(value)) and (
         -sum(share * math.log2(share) for share in shares) >= _MIN_SECRET_BITS_PER_CHAR
     )
-
-
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """A pattern is the identifier's rough shape, with one or two of the words around it."""
-    value = text[start:end]
-    has_letters = any(map(str.isalpha, value))
-    shape = "<address>" if "@" in value else "<code>" if has_letters else "<number>"
-    if "@" not in value and _is_plain(value):
-        shape = "<token>"
-    near_left, far_left = _nearest(text[max(start - _CONTEXT_CHARS, 0) : start][::-1])
-    near_right, far_right = _nearest(text[end : end + _CONTEXT_CHARS])
-    contexts = {(near_left, ""), (far_left, ""), (near_left, near_right), ("", far_right)}
-    patterns = [left[::-1] + shape + right for left, right in contexts if (left + right).strip()]
-    return sorted(patterns)
-
-
-def _folded(text: str) -> str:
-    """Like a pattern, also without the dot that lower case adds to an İ."""
-    return re.sub(r"\d", "0", re.sub(r"\s{2,}|[^\S ]", " ", text.casefold().replace("\u0307", "")))
-
-
-def _nearest(outwards: str) -> tuple[str, str]:
-    """The text up to the end of its first and its second word, without case, spacing or digits."""
-    words = _NEAREST_WORDS.match(re.sub(r"\d", "0", re.sub(r"\s+", " ", outwards.lower())))
-    return words[1], words[0]

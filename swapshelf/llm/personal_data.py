@@ -10,37 +10,43 @@ further patterns.
 Random-looking tokens seed the kind `secret`. They could as well be checksums, so they only teach
 patterns, and are reported once a trusted pattern extracts them.
 
-Plain tokens, such as a password of letters or a short number, are too many to keep in the graph.
-They join it as given seeds, and in the contexts of trusted codes and seeds, for which the texts are
-scanned again. Such a wider pattern, like `password=<token>`, has to earn trust like any other.
+Identifiers also stand after "the", which says nothing about them. So the corpus is read a second
+time, to count how often each cue has a plain token instead, such as a word or a short number. That
+discounts its patterns. A cue that still stands for one kind of code, like `password=`, marks its
+few plain tokens too. A third and last reading reports the spans.
+
+Seeds and cues stay in tables and are joined. Tasks get only a `BitFilter` of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import count, islice
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapshelf.llm.batches import share, with_computed
+from swapshelf.llm.batches import share, text_slices, with_computed
+from swapshelf.llm.bit_filter import BitFilter
+from swapshelf.llm.cues import Cues, cue_alphabet
 from swapshelf.llm.frames import Workspace
-from swapshelf.llm.identifiers import Sought, mentions, widened
+from swapshelf.llm.identifiers import Mention, mentions, value_hashes, values_in
 from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.scratch import materialize, materialize_measured
 
-_MENTIONS = """
-    mentions array<struct<
-        kind: string, start: long, end: long, proven: boolean, value: string,
-        patterns: array<string>>>
-"""
+_MENTION = "kind: string, start: long, end: long, proven: boolean, instance: long, shape: string"
+_PATTERN = ["cue", "shape", "pattern"]
 
 
 class Caution(NamedTuple):
     """When a pattern is trusted, and how many generations of discoveries may build on each other.
 
-    A pattern's confidence is the lower end of the Wilson interval, at `z` standard deviations, for
-    the share of its distinct fillers that are of its kind. Each counts with its own confidence.
-    Without a number of `generations`, they go on until nothing new is confirmed.
+    A pattern's precision is the lower end of the Wilson interval, at `z` standard deviations, for
+    the share of its distinct fillers that are of its kind. Each counts with its own confidence. The
+    pattern's confidence is that precision times the share of its cue's occurrences that have an
+    identifier. Without a number of `generations`, they go on until nothing new is confirmed.
     """
 
     min_confidence: float = 0.5
@@ -60,27 +66,37 @@ def find_personal_data(
     A span has a `start` and an `end` in code points, a `kind`, a `confidence`, and is `proven` if
     its format gave it away. Only proven spans of different kinds can overlap. `seeds` may add known
     identifiers of any kind, as rows of `kind` and `value`. An identifier that is discovered in one
-    place is reported wherever it stands; if two kinds tie for it, the later name wins. A plain token
-    that is no seed is reported only where it fills a trusted pattern. The seeds are broadcast.
+    place is reported wherever it stands; if two kinds tie for it, the later name wins. A plain
+    token that is no seed is reported only where it follows or precedes its cue.
 
-    Every row gives one row, and a null or empty text has no spans. Copies add no evidence.
-    Without `keep_text`, texts are not returned, and only hashes of identifiers are ever stored.
+    Every row gives one row, so an empty table gives none, and a null or empty text has no spans.
+    Copies of a text count as occurrences of their cues, but add no support. A task holds about
+    fifty times its longest text. Other columns pass through, except one named `spans`. Without
+    `keep_text`, texts are neither stored nor returned.
     """
     work = Workspace(documents, "text")
-    scanned, known, _ = _discover(work.rows, seeds, caution, keep_text)
-    found = scanned.selectExpr("row", "inline(mentions)")
-    confirmed = known.where("confirmed").select("instance", "kind", "confidence")
-    discovered = aggregate(
-        look_up(found.where("NOT proven").drop("kind"), confirmed, "instance"),
-        ["row"],
-        discovered="collect_list(struct(start, end, kind, confidence, proven))",
+    graph = _Graph(work.rows, seeds, caution)
+    scanned = graph.scan().withColumn("row", F.monotonically_increasing_id())
+    scanned = materialize(scanned if keep_text else scanned.withColumn("text", F.lit("")))
+
+    unproven = scanned.selectExpr("row", "inline(mentions)").where("NOT proven")
+    claims = unproven.selectExpr("row", "start", "end", "instance AS key", "false AS is_cue").union(
+        scanned.selectExpr("row", "inline(cued)", "true")
+    )
+    upheld = aggregate(
+        look_up(claims, graph.verdicts(), ["key", "is_cue"]),
+        ["row", "start", "end"],
+        best="max(struct(confidence, kind))",
     )
+    listed = "collect_list(struct(start, end, best.kind, best.confidence, false AS proven))"
     proven = """
         transform(
             filter(mentions, one -> one.proven),
             one -> struct(one.start, one.end, one.kind, 1D AS confidence, one.proven))
     """
-    joined = scanned.withColumn("proven", F.expr(proven)).join(discovered, "row", "left")
+    joined = scanned.withColumn("proven", F.expr(proven)).join(
+        aggregate(upheld, ["row"], discovered=listed), "row", "left"
+    )
     spans = F.expr("sort_array(concat(proven, coalesce(discovered, array())))")
     result = work.result(joined.withColumn("spans", spans), "spans")
     return result if keep_text else result.drop("text")
@@ -103,61 +119,106 @@ def trusted_patterns(
 ) -> DataFrame:
     """Each `pattern` that `find_personal_data` trusts, with `kind`, `support` and `confidence`."""
     texts = Workspace(documents, "text").rows.select("text")
-    return _discover(texts, seeds, caution, keep_text=False)[2]
-
-
-def _discover(
-    rows: DataFrame, seeds: DataFrame | None, caution: Caution, keep_text: bool
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Scan and bootstrap, until plain tokens have been sought in every pattern that takes them."""
-    values, patterns = [], set()
-    if seeds is not None:
-        given = seeds.dropna(subset=["kind", "value"]).selectExpr("string(value)").distinct()
-        values = [value for (value,) in given.collect()]
-    while True:
-        scanned = _scan(rows, keep_text, Sought(values, patterns))
-        known, trusted = _bootstrap(scanned.selectExpr("inline(mentions)"), seeds, caution)
-        wide = trusted.where("pattern RLIKE '<(code|token)>'").select("pattern").collect()
-        if not (new := {widened(row.pattern) for row in wide} - patterns):
-            return scanned, known, trusted
-        patterns |= new
-
-
-def _scan(rows: DataFrame, keep_text: bool, sought: Sought) -> DataFrame:
-    """Store the rows with a number and their mentions, in which an `instance` hash is the value."""
-    shared = share(rows.sparkSession, sought)
-    scanned = with_computed(
-        rows, lambda texts: [[mentions(text, shared()) for text in texts]], _MENTIONS, "text"
-    )
-    hashed = F.transform(
-        "mentions", lambda one: one.withField("instance", F.xxhash64(one.value)).dropFields("value")
+    return _Graph(texts, seeds, caution).trusted.select("pattern", "kind", "support", "confidence")
+
+
+class _Graph:
+    """The instances whose kind is `known` after bootstrapping, and the `trusted` patterns."""
+
+    def __init__(self, rows: DataFrame, seeds: DataFrame | None, caution: Caution):
+        self._spark, self._caution = rows.sparkSession, caution
+        self._alphabet = share(self._spark, cue_alphabet())
+        self._rows = rows.withColumn("seeded", F.expr("CAST(NULL AS array<array<long>>)"))
+        if seeds is not None:
+            seeds = seeds.selectExpr("kind", "string(value)").dropna().where("value <> ''")
+            self._rows = _with_seeded_spans(rows, seeds)
+
+        patterns = "patterns: array<struct<cue: long, pattern: string>>"
+        ddl = f"found array<struct<{_MENTION}, {patterns}>>"
+        read = partial(_mentions_in_context, self._alphabet)
+        found = with_computed(self._rows, read, ddl, "text", "seeded").selectExpr("inline(found)")
+        found = materialize(found)
+        claims = found.dropna(subset="kind").selectExpr("instance", "kind", "proven AS confirmed")
+        if seeds is not None:
+            claims = claims.union(seeds.selectExpr("xxhash64(value)", "kind", "true"))
+        edges = self._edges(found)
+        self.known = _bootstrap(edges, claims, caution)
+        self._marks_plain = (
+            f"shape IN ('code', 'token') AND plain > 0 AND reach >= {caution.min_confidence}"
+        )
+        self.trusted, self._marking = materialize_measured(
+            _trusted(edges, self.known, caution), f"count_if({self._marks_plain})"
+        )
+
+    def scan(self) -> DataFrame:
+        """The rows with their `mentions`, and with the plain tokens that may be `cued`."""
+        cues = self.trusted.where(self._marks_plain).select("cue")
+        sought = share(self._spark, BitFilter.of(cues, self._marking)) if self._marking else None
+        ddl = f"""mentions array<struct<{_MENTION}>>,
+                  cued array<struct<start: long, end: long, cue: long>>"""
+        read = partial(_mentions_and_cued_tokens, self._alphabet, sought)
+        return with_computed(self._rows, read, ddl, "text", "seeded")
+
+    def verdicts(self) -> DataFrame:
+        """The `kind` and `confidence` of a span whose instance, or else whose cue, is `key`."""
+        cues = self.trusted.where(self._marks_plain).selectExpr("cue", "true", "kind", "reach")
+        columns = ("instance AS key", "false AS is_cue", "kind", "confidence")
+        return self.known.where("confirmed").selectExpr(*columns).union(cues)
+
+    def _edges(self, found: DataFrame) -> DataFrame:
+        """Each pattern and instance once, with the counts of that pattern and its cue.
+
+        A pattern has `fillers` and `uses`. Its cue occurs `marked` times with any identifier, and
+        `plain` times without.
+        """
+        fills = found.selectExpr("inline(patterns)", "shape", "instance")
+        fills = materialize(aggregate(fills, [*_PATTERN, "instance"], uses="count(*)"))
+        supported = f"fillers >= {self._caution.min_support}"
+        patterns = aggregate(fills, _PATTERN, fillers="count(*)", uses="sum(uses)")
+        patterns, wanted = materialize_measured(patterns, f"count_if({supported})")
+        occurrences = patterns.selectExpr("cue", "uses AS marked", "0L AS plain")
+        if wanted:
+            sought = BitFilter.of(patterns.where(supported).select("cue"), wanted)
+            tally = partial(_count_plain_tokens, self._alphabet, share(self._spark, sought))
+            plain = self._rows.select("text", "seeded").mapInArrow(tally, "cue long, plain long")
+            occurrences = occurrences.union(plain.selectExpr("cue", "0L", "plain"))
+        cues = aggregate(occurrences, ["cue"], marked="sum(marked)", plain="sum(plain)")
+        counted = patterns.where(supported).join(cues, "cue")
+        return materialize(look_up(fills.drop("uses"), counted, _PATTERN))
+
+
+def _with_seeded_spans(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Add `seeded`: the start and end of each occurrence of a seed's value, or null."""
+    hashed = with_computed(
+        seeds, lambda values: [list(map(value_hashes, values))], "hashes array<long>", "value"
     )
-    scanned = scanned.withColumns({"mentions": hashed, "row": F.monotonically_increasing_id()})
-    return materialize(scanned if keep_text else scanned.withColumn("text", F.lit("")))
-
-
-def _bootstrap(
-    found: DataFrame, seeds: DataFrame | None, caution: Caution
-) -> tuple[DataFrame, DataFrame]:
-    """The instances whose kind is known in the end, and the patterns that they make trusted."""
-    fills = found.selectExpr("explode(patterns) AS pattern", "instance").distinct()
-    degrees = aggregate(fills, ["pattern"], fillers="count(*)")
-    frequent = degrees.where(f"fillers >= {caution.min_support}")
-    edges = materialize(look_up(fills, frequent, "pattern"))
-
-    claims = found.where("kind IS NOT NULL").selectExpr("instance", "kind", "proven AS confirmed")
-    if seeds is not None:
-        given = seeds.dropna(subset=["kind", "value"])
-        claims = claims.union(given.selectExpr("xxhash64(string(value))", "kind", "true"))
+    hashes, size = materialize_measured(hashed.selectExpr("explode(hashes)"))
+    sought = share(rows.sparkSession, BitFilter.of(hashes, size))
+    (longest,) = seeds.selectExpr("coalesce(max(length(value)), 0)").first()
+
+    def search(texts: list[str]) -> list:
+        return [[list(values_in(text, sought(), longest)) for text in texts]]
+
+    ddl = "hits array<struct<start: long, end: long, instance: long>>"
+    searched = with_computed(rows, search, ddl, "text")
+    searched = materialize(searched.withColumn("row", F.monotonically_increasing_id()))
+    hits = searched.selectExpr("row", "inline(hits)")
+    true_hits = hits.join(seeds.selectExpr("xxhash64(value) AS instance"), "instance", "semi")
+    seeded = aggregate(true_hits, ["row"], seeded="collect_list(array(start, end))")
+    return searched.join(materialize(seeded), "row", "left").select(*rows.columns, "seeded")
+
+
+def _bootstrap(edges: DataFrame, claims: DataFrame, caution: Caution) -> DataFrame:
+    """The instances whose kind is known in the end."""
     known, confirmed = _settle(claims.selectExpr("*", "1D AS confidence", "0 AS generation"))
     for generation in islice(count(1), caution.generations):
-        extracted = look_up(edges, _trusted(edges, known, caution), "pattern").selectExpr(
+        extracted = look_up(edges, _trusted(edges, known, caution), _PATTERN).selectExpr(
             "instance", "kind", "true AS confirmed", "confidence", f"{generation} AS generation"
         )
         (known, confirmed), before = _settle(known.unionByName(extracted)), confirmed
         if confirmed == before:
             break
-    return known, _trusted(edges, known, caution)
+    return known
 
 
 def _settle(claims: DataFrame) -> tuple[DataFrame, int]:
@@ -172,19 +233,76 @@ def _settle(claims: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _trusted(edges: DataFrame, known: DataFrame, caution: Caution) -> DataFrame:
+    """A pattern's `reach` is the confidence that its cue alone gives to a token of any shape."""
     evidence = aggregate(
         look_up(edges, known, "instance"),
-        ["pattern", "kind", "fillers"],
+        [*_PATTERN, "kind", "fillers", "uses", "marked", "plain"],
         support="count(*)",
         mass="double(sum(CAST(confidence AS decimal(7, 6))))",
     )
     mass, fillers, z = F.col("mass"), F.col("fillers"), caution.z
     doubt = z * F.sqrt(mass * (fillers - mass) / fillers + z * z / 4)
-    confidence = (mass + z * z / 2 - doubt) / (fillers + z * z)
-    scored = evidence.select("pattern", "kind", "support", confidence.alias("confidence"))
-    return scored.where(
-        f"support >= {caution.min_support} AND confidence >= {caution.min_confidence}"
-    )
+    scored = evidence.withColumn("precision", (mass + z * z / 2 - doubt) / (fillers + z * z))
+    return scored.selectExpr(
+        *_PATTERN,
+        "kind",
+        "support",
+        "plain",
+        "precision * marked / (marked + plain) AS confidence",
+        "precision * uses / (marked + plain) AS reach",
+    ).where(f"support >= {caution.min_support} AND confidence >= {caution.min_confidence}")
+
+
+def _mentions(texts: list[str], seeded: list[list | None]) -> list[list[Mention]]:
+    return [mentions(text, spans or ()) for text, spans in zip(texts, seeded)]
+
+
+def _spans_of(cues: Cues, found: list[list[Mention]]) -> tuple[np.ndarray, np.ndarray]:
+    return cues.spans([[(one.start, one.end) for one in of_text] for of_text in found])
+
+
+def _mentions_in_context(alphabet: Callable, texts: list[str], seeded: list) -> list:
+    found = _mentions(texts, seeded)
+    cues = Cues([text if of_text else "" for text, of_text in zip(texts, found)], alphabet())
+    spans = _spans_of(cues, found)
+    contexts = zip(cues.hashes(*spans).T.tolist(), cues.spellings(*spans))
+
+    def with_patterns(one: Mention) -> tuple:
+        sides = zip(*next(contexts))
+        return *one, [(cue, f"{left}<{one.shape}>{right}") for cue, (left, right) in sides if cue]
+
+    return [[list(map(with_patterns, of_text)) for of_text in found]]
+
+
+def _plain_tokens(cues: Cues, found: list[list[Mention]], sought: BitFilter) -> tuple:
+    """The start, stop and cue of the tokens outside all mentions, for each cue that is sought."""
+    starts, stops = cues.tokens_outside(*_spans_of(cues, found))
+    hashes = cues.hashes(starts, stops)
+    which, tokens = np.nonzero(sought.passes(hashes) & (hashes != 0))
+    return starts[tokens], stops[tokens], hashes[which, tokens]
+
+
+def _count_plain_tokens(
+    alphabet: Callable, sought: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts, seeded in text_slices(*batch.columns):
+            *_, seen = _plain_tokens(Cues(texts, alphabet()), _mentions(texts, seeded), sought())
+            yield pa.record_batch(list(np.unique(seen, return_counts=True)), ["cue", "plain"])
+
+
+def _mentions_and_cued_tokens(
+    alphabet: Callable, sought: Callable | None, texts: list[str], seeded: list
+) -> list:
+    found, cued = _mentions(texts, seeded), [[] for _ in texts]
+    if sought:
+        cues = Cues(texts, alphabet())
+        starts, stops, seen = _plain_tokens(cues, found, sought())
+        owners, offsets = cues.offsets(starts)
+        tokens = np.stack([owners, offsets, offsets + stops - starts, seen], axis=1)
+        for owner, *token in tokens.tolist():
+            cued[owner].append(tuple(token))
+    return [found, cued]
 
 
 def _redacted(text: str, spans: Sequence[dict]) -> str:

@@ -1,12 +1,17 @@
 """All addresses, numbers and credentials in these tests are made up."""
 
+import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from swapshelf.llm import bit_filter
+from swapshelf.llm.cues import Cues, cue_alphabet
 from swapshelf.llm.identifiers import mentions
 from swapshelf.llm.jobs import personal_data_spans
 from swapshelf.llm.personal_data import (
@@ -18,6 +23,7 @@ from swapshelf.llm.personal_data import (
 from tests.llm.corpus import bag, by_id, numbered, prose
 
 FRAGMENTS = [*"a_@.+ -()05é", "255", "256", "0001", "1.2.3", "b.c", "4111111111111111", "12345"]
+ALPHABET = cue_alphabet()
 
 
 def passes_luhn(digits: str) -> bool:
@@ -59,6 +65,74 @@ def call_notes() -> list[str]:
     return [f"{prose(n, 3)} {line} {prose(-n, 3)}" for n, line in enumerate(lines)]
 
 
+def cues_of(text: str, start: int, end: int) -> set[tuple[str, str]]:
+    def nearest(outwards: str) -> tuple[str, str]:
+        folded = re.sub(r"\d", "0", re.sub(r"\s+", " ", outwards.lower()))
+        return re.match(r"(\W*\w*)\W*\w*", folded).group(1, 0)
+
+    (near, far), (close, distant) = nearest(text[:start][::-1]), nearest(text[end:])
+    sides = {(near[::-1], ""), (far[::-1], ""), (near[::-1], close), ("", distant)}
+    return {cue for cue in sides if "".join(cue).strip(" ")}
+
+
+def plain_tokens(text: str) -> list[tuple[int, int]]:
+    spans, taken = (m.span() for m in re.finditer(r"\w([\w.@%+/-]*\w)?", text)), mentions(text)
+    return [(a, b) for a, b in spans if not any(a < one.end and one.start < b for one in taken)]
+
+
+def bootstrapped(texts: list[str], caution: Caution) -> list[list[tuple]]:
+    """The start, end, kind and confidence of each text's spans."""
+    fillers, uses, marked, plain, known = defaultdict(set), Counter(), Counter(), Counter(), {}
+    found = [mentions(text) for text in texts]
+    for text, of_text in zip(texts, found):
+        plain.update(cue for span in plain_tokens(text) for cue in cues_of(text, *span))
+        for one in of_text:
+            if one.kind:
+                known[one.instance] = max(known.get(one.instance, ()), (1, one.kind))
+            for cue in cues_of(text, one.start, one.end):
+                fillers[cue, one.shape].add(one.instance)
+                uses[cue, one.shape] += 1
+                marked[cue] += 1
+    confirmed, z = {one.instance for of_text in found for one in of_text if one.proven}, caution.z
+
+    def trusted():
+        for (cue, shape), instances in fillers.items():
+            for kind in {known[one][1] for one in instances & known.keys()}:
+                votes = [known[one][0] for one in instances & known.keys() if known[one][1] == kind]
+                n, share = len(instances), sum(votes) / len(instances)
+                doubt = z * math.sqrt(share * (1 - share) / n + z * z / (4 * n * n))
+                precision = (share + z * z / 2 / n - doubt) / (1 + z * z / n)
+                confidence = precision * marked[cue] / (marked[cue] + plain[cue])
+                if len(votes) >= caution.min_support and confidence >= caution.min_confidence:
+                    yield cue, shape, kind, confidence, confidence * uses[cue, shape] / marked[cue]
+
+    before = None
+    while before != confirmed:
+        before, claims = set(confirmed), defaultdict(list)
+        for cue, shape, kind, confidence, _ in trusted():
+            for instance in fillers[cue, shape]:
+                claims[instance].append((confidence, kind))
+        known = {instance: max(made) for instance, made in claims.items()} | known
+        confirmed |= claims.keys()
+    marking = [
+        (reach, kind, cue)
+        for cue, shape, kind, _, reach in trusted()
+        if shape in ("code", "token") and reach >= caution.min_confidence
+    ]
+    results = []
+    for text, of_text in zip(texts, found):
+        spans = [
+            (one.start, one.end, *((one.kind, 1) if one.proven else known[one.instance][::-1]))
+            for one in of_text
+            if one.instance in confirmed
+        ]
+        for span in plain_tokens(text):
+            if votes := [vote[:2] for vote in marking if vote[2] in cues_of(text, *span)]:
+                spans.append((*span, *max(votes)[::-1]))
+        results.append(sorted(spans))
+    return results
+
+
 def discoveries(found) -> set[tuple[str, str]]:
     spans = ((row.text, span) for row in found.collect() for span in row.spans)
     return {(span.kind, text[span.start : span.end]) for text, span in spans if not span.proven}
@@ -70,6 +144,52 @@ def test_formats_equal_their_plain_patterns(text):
     assert [one[:3] for one in mentions(text) if one.proven] == base_spans(text)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *"\n\0 A😀"])).map("".join), max_size=3))
+def test_tokens_and_their_cues_equal_plain_patterns(texts):
+    cues = Cues(texts, ALPHABET)
+    taken = cues.spans([[(one.start, one.end) for one in mentions(text)] for text in texts])
+    starts, stops = cues.tokens_outside(*taken)
+    expected = [(at, *span) for at, text in enumerate(texts) for span in plain_tokens(text)]
+    owners, offsets = cues.offsets(starts)
+    assert list(zip(owners, offsets, offsets + stops - starts)) == expected
+    found = zip(expected, cues.hashes(starts, stops).T, cues.spellings(starts, stops))
+    for (at, *span), hashes, spelt in found:
+        shortened = [(left[-48:], right[:48]) for left, right in cues_of(texts[at], *span)]
+        assert sorted(sides for cue, sides in zip(hashes, spelt) if cue) == sorted(shortened)
+
+
+@pytest.mark.parametrize("filter_words", [bit_filter.MAX_WORDS, 1])
+def test_spans_equal_a_plain_bootstrap_however_full_the_filters(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(bit_filter, "MAX_WORDS", filter_words)
+    draw, keys = random.Random(1), [sha256(bytes(n)).hexdigest() for n in range(40)]
+    fillers = {
+        "Token:  ": [*keys, "hunter22", "opensesame"],
+        "pin ": [*keys[:9], "hunter22", "hunter33", "1234", "a@b.example"],
+        "the ": [*keys[:20], "ISO9001", *prose(0, 40).split()],
+    }
+    texts = call_notes() + [
+        f"{prose(n, n % 3)} {cue}{draw.choice(fillers[cue])}{draw.choice(['', '.', ' is valid'])}"
+        for n in range(70)
+        for cue in fillers
+    ]
+    expected = bootstrapped(texts, Caution(0.4))
+    found = by_id(find_personal_data(numbered(spark, texts), caution=Caution(0.4)), "spans")
+    assert [[span[:3] for span in spans] for spans in found] == [
+        [span[:3] for span in spans] for spans in expected
+    ]
+    confidences = [[span[3] for spans in result for span in spans] for result in (found, expected)]
+    assert confidences[0] == pytest.approx(confidences[1], abs=1e-5)
+    values = {text[start:end] for text, spans in zip(texts, expected) for start, end, *_ in spans}
+    assert {"opensesame", "555-0199"} <= values and "ISO9001" not in values
+
+
+def test_a_common_word_is_no_cue_however_many_identifiers_follow_it(spark):
+    texts = [f"{prose(n, 2)} the {sha256(bytes(n)).hexdigest()}" for n in range(30)]
+    texts += ["read the ISO9001 standard", *["the cat sat on the mat"] * 15]
+    assert by_id(redact_personal_data(numbered(spark, texts)), "text") == texts
+
+
 def test_counts_and_digests_equal_brute_force(spark, sample):
     folder, documents = sample
     expected = Counter()
