@@ -28,6 +28,13 @@ class Workspace:
         self.unused = [name for name in self._names if name not in used]
         self.rows = given.toDF(*self._names)
 
+    def inner_name(self, name: str) -> str:
+        """What a column of the input is called in `rows`."""
+        for inner, given in self._names.items():
+            if given == name:
+                return inner
+        raise ValueError(f"the input lacks the column {name}")
+
     def result(self, rows: DataFrame, *added: str) -> DataFrame:
         """The input's columns of `rows` under their own names, followed by the `added` ones."""
         given = (

@@ -18,14 +18,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from swapshelf.llm.batches import share, with_computed
 from swapshelf.llm.frames import Workspace, document_key
 from swapshelf.llm.words import Words, run_hasher, unicode_alphabet, without_spans
-from swapshelf.operators.frames import aggregate
+from swapshelf.operators.frames import aggregate, largest_group, look_up
+
+# With more rows of one rank, repeated rows are judged once, and get their result by a join.
+MAX_TIED_ROWS = 100
 
 _REMOVAL = """
     n_words long, n_removed_words long, lost_passage boolean,
@@ -96,19 +99,43 @@ def find_repeats(documents: DataFrame, units: Units = Units(), rank: str = "doc_
     - `spans`: where they stand in the original text, in code points; a whole line goes with its
       punctuation and its line break; `clean_text`: the text without the spans.
 
-    Every row gives one row. A null text has no words and stays null. The integer column `rank`
-    sorts null last, and a hash of the text breaks ties. Rows with equal rank and text are one
-    document, and get the same result.
+    Every row gives one row, so an empty table gives none. A null text has no words and stays null.
+    The integer column `rank` sorts null last, and a hash of the text breaks ties. Rows with equal
+    rank and text are one document, and get the same result. A task holds about fifty times its
+    longest text. Other columns pass through, except that an added column replaces one of its name.
     """
     if not 0 < units.stretch_words <= units.passage_words:
         raise ValueError("a stretch needs between one word and the words of a passage")
-    work = Workspace(documents, rank, "text")
-    keyed = work.rows.withColumn("key", document_key(rank))
-    alphabet = share(documents.sparkSession, unicode_alphabet())
+    work = Workspace(documents, "text")
+    rank = work.inner_name(rank)
+    key = document_key(rank)
+    tied = largest_group(work.rows.select(key["rank"].alias("rank")), ["rank"])
+    if tied <= 1:
+        # The key travels with every digest, and zeros compress where a hash does not.
+        key = F.struct(key["rank"].alias("rank"), F.lit(0).alias("tie_break"))
+    if tied <= MAX_TIED_ROWS:
+        cleaned = _with_removals(work.rows, key, units)
+    else:
+        once = _with_removals(work.rows.select(rank, "text").distinct(), key, units)
+        cleaned = look_up(work.rows.withColumn("key", key), once.drop(rank, "text"), "key")
+    cleaned = cleaned.withColumn("clean_text", F.coalesce("clean_text", "text"))
+    return work.result(cleaned, "n_words", "n_removed_words", "lost_passage", "spans", "clean_text")
+
+
+def cut_repeats(documents: DataFrame, units: Units = Units(), rank: str = "doc_id") -> DataFrame:
+    """All rows, with every span that `find_repeats` finds cut out of `text`."""
+    work = Workspace(documents, "text")
+    found = find_repeats(work.rows, units, work.inner_name(rank))
+    return work.result(found.withColumn("text", F.col("clean_text")))
+
+
+def _with_removals(rows: DataFrame, key: Column, units: Units) -> DataFrame:
+    keyed = rows.withColumn("key", key)
+    alphabet = share(rows.sparkSession, unicode_alphabet())
 
     digest = partial(_digest_units, alphabet, units)
     winners = aggregate(
-        _earliest(keyed, rank, digest),
+        _earliest(keyed, key, digest),
         ["key"],
         winners="collect_list(unit)",
         copied="collect_list(unit) FILTER (WHERE copies > 1)",
@@ -117,30 +144,22 @@ def find_repeats(documents: DataFrame, units: Units = Units(), rank: str = "doc_
 
     digest_near = partial(_digest_near_repeats, alphabet, units)
     near_winners = aggregate(
-        _earliest(judged, rank, digest_near, "winners", "copied"),
+        _earliest(judged, key, digest_near, "winners", "copied"),
         ["key"],
         near_winners="collect_list(unit)",
     )
     judged = judged.join(near_winners, "key", "left")
 
     remove = partial(_remove_losers, alphabet, units)
-    cleaned = with_computed(judged, remove, _REMOVAL, "text", "winners", "copied", "near_winners")
-    cleaned = cleaned.withColumn("clean_text", F.coalesce("clean_text", "text"))
-    return work.result(cleaned, "n_words", "n_removed_words", "lost_passage", "spans", "clean_text")
-
-
-def cut_repeats(documents: DataFrame, units: Units = Units(), rank: str = "doc_id") -> DataFrame:
-    """All rows, with every span that `find_repeats` finds cut out of `text`."""
-    work = Workspace(documents, rank, "text")
-    return work.result(find_repeats(work.rows, units, rank).withColumn("text", F.col("clean_text")))
+    return with_computed(judged, remove, _REMOVAL, "text", "winners", "copied", "near_winners")
 
 
-def _earliest(rows: DataFrame, rank: str, digest: Callable[..., list], *inputs: str) -> DataFrame:
+def _earliest(rows: DataFrame, key: Column, digest: Callable[..., list], *inputs: str) -> DataFrame:
     """Per digest of a unit: the `key` and `unit` of its first occurrence, and its `copies`."""
     ddl = "units array<struct<high: long, low: long>>"
     digested = with_computed(rows, digest, ddl, "text", *inputs)
-    # With `rank` in use, both groupings and the result can read the same shuffle of the texts.
-    keyed = digested.select(document_key(rank).alias("key"), "units")
+    # With the rank in use, both groupings and the result can read the same shuffle of the texts.
+    keyed = digested.select(key.alias("key"), "units")
     return aggregate(
         keyed.selectExpr("key.*", "posexplode(units) AS (unit, digest)"),
         ["digest.high", "digest.low"],

@@ -1,9 +1,12 @@
 import random
 import re
 
+import pytest
+
 from swapshelf.llm.jobs import repeated_passages
 from swapshelf.llm.repeats import Units, cut_repeats, find_repeats
-from tests.llm.corpus import by_id, numbered, prose
+from tests.llm.corpus import bag, by_id, numbered, prose
+from tests.support import plan_of
 
 
 def test_lines_equal_one_pass_in_order(spark):
@@ -68,14 +71,28 @@ def test_a_passage_goes_to_its_ends_whichever_earlier_text_has_them(spark):
         assert required <= removed <= allowed and row.n_removed_words == len(removed)
 
 
-def test_paragraphs_are_ranked_by_any_column(spark):
+@pytest.mark.parametrize("rank", ["age", "key", "winners", "n_words"])
+def test_paragraphs_are_ranked_by_any_column(spark, rank):
     paragraph = "Über den Wolken\nmuss es sein"
     texts = [f"😀 Title\n\n{paragraph}\n\nEnd", f"{paragraph.upper()}.", f"{paragraph}\nand more"]
-    ranked = numbered(spark, texts).selectExpr("*", "-doc_id AS age")
-    found = find_repeats(ranked, Units(paragraphs=True), rank="age")
+    ranked = numbered(spark, texts).selectExpr("*", f"-doc_id AS {rank}")
+    found = find_repeats(ranked, Units(paragraphs=True), rank=rank)
     assert by_id(found, "spans") == [[(9, 38)], [], []]
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = session.range(0, 20_000, 1, 8).selectExpr(
+        "least(id, 2) AS doc_id", "concat('shared line\\nline ', doc_id) AS text"
+    )
+    found = find_repeats(rows).select("doc_id", "clean_text")
+    assert bag(found) == {(0, "shared line\nline 0"): 1, (1, "line 1"): 1, (2, "line 2"): 19_998}
+    assert "skew=true" in plan_of(found)
+
+
 def test_a_line_as_long_as_a_stretch_does_not_repeat_itself(spark):
     text = "\n".join(prose(seed, 35) for seed in range(100))
     assert by_id(find_repeats(numbered(spark, [text, text])), "n_removed_words") == [0, 3500]
