@@ -2,14 +2,15 @@
 
 A fixed cutoff that suits English prose rejects German for its long words and source code for its
 symbols. Here every language and source gets a KLL quantile sketch of each signal, and a document
-fails a rule if it lies beyond Tukey's outer fences of its own group. Unlike a percentile cut,
-fences reject nothing from a group that has no outliers. Everything is built-in SQL.
+fails a rule if it lies beyond fences that two quantiles of its own group set, as Tukey's quartiles
+do. Unlike a percentile cut, fences reject nothing from a group that has no outliers. Everything is
+built-in SQL.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from swapshelf.llm.frames import SPACED_WORD, Workspace, join_by_size
@@ -18,24 +19,29 @@ from swapshelf.sources.scratch import materialize
 
 
 class Rule(NamedTuple):
-    """A SQL `signal` over the columns in `COUNTS`, of which too much is suspect.
+    """Too much of `count` for a document's `size` is suspect. Both are SQL over `COUNTS`.
 
-    The distance between the quartiles counts as `least_spread` at least. Otherwise a group in
-    which most documents have no symbol would reject a document for a single one.
+    The fences come from the quantiles `tail` and 1 - `tail`, so that share of a group can be junk
+    without moving them. A signal that is zero in most good documents needs a thinner tail.
     """
 
     name: str
-    signal: str
-    least_spread: float
+    count: str
+    size: str
+    tail: float
     also_too_little: bool = False
 
+    @property
+    def signal(self) -> Column:
+        return F.expr(f"try_divide(double({self.count}), {self.size})")
+
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", 0.5, also_too_little=True),
-    Rule("symbols", "n_symbols / n_words", 0.03),
-    Rule("capitals", "n_capitals / word_chars", 0.05),
-    Rule("duplicate_lines", "n_dup_lines / n_lines", 0.15),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.15),
+    Rule("word_length", "word_chars", "n_words", 0.1, also_too_little=True),
+    Rule("symbols", "n_symbols", "n_words", 0.25),
+    Rule("capitals", "n_capitals", "word_chars", 0.1),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.05),
+    Rule("repeated_words", "n_repeat_words", "n_words", 0.02),
 )
 COUNTS = tuple(
     "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capitals".split()
@@ -55,14 +61,18 @@ def judge_quality(
     documents: DataFrame,
     rules: Sequence[Rule] = RULES,
     reach: float = 3.0,
-    min_documents: int = 50,
+    min_tail: int = 5,
     keep_text: bool = True,
 ) -> DataFrame:
     """Add `COUNTS`, `base_failed`, `kept` and `failed_rules` to rows with text, lang and source.
 
-    Every row gives one row, and repeated rows count as often as they occur. A null or empty text
-    has no words and so fails the base rule. A null language or source is a group like any other.
-    A signal that equals its threshold passes. Texts are measured once and whole; without
+    A signal may lie beyond a fence of `thresholds` by as much as chance explains: the largest
+    standard error that a share of the document's size can have. So one symbol fails no document.
+
+    Every row gives one row, so an empty table gives none, and repeated rows count as often as they
+    occur. A null or empty text has no words and so fails the base rule. A null language or source
+    is a group like any other. Other columns pass through, except that an added column replaces one
+    of its name. Texts are measured once and whole, in some thirty times their size; without
     `keep_text`, they are neither stored in between nor returned.
     """
     work = Workspace(documents, "text", "lang", "source")
@@ -70,7 +80,7 @@ def judge_quality(
     measured = materialize(measured if keep_text else measured.withColumn("text", F.lit("")))
 
     sketches = sketch_signals(measured.where("NOT base_failed"), rules)
-    limits = thresholds(sketches, rules, reach, min_documents)
+    limits = thresholds(sketches, rules, reach, min_tail)
     group = F.struct("lang", "source").alias("group")
     joined = join_by_size(measured.select("*", group), limits.select(group, "fences"), "group")
 
@@ -139,40 +149,42 @@ def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     Tasks sketch their own rows. A hot source has a sketch in every task, so they are merged as a
     tree of two levels. The result can be stored, and stacked with that of other deliveries.
     """
-    sketches = (
-        F.kll_sketch_agg_double(F.expr(rule.signal).cast("double"), SKETCH_SIZE).alias(rule.name)
-        for rule in rules
-    )
-    return (
-        measured.withColumn("_branch", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
-        .groupBy("lang", "source", "_branch")
-        .agg(F.count("*").alias("documents"), *sketches)
-        .groupBy("lang", "source")
-        .agg(*_merged(rules))
-    )
+    group = ("lang", "source")
+    sketches = (F.kll_sketch_agg_double(one.signal, SKETCH_SIZE).alias(one.name) for one in rules)
+    branches = _by_branch(measured, *group).agg(F.count("*").alias("documents"), *sketches)
+    return branches.groupBy(*group).agg(*_merged(rules))
 
 
 def thresholds(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_documents: int = 50
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_tail: int = 5
 ) -> DataFrame:
     """Merge sketches into the `fences` of each `lang` and `source`: `low` and `high` per rule.
 
-    A fence lies `reach` times the distance between the quartiles beyond its quartile. A group of
-    fewer than `min_documents` takes the fences of its whole language, or else of the corpus.
+    A fence lies `reach` times the distance between a rule's quantiles beyond the nearer one. A
+    group with fewer than `min_tail` documents in a rule's tail takes that rule's fences from its
+    whole language, or else from the corpus. Each level is merged from the one below it.
     """
-    merged = sketches.rollup("lang", "source").agg(
-        F.expr("grouping(lang) + grouping(source) AS level"), *_merged(rules)
-    )
-    fences = F.struct(*(_fences(rule, reach).alias(rule.name) for rule in rules))
-    trusted = F.when(F.expr(f"documents >= {min_documents} OR level = 2"), fences)
-    levels = materialize(merged.select("lang", "source", "level", trusted.alias("fences")))
-
-    groups = levels.where("level = 0").selectExpr("*", "struct(lang) AS language")
-    languages = levels.where("level = 1").selectExpr("struct(lang) AS language", "fences AS wider")
-    corpus = levels.where("level = 2").select("fences").scalar()
-    return look_up(groups, languages, "language").select(
-        "lang", "source", F.coalesce("fences", "wider", corpus).alias("fences")
+    levels = []
+    for keys in (["lang", "source"], ["lang"], []):
+        branches = _by_branch(sketches, *keys).agg(*_merged(rules))
+        sketches = materialize(branches.groupBy(*keys).agg(*_merged(rules)))
+        fences = (_fences(rule, reach, min_tail if keys else 0).alias(rule.name) for rule in rules)
+        levels.append(sketches.select(*keys, F.struct(*fences).alias("fences")))
+
+    groups = levels[0].selectExpr("*", "struct(lang) AS language")
+    languages = levels[1].selectExpr("struct(lang) AS language", "fences AS wider")
+    joined = look_up(groups, languages, "language").withColumn("widest", levels[2].scalar())
+    nearest = (
+        F.coalesce(*(F.col(level)[rule.name] for level in ("fences", "wider", "widest")))
+        for rule in rules
     )
+    fences = F.struct(*(value.alias(rule.name) for value, rule in zip(nearest, rules)))
+    return joined.select("lang", "source", fences.alias("fences"))
+
+
+def _by_branch(rows: DataFrame, *keys: str) -> GroupedData:
+    branch = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+    return rows.withColumn("_branch", branch).groupBy(*keys, "_branch")
 
 
 def _merged(rules: Sequence[Rule]) -> list[Column]:
@@ -180,13 +192,16 @@ def _merged(rules: Sequence[Rule]) -> list[Column]:
     return [F.sum("documents").alias("documents"), *sketches]
 
 
-def _fences(rule: Rule, reach: float) -> Column:
-    lower, upper = (F.kll_sketch_get_quantile_double(rule.name, F.lit(q)) for q in (0.25, 0.75))
-    margin = reach * F.greatest(upper - lower, F.lit(rule.least_spread))
+def _fences(rule: Rule, reach: float, min_tail: int) -> Column:
+    ranks = (rule.tail, 1 - rule.tail)
+    lower, upper = (F.kll_sketch_get_quantile_double(rule.name, F.lit(rank)) for rank in ranks)
+    margin = reach * (upper - lower)
     low = lower - margin if rule.also_too_little else F.lit(float("-inf"))
-    return F.struct(low.alias("low"), (upper + margin).alias("high"))
+    fences = F.struct(low.alias("low"), (upper + margin).alias("high"))
+    return F.when(F.col("documents") * rule.tail >= min_tail, fences)
 
 
 def _breaks(rule: Rule) -> Column:
-    fences = F.col("fences")[rule.name]
-    return F.when(~F.col("base_failed"), ~F.expr(rule.signal).between(fences.low, fences.high))
+    fences, chance = F.col("fences")[rule.name], F.expr(f"try_divide(0.5D, sqrt({rule.size}))")
+    is_inside = rule.signal.between(fences.low - chance, fences.high + chance)
+    return F.when(~F.col("base_failed"), ~is_inside)

@@ -1,8 +1,11 @@
+import math
 from collections import Counter
 
+import pytest
+
 from swapshelf.llm import quality
 from swapshelf.llm.jobs import quality_verdicts, read_table
-from swapshelf.llm.quality import judge_quality, sketch_signals, thresholds, with_counts
+from swapshelf.llm.quality import RULES, judge_quality, sketch_signals, thresholds, with_counts
 from tests.llm.corpus import bag, document, frame, prose, spaced_words
 
 
@@ -47,6 +50,44 @@ def test_the_same_text_passes_or_fails_by_its_group(spark):
     )
 
 
+def test_fences_and_verdicts_equal_those_from_exact_quantiles(spark, exports):
+    judged = judge_quality(read_table(spark, exports["medium"], "documents"), reach=1, min_tail=2)
+    usable = judged.where("NOT base_failed")
+    rows, limits = usable.collect(), thresholds(sketch_signals(usable), reach=1, min_tail=2)
+    failed = {row.doc_id: [] for row in rows}
+    for lang, source, fences in limits.collect():
+        language = [row for row in rows if row.lang == lang]
+        group = [row for row in language if row.source == source]
+        for rule in RULES:
+            peers = next(level for level in (group, language, rows) if len(level) * rule.tail >= 2)
+            values = sorted(row[rule.count] / row[rule.size] for row in peers)
+            low, high = (values[math.ceil(q * len(values)) - 1] for q in (rule.tail, 1 - rule.tail))
+            low, high = 2 * low - high if rule.also_too_little else -math.inf, 2 * high - low
+            assert tuple(fences[rule.name]) == pytest.approx((low, high))
+            for row in group:
+                chance = 0.5 / math.sqrt(row[rule.size])
+                if not low - chance <= row[rule.count] / row[rule.size] <= high + chance:
+                    failed[row.doc_id].append(rule.name)
+    assert {row.doc_id: row.failed_rules for row in rows} == failed
+    assert all(row.kept == (not failed[row.doc_id]) for row in rows)
+
+
+def test_repeated_lines_fail_only_where_they_are_unusual(spark):
+    def verses(seed: int, refrains: int) -> str:
+        lines = [prose(100 * seed + n, 12) for n in range(17 - refrains)]
+        return "\n".join([*lines, *["la"] * (refrains + 1)])
+
+    documents = [
+        *(document(n, verses(n, int(n == 0)), source="news") for n in range(120)),
+        *(document(n, verses(n, n % 9), source="songs") for n in range(120, 240)),
+        document(300, verses(300, 8), source="news"),
+        document(301, verses(300, 8), source="songs"),
+        document(302, verses(302, 0) + " & more", source="news"),
+    ]
+    rejected = judge_quality(frame(spark, documents)).where("NOT kept").collect()
+    assert [(row.doc_id, row.failed_rules) for row in rejected] == [(300, ["duplicate_lines"])]
+
+
 def test_sketches_of_two_deliveries_merge_into_the_thresholds_of_both(spark):
     texts = [with_symbols(n) if n % 3 else prose(n, 80) for n in range(90)]
     measured = with_counts(frame(spark, [document(n, text) for n, text in enumerate(texts)]))
