@@ -1,29 +1,28 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020).
 
-Each word is masked in turn and predicted from its neighbours on both sides:
-
-    P(word | neighbours) = P(class | neighbours) * count(word) / count(class)
-
-A `WindowNetwork` gives the first factor. The commonest words are classes of their own, and the
-others share the remaining classes by hash. The second factor uses the exact count of every word of
-the corpus, so there is no vocabulary limit: frequent words are broadcast, and rare ones are joined.
+Each word is masked in turn, and a `WindowNetwork` predicts it from its neighbours on both sides.
+The commonest words are classes of their own, and the others share the remaining classes by hash.
+Within a shared class, every frequent word has its own leaf in a tree that grows with the
+vocabulary. A rare word gets the share of its class that its exact count in the corpus gives it. So
+there is no vocabulary limit: frequent words are broadcast, and rare ones are joined.
 """
 
 from collections.abc import Callable, Iterator
-from copy import copy
+from copy import deepcopy
 from functools import partial
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapshelf.llm.batches import share, text_slices, with_computed
-from swapshelf.llm.frames import Workspace
-from swapshelf.llm.window_network import CLASSES, EDGE, WIDTH, WindowNetwork
+from swapshelf.llm.batches import SLICE_BYTES, share, text_slices, with_computed
+from swapshelf.llm.frames import Workspace, join_by_size
+from swapshelf.llm.window_network import CLASS_BITS, CLASSES, EDGE, WindowNetwork
+from swapshelf.llm.word_trees import TREE_WIDTH, WordTrees
 from swapshelf.llm.words import Words, unicode_alphabet
 from swapshelf.operators.frames import aggregate
 from swapshelf.sources.scratch import materialize, materialize_measured
@@ -37,36 +36,49 @@ MAX_FREQUENT_WORDS = 2**21
 # The count of a word that the model's corpus did not have.
 UNSEEN_COUNT = 0.5
 
+# The words on which one copy of the network is trained.
+SHARD_WORDS = 2**22
+# Copies of one text that are larger than this together are dealt over several shards.
+MAX_COPIED_BYTES = 2**22
+
 BATCH_WORDS = 2048
 LEARNING_RATE = 0.1
+# A node of a tree is seen far less often than a class, and all its values share one step size.
+TREE_LEARNING_RATE = 0.2
 # Updates are summed as multiples of this, so that the order of the sum does not matter.
 _RESOLUTION = 2.0**-12
 
 
 class Lexicon:
-    """The class of any word, and the counts of the frequent words."""
+    """The class of any word, and the leaves of the frequent words that share their class."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, counts_by_hash: np.ndarray):
         order = np.lexsort([words, -counts])
         words, counts, own = words[order], counts[order], slice(CLASSES - SHARED_CLASSES)
         self.alphabet = unicode_alphabet()
         self._index = pd.Index(words)
-        self._log_counts = np.log(np.append(counts, 1))
         self.class_counts = np.zeros(CLASSES)
         self.class_counts[:SHARED_CLASSES] = counts_by_hash
         np.subtract.at(self.class_counts, words[own] % SHARED_CLASSES, counts[own])
         self.class_counts[SHARED_CLASSES:][: len(counts)] = counts[own]
 
+        sharing, sharing_counts = words[own.stop :] % SHARED_CLASSES, counts[own.stop :]
+        self.trees = WordTrees(sharing, sharing_counts, SHARED_CLASSES)
+        in_trees = np.bincount(sharing, sharing_counts, SHARED_CLASSES)
+        own_classes = SHARED_CLASSES + np.arange(len(words[own]))
+        self._tokens = np.concatenate([own_classes, self.trees.leaves << CLASS_BITS | sharing, [0]])
+        self._log_counts = np.log(np.concatenate([counts[own], in_trees[sharing], [1]]))
+
     def classify(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's class, and its rank among the frequent words or else -1."""
+        """Each word's token, and its rank among the frequent words or else -1."""
         hashes = words.hashes.view(np.int64)
         ranks = self._index.get_indexer(hashes)
-        is_own = (0 <= ranks) & (ranks < CLASSES - SHARED_CLASSES)
-        return np.where(is_own, SHARED_CLASSES + ranks, hashes % SHARED_CLASSES), ranks
+        return np.where(ranks < 0, hashes % SHARED_CLASSES, self._tokens[ranks]), ranks
 
-    def log_shares(self, classes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """log(count(word) / count(class)), where a rare word counts as 1 for the time being."""
-        return self._log_counts[ranks] - np.log(np.maximum(self.class_counts, 1))[classes]
+    def log_shares(self, tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The log share of its class that a word's tree has, or a rare word if it counts as 1."""
+        log_class_counts = np.log(np.maximum(self.class_counts, 1))
+        return self._log_counts[ranks] - log_class_counts[tokens & 2**CLASS_BITS - 1]
 
 
 class MaskedModel(NamedTuple):
@@ -81,9 +93,10 @@ def train_masked_model(
     """Count all words of every `text`, and train the network in one epoch over all of them.
 
     Every word is masked once, and predicted from the `radius` words on either side of it in its
-    own text. The documents are split by hash into `averagings` parts.
-    For each part, every task trains a copy of the network with AdaGrad, and Spark averages their
-    updates by the batches behind them. The same files and settings give the same model.
+    own text. The texts are dealt by hash into shards, and the shards into `averagings` parts. For
+    each part, every shard trains a copy of the network with AdaGrad, and Spark averages their
+    updates by the batches behind them. The model thus depends on the texts and settings alone, not
+    on how they lie in files. Repeated texts count each time; null and empty ones teach nothing.
     """
     spark = documents.sparkSession
     texts = Workspace(documents, "text").rows.select("text")
@@ -93,10 +106,16 @@ def train_masked_model(
         aggregate(partial_counts, ["word"], count="sum(count)"), "sum(count)"
     )
     lexicon = _lexicon(word_counts, total)
-    network = WindowNetwork(lexicon.class_counts, radius, seed)
+    network = WindowNetwork(lexicon.class_counts, lexicon.trees, radius, seed)
+    shards = total // (SHARD_WORDS * max(averagings, 1)) + 1
+    dealt = _dealt(texts, shards * max(averagings, 1))
     for part in range(averagings):
         train = partial(_train_copy, share(spark, (lexicon, network)), seed)
-        chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(averagings)) == part)
+        chosen = (
+            dealt.where(f"shard DIV {shards} = {part}")
+            .repartitionById(shards, F.expr(f"int(shard % {shards})"))
+            .sortWithinPartitions("draw", "text")
+        )
         _apply_average(network, chosen.mapInArrow(train, "row long, batches long, step array<int>"))
     return MaskedModel(lexicon, network, word_counts)
 
@@ -107,8 +126,10 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     Tokens are the words of the whole text, ignoring case and punctuation. `log_likelihood` sums
     their conditional natural log-probabilities; `perplexity` is exp(-log_likelihood / n_tokens).
 
-    Every row gives one row, and equal texts score alike. A null or wordless text has no tokens,
-    log-likelihood 0 and a null perplexity.
+    Every row gives one row, so an empty table gives none, and equal texts score alike up to
+    rounding. A null or wordless text has no tokens, log-likelihood 0 and a null perplexity. A task
+    holds about fifty times its longest text. Other columns pass through, except that an added
+    column replaces one of its name.
     """
     work = Workspace(documents, "text")
     score = partial(_score, share(documents.sparkSession, (model.lexicon, model.network)))
@@ -131,13 +152,40 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 def _count_words(
     alphabet: Callable[[], np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for words in _sliced_words(alphabet(), batches):
-        distinct, counts = np.unique(words.hashes.view(np.int64), return_counts=True)
-        yield pa.record_batch({"word": distinct, "count": counts})
+    for batch in batches:
+        for (texts,) in text_slices(batch["text"]):
+            hashes = Words(texts, alphabet()).hashes.view(np.int64)
+            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "count"])
+
+
+def _dealt(texts: DataFrame, shards: int) -> DataFrame:
+    """Each text with its `draw` and `shard`, and how many `times` that shard reads it."""
+    drawn = texts.where("text <> ''").selectExpr("text", "xxhash64(text) AS draw")
+    sizes = aggregate(drawn, ["draw"], copied="(count(*) - 1) * max(octet_length(text))")
+    crowds, count = materialize_measured(sizes.where(f"copied > {MAX_COPIED_BYTES}"))
+    columns = ("text", "draw", f"pmod(draw, {shards}) AS shard", "1L AS times")
+    if not count:
+        return drawn.selectExpr(*columns)
+    marked = join_by_size(drawn, crowds, "draw")
+    copies = aggregate(marked.where("copied IS NOT NULL"), ["text", "draw"], copies="count(*)")
+    hands = materialize(copies).selectExpr("*", f"explode(sequence(1, least(copies, {shards}))) n")
+    spread = hands.selectExpr(
+        "text", "draw", f"(pmod(draw, {shards}) + n) % {shards}", f"1 + (copies - n) DIV {shards}"
+    )
+    return marked.where("copied IS NULL").selectExpr(*columns).union(spread)
 
 
-def _sliced_words(alphabet: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    return (Words(texts, alphabet) for batch in batches for (texts,) in text_slices(batch["text"]))
+def _shard_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+    """A shard's texts in slices that do not depend on where Spark cuts its batches."""
+    held, size = [], 0
+    for batch in batches:
+        for part in text_slices(batch["text"], batch["times"]):
+            for text in chain.from_iterable(map(repeat, *part)):
+                held.append(text)
+                if (size := size + len(text)) >= SLICE_BYTES:
+                    yield held
+                    held, size = [], 0
+    yield held
 
 
 def _lexicon(word_counts: DataFrame, total: int) -> Lexicon:
@@ -150,55 +198,63 @@ def _lexicon(word_counts: DataFrame, total: int) -> Lexicon:
 
 
 def _batches(
-    words: Words, classes: np.ndarray, masked: np.ndarray, radius: int
+    words: Words, tokens: np.ndarray, masked: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The classes around and at the `masked` words. No window reaches into another text."""
-    places = np.arange(len(classes)) + radius * (words.owner + 1)
-    padded = np.full(len(classes) + radius * (len(words.counts) + 1), EDGE)
-    padded[places] = classes
+    """The tokens around and at the `masked` words. No window reaches into another text."""
+    places = np.arange(len(tokens)) + radius * (words.owner + 1)
+    padded = np.full(len(tokens) + radius * (len(words.counts) + 1), EDGE)
+    padded[places] = tokens
     around = np.delete(np.arange(-radius, radius + 1), radius)[:, None]
     for at in range(0, len(masked), BATCH_WORDS):
         chosen = masked[at : at + BATCH_WORDS]
-        yield padded[places[chosen] + around], classes[chosen]
+        yield padded[places[chosen] + around], tokens[chosen]
 
 
 def _train_copy(
     shared: Callable[[], tuple], seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     lexicon, start = shared()
-    network, steps = copy(start), 0
-    squares = np.full_like(network.weights, 1.0)
-    random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-    for words in _sliced_words(lexicon.alphabet, batches):
-        classes = lexicon.classify(words)[0]
-        masked = random.permutation(len(classes))
-        for batch in _batches(words, classes, masked, network.radius):
-            gradient = network.gradient(*batch)
+    network, steps, random = deepcopy(start), 0, np.random.default_rng(seed)
+    squares, node_squares = np.ones_like(start.weights), np.ones(len(start.vectors), np.float32)
+    for texts in _shard_slices(batches):
+        words = Words(texts, lexicon.alphabet)
+        tokens = lexicon.classify(words)[0]
+        for batch in _batches(words, tokens, random.permutation(len(tokens)), network.radius):
+            gradient, nodes, of_nodes = network.gradient(*batch)
             squares += gradient * gradient
             network.move(LEARNING_RATE * gradient / np.sqrt(squares))
+            np.add.at(node_squares, nodes, np.einsum("ij,ij->i", of_nodes, of_nodes))
+            of_nodes *= (TREE_LEARNING_RATE / np.sqrt(node_squares.take(nodes)))[:, None]
+            network.move_vectors(nodes, of_nodes)
             steps += 1
     if steps:
-        step = np.rint((network.weights - start.weights) / _RESOLUTION).astype(np.int32)
-        rows = np.arange(len(step))
-        lists = pa.ListArray.from_arrays(np.arange(0, step.size + 1, WIDTH), step.ravel())
+        changes = [network.weights - start.weights, network.vectors - start.vectors]
+        step = np.vstack([change.reshape(-1, TREE_WIDTH) for change in changes])
+        rows = np.flatnonzero(step.any(axis=1))
+        step = np.rint(step[rows] / _RESOLUTION).astype(np.int32)
+        lists = pa.ListArray.from_arrays(np.arange(0, step.size + 1, TREE_WIDTH), step.ravel())
         yield pa.record_batch({"row": rows, "batches": np.full_like(rows, steps), "step": lists})
 
 
 def _apply_average(network: WindowNetwork, updates: DataFrame) -> None:
-    means = ", ".join(f"sum(batches * step[{at}]) / sum(batches)" for at in range(WIDTH))
-    average = aggregate(updates, ["row"], step=f"array({means})").toArrow().sort_by("row")
-    if average.num_rows:
-        step = average["step"].combine_chunks().flatten().to_numpy()
-        network.move(_RESOLUTION * step.reshape(-1, WIDTH))
+    """An update's rows are the weights in runs of `TREE_WIDTH`, and then the trees' vectors."""
+    means = (f"float(sum(batches * step[{at}]) / sum(batches))" for at in range(TREE_WIDTH))
+    average = aggregate(updates, ["row"], step=f"array({', '.join(means)})").toArrow()
+    first_node = network.weights.size // TREE_WIDTH
+    step = np.zeros((first_node + len(network.vectors), TREE_WIDTH), np.float32)
+    values = average["step"].combine_chunks().flatten().to_numpy()
+    step[average["row"].to_numpy()] = _RESOLUTION * values.reshape(-1, TREE_WIDTH)
+    network.move(step[:first_node].reshape(network.weights.shape))
+    network.vectors += step[first_node:]
 
 
 def _score(shared: Callable[[], tuple], texts: list[str]) -> list:
     lexicon, network = shared()
     words = Words(texts, lexicon.alphabet)
-    classes, ranks = lexicon.classify(words)
-    batches = _batches(words, classes, np.arange(len(classes)), network.radius)
+    tokens, ranks = lexicon.classify(words)
+    batches = _batches(words, tokens, np.arange(len(tokens)), network.radius)
     terms = np.concatenate([[], *(network.log_probabilities(*batch) for batch in batches)])
-    known = np.bincount(words.owner, terms + lexicon.log_shares(classes, ranks), len(texts))
+    known = np.bincount(words.owner, terms + lexicon.log_shares(tokens, ranks), len(texts))
     rare = np.flatnonzero(ranks < 0)
     edges = np.searchsorted(rare, words.first)
     return [words.counts, known, pa.ListArray.from_arrays(edges, words.hashes[rare].view(np.int64))]

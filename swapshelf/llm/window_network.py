@@ -1,53 +1,77 @@
-"""A small network that predicts the class of a masked word from its neighbours on both sides."""
+"""A small network that predicts a masked word from its neighbours on both sides."""
+
+from typing import NamedTuple
 
 import numpy as np
 
+from swapshelf.llm.word_trees import TREE_WIDTH, WordTrees
+
 # The output is a softmax over groups and then one within the group, 64 terms instead of 1,024.
 BRANCHES = 32
 CLASSES = BRANCHES**2
 # The class that stands for the nothing beyond the ends of a text.
 EDGE = CLASSES
 WIDTH = 32
+# A token holds a word's class in this many low bits, and its leaf, if it has one, above them.
+CLASS_BITS = EDGE.bit_length()
+
+# These keep every logit within the range in which a 32-bit exponential is finite.
+_MAX_WEIGHT, _MAX_ODDS = 2.0, 60.0
+
 
-# Keeps every logit within the range in which a 32-bit exponential is finite.
-_MAX_WEIGHT = 2.0
+class Gradient(NamedTuple):
+    """With respect to all `weights`, and to the `vectors` of some `nodes`, which may repeat."""
+
+    weights: np.ndarray
+    nodes: np.ndarray
+    vectors: np.ndarray
 
 
 class WindowNetwork:
     """One embedding per neighbour and class, summed into a tanh layer below a two-level softmax.
 
-    The output biases are the classes' log frequencies in the corpus. An untrained network is thus
-    the unigram model, and training learns only what the context adds. All trained values are rows
-    of `weights`: those of the groups, of the classes, and then the embeddings.
+    Below a shared class, its tree picks the word, and a neighbour's leaf adds its own embedding.
+    The output biases are log frequencies in the corpus. An untrained network is thus the unigram
+    model, and training learns only what the context adds.
+
+    The rows of `weights` are those of the groups, of the classes, and then the embeddings. The rows
+    of `vectors` are the trees' nodes: outputs above, and embeddings at the leaves.
     """
 
-    def __init__(self, class_counts: np.ndarray, radius: int, seed: int = 0):
-        self.radius = radius
+    def __init__(self, class_counts: np.ndarray, trees: WordTrees, radius: int, seed: int = 0):
+        self.radius, self._trees, random = radius, trees, np.random.default_rng(seed)
         shares = (class_counts + 1e-3).reshape(BRANCHES, BRANCHES)
         self._group_bias = np.log(shares.sum(1) / shares.sum()).astype(np.float32)
         self._class_bias = np.log(shares / shares.sum(1, keepdims=True)).astype(np.float32)
         self._first_rows = BRANCHES + CLASSES + np.arange(2 * radius)[:, None] * (CLASSES + 1)
-        embeddings = np.random.default_rng(seed).normal(0, 0.1, (2 * radius * (CLASSES + 1), WIDTH))
+        embeddings = random.normal(0, 0.1, (2 * radius * (CLASSES + 1), WIDTH))
         outputs = np.zeros((BRANCHES + CLASSES, WIDTH))
         self.weights = np.vstack([outputs, embeddings]).astype(np.float32)
+        self.vectors = np.zeros((trees.nodes, TREE_WIDTH), np.float32)
+        self.vectors[trees.leaves] = random.normal(0, 0.1, (len(trees.leaves), TREE_WIDTH))
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Of each target class, given a column of `contexts`: the neighbours from left to right."""
-        order, groups = _by_group(targets)
-        _, logits = self._forward(contexts[:, order] + self._first_rows, groups)
-        chosen = logits[_choices(targets[order])]
+        """Of each target token, given a column of `contexts`: the neighbours from left to right."""
+        order, groups = _by_group(_parts(targets)[0])
+        (around, beside), (targets, leaves) = _parts(contexts[:, order]), _parts(targets[order])
+        hidden, logits = self._forward(around + self._first_rows, beside, groups)
+        chosen = logits[_choices(targets)]
         result = np.empty(len(targets))
         result[order] = (chosen - np.log(_totals(np.exp(logits, out=logits)))).sum(axis=0)
+        placed = np.flatnonzero(leaves)
+        _, turns, _, odds = self._descend(leaves[placed], hidden[placed, :TREE_WIDTH])
+        result[order[placed]] -= np.log1p(np.exp(odds * (1 - 2 * turns))).sum(axis=1)
         return result
 
-    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Of the summed `log_probabilities`, with respect to `weights`."""
-        order, groups = _by_group(targets)
-        rows = contexts[:, order] + self._first_rows
-        hidden, logits = self._forward(rows, groups)
+    def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> Gradient:
+        """Of the summed `log_probabilities`."""
+        order, groups = _by_group(_parts(targets)[0])
+        (around, beside), (targets, leaves) = _parts(contexts[:, order]), _parts(targets[order])
+        rows = around + self._first_rows
+        hidden, logits = self._forward(rows, beside, groups)
         errors = np.exp(logits, out=logits)
         errors /= -_totals(errors)[:, :, None]
-        errors[_choices(targets[order])] += 1
+        errors[_choices(targets)] += 1
 
         gradient = np.zeros_like(self.weights)
         gradient[:BRANCHES] = errors[0].T @ hidden
@@ -55,19 +79,39 @@ class WindowNetwork:
         for _, members, outputs in groups:
             gradient[outputs] = errors[1, members].T @ hidden[members]
             back[members] += errors[1, members] @ self.weights[outputs]
+
+        placed = np.flatnonzero(leaves)
+        inputs = hidden[placed, :TREE_WIDTH]
+        nodes, turns, vectors, odds = self._descend(leaves[placed], inputs)
+        misses = turns - 1 / (1 + np.exp(-odds))
+        back[placed, :TREE_WIDTH] += (misses[:, None] @ vectors)[:, 0]
+        of_nodes = (misses[:, :, None] * inputs[:, None]).reshape(-1, TREE_WIDTH)
+
         back *= 1 - hidden * hidden
         for neighbour in rows:
-            cells = neighbour[:, None] * WIDTH + np.arange(WIDTH)
-            np.add.at(gradient.ravel(), cells.ravel(), back.ravel())
-        return gradient
+            _add_rows(gradient, neighbour, back)
+        sides, windows = np.nonzero(beside)
+        touched = np.concatenate([nodes.ravel(), beside[sides, windows]])
+        return Gradient(gradient, touched, np.concatenate([of_nodes, back[windows, :TREE_WIDTH]]))
 
     def move(self, step: np.ndarray) -> None:
         self.weights = (self.weights + step).clip(-_MAX_WEIGHT, _MAX_WEIGHT).astype(np.float32)
 
-    def _forward(self, rows: np.ndarray, groups: list) -> tuple[np.ndarray, np.ndarray]:
+    def move_vectors(self, nodes: np.ndarray, steps: np.ndarray) -> None:
+        _add_rows(self.vectors, nodes, steps.astype(np.float32, copy=False))
+
+    def _descend(self, leaves: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """On the way to each leaf: the nodes, turns, vectors and log odds of going right."""
+        nodes, turns = self._trees.paths(leaves)
+        vectors = self.vectors.take(nodes, axis=0)
+        odds = (vectors @ inputs[:, :, None])[:, :, 0] + self._trees.biases.take(nodes)
+        return nodes, turns, vectors, odds.clip(-_MAX_ODDS, _MAX_ODDS)
+
+    def _forward(self, rows: np.ndarray, leaves: np.ndarray, groups: list) -> tuple:
         hidden = self.weights.take(rows[0], axis=0)
         for neighbour in rows[1:]:
             hidden += self.weights.take(neighbour, axis=0)
+        hidden[:, :TREE_WIDTH] += self.vectors.take(leaves, axis=0).sum(axis=0)
         np.tanh(hidden, out=hidden)
         logits = np.empty((2, len(hidden), BRANCHES), np.float32)
         np.add(hidden @ self.weights[:BRANCHES].T, self._group_bias, out=logits[0])
@@ -76,6 +120,17 @@ class WindowNetwork:
         return hidden, logits
 
 
+def _parts(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return tokens & 2**CLASS_BITS - 1, tokens >> CLASS_BITS
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Rows may repeat. Two floats are added as one complex number, which halves the work."""
+    pairs = matrix.shape[1] // 2
+    cells = rows[:, None] * pairs + np.arange(pairs)
+    np.add.at(matrix.ravel().view(np.complex64), cells.ravel(), values.ravel().view(np.complex64))
+
+
 def _by_group(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice, slice]]]:
     """The order that sorts targets by group; and each group, its targets and its weight rows."""
     group_of = (targets // BRANCHES).astype(np.uint8)

@@ -1,7 +1,6 @@
 import math
 import random
 from collections import Counter
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -10,38 +9,49 @@ import pytest
 from swapshelf.llm import masked_model
 from swapshelf.llm.jobs import pseudo_likelihoods
 from swapshelf.llm.masked_model import score_documents, train_masked_model
-from swapshelf.llm.window_network import CLASSES, EDGE, WindowNetwork
+from swapshelf.llm.window_network import CLASS_BITS, CLASSES, EDGE, WindowNetwork
+from swapshelf.llm.word_trees import WordTrees
 from swapshelf.llm.words import Words
 from tests.llm.corpus import by_id, numbered, prose
 
 
-def random_network() -> WindowNetwork:
-    draw = np.random.default_rng(1)
-    network = WindowNetwork(draw.integers(100, size=CLASSES), radius=2)
+def random_network() -> tuple[WindowNetwork, np.ndarray]:
+    """A network whose first three classes are shared by forty words, and all its tokens."""
+    draw, sharing = np.random.default_rng(1), np.arange(40) % 3
+    trees = WordTrees(sharing, draw.integers(1, 9, size=40), 3)
+    network = WindowNetwork(draw.integers(100, size=CLASSES), trees, radius=2)
     network.move(draw.normal(0, 0.3, network.weights.shape))
-    return network
+    network.vectors[1:] += draw.normal(0, 0.3, network.vectors[1:].shape)
+    return network, np.concatenate([trees.leaves << CLASS_BITS | sharing, np.arange(3, CLASSES)])
 
 
-def test_the_classes_share_all_probability():
-    contexts = np.tile([[1], [2], [3], [4]], CLASSES)
-    chances = np.exp(random_network().log_probabilities(contexts, np.arange(CLASSES)[::-1]))
+def test_the_tokens_share_all_probability():
+    network, tokens = random_network()
+    contexts = np.tile(tokens[38:42, None], len(tokens))
+    chances = np.exp(network.log_probabilities(contexts, tokens[::-1]))
     assert chances.sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_the_gradient_equals_finite_differences():
-    network, draw = random_network(), np.random.default_rng(2)
-    batch = draw.integers(20, size=(4, 200)), draw.integers(CLASSES, size=200)
+@pytest.mark.parametrize("reach, tree_reach", [(1e-3, 0), (0, 1e-2), (1e-3, 1e-3)])
+def test_the_gradient_equals_finite_differences(reach, tree_reach):
+    (network, tokens), draw = random_network(), np.random.default_rng(2)
+    batch = draw.choice(tokens[30:50], (4, 200)), np.append(tokens[:40], draw.choice(tokens, 160))
+    nodes = np.arange(1, len(network.vectors))
     for _ in range(3):
-        step = draw.normal(0, 1e-3, network.weights.shape)
-        slope = (network.gradient(*batch) * step).sum()
-        network.move(step)
-        above = network.log_probabilities(*batch).sum()
-        network.move(-2 * step)
-        assert (above - network.log_probabilities(*batch).sum()) / 2 == pytest.approx(slope, 0.02)
-
-
-def test_an_untrained_model_scores_by_the_exact_counts_of_all_words(spark, monkeypatch):
-    monkeypatch.setattr(masked_model, "MAX_FREQUENT_WORDS", 1000)
+        step = draw.normal(0, reach, network.weights.shape)
+        turn = draw.normal(0, tree_reach, network.vectors.shape)
+        gradient, sums = network.gradient(*batch), []
+        slope = (gradient.weights * step).sum() + (gradient.vectors * turn[gradient.nodes]).sum()
+        for factor in (1, -2):
+            network.move(factor * step)
+            network.move_vectors(nodes, factor * turn[nodes])
+            sums.append(network.log_probabilities(*batch).sum())
+        assert (sums[0] - sums[1]) / 2 == pytest.approx(slope, 0.02)
+
+
+@pytest.mark.parametrize("frequent", [1000, 4000])
+def test_an_untrained_model_scores_by_the_exact_counts_of_all_words(spark, monkeypatch, frequent):
+    monkeypatch.setattr(masked_model, "MAX_FREQUENT_WORDS", frequent)
     texts = [prose(seed, 300) for seed in range(40)]
     counts = Counter(" ".join(texts).split())
     documents = numbered(spark, texts)
@@ -63,9 +73,7 @@ def test_training_fits_the_window_of_every_word_once(spark, monkeypatch):
         return gradient(self, contexts, targets)
 
     monkeypatch.setattr(WindowNetwork, "gradient", recorded)
-    task = SimpleNamespace(partitionId=lambda: 0)
-    monkeypatch.setattr(masked_model, "TaskContext", SimpleNamespace(get=lambda: task))
-    batches = [pa.record_batch({"text": texts})]
+    batches = [pa.record_batch({"text": texts, "times": [1] * len(texts)})]
     list(masked_model._train_copy(lambda: (lexicon, network), 0, batches))
     assert fitted == expected
 
@@ -83,6 +91,65 @@ def test_words_are_predicted_from_both_sides_in_unseen_text(spark):
     assert regular < 1.5 and shuffled > 40 and math.inf > novel > 1000
 
 
+def test_trained_scores_equal_a_forward_pass_word_by_word(spark, monkeypatch):
+    monkeypatch.setattr(masked_model, "MAX_FREQUENT_WORDS", 10_000)
+    texts = [prose(seed, 300) for seed in range(100)]
+    lexicon, network, _ = model = train_masked_model(numbered(spark, texts))
+    counts, in_class, below = Counter(" ".join(texts).split()), np.full(CLASSES, 1e-3), Counter()
+    tokens = lexicon.classify(Words(list(counts), lexicon.alphabet))[0].tolist()
+    coded = {word: divmod(token, 2**CLASS_BITS) for word, token in zip(counts, tokens)}
+    block, weights = lexicon.trees.nodes // 256, network.weights.astype(float)
+    for word, (leaf, group) in coded.items():
+        in_class[group] += counts[word]
+        for up in range((leaf % block).bit_length()):
+            below[group, leaf % block >> up] += counts[word]
+
+    def chance(words: list[str], at: int) -> float:
+        hidden = np.zeros(32)
+        for side, near in enumerate((at - 2, at - 1, at + 1, at + 2)):
+            leaf, group = coded[words[near]] if 0 <= near < len(words) else (0, EDGE)
+            hidden += weights[32 + CLASSES + side * (CLASSES + 1) + group]
+            hidden[:8] += network.vectors[leaf]
+        hidden, (leaf, group) = np.tanh(hidden), coded[words[at]]
+        upper = np.exp(weights[:32] @ hidden) * in_class.reshape(32, 32).sum(axis=1)
+        lower = (np.exp(weights[32:][:CLASSES] @ hidden) * in_class).reshape(32, 32)[group // 32]
+        result = upper[group // 32] / upper.sum() * lower[group % 32] / lower.sum()
+        result *= (below[group, 1] if leaf else counts[words[at]]) / round(in_class[group])
+        for node in (leaf % block >> up for up in range((leaf % block).bit_length() - 1)):
+            favour = math.exp(network.vectors[group * block + node // 2] @ hidden[:8])
+            sides = below[group, node & ~1], below[group, node | 1] * favour
+            result *= sides[node % 2] / sum(sides)
+        return result
+
+    samples = [text.split() for text in texts[:3]]
+    expected = [sum(math.log(chance(words, at)) for at in range(300)) for words in samples]
+    scores = by_id(score_documents(numbered(spark, texts[:3]), model), "log_likelihood")
+    assert lexicon.trees.depth > 2 and scores == pytest.approx(expected, rel=1e-6)
+
+
+def test_words_that_share_a_class_are_told_apart_by_their_context(spark):
+    words = [f"w{n}" for n in range(8_000)]
+    texts = [" ".join(words[start:] + words[:start]) for start in range(150)]
+    model = train_masked_model(numbered(spark, texts))
+    # Some thirty words share a class, so perfect classes alone would leave a perplexity of twenty.
+    assert by_id(score_documents(numbered(spark, texts[:1]), model), "perplexity")[0] < 10
+
+
+def test_the_model_does_not_depend_on_the_layout_of_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(masked_model, "SHARD_WORDS", 3_000)
+    monkeypatch.setattr(masked_model, "MAX_COPIED_BYTES", 5_000)
+    texts = [prose(min(seed, 50) // 2, 300) for seed in range(80)]
+    hands = masked_model._dealt(numbered(spark, texts).select("text"), 7).collect()
+    assert sorted(text for row in hands for text in [row.text] * row.times) == sorted(texts)
+    assert len({row.shard for row in hands if row.text == texts[-1]}) == 7
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    layouts = [numbered(spark, texts).coalesce(2), numbered(other, texts[::-1]).repartition(16)]
+    first, second = (train_masked_model(rows, averagings=2).network for rows in layouts)
+    assert (first.weights == second.weights).all() and (first.vectors == second.vectors).all()
+
+
 def test_every_row_gets_a_score(spark, sample):
     folder, documents = sample
     rows = pseudo_likelihoods(spark, folder).collect()
