@@ -88,7 +88,9 @@ def find_contamination(
     nothing, a repeated item id is listed once, and an item with a null id hits but is not listed.
 
     One broadcast holds at most `shard_chars` characters plus one item, at about 15 bytes each. A
-    larger benchmark gives the same result in one scan per shard.
+    larger benchmark gives the same result in one scan per shard. An empty table gives no rows.
+    Texts are scanned whole, in memory proportional to the longest. Other columns pass through,
+    except that an added column replaces one of its name.
     """
     work = Workspace(documents, "text")
     rows = work.rows.selectExpr(

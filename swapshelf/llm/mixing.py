@@ -29,7 +29,9 @@ def plan_mix(
     reruns, retried tasks and repeated rows agree.
 
     Every row gives one row. A null text has size 0, a null source is a source of its own, and a
-    source without words has rate 0. Documents are not shuffled while the rates fit a broadcast.
+    source without words has rate 0. Documents are not shuffled while the rates fit a broadcast. An
+    empty table gives no rows, and a text of any length is taken whole or not at all. Other columns
+    pass through, except that an added column replaces one of its name.
     """
     work = Workspace(documents, "doc_id", "text", "source")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SPACED_WORD)).cast("long")

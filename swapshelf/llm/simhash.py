@@ -41,7 +41,8 @@ def near_duplicate_groups(
 
     Rows are linked by their texts alone, so repeated rows fall together and a shared `doc_id` links
     nothing. A component with only null ids has a null name. Other columns are ignored.
-    `bucket_limit` only lays out the search, and never changes its result.
+    `bucket_limit` only lays out the search, and never changes its result. An empty table gives no
+    rows. Texts are hashed whole, in memory proportional to the longest.
     """
     rows = Workspace(documents, "doc_id", "text").rows
     placed = _with_component(rows, shingle, radius, bucket_limit)

@@ -46,7 +46,9 @@ def write_token_files(
 
     Every row is written, repeated ones as often as they occur. A null or empty text is just the end
     id. Null ids come last, and rows that share an id are ordered by a hash of their texts. Other
-    columns are ignored. A block ends with the document that fills it to `block_tokens`.
+    columns are ignored. A block ends with the document that fills it to `block_tokens`. So a very
+    long text is never split, and a task holds all its ids. An empty table gives a folder without
+    blocks.
     """
     encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     if not 0 <= end_id < encoder.vocabulary:

@@ -56,7 +56,9 @@ def score_toxicity(
     """Add the `score` of each whole `text`, from 0 to 1, and `predicted`: 1 from `cutoff` on.
 
     Every row gives one row, and nothing is shuffled. The score depends on the text alone. A null or
-    empty text scores like any text in which no window gains from the toxic dictionary.
+    empty text scores like any text in which no window gains from the toxic dictionary. An empty
+    table gives no rows. Texts are read whole, in memory proportional to the longest. Other columns
+    pass through, except that an added column replaces one of its name.
     """
     work = Workspace(documents, "text")
     shared = share(documents.sparkSession, classifier)

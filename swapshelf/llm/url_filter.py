@@ -139,7 +139,8 @@ def judge_urls(
     percent escapes or repeated slashes, so that none of these gets a page past a glob.
 
     Every row gives one row, and nothing is shuffled. A null URL, or one without `://`, has an empty
-    host and path.
+    host and path. An empty table gives no rows, and a URL of any length is matched whole. Other
+    columns pass through, except that an added column replaces one of its name.
     """
     if {default, *(rule.verdict for rule in (*site_rules, *glob_rules))} - {"allow", "block"}:
         raise ValueError("a verdict is 'allow' or 'block'")

@@ -1,15 +1,19 @@
 """What holds for every operator: empty tables work, and other columns come back untouched."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from swapshelf.llm.decontamination import drop_contaminated, find_contamination
-from swapshelf.llm.jobs import SITE_RULES, tokenize_and_verify
+from swapshelf.llm.decontamination import cut_benchmark_spans, drop_contaminated, find_contamination
+from swapshelf.llm.infilling import fill_in_middle, plan_infilling, restore_texts
+from swapshelf.llm.jobs import PIECE_MODEL_NAME, SITE_RULES, tokenize_and_verify
 from swapshelf.llm.masked_model import score_documents, train_masked_model
 from swapshelf.llm.mixing import mix_sources, plan_mix
 from swapshelf.llm.personal_data import find_personal_data, redact_personal_data
 from swapshelf.llm.quality import drop_low_quality, judge_quality
 from swapshelf.llm.repeats import cut_repeats, find_repeats
+from swapshelf.llm.sentence_pieces import decode_pieces, encode_pieces
 from swapshelf.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from swapshelf.llm.toxicity import score_toxicity, train_toxicity_classifier
 from swapshelf.llm.url_filter import drop_blocked, judge_urls
@@ -19,7 +23,7 @@ from tests.llm.corpus import bag, frame, numbered, prose
 CLASHING = """
     _given0 _given5 _words group key row place keeper size copies rate fences spans items n_words
     kept score host verdict component fingerprint mentions winners units known rare n_tokens col
-    clean_text start Weight CONTAMINATED a.b select
+    clean_text start Weight CONTAMINATED a.b select seeded cued found digest table pieces cuts ids
 """.split()
 
 
@@ -32,13 +36,20 @@ def _toxicity(rows):
     return score_toxicity(rows, train_toxicity_classifier(rows, labels))
 
 
+def _pieces(rows):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_NAME)
+    return decode_pieces(encode_pieces(rows, model_file), model_file)
+
+
 FILTERS = {
     "drop_low_quality": drop_low_quality,
     "drop_near_duplicates": drop_near_duplicates,
     "drop_contaminated": lambda rows: drop_contaminated(rows, _benchmark(rows)),
     "drop_blocked": lambda rows: drop_blocked(rows, site_rules=SITE_RULES),
     "mix_sources": lambda rows: mix_sources(rows, [1]),
+    "cut_benchmark_spans": lambda rows: cut_benchmark_spans(rows, _benchmark(rows)),
     "cut_repeats": cut_repeats,
+    "restore_texts": lambda rows: restore_texts(fill_in_middle(rows)),
     "redact_personal_data": redact_personal_data,
 }
 REPORTS = {
@@ -52,6 +63,23 @@ REPORTS = {
     "near_duplicate_groups": near_duplicate_groups,
     "find_personal_data": find_personal_data,
     "plan_mix": lambda rows: plan_mix(rows, [1]),
+    "plan_infilling": plan_infilling,
+    "encode_pieces": _pieces,
+}
+# These return only columns of their own.
+SUMMARIES = ("tokenize_and_verify", "near_duplicate_groups")
+# The clashing names that each report adds itself.
+REPLACED = {
+    "judge_quality": {"n_words", "kept"},
+    "score_documents": {"n_tokens"},
+    "find_contamination": {"n_words", "items", "spans", "CONTAMINATED"},
+    "judge_urls": {"host", "verdict"},
+    "find_repeats": {"n_words", "spans", "clean_text"},
+    "score_toxicity": {"score"},
+    "find_personal_data": {"spans"},
+    "plan_mix": {"size", "copies", "rate"},
+    "plan_infilling": {"pieces"},
+    "encode_pieces": {"ids"},
 }
 
 
@@ -64,11 +92,13 @@ def check_case(spark, exports, name: str, size: int) -> None:
         assert result.dtypes == rows.dtypes and bag(result) == bag(rows)
     else:
         assert len({column.lower() for column in result.columns}) == len(result.columns)
-        assert len(result.collect()) == size
+        assert len(found := result.collect()) == size
+        kept = set() if name in SUMMARIES else set(CLASHING) - REPLACED[name]
+        assert all(row[column] == "mine" for row in found for column in kept)
 
 
 @pytest.mark.parametrize(
-    "case", [*((name, 3) for name in FILTERS | REPORTS), *((name, 0) for name in REPORTS)], ids=str
+    "case", [(name, size) for size in (3, 0) for name in FILTERS | REPORTS], ids=str
 )
 def test_clashing_columns_and_empty_tables(run_case, case):
     run_case(case)

@@ -1,11 +1,14 @@
+import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from swapshelf.llm import toxicity
-from swapshelf.llm.compression_classifier import fit_classifier
+from swapshelf.llm.compression_classifier import _compressor, fit_classifier
 from swapshelf.llm.jobs import read_table, toxicity_scores
 from tests.llm.corpus import bag, frame, numbered, prose, write_corpus
 
@@ -39,6 +42,24 @@ def test_a_toxic_end_is_found_in_a_long_text():
     assert max(map(classifier.score, [long, "", "?!"])) < 0.2
 
 
+def test_scores_equal_compressing_window_by_window():
+    toxic, ordinary = [insulting(n) for n in range(60)], [prose(n, 200) for n in range(100, 200)]
+    fitted = fit_classifier(toxic, ordinary)
+    dictionaries, threshold, (constant, by_gain, by_length) = fitted
+    plain = _compressor(dictionaries.ordinary)
+    informed = _compressor(dictionaries.toxic + dictionaries.ordinary)
+    for text in ["", prose(1, 5), insulting(300), f"{insulting(301)}, {prose(2, 900)}: {INSULTS}"]:
+        words = re.findall(r"\w+", text.lower())
+        runs = (" ".join(words[at : at + 8]) for at in range(0, len(words), 8))
+        windows = [bytes(24) + f" {run} ".encode() for run in runs]
+        gains = [len(plain(window)) - len(informed(window)) for window in windows]
+        assert dictionaries.gains(text).tolist() == gains
+        excess = [min(max(gain - threshold, 0), 4) for gain in gains]
+        worst = max((sum(excess[at : at + 64]) for at in range(len(excess))), default=0)
+        logit = by_gain * math.sqrt(worst) + by_length * math.log(1 + len(gains)) if worst else 0
+        assert fitted.score(text) == pytest.approx(1 / (1 + math.exp(-constant - logit)))
+
+
 def test_held_out_labels_change_no_score(spark, sample, tmp_path):
     folder, documents = sample
     labels = read_table(spark, folder, "labels").toArrow().to_pylist()
