@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+reads texts whole, however long, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,29 +16,46 @@ from swapshelf.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, mostly repetition, or an outlier in its language and source."""
+    """Drop what is too short, mostly repetition, or an outlier in its language and source.
+
+    A null or empty text is too short. A null language or source is a group like any other, and
+    repeated rows share their verdict.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    A null id comes last, and a hash of the text breaks ties. Of repeated rows one stays, and so
+    does one of all null and blank texts together.
+    """
     return drop_near_duplicates(docs, shingle=3, radius=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up a twentieth or more."""
+    """Drop the documents of which benchmark passages make up a twentieth or more.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows share
+    their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its target. The copies of a document keep its id."""
+    """Repeat or thin each source to its target. The copies of a document keep its id.
+
+    A null source is a source of its own, and a null text has size 0. Repeated rows each count, and
+    get the same number of copies.
+    """
     return mix_sources(docs, **MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and return each document's place and checksum as read back.
 
-    The setting `spark.swapshelf.tokenFolder` names the new folder for them.
+    The setting `spark.swapshelf.tokenFolder` names the new folder for them. Repeated rows are each
+    written, null ids come last, and a null or empty text is just the end id.
     """
     return tokenize_and_verify(docs, spark.conf.get("spark.swapshelf.tokenFolder", None))
 
