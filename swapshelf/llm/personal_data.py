@@ -18,9 +18,10 @@ few plain tokens too. A third and last reading reports the spans.
 Seeds and cues stay in tables and are joined. Tasks get only a `BitFilter` of them.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import count, islice
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,8 @@ from swapshelf.llm.identifiers import Mention, mentions, value_hashes, values_in
 from swapshelf.operators.frames import aggregate, look_up
 from swapshelf.sources.scratch import materialize, materialize_measured
 
+MAX_HELD_CUES = 2**19
+
 _MENTION = "kind: string, start: long, end: long, proven: boolean, instance: long, shape: string"
 _PATTERN = ["cue", "shape", "pattern"]
 
@@ -285,10 +288,16 @@ def _plain_tokens(cues: Cues, found: list[list[Mention]], sought: BitFilter) ->
 def _count_plain_tokens(
     alphabet: Callable, sought: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts, seeded in text_slices(*batch.columns):
+    """A task sends one count per cue, unless it meets more cues than it may hold."""
+    counts = Counter()
+    for batch in chain(batches, [None]):
+        for texts, seeded in text_slices(*batch.columns) if batch else ():
             *_, seen = _plain_tokens(Cues(texts, alphabet()), _mentions(texts, seeded), sought())
-            yield pa.record_batch(list(np.unique(seen, return_counts=True)), ["cue", "plain"])
+            cues, times = np.unique(seen, return_counts=True)
+            counts.update(dict(zip(cues.tolist(), times.tolist())))
+        if len(counts) > (0 if batch is None else MAX_HELD_CUES):
+            yield pa.record_batch({"cue": list(counts), "plain": list(counts.values())})
+            counts.clear()
 
 
 def _mentions_and_cued_tokens(
