@@ -11,8 +11,8 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from enum import Enum, auto
 
-# The moment at which a job runs unless it is given another. Jobs never read the wall clock, so
-# that a repeated run gives the same rows.
+# The moment at which a job runs unless it is given another. With a fixed clock, a repeated run
+# gives the same rows.
 DEFAULT_CLOCK = datetime(2021, 3, 1)
 
 # The labels a vote may have, worst first, spelt as they are stored.
