@@ -72,7 +72,7 @@ SUMMARIES = ("tokenize_and_verify", "near_duplicate_groups")
 REPLACED = {
     "judge_quality": {"n_words", "kept"},
     "score_documents": {"n_tokens"},
-    "find_contamination": {"n_words", "items", "spans", "CONTAMINATED"},
+    "find_contamination": {"n_words", "items", "spans", "clean_text", "CONTAMINATED"},
     "judge_urls": {"host", "verdict"},
     "find_repeats": {"n_words", "spans", "clean_text"},
     "score_toxicity": {"score"},

@@ -6,5 +6,5 @@ from swapshelf.registry import jobs_in
 def test_each_corpus_job_is_a_command_with_its_options():
     commands = jobs_in(jobs)
     options = build_parser(commands).parse_args(["token_checksums", "corpus", "--target", "tokens"])
-    assert len(commands) == 10
+    assert len(commands) == 13
     assert (options.job, options.target) == (jobs.token_checksums, "tokens")
