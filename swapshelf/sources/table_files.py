@@ -74,11 +74,11 @@ class TableFiles:
         parents = {file[: slash.start()] for file in gone for slash in re.finditer("/", file)}
         broken = replace(self, paths=[path for path in self.paths if path in parents], leftovers=[])
         siblings = map(_as_path, broken.read(spark).inputFiles()) if broken.paths else ()
-        return replace(
-            self,
-            paths=[path for path in self.paths if path not in gone and path not in parents],
-            leftovers=sorted({*self.leftovers, *siblings} - gone),
-        )
+        files = {*self.leftovers, *siblings}
+        if strangers := gone.difference(files, self.paths):
+            raise ValueError(f"{min(strangers)} is no part of the table")
+        whole = [path for path in self.paths if path not in gone and path not in parents]
+        return replace(self, paths=whole, leftovers=sorted(files - gone))
 
 
 def bucket_of_path(path: str) -> int | None:

@@ -94,6 +94,14 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, source, tar
     assert rows_of(dataset.tables["t"].selectExpr("count(*)", "sum(value)")) == [(801, 4)]
 
 
+def test_files_that_were_rewritten_cannot_be_rewritten_again(spark, source, target):
+    dataset = Dataset(spark, source, target)
+    part = dataset.files("authors").where(spark, lambda rows: rows.where("id = 1"))
+    dataset.rewrite("authors", part, authors(spark, 2))
+    with pytest.raises(ValueError, match="no part of the table"):
+        dataset.rewrite("authors", part, authors(spark, 2))
+
+
 def test_look_ups_and_upserts_open_only_their_buckets(spark, source, target):
     dataset = Dataset(spark, source, target)
     dataset.replace("t", spark.range(64_000).selectExpr("id", "0 AS value"))
