@@ -19,17 +19,17 @@ MAX_WORDS = 2**22
 class BitFilter(NamedTuple):
     words: np.ndarray
 
-    @classmethod
-    def of(cls, hashes: DataFrame, count: int) -> "BitFilter":
-        """Let Spark set a bit for each value in the only column of `hashes`, of about `count`."""
-        words = np.zeros(min(2 ** (WORDS_PER_HASH * count).bit_length(), MAX_WORDS), np.int64)
-        if count:
-            bits = hashes.toDF("hash").selectExpr(
-                f"shiftright(hash, 6) & {len(words) - 1} AS word", "shiftleft(1L, hash & 63) AS bit"
-            )
-            used = aggregate(bits, ["word"], bits="bit_or(bit)").toArrow()
-            words[used["word"].to_numpy()] = used["bits"].to_numpy()
-        return cls(words)
-
     def passes(self, hashes: np.ndarray | int) -> np.ndarray:
         return self.words[hashes >> 6 & len(self.words) - 1] >> (hashes & 63) & 1 == 1
+
+
+def filter_of(hashes: DataFrame, count: int) -> BitFilter:
+    """Let Spark set a bit for each value in the only column of `hashes`, of about `count`."""
+    words = np.zeros(min(2 ** (WORDS_PER_HASH * count).bit_length(), MAX_WORDS), np.int64)
+    if count:
+        bits = hashes.toDF("hash").selectExpr(
+            f"shiftright(hash, 6) & {len(words) - 1} AS word", "shiftleft(1L, hash & 63) AS bit"
+        )
+        used = aggregate(bits, ["word"], bits="bit_or(bit)").toArrow()
+        words[used["word"].to_numpy()] = used["bits"].to_numpy()
+    return BitFilter(words)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.llm.batches import share, text_slices, with_computed
-from swapshelf.llm.bit_filter import BitFilter
+from swapshelf.llm.bit_filter import BitFilter, filter_of
 from swapshelf.llm.cues import Cues, cue_alphabet
 from swapshelf.llm.frames import Workspace
 from swapshelf.llm.identifiers import Mention, mentions, value_hashes, values_in
@@ -156,7 +156,7 @@ class _Graph:
     def scan(self) -> DataFrame:
         """The rows with their `mentions`, and with the plain tokens that may be `cued`."""
         cues = self.trusted.where(self._marks_plain).select("cue")
-        sought = share(self._spark, BitFilter.of(cues, self._marking)) if self._marking else None
+        sought = share(self._spark, filter_of(cues, self._marking)) if self._marking else None
         ddl = f"""mentions array<struct<{_MENTION}>>,
                   cued array<struct<start: long, end: long, cue: long>>"""
         read = partial(_mentions_and_cued_tokens, self._alphabet, sought)
@@ -181,7 +181,7 @@ class _Graph:
         patterns, wanted = materialize_measured(patterns, f"count_if({supported})")
         occurrences = patterns.selectExpr("cue", "uses AS marked", "0L AS plain")
         if wanted:
-            sought = BitFilter.of(patterns.where(supported).select("cue"), wanted)
+            sought = filter_of(patterns.where(supported).select("cue"), wanted)
             tally = partial(_count_plain_tokens, self._alphabet, share(self._spark, sought))
             plain = self._rows.select("text", "seeded").mapInArrow(tally, "cue long, plain long")
             occurrences = occurrences.union(plain.selectExpr("cue", "0L", "plain"))
@@ -196,7 +196,7 @@ def _with_seeded_spans(rows: DataFrame, seeds: DataFrame) -> DataFrame:
         seeds, lambda values: [list(map(value_hashes, values))], "hashes array<long>", "value"
     )
     hashes, size = materialize_measured(hashed.selectExpr("explode(hashes)"))
-    sought = share(rows.sparkSession, BitFilter.of(hashes, size))
+    sought = share(rows.sparkSession, filter_of(hashes, size))
     (longest,) = seeds.selectExpr("coalesce(max(length(value)), 0)").first()
 
     def search(texts: list[str]) -> list:

@@ -1,8 +1,10 @@
 """What holds for every operator: empty tables work, and other columns come back untouched."""
 
+import inspect
 import os
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from swapshelf.llm.decontamination import cut_benchmark_spans, drop_contaminated, find_contamination
@@ -27,6 +29,22 @@ CLASHING = """
 """.split()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def executors_without_the_library():
+    """Local workers could import it, so fail where a task would only refer to one of its names."""
+    reduce = cloudpickle.Pickler.reducer_override
+
+    def by_value(pickler, value):
+        reduced = reduce(pickler, value)
+        if reduced is NotImplemented and (inspect.isfunction(value) or inspect.isclass(value)):
+            assert not value.__module__.startswith("swapshelf"), value
+        return reduced
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cloudpickle.Pickler, "reducer_override", by_value)
+        yield
+
+
 def _benchmark(rows):
     return frame(rows.sparkSession, [{"item_id": 1, "text": "found nowhere"}], "benchmark")
 
@@ -36,6 +54,11 @@ def _toxicity(rows):
     return score_toxicity(rows, train_toxicity_classifier(rows, labels))
 
 
+def _personal_data(rows):
+    seeds = rows.sparkSession.createDataFrame([("name", "Nobody Made-Up")], ["kind", "value"])
+    return find_personal_data(rows, seeds)
+
+
 def _pieces(rows):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_NAME)
     return decode_pieces(encode_pieces(rows, model_file), model_file)
@@ -61,7 +84,7 @@ REPORTS = {
     "tokenize_and_verify": tokenize_and_verify,
     "score_toxicity": _toxicity,
     "near_duplicate_groups": near_duplicate_groups,
-    "find_personal_data": find_personal_data,
+    "find_personal_data": _personal_data,
     "plan_mix": lambda rows: plan_mix(rows, [1]),
     "plan_infilling": plan_infilling,
     "encode_pieces": _pieces,
