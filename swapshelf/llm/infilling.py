@@ -107,7 +107,7 @@ def fill_in_middle(
 ) -> DataFrame:
     """All rows, with the example of `plan_infilling` as their `text`, and with its `form`.
 
-    A null text stays null. A task holds two copies of its longest text.
+    A null text stays null. A task needs memory in proportion to its longest text.
     """
     work = Workspace(documents, "doc_id", "text")
     planned = plan_infilling(work.rows, sentinels=sentinels, **options)

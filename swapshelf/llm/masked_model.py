@@ -128,7 +128,7 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
     Every row gives one row, so an empty table gives none, and equal texts score alike up to
     rounding. A null or wordless text has no tokens, log-likelihood 0 and a null perplexity. A task
-    holds about fifty times its longest text. Other columns pass through, except that an added
+    needs memory in proportion to its longest text. Other columns pass through, except that an added
     column replaces one of its name.
     """
     work = Workspace(documents, "text")

@@ -73,8 +73,8 @@ def find_personal_data(
     token that is no seed is reported only where it follows or precedes its cue.
 
     Every row gives one row, so an empty table gives none, and a null or empty text has no spans.
-    Copies of a text count as occurrences of their cues, but add no support. A task holds about
-    fifty times its longest text. Other columns pass through, except one named `spans`. Without
+    Copies of a text count as occurrences of their cues, but add no support. A task needs memory in
+    proportion to its longest text. Other columns pass through, except one named `spans`. Without
     `keep_text`, texts are neither stored nor returned.
     """
     work = Workspace(documents, "text")

@@ -72,7 +72,7 @@ def judge_quality(
     Every row gives one row, so an empty table gives none, and repeated rows count as often as they
     occur. A null or empty text has no words and so fails the base rule. A null language or source
     is a group like any other. Other columns pass through, except that an added column replaces one
-    of its name. Texts are measured once and whole, in some thirty times their size; without
+    of its name. Texts are measured once and whole, in memory proportional to the longest; without
     `keep_text`, they are neither stored in between nor returned.
     """
     work = Workspace(documents, "text", "lang", "source")

@@ -101,8 +101,9 @@ def find_repeats(documents: DataFrame, units: Units = Units(), rank: str = "doc_
 
     Every row gives one row, so an empty table gives none. A null text has no words and stays null.
     The integer column `rank` sorts null last, and a hash of the text breaks ties. Rows with equal
-    rank and text are one document, and get the same result. A task holds about fifty times its
-    longest text. Other columns pass through, except that an added column replaces one of its name.
+    rank and text are one document, and get the same result. A task needs memory in proportion to
+    its longest text. Other columns pass through, except that an added column replaces one of its
+    name.
     """
     if not 0 < units.stretch_words <= units.passage_words:
         raise ValueError("a stretch needs between one word and the words of a passage")

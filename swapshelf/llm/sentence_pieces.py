@@ -24,8 +24,8 @@ def encode_pieces(documents: DataFrame, model_file: str, round_trip: bool = Fals
     which saves a second pass through `decode_pieces`.
 
     Every row gives one row, so an empty table gives none, and equal texts get equal results. A null
-    or empty text has no ids and the one offset 0. A task holds about forty times its longest text.
-    Other columns pass through, except that an added column replaces one of its name.
+    or empty text has no ids and the one offset 0. A task needs memory in proportion to its longest
+    text. Other columns pass through, except that an added column replaces one of its name.
     """
     work = Workspace(documents, "text")
     model = share(documents.sparkSession, PieceModel(Path(model_file).read_bytes()))
