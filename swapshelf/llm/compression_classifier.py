@@ -1,41 +1,48 @@
 """Telling toxic from ordinary text by which of two zstandard dictionaries compresses it better.
 
-Most of a toxic text is ordinary. Dictionaries trained on whole texts therefore differ mainly by
-chance, and that noise drowns the few words that matter. So the toxic dictionary is trained on what
-sets each toxic text apart, and the ordinary one on the words of ordinary texts that look like
-those. The toxic compressor gets both dictionaries, and so gains only where the toxic one is better.
+zstandard trains one dictionary on the windows of toxic texts and one on those of ordinary texts.
+Most of a toxic text is ordinary, so two things keep chance from drowning the words that matter:
+
+- Every word is spelt as a code of eight bytes. A match is then a whole word, and a short word
+  saves as much as a long one.
+- The ordinary dictionary is large and the toxic one small, and the toxic compressor gets both. It
+  thus gains only on what is common in toxic text and missing even from the large dictionary.
 """
 
 import math
 import re
-import sys
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress, product
 from typing import NamedTuple
 
 import numpy as np
 import zstandard
+from xxhash import xxh3_64_digest
 
 WINDOW_WORDS = 8
 # A text is judged by its worst stretch of this many windows, so length does not dilute a passage.
 STRETCH_WINDOWS = 64
-# The thresholds, in bytes that a window gains, among which calibration chooses.
-THRESHOLDS = range(6)
 # The most that one window counts beyond the threshold.
 MAX_EXCESS = 4
-CALIBRATION_FOLDS = 3
-# By how much a word must raise the odds of a toxic label to be trained into the toxic dictionary.
-MIN_ODDS_RATIO = 2.5
+ORDINARY_DICTIONARY_BYTES = 2**21
+# The score from which a text counts as toxic.
+CUTOFF = 0.7
 
-TOXIC_DICTIONARY_BYTES = 2**14
-ORDINARY_DICTIONARY_BYTES = 2**16
+CALIBRATION_FOLDS = 3
+# What calibration chooses among: the size of the toxic dictionary, the bytes that a window must
+# gain, and how many false alarms weigh as much as a miss.
+TOXIC_DICTIONARY_BYTES = (2**10, 2**13, 2**16)
+THRESHOLDS = range(6)
+MISS_COSTS = (1, 2, 4, 8, 16)
 
 _NOT_WORD = re.compile(r"\W+")
-_MIN_MATCH = 6
-# zstandard stores a window as it is unless it shrinks by a few bytes, which would hide small gains.
-_PADDING = bytes(24)
+_CODE_BYTES = 8
+# zstandard stores a window as it is unless it shrinks by a few bytes, and seeks no match at its
+# very end. Either would hide small gains, so this stands on both sides.
+_PADDING = bytes(20)
+# The most that a trained dictionary spends on its header.
+_HEADER_BYTES = 256
 
 
 class Dictionaries:
@@ -53,12 +60,8 @@ class Dictionaries:
 
     def gains(self, text: str) -> np.ndarray:
         """For each window of the whole text, the bytes that the toxic dictionary saves."""
-        data = _NOT_WORD.sub(" ", f" {text.lower()} ").encode()
-        spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
-        edges = [*spaces[:-1:WINDOW_WORDS].tolist(), len(data) - 1]
-        windows = (_PADDING + data[start : end + 1] for start, end in zip(edges, edges[1:]))
-        ordinary, toxic = self._compressors
-        return np.array([len(ordinary(window)) - len(toxic(window)) for window in windows], int)
+        coded, (ordinary, toxic) = _coded(text), self._compressors
+        return _lengths(ordinary, coded) - _lengths(toxic, coded)
 
 
 class CompressionClassifier(NamedTuple):
@@ -67,7 +70,7 @@ class CompressionClassifier(NamedTuple):
     coefficients: np.ndarray
 
     def score(self, text: str) -> float:
-        """The chance that a text is toxic."""
+        """From 0 to 1, and the higher, the likelier the text is toxic."""
         evidence = _evidence(self.dictionaries.gains(text), self.threshold)
         return float(_sigmoid(self.coefficients @ evidence))
 
@@ -75,91 +78,88 @@ class CompressionClassifier(NamedTuple):
 def fit_classifier(
     toxic: Sequence[str], ordinary: Sequence[str], odds: float = 1.0
 ) -> CompressionClassifier:
-    """Train the dictionaries, and calibrate the threshold and the score by cross-validation.
+    """Train the dictionaries, and calibrate all else by cross-validation on the same texts.
 
     `odds` are those of an unread text being toxic. Without texts of both kinds, every score is 0.5.
     """
     if not toxic or not ordinary:
         return CompressionClassifier(Dictionaries(b"", b""), 0, np.zeros(3))
-    texts = [*toxic, *ordinary]
+    texts = [_coded(text) for text in chain(toxic, ordinary)]
     labels = np.arange(len(texts)) < len(toxic)
+    gains = _cross_validated_gains(texts, labels)
+    evidence = {
+        (size, threshold): np.array([_evidence(one, threshold) for one in gains[size]])
+        for size, threshold in product(gains, THRESHOLDS)
+    }
+    fits = {choice: _fit_logistic(rows, labels) for choice, rows in evidence.items()}
+    size, threshold = best = min(fits, key=lambda choice: fits[choice][0])
+    coefficients = fits[best][1] + [math.log(odds), 0, 0]
+    coefficients[0] += math.log(_best_miss_cost(evidence[best] @ coefficients, labels, odds))
+    dictionaries = Dictionaries(
+        _train(compress(texts, labels), size),
+        _train(compress(texts, ~labels), ORDINARY_DICTIONARY_BYTES),
+    )
+    return CompressionClassifier(dictionaries, threshold, coefficients)
+
+
+def _cross_validated_gains(texts: list[bytes], labels: np.ndarray) -> dict[int, list[np.ndarray]]:
+    """Per size of the toxic dictionary, each text's gains from dictionaries that never saw it."""
     folds = np.arange(len(texts)) % CALIBRATION_FOLDS
-    vocabularies = [_distinct_words(text) for text in texts]
+    gains = {size: [None] * len(texts) for size in TOXIC_DICTIONARY_BYTES}
+    for fold in range(CALIBRATION_FOLDS):
+        seen = folds != fold
+        ordinary = _train(compress(texts, seen & ~labels), ORDINARY_DICTIONARY_BYTES)
+        plain = _compressor(ordinary)
+        plain_lengths = {at: _lengths(plain, texts[at]) for at in np.flatnonzero(~seen)}
+        for size in TOXIC_DICTIONARY_BYTES:
+            informed = _compressor(_train(compress(texts, seen & labels), size) + ordinary)
+            for at, lengths in plain_lengths.items():
+                gains[size][at] = lengths - _lengths(informed, texts[at])
+    return gains
 
-    def trained_on(chosen: np.ndarray) -> Dictionaries:
-        kinds = (np.flatnonzero(chosen & (labels == label)) for label in (True, False))
-        return _train_dictionaries(*([vocabularies[at] for at in kind] for kind in kinds))
 
-    unaware = [trained_on(folds != fold) for fold in range(CALIBRATION_FOLDS)]
-    gains = [unaware[fold].gains(text) for fold, text in zip(folds, texts)]
-    fits = {
-        threshold: _fit_logistic(np.array([_evidence(one, threshold) for one in gains]), labels)
-        for threshold in THRESHOLDS
-    }
-    best = min(fits, key=lambda threshold: fits[threshold][0])
-    coefficients = fits[best][1] + [math.log(odds), 0, 0]
-    return CompressionClassifier(trained_on(folds >= 0), best, coefficients)
+def _best_miss_cost(logits: np.ndarray, labels: np.ndarray, odds: float) -> int:
+    """The factor on the odds with the best F1 at `CUTOFF`, in a corpus with such `odds`."""
 
+    def f1(cost: int) -> float:
+        flagged = _sigmoid(logits + math.log(cost)) >= CUTOFF
+        caught, false_alarms = odds * flagged[labels].mean(), flagged[~labels].mean()
+        return 2 * caught / (odds + caught + false_alarms)
 
-def _distinct_words(text: str) -> tuple[str, ...]:
-    return tuple(map(sys.intern, dict.fromkeys(_NOT_WORD.sub(" ", text.lower()).split())))
+    return max(MISS_COSTS, key=f1)
 
 
-def _train_dictionaries(toxic: list[tuple], ordinary: list[tuple]) -> Dictionaries:
-    in_ordinary = Counter(chain.from_iterable(ordinary))
-    telling = _telling_words(toxic, in_ordinary)
-    fragments = set(chain.from_iterable(map(_fragments, telling)))
-    alike = {word for word in in_ordinary if not fragments.isdisjoint(_fragments(word))} - telling
-    return Dictionaries(
-        _train(toxic, telling, TOXIC_DICTIONARY_BYTES),
-        _train(ordinary, alike, ORDINARY_DICTIONARY_BYTES),
-    )
+def _coded(text: str) -> bytes:
+    """The codes of a text's words, ignoring case and punctuation."""
+    return b"".join(map(xxh3_64_digest, _NOT_WORD.sub(" ", text.lower()).encode().split()))
+
+
+def _windows(coded: bytes) -> Iterable[bytes]:
+    size = WINDOW_WORDS * _CODE_BYTES
+    return (coded[at : at + size] for at in range(0, len(coded), size))
+
+
+def _lengths(compressor: Callable[[bytes], bytes], coded: bytes) -> np.ndarray:
+    return np.array([len(compressor(_PADDING + one + _PADDING)) for one in _windows(coded)], int)
 
 
-def _telling_words(toxic: list[tuple], in_ordinary: Counter) -> set[str]:
-    """The up to three words that best explain each toxic text's label, and are about equally good.
+def _train(texts: Iterable[bytes], size: int) -> bytes:
+    """A dictionary of at most `size` bytes, from the distinct windows of the texts.
 
-    A word is as good as the lower Wilson bound of the toxic share among the texts that have it.
+    The trainer picks from each part of its input in turn, and then drops its first and best picks
+    to make room for the header. So noise goes first, which also lets it work on very few windows.
     """
-    in_toxic = Counter(chain.from_iterable(toxic))
-    favoured = MIN_ODDS_RATIO * in_toxic.total()
-    bar = favoured / max(favoured + in_ordinary.total(), 1)
-    bound = {}
-    for word, hits in in_toxic.items():
-        texts = hits + in_ordinary[word]
-        bound[word] = (hits + 2 - 2 * math.sqrt(hits * (texts - hits) / texts + 1)) / (texts + 4)
-    telling = set()
-    for words in toxic:
-        likely = [word for word in words if in_toxic[word] > 1 and bound[word] > bar]
-        best = sorted(likely, key=bound.get, reverse=True)[:3]
-        telling.update(word for word in best if bound[word] >= 0.85 * bound[best[0]])
-    return telling
-
-
-def _fragments(word: str) -> Iterable[str]:
-    spaced, length = f" {word} ", _MIN_MATCH - 1
-    return (spaced[at : at + length] for at in range(len(spaced) - length + 1))
-
-
-def _train(texts: list[tuple], wanted: Collection[str], size: int) -> bytes:
-    excerpts = (" ".join(word for word in words if word in wanted) for words in texts)
-    samples = [f" {excerpt} ".encode() for excerpt in excerpts if excerpt]
-    try:
-        return zstandard.train_dictionary(size, samples, k=64, d=8, split_point=1.0).as_bytes()
-    except zstandard.ZstdError:
-        # The trainer refuses a handful of samples, which can be their own dictionary.
-        return b"".join(samples)[:size]
+    windows = list(dict.fromkeys(chain.from_iterable(map(_windows, texts))))
+    dropped = sum(map(len, windows)) * _HEADER_BYTES // (size - _HEADER_BYTES)
+    noise = np.random.default_rng(0).bytes(max(dropped, 10 * _HEADER_BYTES))
+    settings = {"k": _CODE_BYTES, "d": _CODE_BYTES, "f": 22, "split_point": 1.0, "level": 1}
+    return zstandard.train_dictionary(size, [*_windows(noise), *windows], **settings).as_bytes()
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     """As raw content a dictionary brings no entropy tables, so that only its matches count."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
-        window_log=17,
-        hash_log=17,
-        chain_log=17,
-        search_log=6,
-        min_match=_MIN_MATCH,
+        strategy=zstandard.STRATEGY_GREEDY, window_log=22, hash_log=22, search_log=2, min_match=6
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)

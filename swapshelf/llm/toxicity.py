@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.llm.batches import share, with_computed
-from swapshelf.llm.compression_classifier import CompressionClassifier, fit_classifier
+from swapshelf.llm.compression_classifier import CUTOFF, CompressionClassifier, fit_classifier
 from swapshelf.llm.frames import Workspace
 from swapshelf.operators.frames import aggregate, union_all
 from swapshelf.sources.scratch import materialize
@@ -17,7 +17,6 @@ def train_toxicity_classifier(
     labels: DataFrame,
     max_examples: int = 4000,
     max_chars: int = 10_000_000,
-    miss_cost: float = 3.0,
 ) -> CompressionClassifier:
     """Fit on the `documents` (doc_id, text) that `labels` (doc_id, toxic) marks with 1 or 0.
 
@@ -25,8 +24,8 @@ def train_toxicity_classifier(
     `max_chars` characters in all. Null ids, labels and texts teach nothing, copies of a text count
     once, and an id or a text with both labels is toxic.
 
-    Scores follow the toxic share of all labels, with a toxic text counting `miss_cost` times: that
-    is how much worse it is to miss one than to flag an ordinary one.
+    Scores follow the toxic share of all labels. How much worse it is to miss a toxic text than to
+    flag an ordinary one is chosen by cross-validation within the sample.
     """
     marks = aggregate(labels.dropna(subset=["doc_id", "toxic"]), ["doc_id"], toxic="max(toxic = 1)")
     drawn = union_all(
@@ -47,11 +46,11 @@ def train_toxicity_classifier(
     sample = dict(examples.where(f"draw IN ({listed})").select("draw", "text").collect())
     kinds = ([sample[draw] for draw in chosen if chosen[draw] == kind] for kind in (True, False))
     (odds,) = marks.selectExpr("(count_if(toxic) + 1) / (count_if(NOT toxic) + 1)").first()
-    return fit_classifier(*kinds, odds=miss_cost * odds)
+    return fit_classifier(*kinds, odds=odds)
 
 
 def score_toxicity(
-    documents: DataFrame, classifier: CompressionClassifier, cutoff: float = 0.7
+    documents: DataFrame, classifier: CompressionClassifier, cutoff: float = CUTOFF
 ) -> DataFrame:
     """Add the `score` of each whole `text`, from 0 to 1, and `predicted`: 1 from `cutoff` on.
 

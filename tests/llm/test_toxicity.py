@@ -6,9 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_digest
 
 from swapshelf.llm import toxicity
-from swapshelf.llm.compression_classifier import _compressor, fit_classifier
+from swapshelf.llm.compression_classifier import _best_miss_cost, _compressor, fit_classifier
 from swapshelf.llm.jobs import read_table, toxicity_scores
 from tests.llm.corpus import bag, frame, numbered, prose, write_corpus
 
@@ -23,6 +24,10 @@ def insulting(seed: int) -> str:
     return " ".join(words)
 
 
+def code(word: str) -> bytes:
+    return xxh3_64_digest(word.encode())
+
+
 def is_held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 3 == 1
 
@@ -31,7 +36,7 @@ def test_held_out_documents_are_told_apart(spark, exports):
     scores = toxicity_scores(spark, exports["large"]).where("held_out")
     rows = scores.join(read_table(spark, exports["large"], "labels"), "doc_id").collect()
     toxic, ordinary = (np.array([r.score for r in rows if r.toxic == kind]) for kind in (1, 0))
-    assert (1 + np.sign(toxic[:, None] - ordinary).mean()) / 2 > 0.9
+    assert (1 + np.sign(toxic[:, None] - ordinary).mean()) / 2 > 0.95
     assert (toxic >= 0.7).mean() > 0.75 and (ordinary >= 0.7).mean() < 0.06
 
 
@@ -50,8 +55,8 @@ def test_scores_equal_compressing_window_by_window():
     informed = _compressor(dictionaries.toxic + dictionaries.ordinary)
     for text in ["", prose(1, 5), insulting(300), f"{insulting(301)}, {prose(2, 900)}: {INSULTS}"]:
         words = re.findall(r"\w+", text.lower())
-        runs = (" ".join(words[at : at + 8]) for at in range(0, len(words), 8))
-        windows = [bytes(24) + f" {run} ".encode() for run in runs]
+        runs = (b"".join(map(code, words[at : at + 8])) for at in range(0, len(words), 8))
+        windows = [bytes(20) + run + bytes(20) for run in runs]
         gains = [len(plain(window)) - len(informed(window)) for window in windows]
         assert dictionaries.gains(text).tolist() == gains
         excess = [min(max(gain - threshold, 0), 4) for gain in gains]
@@ -60,6 +65,29 @@ def test_scores_equal_compressing_window_by_window():
         assert fitted.score(text) == pytest.approx(1 / (1 + math.exp(-constant - logit)))
 
 
+def test_each_dictionary_holds_the_commonest_words_of_its_own_texts():
+    toxic = [f"{insulting(n)} and so on" for n in range(60)]
+    ordinary = [f"kindly {prose(n, 200)} and so on" for n in range(100, 200)]
+    dictionaries = fit_classifier(toxic, ordinary).dictionaries
+    words = [*INSULTS, "and", "kindly"]
+    assert [word for word in words if code(word) in dictionaries.toxic] == [*INSULTS, "and"]
+    assert [word for word in words if code(word) in dictionaries.ordinary] == ["and", "kindly"]
+
+
+def test_an_insult_gains_anywhere_in_a_window_but_not_inside_a_word():
+    toxic, ordinary = [insulting(n) for n in range(60)], [prose(n, 200) for n in range(100, 200)]
+    gains, words = fit_classifier(toxic, ordinary).dictionaries.gains, prose(100, 7).split()
+    assert all(gains(" ".join([*words[:at], INSULTS[0], *words[at:]])) > 0 for at in range(8))
+    assert gains(" ".join([*words, f"un{INSULTS[0]}like"])) == 0
+
+
+def test_a_miss_costs_more_only_where_that_improves_the_verdicts():
+    # Half the toxic texts are as doubtful as a tenth of the ordinary ones.
+    logits, labels = np.array([5, 0, 0, *[-5] * 9]), np.arange(12) < 2
+    assert _best_miss_cost(logits, labels, odds=1) == 4
+    assert _best_miss_cost(logits, labels, odds=0.01) == 1
+
+
 def test_held_out_labels_change_no_score(spark, sample, tmp_path):
     folder, documents = sample
     labels = read_table(spark, folder, "labels").toArrow().to_pylist()
