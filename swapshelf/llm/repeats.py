@@ -37,11 +37,15 @@ _REMOVAL = """
 
 
 class Units(NamedTuple):
-    """How texts are cut. Units are compared by their words, ignoring case and punctuation.
+    """How texts are cut and compared.
 
     Every line that has a word is a unit, or else each of the `paragraphs` between blank lines.
     Stretches have `stretch_words`, and every run of `passage_words` holds one. So a repeated
     passage of that length is always found, and a passage that is found goes whole.
+
+    Units are compared by their words and symbols, so `a + b` does not repeat `a - b`. Case, white
+    space, quotes, bullets and the punctuation of sentences are ignored. So are symbols before the
+    first and after the last word of a unit as long as a stretch, which may thus equal one.
     """
 
     paragraphs: bool = False
@@ -171,7 +175,7 @@ def _earliest(rows: DataFrame, key: Column, digest: Callable[..., list], *inputs
 
 def _digest_units(alphabet: Callable[[], np.ndarray], units: Units, texts: list[str]) -> list:
     words = Words(texts, alphabet())
-    return _digests(words, *units.cut(words))
+    return _digests(words, units, *units.cut(words))
 
 
 def _digest_near_repeats(
@@ -184,13 +188,16 @@ def _digest_near_repeats(
     words = Words(texts, alphabet())
     starts, stops, first = units.cut(words)
     lost, won = ~_listed(first, winners), _listed(first, copied)
-    return _digests(words, *units.near_repeats(words, starts, stops, lost, won))
+    return _digests(words, units, *units.near_repeats(words, starts, stops, lost, won))
 
 
-def _digests(words: Words, starts: np.ndarray, stops: np.ndarray, first: np.ndarray) -> list:
+def _digests(
+    words: Words, units: Units, starts: np.ndarray, stops: np.ndarray, first: np.ndarray
+) -> list:
     hashes = memoryview(words.hashes)
     runs = map(slice, starts.tolist(), stops.tolist())
-    digests = b"".join(xxh3_128_digest(hashes[run]) for run in runs)
+    symbols = words.symbol_hashes(starts, stops, stops - starts < units.stretch_words).tolist()
+    digests = b"".join(xxh3_128_digest(hashes[run], seed) for run, seed in zip(runs, symbols))
     halves = np.frombuffer(digests, "<i8").reshape(-1, 2).T
     return [pa.ListArray.from_arrays(first, pa.StructArray.from_arrays(halves, ["high", "low"]))]
 

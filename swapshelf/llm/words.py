@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
+from swapshelf.llm.symbols import find_symbols
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
 
@@ -86,6 +88,26 @@ class Words:
         starts = np.union1d(words[counts >= breaks], self.first)
         return starts[starts < len(self.hashes)]
 
+    def symbol_hashes(self, start: np.ndarray, stop: np.ndarray, widen: np.ndarray) -> np.ndarray:
+        """Hash the symbols in runs of words, with their places among the words; 0 without any.
+
+        Where `widen` is set, a run reaches to the ends of its lines.
+        """
+        at = find_symbols(self._points, self._alphabet.take(self._points) == 0)
+        breaks = np.flatnonzero(self._points == ord("\n"))
+        begin, end = self._starts[start], self._ends[stop - 1]
+        begin = np.where(widen, breaks[np.searchsorted(breaks, begin) - 1], begin)
+        end = np.where(widen, breaks[np.searchsorted(breaks, end)], end)
+        low, high = np.searchsorted(at, [begin, end])
+        marked = low < high
+        low, high = low[marked], high[marked]
+        next_word = np.searchsorted(self._starts, at)
+        gaps = np.diff(next_word, append=len(self.hashes)).astype(np.uint64)
+        places = run_hasher(gaps)(low, high - 1) + np.uint64(next_word[low] - start[marked])
+        hashes = np.zeros(len(start), np.uint64)
+        hashes[marked] = run_hasher(self._points[at])(low, high) + places * np.uint64(_MULTIPLIER)
+        return hashes
+
 
 def merge_runs(runs: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
     """Sort half-open runs, and join those that overlap or touch."""

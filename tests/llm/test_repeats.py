@@ -25,6 +25,32 @@ def test_lines_equal_one_pass_in_order(spark):
     assert by_id(cut_repeats(numbered(spark, texts).repartition(5)), "text") == expected
 
 
+def test_lines_that_differ_in_their_symbols_stay(spark):
+    lines = ["x = a + b", "x = a - b", "x + a = b", "x != a + b", "x = a + b}", "x a b", "-x a b"]
+    lines += ["Price: 5%", "Price: $5", "Price: 5$", "f(x)", "f[x]", "1.5", "1,5", "1 5"]
+    restyled = ["X=A+B;", "* «price» 5 %.", "f( x )", "x, a, b…"]
+    cut = cut_repeats(numbered(spark, lines + restyled))
+    assert by_id(cut, "text") == lines + [""] * len(restyled)
+
+
+def test_lines_of_code_equal_one_pass_over_their_tokens(spark):
+    draw = random.Random(3)
+    lines = [" ".join(draw.choices("ab+=(", k=draw.randint(0, 4))) for _ in range(1200)]
+    lines = [f"{left} a {right[:3]}\n" for left, right in zip(lines[::2], lines[1::2])]
+    seen, kept = set(), []
+    for line in lines:
+        kept.append("" if tuple(line.split()) in seen else line)
+        seen.add(tuple(line.split()))
+    texts, expected = (["".join(one[at:][:5]) for at in range(0, 600, 5)] for one in (lines, kept))
+    assert by_id(cut_repeats(numbered(spark, texts).repartition(5)), "text") == expected
+
+
+def test_a_passage_counts_the_symbols_inside_it_but_not_around_it(spark):
+    added, subtracted = (prose(1, 60).replace(" ", sign) for sign in (" + ", " - "))
+    texts = [added, subtracted, f"total = ({added}) / 2"]
+    assert by_id(find_repeats(numbered(spark, texts)), "n_removed_words") == [0, 0, 60]
+
+
 def test_short_lines_go_without_counting_as_a_passage(spark):
     # The footer is made up for the test.
     footer = "All rights reserved.\nHome\n本网站的所有内容均受版权保护"
