@@ -53,6 +53,12 @@ def test_loose_text_folds_letters_that_lower_casing_leaves_apart(spark):
     assert evaluate(spark, "string", keys, loosely("value")) == keys
 
 
+def test_a_letter_folds_alike_in_plain_and_in_accented_text(spark):
+    letters = [chr(point) for point in range(0x500)]
+    alone = evaluate(spark, "string", letters, F.concat(loosely("value"), F.lit("e")))
+    assert evaluate(spark, "string", letters, loosely(F.concat("value", F.lit("é")))) == alone
+
+
 def test_lists_keep_namesakes_and_tell_empty_from_null(spark):
     entries = [(1, 1, "б"), (1, 1, "б"), (1, 2, "б"), (1, 3, "Я"), (2, 1, None), (3, 1, "")]
     rows = frame(spark, "list int, id int, name string", entries)
