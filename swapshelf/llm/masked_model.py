@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from swapshelf.llm.batches import SLICE_BYTES, share, text_slices, with_computed
 from swapshelf.llm.frames import Workspace, join_by_size
-from swapshelf.llm.window_network import CLASS_BITS, CLASSES, EDGE, WindowNetwork
+from swapshelf.llm.window_network import CLASS_BITS, CLASSES, EDGE, WindowNetwork, per_unit
 from swapshelf.llm.word_trees import TREE_WIDTH, WordTrees
 from swapshelf.llm.words import Words, unicode_alphabet
 from swapshelf.operators.frames import aggregate
@@ -36,6 +36,9 @@ MAX_FREQUENT_WORDS = 2**21
 # The count of a word that the model's corpus did not have.
 UNSEEN_COUNT = 0.5
 
+# The words that a task gathers before it counts them, so that it hands Spark fewer rows.
+COUNTED_WORDS = 2**21
+
 # The words on which one copy of the network is trained.
 SHARD_WORDS = 2**22
 # Copies of one text that are larger than this together are dealt over several shards.
@@ -152,10 +155,20 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 def _count_words(
     alphabet: Callable[[], np.ndarray], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
     for batch in batches:
         for (texts,) in text_slices(batch["text"]):
-            hashes = Words(texts, alphabet()).hashes.view(np.int64)
-            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "count"])
+            held.append(Words(texts, alphabet()).hashes.view(np.int64))
+            if (size := size + len(held[-1])) >= COUNTED_WORDS:
+                yield _counted(held)
+                held, size = [], 0
+    if held:
+        yield _counted(held)
+
+
+def _counted(hashes: list[np.ndarray]) -> pa.RecordBatch:
+    words, counts = np.unique(np.concatenate(hashes), return_counts=True)
+    return pa.record_batch({"word": words, "count": counts})
 
 
 def _dealt(texts: DataFrame, shards: int) -> DataFrame:
@@ -207,7 +220,7 @@ def _batches(
     around = np.delete(np.arange(-radius, radius + 1), radius)[:, None]
     for at in range(0, len(masked), BATCH_WORDS):
         chosen = masked[at : at + BATCH_WORDS]
-        yield padded[places[chosen] + around], tokens[chosen]
+        yield padded.take(places.take(chosen) + around), tokens.take(chosen)
 
 
 def _train_copy(
@@ -216,15 +229,18 @@ def _train_copy(
     lexicon, start = shared()
     network, steps, random = deepcopy(start), 0, np.random.default_rng(seed)
     squares, node_squares = np.ones_like(start.weights), np.ones(len(start.vectors), np.float32)
+    buffer = np.empty_like(squares)
     for texts in _shard_slices(batches):
         words = Words(texts, lexicon.alphabet)
         tokens = lexicon.classify(words)[0]
         for batch in _batches(words, tokens, random.permutation(len(tokens)), network.radius):
             gradient, nodes, of_nodes = network.gradient(*batch)
-            squares += gradient * gradient
-            network.move(LEARNING_RATE * gradient / np.sqrt(squares))
+            squares += np.square(gradient, out=buffer)
+            gradient *= LEARNING_RATE
+            gradient /= np.sqrt(squares, out=buffer)
+            network.move(gradient)
             np.add.at(node_squares, nodes, np.einsum("ij,ij->i", of_nodes, of_nodes))
-            of_nodes *= (TREE_LEARNING_RATE / np.sqrt(node_squares.take(nodes)))[:, None]
+            of_nodes *= per_unit(TREE_LEARNING_RATE / np.sqrt(node_squares.take(nodes)))
             network.move_vectors(nodes, of_nodes)
             steps += 1
     if steps:

@@ -53,49 +53,54 @@ class WindowNetwork:
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Of each target token, given a column of `contexts`: the neighbours from left to right."""
         order, groups = _by_group(_parts(targets)[0])
-        (around, beside), (targets, leaves) = _parts(contexts[:, order]), _parts(targets[order])
+        around, beside = _parts(contexts.take(order, axis=1))
+        targets, leaves = _parts(targets[order])
         hidden, logits = self._forward(around + self._first_rows, beside, groups)
-        chosen = logits[_choices(targets)]
+        chosen = logits.take(_choices(targets))
         result = np.empty(len(targets))
         result[order] = (chosen - np.log(_totals(np.exp(logits, out=logits)))).sum(axis=0)
-        placed = np.flatnonzero(leaves)
+        placed = np.flatnonzero(leaves > 0)
         _, turns, _, odds = self._descend(leaves[placed], hidden[placed, :TREE_WIDTH])
-        result[order[placed]] -= np.log1p(np.exp(odds * (1 - 2 * turns))).sum(axis=1)
+        result[order[placed]] -= np.log1p(np.exp(odds * (1 - 2 * turns))).sum(axis=0)
         return result
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> Gradient:
         """Of the summed `log_probabilities`."""
         order, groups = _by_group(_parts(targets)[0])
-        (around, beside), (targets, leaves) = _parts(contexts[:, order]), _parts(targets[order])
+        around, beside = _parts(contexts.take(order, axis=1))
+        targets, leaves = _parts(targets[order])
         rows = around + self._first_rows
         hidden, logits = self._forward(rows, beside, groups)
         errors = np.exp(logits, out=logits)
-        errors /= -_totals(errors)[:, :, None]
-        errors[_choices(targets)] += 1
+        errors *= (-1 / _totals(errors))[:, :, None]
+        errors.ravel()[_choices(targets)] += 1
 
         gradient = np.zeros_like(self.weights)
         gradient[:BRANCHES] = errors[0].T @ hidden
         back = errors[0] @ self.weights[:BRANCHES]
         for _, members, outputs in groups:
-            gradient[outputs] = errors[1, members].T @ hidden[members]
-            back[members] += errors[1, members] @ self.weights[outputs]
+            within = errors[1, members]
+            within.T.dot(hidden[members], out=gradient[outputs])
+            back[members] += within.dot(self.weights[outputs])
 
-        placed = np.flatnonzero(leaves)
+        placed = np.flatnonzero(leaves > 0)
         inputs = hidden[placed, :TREE_WIDTH]
         nodes, turns, vectors, odds = self._descend(leaves[placed], inputs)
-        misses = turns - 1 / (1 + np.exp(-odds))
-        back[placed, :TREE_WIDTH] += (misses[:, None] @ vectors)[:, 0]
-        of_nodes = (misses[:, :, None] * inputs[:, None]).reshape(-1, TREE_WIDTH)
+        misses = per_unit(turns - 1 / (1 + np.exp(-odds)))
+        back[placed, :TREE_WIDTH] += np.multiply(vectors, misses, out=vectors).sum(axis=0)
+        of_nodes = np.multiply(misses, inputs, out=misses).reshape(-1, TREE_WIDTH)
 
-        back *= 1 - hidden * hidden
+        back *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         for neighbour in rows:
             _add_rows(gradient, neighbour, back)
-        sides, windows = np.nonzero(beside)
-        touched = np.concatenate([nodes.ravel(), beside[sides, windows]])
-        return Gradient(gradient, touched, np.concatenate([of_nodes, back[windows, :TREE_WIDTH]]))
+        with_leaf = np.flatnonzero(beside > 0)
+        of_leaves = back[:, :TREE_WIDTH].take(with_leaf, axis=0, mode="wrap")
+        touched = np.concatenate([nodes.ravel(), beside.take(with_leaf)])
+        return Gradient(gradient, touched, np.concatenate([of_nodes, of_leaves]))
 
     def move(self, step: np.ndarray) -> None:
-        self.weights = (self.weights + step).clip(-_MAX_WEIGHT, _MAX_WEIGHT).astype(np.float32)
+        self.weights += step
+        self.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=self.weights)
 
     def move_vectors(self, nodes: np.ndarray, steps: np.ndarray) -> None:
         _add_rows(self.vectors, nodes, steps.astype(np.float32, copy=False))
@@ -104,7 +109,7 @@ class WindowNetwork:
         """On the way to each leaf: the nodes, turns, vectors and log odds of going right."""
         nodes, turns = self._trees.paths(leaves)
         vectors = self.vectors.take(nodes, axis=0)
-        odds = (vectors @ inputs[:, :, None])[:, :, 0] + self._trees.biases.take(nodes)
+        odds = _totals(vectors * inputs) + self._trees.biases.take(nodes)
         return nodes, turns, vectors, odds.clip(-_MAX_ODDS, _MAX_ODDS)
 
     def _forward(self, rows: np.ndarray, leaves: np.ndarray, groups: list) -> tuple:
@@ -114,21 +119,27 @@ class WindowNetwork:
         hidden[:, :TREE_WIDTH] += self.vectors.take(leaves, axis=0).sum(axis=0)
         np.tanh(hidden, out=hidden)
         logits = np.empty((2, len(hidden), BRANCHES), np.float32)
-        np.add(hidden @ self.weights[:BRANCHES].T, self._group_bias, out=logits[0])
+        upper = hidden.dot(self.weights[:BRANCHES].T, out=logits[0])
+        upper += self._group_bias
         for group, members, outputs in groups:
-            logits[1, members] = hidden[members] @ self.weights[outputs].T + self._class_bias[group]
+            lower = hidden[members].dot(self.weights[outputs].T, out=logits[1, members])
+            lower += self._class_bias[group]
         return hidden, logits
 
 
+def per_unit(factors: np.ndarray) -> np.ndarray:
+    """Each factor once per unit of a tree vector. Broadcasting along so short an axis is slow."""
+    return factors.repeat(TREE_WIDTH).reshape(*factors.shape, TREE_WIDTH)
+
+
 def _parts(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tokens & 2**CLASS_BITS - 1, tokens >> CLASS_BITS
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Rows may repeat. Two floats are added as one complex number, which halves the work."""
-    pairs = matrix.shape[1] // 2
-    cells = rows[:, None] * pairs + np.arange(pairs)
-    np.add.at(matrix.ravel().view(np.complex64), cells.ravel(), values.ravel().view(np.complex64))
+    for column, added in zip(matrix.view(np.complex64).T, values.view(np.complex64).T):
+        np.add.at(column, rows, added)
 
 
 def _by_group(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice, slice]]]:
@@ -144,9 +155,10 @@ def _by_group(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice, s
 
 
 def _choices(targets: np.ndarray) -> tuple:
-    """Where the logits of the targets' groups and of their places within them are."""
-    return np.arange(2)[:, None], np.arange(len(targets)), np.array(np.divmod(targets, BRANCHES))
+    """The flat positions of the logits of the targets' groups, and of their places within them."""
+    rows = np.arange(2 * len(targets)).reshape(2, -1)
+    return rows * BRANCHES + np.divmod(targets, BRANCHES)
 
 
 def _totals(terms: np.ndarray) -> np.ndarray:
-    return terms @ np.ones(BRANCHES, np.float32)
+    return terms @ np.ones(terms.shape[-1], np.float32)

@@ -37,7 +37,7 @@ class WordTrees:
         self.biases = biases.ravel()
 
     def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each leaf, the nodes above it, and for each of them 1 if the way turns right."""
-        within = leaves[:, None] & self._block - 1
-        children = within >> np.arange(self.depth)
-        return leaves[:, None] - within + (children >> 1), (children & 1).astype(np.float32)
+        """A column per leaf: the nodes above it, and for each of them 1 if the way turns right."""
+        within = leaves & self._block - 1
+        children = within >> np.arange(self.depth)[:, None]
+        return leaves - within + (children >> 1), (children & 1).astype(np.float32)

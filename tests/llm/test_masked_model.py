@@ -11,7 +11,7 @@ from swapshelf.llm.jobs import pseudo_likelihoods
 from swapshelf.llm.masked_model import score_documents, train_masked_model
 from swapshelf.llm.window_network import CLASS_BITS, CLASSES, EDGE, WindowNetwork
 from swapshelf.llm.word_trees import WordTrees
-from swapshelf.llm.words import Words
+from swapshelf.llm.words import Words, unicode_alphabet
 from tests.llm.corpus import by_id, numbered, prose
 
 
@@ -60,6 +60,16 @@ def test_an_untrained_model_scores_by_the_exact_counts_of_all_words(spark, monke
     assert by_id(scores, "log_likelihood") == pytest.approx(expected, rel=1e-4)
 
 
+def test_a_task_counts_its_words_in_blocks_and_loses_none(monkeypatch):
+    monkeypatch.setattr(masked_model, "COUNTED_WORDS", 500)
+    texts, alphabet = [prose(seed, 300) for seed in range(5)], unicode_alphabet()
+    batches = [pa.record_batch({"text": [text, None]}) for text in texts]
+    blocks, counts = list(masked_model._count_words(lambda: alphabet, batches)), Counter()
+    for block in blocks:
+        counts.update(dict(zip(*block.to_pydict().values())))
+    assert len(blocks) == 3 and counts == Counter(Words(texts, alphabet).hashes.view(int).tolist())
+
+
 def test_training_fits_the_window_of_every_word_once(spark, monkeypatch):
     texts = [prose(seed, size) for seed, size in enumerate([1, 3, 40, 5000])]
     lexicon, network, _ = train_masked_model(numbered(spark, texts), averagings=0)
