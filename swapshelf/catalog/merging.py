@@ -18,6 +18,7 @@ from swapshelf.ledger.counters import COPIES_ON_HAND
 from swapshelf.operators.frames import aggregate, look_up, top_per_group
 from swapshelf.sources.dataset import Dataset
 from swapshelf.sources.exchange import Exchange
+from swapshelf.sources.scratch import materialize
 
 # The tables with one row per member and title, and the logs of the rows that lose their place.
 DISPLACED = {schema.WISHES.name: "displaced_wishes", schema.VOTES.name: "displaced_votes"}
@@ -42,9 +43,8 @@ def write_merge(dataset: Dataset, moves: DataFrame, clock: datetime) -> None:
             tables[table.name] = _moved(rows, moves, once=not table.has_id).select(table.columns)
     reach.rewrite(tables, log={MERGED_TITLES: removed})
 
-    merged = dataset.tables
-    recounts = COPIES_ON_HAND.refreshed(merged, clock, removed.select("survivor_id"))
-    dataset.write(update={"books": COPIES_ON_HAND.changed_rows(merged, recounts)})
+    recounts = COPIES_ON_HAND.refreshed(dataset.tables, clock, removed.select("survivor_id"))
+    COPIES_ON_HAND.store(dataset, materialize(recounts))
 
 
 def displaced_rows(rows: DataFrame, moves: DataFrame) -> DataFrame:

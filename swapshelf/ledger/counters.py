@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from swapshelf.functions.dates import touched_at
 from swapshelf.ledger.balances import member_accounts, shelf_counts
 from swapshelf.ledger.totals import stored_totals
 from swapshelf.operators.frames import aggregate, only_for, union_all
+from swapshelf.sources.dataset import Dataset, run_together
 from swapshelf.sources.exchange import Exchange
 
 CHANGED = "NOT old_count <=> new_count"
@@ -52,12 +54,11 @@ class Counter:
         counts = aggregate(db.history, [F.col(self.credited_by).alias("id")], new_count="count(*)")
         return self._recounts(db[self.table].join(counts, "id"), clock)
 
-    def changed_rows(self, db: Exchange, recounts: DataFrame) -> DataFrame:
-        """The whole table rows that `recounts` really change, with their new values."""
+    def store(self, dataset: Dataset, recounts: DataFrame) -> None:
+        """Write to the table those of the stored `recounts` that are its own and change a value."""
         changes = recounts.where(f"entity = '{self.entity}' AND {CHANGED}")
-        rows = db.pruned(self.table, changes)
         values = changes.selectExpr("id", f"new_count AS {self.column}", "updated_at")
-        return rows.drop(self.column, "updated_at").join(values, "id").select(rows.columns)
+        dataset.amend(self.table, values)
 
     def _recounts(self, counted: DataFrame, clock: datetime | None) -> DataFrame:
         """Without a clock, the stamp stays where it is."""
@@ -92,6 +93,11 @@ POINTS = Counter(
 COUNTERS = (COPIES_ON_HAND, POINTS)
 
 
+def store_recounts(dataset: Dataset, recounts: DataFrame) -> None:
+    """Write stored `recounts` of both counters to their tables, side by side."""
+    run_together(dataset.spark, [partial(counter.store, dataset, recounts) for counter in COUNTERS])
+
+
 def drifted_counters(db: Exchange) -> DataFrame:
     """The cached counters that are null or differ from the ledger."""
     recounts = union_all(counter.refreshed(db, clock=None) for counter in COUNTERS)

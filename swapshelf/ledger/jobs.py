@@ -93,7 +93,7 @@ def _refresh(
     with dataset.transaction() as db:
         dataset.replace(last_changes, counter.refreshed(db, clock, ids).where(CHANGED))
         changes = dataset.tables[last_changes]
-        dataset.upsert(counter.table, counter.changed_rows(db, changes), ["id"])
+        counter.store(dataset, changes)
     marked = mark_matches(dataset.tables[counter.table], changes.select("id"), "changed")
     return marked.select("id", counter.column, "changed", "updated_at")
 
@@ -122,8 +122,7 @@ def refresh_user_points(
 
 def _backfill(dataset: Dataset, counter: Counter, clock: datetime | None) -> DataFrame:
     with dataset.transaction() as db:
-        changed = counter.changed_rows(db, counter.backfilled(db, clock))
-        dataset.upsert(counter.table, changed, ["id"])
+        counter.store(dataset, materialize(counter.backfilled(db, clock).where(CHANGED)))
     return dataset.tables[counter.table].select("id", counter.column, "updated_at")
 
 

@@ -5,7 +5,9 @@ one transaction, and does nothing if the dataset has already taken those request
 first change counts the ledger. Later ones read and move the totals that it stored.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,14 +22,14 @@ from swapshelf.ledger.changes import (
     vet_donations,
     with_stored_copy,
 )
-from swapshelf.ledger.counters import COPIES_ON_HAND, COUNTERS, POINTS
+from swapshelf.ledger.counters import COPIES_ON_HAND, POINTS, Counter
 from swapshelf.ledger.guards import first_failures
 from swapshelf.ledger.replay import ROW_ORDER, replay
-from swapshelf.ledger.totals import open_totals, post_changes
-from swapshelf.operators.frames import look_up, union_all
+from swapshelf.ledger.totals import keep_totals
+from swapshelf.operators.frames import look_up
 from swapshelf.operators.running import with_new_ids
 from swapshelf.schema import LEDGER
-from swapshelf.sources.dataset import Dataset
+from swapshelf.sources.dataset import Dataset, run_together
 from swapshelf.sources.scratch import materialize, materialize_measured
 
 
@@ -35,19 +37,29 @@ def _claim(dataset: Dataset, job: str, *operations: str) -> bool:
     return dataset.claim_requests(job, "stock_requests", *operations)
 
 
-def _refresh_counters(dataset: Dataset, touched: DataFrame, clock: datetime, log: str) -> None:
-    """Copy to the titles and members in the two columns of `touched` their present totals."""
-    open_totals(dataset)
-    db = dataset.tables
-    title, member = touched.columns
-    recounts = union_all(
-        [
-            COPIES_ON_HAND.posted(db, clock, touched.select(title)),
-            POINTS.posted(db, clock, touched.select(member)),
-        ]
-    )
-    recounts = dataset.log(log, recounts)
-    dataset.write(update={each.table: each.changed_rows(db, recounts) for each in COUNTERS})
+def _book(
+    dataset: Dataset,
+    write_ledger: Callable[[], None],
+    move_totals: Callable[[], None],
+    touched: DataFrame,
+    clock: datetime,
+    log: str,
+) -> None:
+    """While the ledger is written, move the totals and copy them to the cached counters.
+
+    `touched` has the titles and then the members whose counters are refreshed and go into `log`.
+    """
+
+    def refresh(counter: Counter, column: str) -> None:
+        recounts = counter.posted(dataset.tables, clock, touched.select(column))
+        counter.store(dataset, dataset.log(log, recounts))
+
+    def settle_accounts() -> None:
+        move_totals()
+        pairs = zip((COPIES_ON_HAND, POINTS), touched.columns, strict=True)
+        run_together(dataset.spark, [partial(refresh, *pair) for pair in pairs])
+
+    run_together(dataset.spark, [write_ledger, settle_accounts])
 
 
 def post_donations(dataset: Dataset, clock: datetime) -> None:
@@ -59,10 +71,11 @@ def post_donations(dataset: Dataset, clock: datetime) -> None:
         vetted = dataset.log("donation_outcomes", vet_donations(db, donations))
         copies = donated_copies(vetted.where("ok"), stamp(clock))
         rejects = vetted.where("NOT ok").selectExpr(*donations.columns, "'reference' AS reason")
-        dataset.write(append={LEDGER.name: copies}, log={"rejected_donations": rejects})
-        post_changes(dataset, added=copies)
+        logs = {"rejected_donations": rejects}
+        write_ledger = partial(dataset.write, append={LEDGER.name: copies}, log=logs)
+        move_totals = partial(keep_totals, dataset, db, added=copies)
         credited = copies.select("id_books", "received_from")
-        _refresh_counters(dataset, credited, clock, "donation_recounts")
+        _book(dataset, write_ledger, move_totals, credited, clock, "donation_recounts")
 
 
 def post_claims(dataset: Dataset, operation: str, clock: datetime) -> None:
@@ -78,11 +91,12 @@ def post_claims(dataset: Dataset, operation: str, clock: datetime) -> None:
         rejects = outcomes.where("outcome <> 'ok'").selectExpr(
             "seq", "op", "id AS id_copy", "id_users", "outcome AS reason"
         )
-        dataset.write(update={LEDGER.name: copies}, log={"rejected_claims": rejects})
+        logs = {"rejected_claims": rejects}
+        write_ledger = partial(dataset.write, update={LEDGER.name: copies}, log=logs)
         replaced = stored_copies(claims).join(copies, "id", "semi")
-        post_changes(dataset, added=copies, removed=replaced)
+        move_totals = partial(keep_totals, dataset, db, added=copies, removed=replaced)
         touched = copies.select("id_books", "received_by")
-        _refresh_counters(dataset, touched, clock, f"{operation}_recounts")
+        _book(dataset, write_ledger, move_totals, touched, clock, f"{operation}_recounts")
 
 
 def post_committed_updates(dataset: Dataset, clock: datetime) -> None:
@@ -92,10 +106,10 @@ def post_committed_updates(dataset: Dataset, clock: datetime) -> None:
     with dataset.transaction() as db:
         updates = materialize(with_stored_copy(db, db["stock_requests"]))
         copies = materialize(updated_copies(updates, clock))
-        dataset.upsert(LEDGER.name, copies, LEDGER.key)
-        post_changes(dataset, added=copies, removed=stored_copies(updates))
+        write_ledger = partial(dataset.upsert, LEDGER.name, copies, LEDGER.key)
+        move_totals = partial(keep_totals, dataset, db, copies, removed=stored_copies(updates))
         touched = copies.select("id_books", "received_by")
-        _refresh_counters(dataset, touched, clock, "update_recounts")
+        _book(dataset, write_ledger, move_totals, touched, clock, "update_recounts")
 
 
 def post_statements(dataset: Dataset, clock: datetime, requests: DataFrame | None = None) -> None:
@@ -111,17 +125,17 @@ def post_statements(dataset: Dataset, clock: datetime, requests: DataFrame | Non
         numbered = with_new_ids(donations, in_order, db.highest_id(LEDGER.name))
         new_copies, donated = materialize_measured(donated_copies(numbered, stamp(clock)))
         copies = updated_copies(updates, clock, in_order)
-        dataset.write(
-            update={LEDGER.name: copies},
-            log={
-                "statement_outcomes": outcomes,
-                "rejected_statements": outcomes.where("outcome <> 'ok'"),
-            },
-        )
-        if donated:
-            dataset.append(LEDGER.name, new_copies)
-        post_changes(dataset, added=new_copies.union(copies), removed=stored_copies(updates))
+        rejects = outcomes.where("outcome <> 'ok'")
+        logs = {"statement_outcomes": outcomes, "rejected_statements": rejects}
+
+        def write_ledger() -> None:
+            dataset.write(update={LEDGER.name: copies}, log=logs)
+            if donated:
+                dataset.append(LEDGER.name, new_copies)
+
+        added, removed = new_copies.union(copies), stored_copies(updates)
+        move_totals = partial(keep_totals, dataset, db, added, removed)
         # A reservation touches whoever has the copy, and any later taker has an issue of their own.
         member = "IF(op = 'reserve', received_by, id_users) AS member"
         touched = accepted.selectExpr("id_books", member)
-        _refresh_counters(dataset, touched, clock, "statement_recounts")
+        _book(dataset, write_ledger, move_totals, touched, clock, "statement_recounts")

@@ -41,13 +41,14 @@ def net(entries: DataFrame, *keys: str) -> DataFrame:
     return aggregate(entries, [*keys, *ACCOUNT], delta="sum(delta)").where("delta <> 0")
 
 
-def recounted_totals(db: Exchange) -> DataFrame:
-    """Every `total` that is not zero, from a scan of the ledger and the carried balances."""
+def recounted_totals(db: Exchange, *pending: DataFrame) -> DataFrame:
+    """Every `total` that is not zero, from the ledger, carried balances and `pending` entries."""
     carried = db[CARRIED_BALANCES].selectExpr(
         "stack(2, 'points', id_users, given - taken, 'reserved', id_users, reserved)"
         " AS (account, id, delta)"
     )
-    return net(copy_entries(db.ledger).unionByName(carried)).withColumnRenamed("delta", "total")
+    entries = union_all([copy_entries(db.ledger), carried, *pending])
+    return net(entries).withColumnRenamed("delta", "total")
 
 
 def open_totals(dataset: Dataset, name: str = TOTALS) -> None:
@@ -66,14 +67,27 @@ def post_changes(dataset: Dataset, added: DataFrame, removed: DataFrame | None =
     db = dataset.tables
     if TOTALS not in db:
         return
-    sides = [copy_entries(added), *([] if removed is None else [copy_entries(removed, -1)])]
-    deltas, moved = materialize_measured(net(union_all(sides)))
+    deltas, moved = materialize_measured(net(_moves(added, removed)))
     if moved:
         current = deltas.join(db.pruned(TOTALS, deltas), ACCOUNT, "left")
         totals = current.selectExpr(*ACCOUNT, "coalesce(total, 0) + delta AS total")
         dataset.upsert(TOTALS, totals, ACCOUNT)
 
 
+def keep_totals(
+    dataset: Dataset, before: Exchange, added: DataFrame, removed: DataFrame | None = None
+) -> None:
+    """`post_changes`, but a dataset without totals starts them from its tables `before` the change.
+
+    Neither way reads the changed ledger, so that can be written at the same time.
+    """
+    dataset.bucket(TOTALS, "id", ddl=TOTALS_DDL)
+    if TOTALS in before:
+        post_changes(dataset, added, removed)
+    else:
+        dataset.replace(TOTALS, recounted_totals(before, _moves(added, removed)))
+
+
 def stored_totals(db: Exchange, account: str, ids: DataFrame) -> DataFrame:
     """The `id` and `total` of one account for the only column of `ids`. A missing one is zero."""
     return db.rows_for(TOTALS, ids.toDF("id")).where(f"account = '{account}'").drop("account")
@@ -95,6 +109,11 @@ def standings(db: Exchange, members: DataFrame) -> DataFrame:
     )
 
 
+def _moves(added: DataFrame, removed: DataFrame | None) -> DataFrame:
+    entries = copy_entries(added)
+    return entries if removed is None else entries.union(copy_entries(removed, -1))
+
+
 def _entries(rows: DataFrame, signs: dict[str, int], *kept: str) -> DataFrame:
     """`signs` has the sign of each version of a copy, under the prefix of its columns."""
     values = ", ".join(

@@ -58,6 +58,14 @@ def supersede(rows: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFram
     return kept.unionByName(newer).select(rows.columns)
 
 
+def amended(rows: DataFrame, values: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows`, with the columns of `values` where those hold their key. A null is set as well."""
+    names = [name for name in values.columns if name not in key]
+    new = values.select(*key, F.struct(*names).alias("_new"))
+    columns = {name: F.expr(f"IF(_new IS NULL, {name}, _new.{name})") for name in names}
+    return rows.join(new, list(key), "left").withColumns(columns).select(rows.columns)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from swapshelf.catalog.jobs import apply_additions
 from swapshelf.integrity import checks
 from swapshelf.integrity.id_changes import with_changed_ids
 from swapshelf.integrity.jobs import apply_deletions, apply_id_changes
-from swapshelf.ledger.counters import CHANGED, COUNTERS
+from swapshelf.ledger.counters import CHANGED, COUNTERS, store_recounts
 from swapshelf.ledger.posting import post_statements
 from swapshelf.loading.jobs import apply_load
 from swapshelf.operators.frames import aggregate, table_sizes, union_all
@@ -70,8 +70,7 @@ def _correct_counters(dataset: Dataset, clock: datetime) -> DataFrame:
     if dataset.claim("daily run", "counters"):
         with dataset.transaction() as db:
             recounts = union_all(counter.refreshed(db, clock) for counter in COUNTERS)
-            changes = dataset.log("corrected_counters", recounts.where(CHANGED))
-            dataset.write(update={each.table: each.changed_rows(db, changes) for each in COUNTERS})
+            store_recounts(dataset, dataset.log("corrected_counters", recounts.where(CHANGED)))
     return dataset.logged("corrected_counters")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swapshelf import schema
-from swapshelf.operators.frames import supersede
+from swapshelf.operators.frames import amended, supersede
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
 from swapshelf.sources.manifest import REQUEST_NUMBERS, Manifest
@@ -208,14 +208,19 @@ class Dataset:
             self.replace(name, rows)
             return
         rows, count = materialize_measured(rows)
-        if not count:
-            return
-        keys = rows.select(*key)
-        if files.is_pruned_by(keys):
-            part = files.pruned(keys)
-        else:
-            part = files.where(self.spark, lambda stored: stored.join(keys, list(key), "semi"))
-        self._swap(name, part, supersede(part.read(self.spark), rows, key))
+        if count:
+            part = self._holding(name, rows.select(*key))
+            self._swap(name, part, supersede(part.read(self.spark), rows, key))
+
+    def amend(self, name: str, values: DataFrame) -> None:
+        """Set the columns of `values`, a stored table with one row per `id`, in the rows it names.
+
+        It rewrites the same files as `upsert`, but nobody has to fetch the rows' other columns from
+        the whole table first. An id that the table lacks is ignored.
+        """
+        part = self._holding(name, values.select("id"))
+        if part.locations:
+            self._swap(name, part, amended(part.read(self.spark), values, ["id"]))
 
     def log(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep rows about this delivery, such as outcomes or rejects, and read them back."""
@@ -256,6 +261,12 @@ class Dataset:
         if name in _SEQUENCES:
             self.last_id(_SEQUENCES[name])
 
+    def _holding(self, name: str, keys: DataFrame) -> TableFiles:
+        files = self.files(name)
+        if files.is_pruned_by(keys):
+            return files.pruned(keys)
+        return files.where(self.spark, lambda stored: stored.join(keys, keys.columns, "semi"))
+
     def _swap(self, name: str, part: TableFiles, rows: DataFrame) -> TableFiles:
         rest = replace(self.files(name).without(self.spark, part), ddl=ddl_of(rows))
         paths = self._write(name, rows, rest)

@@ -94,6 +94,24 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, source, tar
     assert rows_of(dataset.tables["t"].selectExpr("count(*)", "sum(value)")) == [(801, 4)]
 
 
+@pytest.mark.parametrize("in_buckets", [False, True])
+def test_an_amendment_sets_only_its_columns_and_rows(spark, source, target, in_buckets):
+    dataset = Dataset(spark, source, target)
+    dataset.replace("t", spark.range(0, 800, 1, 8).selectExpr("0 AS value", "id", "-id AS other"))
+    if in_buckets:
+        dataset.bucket("t", "id")
+    before = set(dataset.tables["t"].inputFiles())
+    dataset.amend("t", values(spark, [], 1))
+    assert set(dataset.tables["t"].inputFiles()) == before
+
+    new = {5: None, 701: 2**40, 900: 1}
+    dataset.amend("t", frame(spark, "id bigint, value bigint", new.items()))
+    assert len(before - set(dataset.tables["t"].inputFiles())) <= len(new)
+    expected = [(n, new.get(n, 0), -n) for n in range(800)]
+    assert dataset.tables["t"].columns == ["value", "id", "other"]
+    assert rows_of(dataset.tables["t"].select("id", "value", "other")) == expected
+
+
 def test_files_that_were_rewritten_cannot_be_rewritten_again(spark, source, target):
     dataset = Dataset(spark, source, target)
     part = dataset.files("authors").where(spark, lambda rows: rows.where("id = 1"))
