@@ -18,8 +18,8 @@ UPDATED_COLUMNS = {"reserve": "reserved_by", "issue": "received_by"}
 
 def with_unknown_ids(db: Exchange, requests: DataFrame) -> DataFrame:
     """Add `dangling`: whether the request's member, or the title it donates, is not stored."""
-    marked = mark_matches(requests, db.ids("users"), "known_member")
-    return mark_matches(marked, db.ids("books"), "known_title").selectExpr(
+    marked = mark_matches(requests, db.ids_for("users", requests), "known_member")
+    return mark_matches(marked, db.ids_for("books", requests), "known_title").selectExpr(
         *requests.columns,
         """id_users IS NOT NULL AND NOT known_member
             OR op = 'donate' AND id_books IS NOT NULL AND NOT known_title AS dangling""",
@@ -64,7 +64,7 @@ def first_claims(db: Exchange, operation: str) -> DataFrame:
     """Each copy's earliest request by a stored member, with one statement for each member."""
     requests = db["stock_requests"].where(f"op = '{operation}'")
     earliest = aggregate(
-        look_up(requests, db.ids("users"), "id_users", "semi"),
+        look_up(requests, db.ids_for("users", requests), "id_users", "semi"),
         ["id_copy", "op"],
         id_users="min_by(id_users, seq)",
         seq="min(seq)",

@@ -23,6 +23,7 @@ _JOB_MODULES = (
     "plans.daily_run",
     "plans.diff",
     "plans.install",
+    "plans.layout",
     "plans.publish",
     "plans.sql_desk",
     "reports.jobs",

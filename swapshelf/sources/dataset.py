@@ -168,6 +168,11 @@ class Dataset:
             paths = self._write(name, files.read(self.spark), layout) if files.locations else []
             self.attach(name, replace(layout, paths=paths))
 
+    def bucket_applied(self, feed: str) -> None:
+        """Keep the numbers of a feed's applied requests in buckets, so that few are looked up."""
+        number = REQUEST_NUMBERS[feed]
+        self.bucket(f"applied_{feed}", number, ddl=f"{number} bigint, delivery string")
+
     def replace(self, name: str, rows: DataFrame) -> None:
         self._remember_ids(name)
         before = self._state.tables.get(name, TableFiles("", []))

@@ -166,6 +166,11 @@ class Exchange:
         """The ids of a declared table, named `column` or as other tables usually name them."""
         return self.declared(name).selectExpr(f"id AS {column or 'id_' + name}")
 
+    def ids_for(self, name: str, rows: DataFrame) -> DataFrame:
+        """The `ids` of a stored table to join with `rows`, read as `pruned` does."""
+        named = rows.selectExpr(f"id_{name} AS id").where("id IS NOT NULL")
+        return self.pruned(name, named).selectExpr(f"id AS id_{name}")
+
     def highest_id(self, name: str) -> Column:
         """The last id that a table has ever used, or 0: a constant, or else a scalar subquery."""
         if name in self.last_ids:

@@ -11,8 +11,6 @@ from swapshelf.schema import DEFAULT_CLOCK, FEEDS
 from swapshelf.sources.dataset import Dataset
 from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
-_APPLIED = "request_id bigint, delivery string"
-
 
 def stream_add_books(
     spark: SparkSession,
@@ -46,5 +44,5 @@ def _add_batch(dataset: Dataset, calls: DataFrame, clock: datetime) -> None:
     """A batch opens the buckets of its authors and request numbers. The last id is known."""
     dataset.claim("stream_add_books", "add_book requests")
     dataset.bucket("authors", "id")
-    dataset.bucket("applied_catalog_requests", "request_id", ddl=_APPLIED)
+    dataset.bucket_applied("catalog_requests")
     write_additions(dataset, dataset.take("catalog_requests", calls), clock)

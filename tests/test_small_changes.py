@@ -12,7 +12,9 @@ from swapshelf.ledger import jobs
 from swapshelf.ledger.totals import TOTALS, open_totals
 from swapshelf.plain_sql import statement_for
 from swapshelf.plans.daily_run import exchange_daily_run
+from swapshelf.plans.layout import dataset_partition
 from swapshelf.registry import all_jobs
+from swapshelf.sources.dataset import BUCKETS_SETTING
 from tests import brute_force
 from tests.support import assert_matches_sql, deliver, rows_moved, rows_of, write_export
 
@@ -87,6 +89,47 @@ def files_of(spark, folder: str) -> set[str]:
     return {file for name in STORED for file in db[name].inputFiles()}
 
 
+def test_desk_deliveries_to_a_partitioned_dataset_scan_no_table(spark, tmp_path):
+    spark, size, target = spark.newSession(), 32_000, str(tmp_path / "dataset")
+    spark.conf.set(BUCKETS_SETTING, "64")
+    source = write_export(
+        tmp_path / "export",
+        users=[{"id": n, "books_count": 1} for n in range(size)],
+        books=[{"id": n, "book_count": 1} for n in range(size)],
+        books_on_stock=[{"id": n, "id_books": n, "received_from": n} for n in range(size)],
+    )
+    dataset_partition(spark, source, target)
+    laid_out = files_of(spark, target)
+    dataset_partition(spark, source, target)
+    assert files_of(spark, target) == laid_out
+
+    # Member 7 earns a second point, and so gets two of three copies. Request 1 comes twice.
+    deliveries = [
+        (jobs.stock_donate, [(1, "donate", None, 9)]),
+        (jobs.stock_reserve, [(2, "reserve", 3, None)]),
+        (jobs.stock_issue, [(3, "issue", 3, None)]),
+        (
+            jobs.ledger_replay,
+            [(1, "donate", None, 9), (4, "issue", 4, None), (5, "issue", 5, None)],
+        ),
+    ]
+    for job, requests in deliveries:
+        rows = [(seq, seq, *request, 7, datetime(2021, 1, 1)) for seq, *request in requests]
+        with rows_moved(spark) as moved:
+            job(spark, write_export(tmp_path / job.__name__, stock_requests=rows), target).collect()
+        assert 0 < moved["read"] < size / 2 and 0 < moved["written"] < size / 8, (job, moved)
+
+    db = open_exchange(spark, target)
+    assert rows_of(db.users.where("books_count <> 1").select("id", "books_count")) == [(7, 0)]
+    titles = db.books.where("book_count <> 1").select("id", "book_count")
+    assert rows_of(titles) == [(3, 0), (4, 0), (9, 2)]
+    copies = db.ledger.where("7 IN (received_from, reserved_by, received_by)")
+    expected = [(3, 7, 7), (4, None, 7), (7, None, None), (size, None, None)]
+    assert rows_of(copies.select("id", "reserved_by", "received_by")) == expected
+    totals = brute_force.totals(db.ledger.toArrow().to_pylist())
+    assert {row[:2]: row.total for row in db[TOTALS].collect() if row.total} == totals
+
+
 def one_file_per_member(folder: Path, *calls: dict) -> str:
     """File n of every table has the rows of member n and title n."""
     source = write_export(folder, catalog_requests=calls)
