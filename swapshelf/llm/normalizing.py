@@ -80,30 +80,35 @@ def _offset(unit: int) -> int:
 class Normalizer(NamedTuple):
     """Applies `rules`, and then the settings for spaces.
 
-    They may `pad` a text with one in front, `squeeze` runs into one and drop those at both ends,
-    and `mark` each with `SPACE_MARK`.
+    They may `pad` a text with one, `squeeze` runs into one and drop those at both ends, and `mark`
+    each with `SPACE_MARK`. The padding goes in front, unless spaces are `trailing` parts of words.
     """
 
     rules: CharacterMap
     pad: bool
     squeeze: bool
     mark: bool
+    trailing: bool
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normal form, and the offset in `text` of each of its bytes and of its end."""
         normal, origins = self._mapped(text)
         if self.squeeze:
             normal, origins = _without_extra_spaces(normal, origins)
-        if self.pad and text:
-            start = self._after_leading_spaces(text) if self.squeeze else 0
+        start = self._after_leading_spaces(text) if self.squeeze else 0
+        if self.pad and text and not self.trailing:
             normal, origins = b" " + normal, np.concatenate([[start], origins], dtype=np.int32)
         if self.mark:
             is_space = np.frombuffer(normal + b"\0", np.uint8) == _SPACE
             origins = origins.repeat(np.where(is_space, len(SPACE_MARK), 1))
             normal = normal.replace(b" ", SPACE_MARK)
+        space = SPACE_MARK if self.mark else b" "
         if self.squeeze:
-            normal = normal.decode().rstrip(SPACE_MARK.decode() if self.mark else " ").encode()
-        return normal, origins[: len(normal) + 1]
+            normal = normal.decode().rstrip(space.decode()).encode()
+        origins = origins[: len(normal) + 1]
+        if self.pad and self.trailing and start < len(text):
+            return normal + space, np.pad(origins, (0, len(space)), "edge")
+        return normal, origins
 
     def _after_leading_spaces(self, text: bytes) -> int:
         at = 0

@@ -41,13 +41,11 @@ class PieceModel:
         model = _fields(serialized)
         pieces = [_last_values(piece) for piece in model[_PIECES]]
         training, settings = (_last_values(*model[part]) for part in (_TRAINING, _NORMALIZATION))
-        if training.get(_SPACE_AS_SUFFIX):
-            raise ValueError("models that put the space at the end of a word are not supported")
 
         symbols = [piece[_SPELLING] for piece in pieces if piece.get(_KIND) == _USER_DEFINED]
         rules = CharacterMap(settings.get(_CHARACTER_MAP, b""), symbols)
         switches = (bool(settings.get(number, True)) for number in (_PAD, _SQUEEZE, _MARK))
-        self.normalizer = Normalizer(rules, *switches)
+        self.normalizer = Normalizer(rules, *switches, bool(training.get(_SPACE_AS_SUFFIX)))
         spellings = [piece[_SPELLING] for piece in pieces]
         is_byte = self._original.is_byte(list(range(len(pieces))))
         self._sizes = np.where(is_byte, 1, list(map(len, spellings)))

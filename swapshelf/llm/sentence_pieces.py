@@ -15,13 +15,16 @@ from swapshelf.llm.frames import Workspace
 from swapshelf.llm.piece_model import PieceModel
 
 
-def encode_pieces(documents: DataFrame, model_file: str, round_trip: bool = False) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model_file: str, round_trip: bool = False, characters: bool = False
+) -> DataFrame:
     """Add the `ids` that the `sentencepiece` library gives each `text`, and their `offsets`.
 
     Piece i covers the UTF-8 bytes of the original text from `offsets[i]` up to `offsets[i + 1]`.
     Where several pieces share one character or one rule's replacement, the last covers it and the
     others are empty. No begin or end id is added. With `round_trip`, the ids are also `decoded`,
-    which saves a second pass through `decode_pieces`.
+    which saves a second pass through `decode_pieces`. With `characters`, `char_offsets` has the
+    same places in code points, the unit of the spans that the other operators report.
 
     Every row gives one row, so an empty table gives none, and equal texts get equal results. A null
     or empty text has no ids and the one offset 0. A task needs memory in proportion to its longest
@@ -32,12 +35,18 @@ def encode_pieces(documents: DataFrame, model_file: str, round_trip: bool = Fals
 
     def encode(texts: list[str]) -> list:
         ids, offsets = model().encode(texts)
-        decoded = [list(map(model().decode, ids))] if round_trip else []
-        return [_as_lists(ids), _as_lists(offsets), *decoded]
+        columns = [_as_lists(ids), _as_lists(offsets)]
+        if round_trip:
+            columns.append(list(map(model().decode, ids)))
+        if characters:
+            columns.append(_as_lists(list(map(_in_code_points, texts, offsets))))
+        return columns
 
     added = {"ids": "array<int>", "offsets": "array<int>"}
     if round_trip:
         added["decoded"] = "string"
+    if characters:
+        added["char_offsets"] = "array<int>"
     ddl = ", ".join(map(" ".join, added.items()))
     return work.result(with_computed(work.rows, encode, ddl, "text"), *added)
 
@@ -75,5 +84,10 @@ def covered_texts() -> Column:
     return F.transform(F.array(F.col("text").cast("binary")), cut)[0]
 
 
+def _in_code_points(text: str, offsets: np.ndarray) -> np.ndarray:
+    later_bytes = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) & 0xC0 == 0x80)
+    return offsets - np.searchsorted(later_bytes, offsets).astype(np.int32)
+
+
 def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]), np.concatenate(arrays))

@@ -47,6 +47,7 @@ def without_byte_pieces(model: bytes) -> bytes:
 
 
 OWN_SYMBOL = field(1, field(1, "<Ｘ>".encode()) + field(3, 4))
+TRAILING_SPACE = field(2, field(24, 1))
 # The supplied model has no rules, so these give it the library's compiled maps and other settings.
 VARIANTS = {
     "as supplied": lambda model: model,
@@ -55,6 +56,8 @@ VARIANTS = {
     "own symbol": lambda model: model + normalization("nmt_nfkc_cf", 0, 1) + OWN_SYMBOL,
     "piece across words": lambda model: model + field(1, field(1, "a▁the".encode())),
     "unigram": lambda model: model + field(2, field(3, 1)),
+    "trailing space": lambda model: model + TRAILING_SPACE + field(1, field(1, "the▁".encode())),
+    "trailing, squeezing": lambda model: model + TRAILING_SPACE + normalization("nmt_nfkc", 1, 1),
     "unknown pieces": without_byte_pieces,
 }
 
@@ -68,7 +71,8 @@ def model_file(tokenizer_folder) -> str:
 def models(request, model_file) -> tuple[PieceModel, SentencePieceProcessor]:
     serialized = VARIANTS[request.param](Path(model_file).read_bytes())
     model = PieceModel(serialized)
-    assert model.by_word == (request.param not in ("piece across words", "unigram"))
+    cut_whole = ("piece across words", "unigram", "trailing space")
+    assert model.by_word == (request.param not in cut_whole)
     return model, SentencePieceProcessor(model_proto=serialized)
 
 
@@ -114,6 +118,17 @@ def test_pieces_point_into_the_original_text(spark, model_file, tmp_path):
     assert by_id(decode_pieces(encoded, str(squeezing)), "decoded") == ["fine Tea🦩", ""]
 
 
+def test_offsets_in_code_points_name_the_same_places(spark, model_file):
+    texts = ["Grüße an 🦩 и ёжика", "plain", "", None, "각" * 500]
+    encoded = encode_pieces(numbered(spark, texts), model_file, round_trip=True, characters=True)
+    rows = encoded.collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = row.text or ""
+        assert [len(text[:at].encode()) for at in row.char_offsets] == row.offsets
+        assert row.char_offsets[-1] == len(text) and row.decoded == text
+
+
 def test_lists_that_are_no_ids_decode_to_null(spark, model_file):
     lists = [[1, 264, 2], [243], [], None, [264, None], [-1], [32_000], [2**32 + 264]]
     rows = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<long>")
