@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from swapshelf.llm.batches import SLICE_BYTES, share, text_slices, with_computed
 from swapshelf.llm.frames import Workspace, join_by_size
-from swapshelf.llm.window_network import CLASS_BITS, CLASSES, EDGE, WindowNetwork, per_unit
+from swapshelf.llm.window_network import CLASS_BITS, CLASSES, EDGE, WindowNetwork, per_unit, totals
 from swapshelf.llm.word_trees import TREE_WIDTH, WordTrees
 from swapshelf.llm.words import Words, unicode_alphabet
 from swapshelf.operators.frames import aggregate
@@ -142,8 +142,8 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
         scored.withColumns({"text": F.lit(""), "row": F.monotonically_increasing_id()})
     )
     rare = scored.selectExpr("row", "explode(rare) AS word").join(model.word_counts, "word", "left")
-    log_count = f"CAST(ln(coalesce(count, {UNSEEN_COUNT})) AS decimal(8, 6))"
-    rest = aggregate(rare, ["row"], rest=f"double(sum({log_count}))")
+    millionths = f"bigint(rint(1e6 * ln(coalesce(double(count), {UNSEEN_COUNT}))))"
+    rest = aggregate(rare, ["row"], rest=f"sum({millionths}) / 1e6")
     complete = scored.join(rest, "row", "left").selectExpr(
         "*",
         "known + coalesce(rest, 0) AS log_likelihood",
@@ -239,7 +239,7 @@ def _train_copy(
             gradient *= LEARNING_RATE
             gradient /= np.sqrt(squares, out=buffer)
             network.move(gradient)
-            np.add.at(node_squares, nodes, np.einsum("ij,ij->i", of_nodes, of_nodes))
+            np.add.at(node_squares, nodes, totals(np.square(of_nodes)))
             of_nodes *= per_unit(TREE_LEARNING_RATE / np.sqrt(node_squares.take(nodes)))
             network.move_vectors(nodes, of_nodes)
             steps += 1

@@ -41,8 +41,9 @@ class WindowNetwork:
     def __init__(self, class_counts: np.ndarray, trees: WordTrees, radius: int, seed: int = 0):
         self.radius, self._trees, random = radius, trees, np.random.default_rng(seed)
         shares = (class_counts + 1e-3).reshape(BRANCHES, BRANCHES)
-        self._group_bias = np.log(shares.sum(1) / shares.sum()).astype(np.float32)
-        self._class_bias = np.log(shares / shares.sum(1, keepdims=True)).astype(np.float32)
+        levels = shares.sum(1) / shares.sum(), shares / shares.sum(1, keepdims=True)
+        self._biases = np.log(np.broadcast_arrays(*levels)).astype(np.float32)
+        self._cells = np.arange((CLASSES + 1) * WIDTH // 2).reshape(CLASSES + 1, -1)
         self._first_rows = BRANCHES + CLASSES + np.arange(2 * radius)[:, None] * (CLASSES + 1)
         embeddings = random.normal(0, 0.1, (2 * radius * (CLASSES + 1), WIDTH))
         outputs = np.zeros((BRANCHES + CLASSES, WIDTH))
@@ -55,10 +56,10 @@ class WindowNetwork:
         order, groups = _by_group(_parts(targets)[0])
         around, beside = _parts(contexts.take(order, axis=1))
         targets, leaves = _parts(targets[order])
-        hidden, logits = self._forward(around + self._first_rows, beside, groups)
+        hidden, logits = self._forward(around, beside, targets, groups)
         chosen = logits.take(_choices(targets))
         result = np.empty(len(targets))
-        result[order] = (chosen - np.log(_totals(np.exp(logits, out=logits)))).sum(axis=0)
+        result[order] = (chosen - np.log(totals(np.exp(logits, out=logits)))).sum(axis=0)
         placed = np.flatnonzero(leaves > 0)
         _, turns, _, odds = self._descend(leaves[placed], hidden[placed, :TREE_WIDTH])
         result[order[placed]] -= np.log1p(np.exp(odds * (1 - 2 * turns))).sum(axis=0)
@@ -69,16 +70,15 @@ class WindowNetwork:
         order, groups = _by_group(_parts(targets)[0])
         around, beside = _parts(contexts.take(order, axis=1))
         targets, leaves = _parts(targets[order])
-        rows = around + self._first_rows
-        hidden, logits = self._forward(rows, beside, groups)
+        hidden, logits = self._forward(around, beside, targets, groups)
         errors = np.exp(logits, out=logits)
-        errors *= (-1 / _totals(errors))[:, :, None]
+        errors *= (-1 / totals(errors))[:, :, None]
         errors.ravel()[_choices(targets)] += 1
 
         gradient = np.zeros_like(self.weights)
         gradient[:BRANCHES] = errors[0].T @ hidden
         back = errors[0] @ self.weights[:BRANCHES]
-        for _, members, outputs in groups:
+        for members, outputs in groups:
             within = errors[1, members]
             within.T.dot(hidden[members], out=gradient[outputs])
             back[members] += within.dot(self.weights[outputs])
@@ -91,8 +91,9 @@ class WindowNetwork:
         of_nodes = np.multiply(misses, inputs, out=misses).reshape(-1, TREE_WIDTH)
 
         back *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        for neighbour in rows:
-            _add_rows(gradient, neighbour, back)
+        embeddings = _paired(gradient[BRANCHES + CLASSES :]).reshape(len(around), -1)
+        for table, classes in zip(embeddings, around):
+            np.add.at(table, self._cells.take(classes, axis=0).ravel(), _paired(back).ravel())
         with_leaf = np.flatnonzero(beside > 0)
         of_leaves = back[:, :TREE_WIDTH].take(with_leaf, axis=0, mode="wrap")
         touched = np.concatenate([nodes.ravel(), beside.take(with_leaf)])
@@ -103,27 +104,31 @@ class WindowNetwork:
         self.weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=self.weights)
 
     def move_vectors(self, nodes: np.ndarray, steps: np.ndarray) -> None:
-        _add_rows(self.vectors, nodes, steps.astype(np.float32, copy=False))
+        """Nodes may repeat."""
+        for column, added in zip(_paired(self.vectors).T, _paired(steps).T):
+            np.add.at(column, nodes, added)
 
     def _descend(self, leaves: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         """On the way to each leaf: the nodes, turns, vectors and log odds of going right."""
         nodes, turns = self._trees.paths(leaves)
         vectors = self.vectors.take(nodes, axis=0)
-        odds = _totals(vectors * inputs) + self._trees.biases.take(nodes)
+        odds = totals(vectors * inputs) + self._trees.biases.take(nodes)
         return nodes, turns, vectors, odds.clip(-_MAX_ODDS, _MAX_ODDS)
 
-    def _forward(self, rows: np.ndarray, leaves: np.ndarray, groups: list) -> tuple:
+    def _forward(
+        self, around: np.ndarray, leaves: np.ndarray, targets: np.ndarray, groups: list
+    ) -> tuple[np.ndarray, np.ndarray]:
+        rows = around + self._first_rows
         hidden = self.weights.take(rows[0], axis=0)
         for neighbour in rows[1:]:
             hidden += self.weights.take(neighbour, axis=0)
         hidden[:, :TREE_WIDTH] += self.vectors.take(leaves, axis=0).sum(axis=0)
         np.tanh(hidden, out=hidden)
         logits = np.empty((2, len(hidden), BRANCHES), np.float32)
-        upper = hidden.dot(self.weights[:BRANCHES].T, out=logits[0])
-        upper += self._group_bias
-        for group, members, outputs in groups:
-            lower = hidden[members].dot(self.weights[outputs].T, out=logits[1, members])
-            lower += self._class_bias[group]
+        hidden.dot(self.weights[:BRANCHES].T, out=logits[0])
+        for members, outputs in groups:
+            hidden[members].dot(self.weights[outputs].T, out=logits[1, members])
+        logits += self._biases.take(targets // BRANCHES, axis=1)
         return hidden, logits
 
 
@@ -136,18 +141,17 @@ def _parts(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tokens & 2**CLASS_BITS - 1, tokens >> CLASS_BITS
 
 
-def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Rows may repeat. Two floats are added as one complex number, which halves the work."""
-    for column, added in zip(matrix.view(np.complex64).T, values.view(np.complex64).T):
-        np.add.at(column, rows, added)
+def _paired(matrix: np.ndarray) -> np.ndarray:
+    """Two floats as one complex number, which halves the work of adding at scattered places."""
+    return matrix.astype(np.float32, copy=False).view(np.complex64)
 
 
-def _by_group(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice, slice]]]:
-    """The order that sorts targets by group; and each group, its targets and its weight rows."""
+def _by_group(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """The order that sorts targets by group; and each group's targets and weight rows."""
     group_of = (targets // BRANCHES).astype(np.uint8)
     edges = [0, *np.bincount(group_of).cumsum().tolist()]
     groups = [
-        (group, slice(start, stop), slice((group + 1) * BRANCHES, (group + 2) * BRANCHES))
+        (slice(start, stop), slice((group + 1) * BRANCHES, (group + 2) * BRANCHES))
         for group, (start, stop) in enumerate(zip(edges, edges[1:]))
         if start < stop
     ]
@@ -160,5 +164,6 @@ def _choices(targets: np.ndarray) -> tuple:
     return rows * BRANCHES + np.divmod(targets, BRANCHES)
 
 
-def _totals(terms: np.ndarray) -> np.ndarray:
+def totals(terms: np.ndarray) -> np.ndarray:
+    """Sums along the last axis. For a short one, a product is faster than `sum`."""
     return terms @ np.ones(terms.shape[-1], np.float32)

@@ -10,6 +10,7 @@ from swapshelf.llm.symbols import find_symbols
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
+_LOW_BITS = 12
 
 # Later planes hold no cased letters or punctuation.
 _FOLDED_CODE_POINTS = 0x20000
@@ -35,18 +36,26 @@ def unicode_alphabet() -> np.ndarray:
 
 def run_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function that hashes any runs `values[start:stop]` in constant time each."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * np.cumprod(np.full(len(values), _MULTIPLIER, np.uint64)), out=sums[1:])
-    inverses = np.cumprod(np.full(len(values), _INVERSE, np.uint64))
+    terms = np.multiply.outer(*_powers(_MULTIPLIER, len(values))).ravel()[: len(values) + 1]
+    terms[1:] *= values
+    sums, (high, low) = terms.cumsum(), _powers(_INVERSE, len(values))
 
     def hashes(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        mixed = (sums[stop] - sums[start]) * inverses[start]
+        inverses = high[(start + 1) >> _LOW_BITS] * low[(start + 1) & (len(low) - 1)]
+        mixed = (sums[stop] - sums[start]) * inverses
         mixed = (mixed ^ mixed >> 32) * np.uint64(_MULTIPLIER)
         return mixed ^ mixed >> 29
 
     return hashes
 
 
+def _powers(base: int, highest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of `base` for the high and for the low bits of every exponent up to `highest`."""
+    low = np.ones(2**_LOW_BITS + 1, np.uint64)
+    np.cumprod(np.full(2**_LOW_BITS, base, np.uint64), out=low[1:])
+    return low[-1] ** np.arange((highest >> _LOW_BITS) + 1, dtype=np.uint64), low[:-1]
+
+
 class Words:
     """The words of some texts, numbered through, with a 64-bit hash of each normalised word.
 
