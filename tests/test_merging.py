@@ -40,7 +40,7 @@ def test_the_survivor_inherits_everything_even_after_a_stop(spark, tmp_path, mon
         raise InterruptedError
 
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
-        broken.setattr(Dataset, "upsert", stop)
+        broken.setattr(Dataset, "amend", stop)
         merge_duplicate_titles(spark, source, target)
     assert Manifest.latest(spark, target) is None
     for _ in range(2):
