@@ -1,8 +1,9 @@
 """What the public sees: member profiles, title cards, wishlists and comment sheets."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import age_in_years
@@ -47,6 +48,26 @@ def author_lists(db: Exchange, merge_namesakes: bool = False) -> DataFrame:
     return named.groupBy("id_books").agg(listed.alias("author"))
 
 
+def _sorted_with_lists(
+    owners: DataFrame, entries: DataFrame, order: Sequence[str], **lists: Column
+) -> DataFrame:
+    """`owners` in `order`, with aggregates over the `entries` that share those columns.
+
+    Both are dealt out by range, so their texts are shuffled once to be grouped, joined and sorted.
+    The aggregates must skip nulls.
+    """
+    details = [name for name in owners.columns if name not in order]
+    measures = (column.alias(name) for name, column in lists.items())
+    return (
+        union_all([owners.select(*order, F.struct(*details).alias("_owner")), entries])
+        .repartitionByRange(*order)
+        .groupBy(*order)
+        .agg(F.collect_list("_owner").alias("_owners"), *measures)
+        .select(*order, F.inline("_owners"), *lists)
+        .orderBy(*order)
+    )
+
+
 def title_cards(db: Exchange) -> DataFrame:
     """Every title with its publisher and its lists of categories, authors and languages.
 
@@ -63,16 +84,13 @@ def title_cards(db: Exchange) -> DataFrame:
         .join(named, named.columns[0])
         .selectExpr("id_books AS id", f"{named.columns[0]} AS linked", f"name AS {kind}")
         for kind, named in names.items()
-    )
-    lists = entries.groupBy("id").agg(*(sorted_list(kind, "linked").alias(kind) for kind in names))
+    ).where("id IS NOT NULL")
+    lists = {kind: sorted_list(kind, "linked") for kind in names}
     publishers = db.declared("publishers").selectExpr("id AS id_publishers", "name_publisher")
     details = ["id", "name_book", "isbn", "anotation", "publish_year", "name_publisher"]
-    return (
-        db.books.join(publishers, "id_publishers", "left")
-        .join(lists, "id", "left")
-        .select(*details, *names, "book_count")
-        .orderBy("id")
-    )
+    titles = db.books.join(publishers, "id_publishers", "left").select(*details, "book_count")
+    cards = _sorted_with_lists(titles, entries, ["id"], **lists)
+    return cards.select(*details, *names, "book_count")
 
 
 def newest_title_cards(db: Exchange, count: int) -> DataFrame:
@@ -86,21 +104,26 @@ def wishlist_texts(db: Exchange) -> DataFrame:
     """Every member's wishes as one text. Wishes for titles without an author are left out."""
     titles = db.books.selectExpr("id AS id_books", "name_book").join(author_lists(db), "id_books")
     item = F.expr("concat(name_book, ' (', author, '): ', wish_count)")
-    lists = (
-        db.wishes("wish_count")
-        .transform(look_up, titles, "id_books")
-        .groupBy(F.expr("id_users AS user_id"))
-        .agg(
-            sorted_list(item, per="id_books", separator=",\n").alias("books_information"),
-            F.expr("sum(wish_count) AS total_books"),
-        )
+    order = ["name_key", "user_id"]
+    members = db.users.select(
+        loosely("last_name").alias("name_key"),
+        F.expr("id AS user_id"),
+        person_name().alias("user_name"),
     )
-    return (
-        db.users.withColumnRenamed("id", "user_id")
-        .join(lists, "user_id", "left")
-        .orderBy(loosely("last_name"), "user_id")
-        .select(person_name().alias("user_name"), "user_id", "books_information", "total_books")
+    entries = (
+        db["users_wishlists"]
+        .selectExpr("id_users AS user_id", "id_books", "wish_count")
+        .repartition("user_id")
+        .distinct()
+        .join(members.select(order).repartition("user_id").distinct(), "user_id")
+        .transform(look_up, titles, "id_books")
     )
+    lists = {
+        "books_information": sorted_list(item, per="id_books", separator=",\n"),
+        "total_books": F.sum("wish_count"),
+    }
+    texts = _sorted_with_lists(members, entries, order, **lists)
+    return texts.select("user_name", "user_id", *lists)
 
 
 def comment_sheets(db: Exchange, member: int | None = None) -> DataFrame:

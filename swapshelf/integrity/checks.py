@@ -9,6 +9,7 @@ from swapshelf import schema
 from swapshelf.functions.rules import outside_domain
 from swapshelf.functions.text import loosely
 from swapshelf.operators.frames import aggregate, union_all
+from swapshelf.operators.key_sets import mark_ids
 from swapshelf.schema import Field, Kind, Table
 from swapshelf.sources.exchange import Exchange
 
@@ -112,12 +113,13 @@ def mentions(db: Exchange, parent: str) -> DataFrame:
 def orphans(db: Exchange) -> DataFrame:
     """Ids that are referred to but not stored, with the `parent` table that lacks them.
 
-    Counting first makes a hot id a single row.
+    References are tested against the packed ids, so that only the orphans need to be counted.
     """
     parents = sorted({field.parent for table in db.stored_tables for field in table.foreign_keys})
     return union_all(
-        aggregate(mentions(db, parent), ["table_name", "column_name", "id"], row_count="count(*)")
-        .join(db.ids(parent, "id"), "id", "anti")
+        mark_ids(mentions(db, parent), db.ids(parent, "id"), "is_stored")
+        .where("NOT is_stored")
+        .transform(aggregate, ["table_name", "column_name", "id"], row_count="count(*)")
         .selectExpr("table_name", "column_name", "id missing_id", "row_count", f"'{parent}' parent")
         for parent in parents
     )

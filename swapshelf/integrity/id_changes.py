@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swapshelf import schema
 from swapshelf.functions.rules import quoted_list
 from swapshelf.integrity.checks import mentions
-from swapshelf.operators.frames import aggregate, look_up, mark_matches, union_all
+from swapshelf.operators.frames import aggregate, look_up, mark_matches, only_for, union_all
 from swapshelf.sources.exchange import Exchange
 
 CHANGEABLE = ("users", "books")
@@ -79,9 +79,9 @@ def rewrites_per_call(db: Exchange, vetted: DataFrame) -> DataFrame:
     """Each call's outcome, and how many values it rewrites in each referring table."""
     moves = vetted.where("outcome = 'ok'").selectExpr("request_id", "parent", "old_id AS id")
     rewritten = union_all(
-        aggregate(mentions(db, parent), ["table_name", "id"], mentions="count(*)").join(
-            moves.where(f"parent = '{parent}'"), "id"
-        )
+        aggregate(mentions(db, parent), ["table_name", "id"], mentions="count(*)")
+        .transform(only_for, moves.where(f"parent = '{parent}'").select("id"))
+        .join(moves.where(f"parent = '{parent}'"), "id")
         for parent in CHANGEABLE
     )
     measures = {

@@ -97,7 +97,10 @@ def plan_of(result: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark) -> Iterator[Counter]:
-    """Count the rows that a block's jobs have `read` from files and `written` to them."""
+    """Count the rows that a block's jobs have `read` from files, `written` to them and `shuffled`.
+
+    `shuffled_bytes` is the size of the latter.
+    """
     context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -117,6 +120,8 @@ def rows_moved(spark) -> Iterator[Counter]:
         assert len(stages & ran.keys()) >= store.job(job).numCompletedStages()
     for metrics in ran.values():
         moved.update(read=metrics.inputRecords(), written=metrics.outputRecords())
+        moved["shuffled"] += metrics.shuffleWriteRecords()
+        moved["shuffled_bytes"] += metrics.shuffleWriteBytes()
 
 
 def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
