@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import touched_at
 from swapshelf.operators.frames import aggregate, look_up, mark_matches
+from swapshelf.operators.key_sets import likely_matches, mark_ids
 from swapshelf.operators.running import with_new_ids
 from swapshelf.schema import LEDGER
 from swapshelf.sources.exchange import Exchange
@@ -18,8 +19,8 @@ UPDATED_COLUMNS = {"reserve": "reserved_by", "issue": "received_by"}
 
 def with_unknown_ids(db: Exchange, requests: DataFrame) -> DataFrame:
     """Add `dangling`: whether the request's member, or the title it donates, is not stored."""
-    marked = mark_matches(requests, db.ids_for("users", requests), "known_member")
-    return mark_matches(marked, db.ids_for("books", requests), "known_title").selectExpr(
+    marked = mark_ids(requests, db.ids_for("users", requests), "known_member")
+    return mark_ids(marked, db.ids_for("books", requests), "known_title").selectExpr(
         *requests.columns,
         """id_users IS NOT NULL AND NOT known_member
             OR op = 'donate' AND id_books IS NOT NULL AND NOT known_title AS dangling""",
@@ -48,10 +49,14 @@ def donated_copies(donations: DataFrame, moment: Column) -> DataFrame:
     return donations.withColumns(values).select(LEDGER.columns)
 
 
-def with_stored_copy(db: Exchange, requests: DataFrame) -> DataFrame:
-    """The reserve and issue requests whose copy is in the ledger, with that copy's columns."""
+def with_stored_copy(db: Exchange, requests: DataFrame, count: int = 0) -> DataFrame:
+    """The reserve and issue requests whose copy is in the ledger, with that copy's columns.
+
+    Given the `count` of many stored requests, the copies that none names are not shuffled.
+    """
     updates = requests.where(requests["op"].isin(*UPDATED_COLUMNS)).drop("id_books")
-    copies = db.pruned(LEDGER.name, updates.selectExpr("id_copy AS id"))
+    named = updates.selectExpr("id_copy AS id")
+    copies = likely_matches(db.pruned(LEDGER.name, named), named, count)
     return look_up(updates, copies.withColumnRenamed("id", "id_copy"), "id_copy")
 
 

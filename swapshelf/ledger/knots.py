@@ -1,9 +1,9 @@
 """Splitting a desk log into knots: groups of statements whose fates are tied to each other.
 
 A member who could pay for all their claims at once fails no guard, whatever else happens. Only the
-others are at risk. Statements are tied if they name the same copy or involve the same member at
-risk. Different knots cannot affect each other, so they run side by side, and a knot with nobody at
-risk need not run at all.
+others are at risk, and only their donations and the rows of copies that they hold or claim can
+decide a statement. Members at risk are tied if such rows of theirs share a copy or a statement.
+Different knots cannot affect each other, so they run side by side, and all other rows need not run.
 """
 
 from collections import ChainMap
@@ -12,9 +12,11 @@ from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swapshelf.operators.components import component_stars, with_component
 from swapshelf.operators.frames import aggregate, look_up, union_all
+from swapshelf.operators.key_sets import likely_matches
 from swapshelf.operators.tasks import map_rows, portable
 from swapshelf.sources.scratch import materialize, materialize_measured
 
@@ -22,6 +24,7 @@ from swapshelf.sources.scratch import materialize, materialize_measured
 REPRESENTATIVE = "gift_size IS NULL OR seq = turn"
 
 _FAILURES = "member bigint, turn bigint, id_copy bigint, seq bigint, outcome string"
+_STEP = ("turn", "id_copy", "seq", "op", "id_users", "reserved_by", "received_by", "gift_size")
 
 
 class Knots:
@@ -31,18 +34,19 @@ class Knots:
         self._all_rows, self._fits_a_task = rows, f"size <= {task_rows}"
         rows = rows.where(REPRESENTATIVE)
         at_risk = materialize(_members_at_risk(rows, accounts))
-        self._stars = component_stars(_ties(rows, at_risk))
-        self._rows = self._in_knots(rows, "turn")
-        self._at_risk = self._in_knots(at_risk, "member")
+        stakes, count = materialize_measured(_stakes(rows, at_risk))
+        deciding = materialize(_deciding_rows(rows, at_risk, stakes, count))
+        ties = _ties(stakes, "id_copy", "member").union(_ties(deciding, "turn", "stakeholder"))
+        stars = component_stars(ties.distinct())
+        self._rows = with_component(deciding, "stakeholder", stars)
+        self._at_risk = with_component(at_risk, "member", stars)
         sizes = aggregate(self._rows, ["component"], size="count(*)")
-        self._sizes, self._large = materialize_measured(
-            sizes.join(self._at_risk.select("component").distinct(), "component", "semi"),
-            f"count_if(NOT {self._fits_a_task})",
-        )
+        self._sizes, self._large = materialize_measured(sizes, f"count_if(NOT {self._fits_a_task})")
 
     def failures_in_small_knots(self) -> DataFrame:
         """Run each knot that fits a task in order, and return the guards' first failures."""
-        vetoes = self._all_rows.where("dangling").selectExpr("turn", "true AS vetoed").distinct()
+        dangling = self._all_rows.where("dangling")
+        vetoes = materialize(dangling.selectExpr("turn", "true AS vetoed").distinct())
         steps = union_all([self._at_risk, look_up(self._rows, vetoes, "turn", "left")])
         ordered = (
             look_up(steps, self._sizes.where(self._fits_a_task), "component", "semi")
@@ -59,16 +63,8 @@ class Knots:
         if not self._large:
             return None
         large = self._sizes.where(f"NOT {self._fits_a_task}")
-        rows = look_up(self._in_knots(self._all_rows, "turn"), large, "component", "semi")
-        return materialize(rows.drop("component"))
-
-    def _in_knots(self, rows: DataFrame, column: str) -> DataFrame:
-        return with_component(rows, _node(column), self._stars)
-
-
-def _node(column: str) -> str:
-    """Hashes that collide only tie two knots together, which changes no verdict."""
-    return f"xxhash64('{column}', {column})"
+        turns = look_up(self._rows, large, "component", "semi").select("turn").distinct()
+        return materialize(look_up(self._all_rows, turns, "turn", "semi"))
 
 
 def _members_at_risk(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -80,18 +76,33 @@ def _members_at_risk(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return opened.fillna(0).where("balance - reserved <= claims").drop("claims")
 
 
-def _ties(rows: DataFrame, at_risk: DataFrame) -> DataFrame:
-    mentions = rows.selectExpr("turn", "explode(array(id_users, reserved_by, received_by)) member")
-    ends = {
-        "member": look_up(mentions, at_risk, "member", "semi"),
-        "id_copy": rows.where("op <> 'donate'"),
-    }
+def _stakes(rows: DataFrame, at_risk: DataFrame) -> DataFrame:
+    """Each `id_copy` of the log with every `member` at risk who holds or claims it."""
+    mentions = rows.where("op <> 'donate'").selectExpr(
+        "id_copy", "explode(array(id_users, reserved_by, received_by)) AS member"
+    )
+    return look_up(mentions, at_risk, "member", "semi").distinct()
+
+
+def _deciding_rows(rows: DataFrame, at_risk: DataFrame, stakes: DataFrame, count: int) -> DataFrame:
+    """The rows that may concern a member at risk, each with one such `stakeholder`."""
+    steps = rows.select(*_STEP)
+    holders = aggregate(stakes, ["id_copy"], stakeholder="min(member)")
+    updates = likely_matches(steps.where("op <> 'donate'"), stakes.select("id_copy"), count)
+    donations = steps.where("op = 'donate'").withColumn("stakeholder", F.col("id_users"))
+    donors = at_risk.selectExpr("member AS stakeholder")
     return union_all(
-        tied.selectExpr(f"{_node('turn')} AS a", f"{_node(column)} AS b")
-        for column, tied in ends.items()
+        [look_up(updates, holders, "id_copy"), look_up(donations, donors, "stakeholder", "semi")]
     )
 
 
+def _ties(rows: DataFrame, shared: str, member: str) -> DataFrame:
+    """Link the members whose rows have one value of `shared` to the lowest of them."""
+    spans = aggregate(rows, [shared], lowest=f"min({member})", highest=f"max({member})")
+    tied = look_up(rows, spans.where("lowest < highest"), shared)
+    return tied.where(f"{member} <> lowest").selectExpr(f"{member} AS a", "lowest AS b")
+
+
 @portable
 def _run_knots(steps: Iterator[tuple]) -> Iterator[tuple]:
     """A knot's rows without a turn open the accounts of its members at risk."""

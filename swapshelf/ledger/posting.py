@@ -120,11 +120,11 @@ def post_statements(dataset: Dataset, clock: datetime, requests: DataFrame | Non
         log = db.requests("stock_requests") if requests is None else requests
         outcomes, accepted = replay(db, log)
         in_order = f"({', '.join(ROW_ORDER)})"
-        accepted = materialize(accepted)
+        outcomes, accepted = materialize(outcomes), materialize(accepted.drop("statement_id"))
         donations, updates = accepted.where("op = 'donate'"), accepted.where("op <> 'donate'")
         numbered = with_new_ids(donations, in_order, db.highest_id(LEDGER.name))
         new_copies, donated = materialize_measured(donated_copies(numbered, stamp(clock)))
-        copies = updated_copies(updates, clock, in_order)
+        copies = materialize(updated_copies(updates, clock, in_order))
         rejects = outcomes.where("outcome <> 'ok'")
         logs = {"statement_outcomes": outcomes, "rejected_statements": rejects}
 

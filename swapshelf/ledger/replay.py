@@ -27,9 +27,10 @@ from swapshelf.ledger.knots import REPRESENTATIVE, Knots
 from swapshelf.ledger.timelines import STRETCH_ROWS, Timelines
 from swapshelf.ledger.totals import standings
 from swapshelf.operators.frames import aggregate, largest_group, look_up, union_all
+from swapshelf.operators.key_sets import without_matches
 from swapshelf.operators.running import Running, with_running
 from swapshelf.sources.exchange import Exchange
-from swapshelf.sources.scratch import materialize
+from swapshelf.sources.scratch import materialize, materialize_measured
 
 # The order in which rows run. A statement's `turn` is its lowest seq.
 ROW_ORDER = ("turn", "id_copy", "seq")
@@ -49,12 +50,14 @@ class Replay(NamedTuple):
 
 def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS) -> Replay:
     """Vet distinct desk requests as if their statements ran one after another."""
+    requests, count = materialize_measured(requests.drop("requested_at"))
     is_one_gift = f"bool_and(op = 'donate') AND {_all_equal('id_users')}"
-    turns = aggregate(
-        requests, ["statement_id"], turn="min(seq)", gift_size=f"IF({is_one_gift}, count(*), NULL)"
-    )
-    effective = union_all([requests.where("op = 'donate'"), with_stored_copy(db, requests)])
-    rows = materialize(look_up(with_unknown_ids(db, effective), turns, "statement_id"))
+    gift_size = f"IF({is_one_gift}, count(*), NULL)"
+    turns = materialize(aggregate(requests, ["statement_id"], turn="min(seq)", gift_size=gift_size))
+    # Requests get their turn while they are narrow, and their copy's columns last.
+    placed = materialize(look_up(with_unknown_ids(db, requests), turns, "statement_id"))
+    effective = union_all([placed.where("op = 'donate'"), with_stored_copy(db, placed, count)])
+    rows = materialize(effective)
 
     involved = rows.selectExpr("explode(array(id_users, reserved_by, received_by))")
     accounts = materialize(standings(db, involved).withColumnRenamed("id_users", "member"))
@@ -64,11 +67,13 @@ def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
         failures = failures.unionByName(_DeskLog(tangled, accounts, stretch_rows).settle())
 
     rank = f"array_position(array({quoted_list(_FAILURES)}), outcome)"
-    earliest = aggregate(failures, ["turn"], first=f"min((id_copy, seq, {rank}, outcome))")
+    earliest, failed = materialize_measured(
+        aggregate(failures, ["turn"], first=f"min((id_copy, seq, {rank}, outcome))")
+    )
     outcomes = turns.join(earliest, "turn", "left").selectExpr(
         "statement_id", "coalesce(first.outcome, 'ok') AS outcome", "first.seq AS failed_seq"
     )
-    return Replay(outcomes, look_up(rows, earliest, "turn", "anti"))
+    return Replay(outcomes, without_matches(rows, earliest.select("turn"), failed))
 
 
 def _all_equal(column: str) -> str:
