@@ -1,15 +1,19 @@
 """The row changes that bring a copy of one state of the exchange up to another state."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapshelf import schema
-from swapshelf.operators.frames import differing_rows, union_all
-from swapshelf.sources.dataset import Dataset, open_exchange
+from swapshelf.operators.frames import aggregate, differing_rows, union_all
+from swapshelf.operators.key_sets import likely_matches, without_matches
+from swapshelf.schema import Table
+from swapshelf.sources.dataset import Dataset, open_exchange, run_together
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
+from swapshelf.sources.scratch import materialize
 
 
 def dataset_diff(
@@ -30,16 +34,22 @@ def dataset_diff(
 def publish_changes(dataset: Dataset, earlier: Exchange, later: Exchange) -> None:
     """Write every table's changes, and publish them once they have reproduced `later`.
 
-    A table that both states read from the same files has no changes, and is not scanned.
+    A table that both states read from the same files has no changes, and is not scanned. Digests
+    only narrow the search for changes: the confirmation compares every value of every row.
     """
     old, new = earlier.declared_tables(), later.declared_tables()
-    for name in schema.DECLARED:
-        if old[name].sameSemantics(new[name]):
-            old[name] = new[name] = old[name].limit(0)
+    shared = {name for name in schema.DECLARED if old[name].sameSemantics(new[name])}
+    for name in shared:
+        old[name] = new[name] = old[name].limit(0)
     keys = {name: table.key for name, table in schema.DECLARED.items()}
-    changes = {f"{name}_changes": row_changes(old[name], new[name], keys[name]) for name in keys}
+
+    def write_changes(name: str) -> None:
+        table = schema.DECLARED[name]
+        sides = (old[name], new[name]) if name in shared else _suspects(earlier, later, table)
+        dataset.replace(f"{name}_changes", row_changes(*sides, table.key))
+
     with dataset.transaction():
-        dataset.write(replace=changes)
+        run_together(dataset.spark, [partial(write_changes, name) for name in keys])
         written, misses = dataset.tables, []
         for name, key in keys.items():
             patched = apply_changes(old[name], written[f"{name}_changes"], key)
@@ -48,6 +58,33 @@ def publish_changes(dataset: Dataset, earlier: Exchange, later: Exchange) -> Non
             raise ValueError(f"changes by key cannot reproduce {sorted(wrong)}; check their keys")
 
 
+def _suspects(earlier: Exchange, later: Exchange, table: Table) -> list[DataFrame]:
+    """Both states' rows under the keys that may have changed, found from keys and digests alone."""
+    sides = [_with_repeats(db, table) for db in (earlier, later)]
+    # The hash skips nulls, so it would miss a value that moves to the next column.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in sides[0].columns)
+    digests = union_all(
+        rows.selectExpr(*table.key, f"xxhash64({values}) AS digest", f"{side} AS side")
+        for side, rows in enumerate(sides)
+    )
+    # Keys hardly repeat within a task, so combining them before the shuffle would only widen rows.
+    same = "min(side) < max(side) AND min(digest) = max(digest)"
+    compared = aggregate(digests.repartition(*table.key), table.key, same=same)
+    keyless = " OR ".join(f"{name} IS NULL" for name in table.key)
+    keys = materialize(compared.where(f"NOT same OR {keyless}").select(*table.key))
+    likely = [likely_matches(rows, keys) for rows in sides]
+    return likely if table.has_id else [rows.distinct() for rows in likely]
+
+
+def _with_repeats(db: Exchange, table: Table) -> DataFrame:
+    """A declared table before the shuffle that removes its repeated rows."""
+    if table in schema.LINK_TABLES:
+        return db[schema.LINKS.name].where(f"{table.key[1]} IS NOT NULL").select(*table.key)
+    if table is schema.LEDGER:
+        return db.history
+    return db.declared(table.name) if table.has_id else db[table.name]
+
+
 def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each `key` whose row differs: `action`, `changed_columns`, and the `old` and `new` row.
 
@@ -74,7 +111,7 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
 
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """A table after its `row_changes`. Applying them a second time changes nothing."""
-    untouched = rows.join(changes.select(*key), list(key), "anti").select(rows.columns)
+    untouched = without_matches(rows, changes.select(*key))
     return untouched.unionByName(changes.where("action <> 'delete'").select("new.*"))
 
 
