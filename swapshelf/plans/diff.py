@@ -13,7 +13,7 @@ from swapshelf.schema import Table
 from swapshelf.sources.dataset import Dataset, open_exchange, run_together
 from swapshelf.sources.exchange import Exchange
 from swapshelf.sources.files import Folder
-from swapshelf.sources.scratch import materialize
+from swapshelf.sources.scratch import materialize_measured
 
 
 def dataset_diff(
@@ -34,46 +34,72 @@ def dataset_diff(
 def publish_changes(dataset: Dataset, earlier: Exchange, later: Exchange) -> None:
     """Write every table's changes, and publish them once they have reproduced `later`.
 
-    A table that both states read from the same files has no changes, and is not scanned. Digests
-    only narrow the search for changes: the confirmation compares every value of every row.
+    Both states are read once, to compare every value of every row. What they do not share is kept
+    aside: the changes must turn its earlier rows into its later ones, and delete no other row.
+    A table that both states read from the same files has no changes, and is not scanned.
     """
     old, new = earlier.declared_tables(), later.declared_tables()
-    shared = {name for name in schema.DECLARED if old[name].sameSemantics(new[name])}
-    for name in shared:
-        old[name] = new[name] = old[name].limit(0)
-    keys = {name: table.key for name, table in schema.DECLARED.items()}
 
-    def write_changes(name: str) -> None:
-        table = schema.DECLARED[name]
-        sides = (old[name], new[name]) if name in shared else _suspects(earlier, later, table)
-        dataset.replace(f"{name}_changes", row_changes(*sides, table.key))
+    def write_changes(name: str, table: Table) -> DataFrame:
+        """Returns a row with the table's name for each fault in the changes as written."""
+        if old[name].sameSemantics(new[name]):
+            suspects, count = [old[name].limit(0)] * 2, 0
+        else:
+            suspects, count = _suspects(earlier, later, table)
+        dataset.replace(f"{name}_changes", row_changes(*suspects, table.key))
+        written = dataset.files(f"{name}_changes").read(dataset.spark)
+        return _misses(*suspects, written, table.key, count).selectExpr(f"'{name}' AS name")
 
     with dataset.transaction():
-        run_together(dataset.spark, [partial(write_changes, name) for name in keys])
-        written, misses = dataset.tables, []
-        for name, key in keys.items():
-            patched = apply_changes(old[name], written[f"{name}_changes"], key)
-            misses.append(differing_rows(patched, new[name]).selectExpr(f"'{name}' AS name"))
+        writes = [partial(write_changes, *table) for table in schema.DECLARED.items()]
+        misses = run_together(dataset.spark, writes)
         if wrong := union_all(misses).agg(F.collect_set("name")).first()[0]:
             raise ValueError(f"changes by key cannot reproduce {sorted(wrong)}; check their keys")
 
 
-def _suspects(earlier: Exchange, later: Exchange, table: Table) -> list[DataFrame]:
-    """Both states' rows under the keys that may have changed, found from keys and digests alone."""
-    sides = [_with_repeats(db, table) for db in (earlier, later)]
-    # The hash skips nulls, so it would miss a value that moves to the next column.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in sides[0].columns)
-    digests = union_all(
-        rows.selectExpr(*table.key, f"xxhash64({values}) AS digest", f"{side} AS side")
-        for side, rows in enumerate(sides)
+def _suspects(earlier: Exchange, later: Exchange, table: Table) -> tuple[list[DataFrame], int]:
+    """Both states' rows under the keys that may have changed, and how many of them are distinct.
+
+    Under any other key there is one row, which both states hold equally often.
+    """
+    sides = {"_earlier": _with_repeats(earlier, table), "_later": _with_repeats(later, table)}
+    both = union_all(
+        rows.selectExpr("*", f"{side == '_later'} AS _is_later") for side, rows in sides.items()
+    )
+    # Only a table with ids shows its repeated rows, so the others hold a row once or not at all.
+    held = "sum" if table.has_id else "max"
+    versions = aggregate(
+        both,
+        sides["_earlier"].columns,
+        _earlier=f"{held}(int(NOT _is_later))",
+        _later=f"{held}(int(_is_later))",
     )
-    # Keys hardly repeat within a task, so combining them before the shuffle would only widen rows.
-    same = "min(side) < max(side) AND min(digest) = max(digest)"
-    compared = aggregate(digests.repartition(*table.key), table.key, same=same)
+    compared = versions.selectExpr(*table.key, "_earlier = _later AS same")
+    # A link is all key. Other keys may have a second version, but hardly ever within one task, so
+    # combining them before the shuffle would only widen rows.
+    if table not in schema.LINK_TABLES:
+        same = "count(*) = 1 AND bool_and(same)"
+        compared = aggregate(compared.repartition(*table.key), table.key, same=same)
     keyless = " OR ".join(f"{name} IS NULL" for name in table.key)
-    keys = materialize(compared.where(f"NOT same OR {keyless}").select(*table.key))
-    likely = [likely_matches(rows, keys) for rows in sides]
-    return likely if table.has_id else [rows.distinct() for rows in likely]
+    keys = compared.where(f"NOT same OR {keyless}").select(*table.key)
+    # Within one query, the keys and their rows come from the same shuffle of `versions`.
+    likely, count = materialize_measured(likely_matches(versions, keys))
+    return [_rows_held(likely, times, rows) for times, rows in sides.items()], count
+
+
+def _rows_held(versions: DataFrame, times: str, state: DataFrame) -> DataFrame:
+    """Each version as many `times` as a `state` holds it, with that state's column types."""
+    repeated = versions.selectExpr("*", f"explode(array_repeat(true, int({times})))")
+    return repeated.select(*(F.col(name).cast(sql_type) for name, sql_type in state.dtypes))
+
+
+def _misses(
+    old: DataFrame, new: DataFrame, changes: DataFrame, key: Sequence[str], count: int
+) -> DataFrame:
+    """The keys at which `changes` fail to turn `old` into `new`, or delete a row outside `old`."""
+    wrong = differing_rows(apply_changes(old, changes, key, count), new)
+    strays = changes.where("action = 'delete'").join(old, list(key), "anti")
+    return wrong.select(*key).union(strays.select(*key))
 
 
 def _with_repeats(db: Exchange, table: Table) -> DataFrame:
@@ -109,9 +135,14 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     )
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A table after its `row_changes`. Applying them a second time changes nothing."""
-    untouched = without_matches(rows, changes.select(*key))
+def apply_changes(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], count: int | None = None
+) -> DataFrame:
+    """A table after its `row_changes`. Applying them a second time changes nothing.
+
+    A caller that knows the `count` of changed keys, or a bound on it, may pass it.
+    """
+    untouched = without_matches(rows, changes.select(*key), count)
     return untouched.unionByName(changes.where("action <> 'delete'").select("new.*"))
 
 
