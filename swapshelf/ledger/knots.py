@@ -43,10 +43,12 @@ class Knots:
         sizes = aggregate(self._rows, ["component"], size="count(*)")
         self._sizes, self._large = materialize_measured(sizes, f"count_if(NOT {self._fits_a_task})")
 
-    def failures_in_small_knots(self) -> DataFrame:
-        """Run each knot that fits a task in order, and return the guards' first failures."""
-        dangling = self._all_rows.where("dangling")
-        vetoes = materialize(dangling.selectExpr("turn", "true AS vetoed").distinct())
+    def failures_in_small_knots(self, dangling: DataFrame) -> DataFrame:
+        """Run each knot that fits a task in order, and return the guards' first failures.
+
+        `dangling` holds the rows with unknown ids, whose statements fail in any case.
+        """
+        vetoes = dangling.selectExpr("turn", "true AS vetoed").distinct()
         steps = union_all([self._at_risk, look_up(self._rows, vetoes, "turn", "left")])
         ordered = (
             look_up(steps, self._sizes.where(self._fits_a_task), "component", "semi")

@@ -10,6 +10,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swapshelf.functions.dates import stamp
 from swapshelf.ledger.changes import (
@@ -120,13 +121,14 @@ def post_statements(dataset: Dataset, clock: datetime, requests: DataFrame | Non
         log = db.requests("stock_requests") if requests is None else requests
         outcomes, accepted = replay(db, log)
         in_order = f"({', '.join(ROW_ORDER)})"
-        outcomes, accepted = materialize(outcomes), materialize(accepted.drop("statement_id"))
+        outcomes = dataset.log("statement_outcomes", outcomes)
+        accepted = materialize(accepted.drop("statement_id"))
         donations, updates = accepted.where("op = 'donate'"), accepted.where("op <> 'donate'")
-        numbered = with_new_ids(donations, in_order, db.highest_id(LEDGER.name))
+        # The dataset remembers the last id, so appending the copies does not seek it again.
+        numbered = with_new_ids(donations, in_order, F.lit(dataset.last_id(LEDGER.name)))
         new_copies, donated = materialize_measured(donated_copies(numbered, stamp(clock)))
         copies = materialize(updated_copies(updates, clock, in_order))
-        rejects = outcomes.where("outcome <> 'ok'")
-        logs = {"statement_outcomes": outcomes, "rejected_statements": rejects}
+        logs = {"rejected_statements": outcomes.where("outcome <> 'ok'")}
 
         def write_ledger() -> None:
             dataset.write(update={LEDGER.name: copies}, log=logs)

@@ -62,7 +62,8 @@ def replay(db: Exchange, requests: DataFrame, stretch_rows: int = STRETCH_ROWS)
     involved = rows.selectExpr("explode(array(id_users, reserved_by, received_by))")
     accounts = materialize(standings(db, involved).withColumnRenamed("id_users", "member"))
     knots = Knots(rows, accounts, STRETCHES_PER_KNOT * stretch_rows)
-    failures = _failures(rows, knots.failures_in_small_knots())
+    dangling = materialize(rows.where("dangling").select(*ROW_ORDER, "dangling"))
+    failures = _failures(dangling, knots.failures_in_small_knots(dangling))
     if (tangled := knots.rows_of_large_knots()) is not None:
         failures = failures.unionByName(_DeskLog(tangled, accounts, stretch_rows).settle())
 

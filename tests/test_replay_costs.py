@@ -1,9 +1,10 @@
-"""What replaying a desk log leaves out of its graph and its shuffles."""
+"""What replaying a desk log leaves out of its graph, its scans and its shuffles."""
 
 from unittest.mock import Mock
 
 from swapshelf import open_exchange
 from swapshelf.ledger import knots
+from swapshelf.ledger.jobs import ledger_replay
 from swapshelf.ledger.replay import replay
 from swapshelf.schema import DEFAULT_CLOCK
 from tests import brute_force
@@ -41,3 +42,31 @@ def test_a_long_log_shuffles_only_the_copies_that_it_names(spark, tmp_path, monk
         accepted = rows_of(replay(db, db["stock_requests"]).accepted.select("id_copy"))
     assert accepted == [(n,) for n in range(1, 100, 2)]
     assert moved["shuffled"] < 10_000
+
+
+def test_the_ledger_is_read_once_for_its_last_id_and_once_to_rewrite_it(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("swapshelf.operators.key_sets.MANY_KEYS", 2)
+    stored = 20_000
+    copies = [{"id": n, "received_from": 1} for n in (None, 7, *range(stored))]
+    # Copy 7 is stored twice, one issue names no copy, and member 2 is unknown.
+    issues = [0, 7, stored - 1, None]
+    log = [(n, n, "issue", copy, None, 1, DEFAULT_CLOCK) for n, copy in enumerate(issues)]
+    log += [(4, 4, "donate", None, None, None, DEFAULT_CLOCK)] * 2
+    log += [(5, 5, "donate", None, None, 2, DEFAULT_CLOCK)]
+    source = write_export(
+        tmp_path / "export", users=[{"id": 1}], books_on_stock=copies, stock_requests=log
+    )
+    target = str(tmp_path / "dataset")
+    with rows_moved(spark) as moved:
+        outcomes = rows_of(ledger_replay(spark, source, target))
+    assert outcomes == [*((n, "ok", None) for n in range(5)), (5, "reference", 5)]
+    db = open_exchange(spark, target)
+    assert rows_of(db["rejected_statements"].drop("delivery")) == [(5, "reference", 5)]
+    odd = db.ledger.where("id IS NULL OR received_by IS NOT NULL OR received_from IS NULL")
+    taken = [(n, 1) for n in (0, 7, stored - 1)]
+    assert rows_of(odd.select("id", "received_by")) == [(None, None), *taken, (stored, None)]
+    assert db.ledger.count() == stored + 2
+    # The other four reads find the named copies, their files, the accounts and the totals.
+    assert moved["read"] < 6.5 * stored

@@ -36,6 +36,21 @@ def test_packed_ids_are_exact(spark):
     assert rows_of(key_sets.mark_ids(rows, ids, "hit").where("hit")) == [(n, True) for n in stored]
 
 
+@pytest.mark.parametrize("words, reads", [(1_000, 1), (20, 1), (2, 2)])
+def test_ids_that_fit_a_sieve_are_removed_in_one_read(spark, tmp_path, monkeypatch, words, reads):
+    monkeypatch.setattr(key_sets, "MANY_KEYS", 10)
+    monkeypatch.setattr(key_sets, "SIEVE_BITS", 64 * words + 3)
+    numbers = [None, -(2**63), 2**63 - 1, *range(-300, 300)] * 2
+    source = write_export(tmp_path, users=[{"id": n} for n in numbers])
+    rows = open_exchange(spark, source).users.select("id")
+    ids = [None, -(2**63), 0, 0, *range(-299, 300, 7)]
+    keys = frame(spark, "id bigint", [(n,) for n in ids])
+    with rows_moved(spark) as moved:
+        kept = rows_of(key_sets.without_matches(rows, keys, len(ids)))
+    assert kept == rows_of(rows.join(keys, "id", "anti"))
+    assert moved["read"] == reads * len(numbers)
+
+
 def test_a_large_upsert_shuffles_no_untouched_rows_and_writes_compact_files(spark, tmp_path):
     spark = broadcasting(spark, "-1")
     dataset = Dataset(spark, write_export(tmp_path / "export"), str(tmp_path / "dataset"))
