stream_ledger_upsert: write the mirror once in the first batch

Symptom: The first batch copied the whole ledger into buckets, then read, shuffled and wrote it again to merge the requests. Ignored requests repeated the join that finds the updates.
Evidence: At ten times sf0.1 a run read 19,151,450 rows in 25 scans and 44 stages, shuffled 305 MB and wrote 8,116,334 rows (event log, with writing and counting the result).
Fix: Merge the first batch on the ledger's way into buckets, and find ignored requests with one anti join against the touched copies. Later batches still rewrite only their own buckets.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 677 s, shuffle 3.35 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.30 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 2891 -> 1980 s, shuffle 20.32 -> 15.11 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 15.71 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 944 -> 653 s, shuffle 3.09 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 2.33 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 281 -> 281 MB.

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from swapshelf.ledger.changes import UPDATED_COLUMNS, donated_copies, last_writes
 from swapshelf.operators.frames import aggregate, look_up
+from swapshelf.operators.key_sets import without_matches
 from swapshelf.operators.running import with_new_ids
 from swapshelf.schema import LEDGER
 from swapshelf.sources.dataset import Dataset
 from swapshelf.sources.scratch import materialize, materialize_measured
+from swapshelf.sources.table_files import TableFiles
 from swapshelf.streaming.runner import CATCH_UP, Feed, Pace
 
 MIRROR = "ledger_mirror"
@@ -24,7 +26,7 @@ def stream_ledger_upsert(
     """Merge donations, reservations and issues into `ledger_mirror`, without any guard.
 
     Requests that change nothing, because their operation or copy is unknown, go to
-    `ignored_requests`. The first batch copies the stored ledger into buckets, and later ones
+    `ignored_requests`. The first batch writes the merged ledger into buckets, and later ones
     rewrite only the buckets of their copies.
     """
     feed = Feed(spark, source, "stock_requests", target, pace)
@@ -37,7 +39,6 @@ def _merge_requests(dataset: Dataset, requests: DataFrame) -> None:
     if MIRROR not in dataset.tables:
         dataset.attach(MIRROR, dataset.files(LEDGER.name))
         progress[_LAST_ID] = progress[_LAST_STORED_ID] = dataset.last_id(LEDGER.name)
-    dataset.bucket(MIRROR, "id")
     dataset.bucket("mirrored_updates", "id_copy", ddl=_LATEST)
     db = dataset.tables
 
@@ -48,18 +49,33 @@ def _merge_requests(dataset: Dataset, requests: DataFrame) -> None:
 
     updates = requests.where(requests["op"].isin(*UPDATED_COLUMNS))
     named = updates.where(f"id_copy <= {progress[_LAST_STORED_ID]}").selectExpr("id_copy AS id")
-    stored = materialize(db.rows_for(MIRROR, named).withColumnRenamed("id", "id_copy"))
+    touched, touched_count = materialize_measured(db.rows_for(MIRROR, named))
+    stored = touched.withColumnRenamed("id", "id_copy")
     updates = look_up(updates, stored, "id_copy", "semi")
     earlier = db.rows_for("mirrored_updates", stored.select("id_copy"))
     latest = materialize(_latest_updates(earlier, updates))
     copies = last_writes(latest.join(stored, "id_copy"), "seq", latest="max(requested_at)")
     stamped = copies.withColumn("updated_at", F.greatest("updated_at", "latest"))
+    merged = new_copies.union(stamped[LEDGER.columns])
+    if (files := dataset.files(MIRROR)).key != ["id"]:
+        # Fill empty buckets with all copies at once, so the ledger is shuffled and written once.
+        untouched = without_matches(db[MIRROR], touched.select("id"), touched_count)
+        merged = untouched.unionByName(merged)
+        dataset.attach(MIRROR, TableFiles(files.ddl, []))
+    dataset.bucket(MIRROR, "id")
     dataset.write(
-        append={"ignored_requests": requests.where("op <> 'donate'").join(updates, "seq", "anti")},
-        upsert={MIRROR: new_copies.union(stamped[LEDGER.columns]), "mirrored_updates": latest},
+        append={"ignored_requests": _ignored(requests, touched)},
+        upsert={MIRROR: merged, "mirrored_updates": latest},
     )
 
 
+def _ignored(requests: DataFrame, copies: DataFrame) -> DataFrame:
+    """The requests that are neither donations nor numbered updates of one of `copies`."""
+    is_update = F.col("op").isin(*UPDATED_COLUMNS) & F.isnotnull("seq")
+    applies = is_update & (F.col("id_copy") == F.col("id"))
+    return requests.where("op <> 'donate'").join(copies.select("id"), applies, "anti")
+
+
 def _latest_updates(earlier: DataFrame, updates: DataFrame) -> DataFrame:
     """Keep one row per touched copy and operation, so the highest seq wins in any batch order."""
     return aggregate(
